@@ -25,6 +25,8 @@ from tillbook.toolkit.joins import small_side
 from tillbook.toolkit.ordering import top_ranks
 from tillbook.toolkit.reshape import as_rows, stacked
 
+ALL_TIME = "ALL"
+
 FanOut = Callable[[DataFrame], DataFrame]
 
 
@@ -138,7 +140,7 @@ def measures_cube(sales: DataFrame) -> DataFrame:
     places = as_rows(("all_countries", "place"), [(False, F.col("country")), (True, ALL)])
 
     def into_cells(rows: DataFrame) -> DataFrame:
-        in_periods = rows.withColumn("period", F.explode(F.array(*periods, F.lit(ALL))))
+        in_periods = rows.withColumn("period", F.explode(F.array(*periods, F.lit(ALL_TIME))))
         return in_periods.select("*", places).withColumn("country", F.col("place"))
 
     monthly = sales.dropna(subset=["date", "country"]).withColumn("date", month_start("date"))

@@ -1,16 +1,16 @@
 """Plain DuckDB SQL that states what each query returns, written apart from the Spark code.
 
 ``sql/<query>.sql`` is one ``SELECT`` over the input tables. It may build on other files by naming
-them in a first line such as ``-- uses: staging_clean, dim_product``. The tests run both forms and
-compare their rows; nothing in the library executes this SQL.
+them in a line such as ``-- uses: staging_clean, dim_product``; ``staging_clean of refresh_lines``
+applies a file to that table in place of ``invoice_lines``. The tests run both forms of a query and
+compare their rows. Nothing in the library executes this SQL.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses:"
-
 
 def _file(name: str):
     return files(__package__) / "sql" / f"{name}.sql"
@@ -23,10 +23,12 @@ def has_statement(name: str) -> bool:
 def _collect(name: str, selects: dict[str, str]) -> dict[str, str]:
     """Add a file's ``SELECT`` to ``selects``, after those it builds on."""
     text = _file(name).read_text(encoding="utf-8")
-    if text.startswith(_USES):
-        header, _, text = text.partition("\n")
-        for used in header.removeprefix(_USES).split(","):
-            _collect(used.strip(), selects)
+    for line in re.findall(r"^-- uses: (.*)", text, re.MULTILINE):
+        for entry in line.split(", "):
+            used, _, raw_table = entry.partition(" of ")
+            if raw_table:
+                selects["invoice_lines"] = f"SELECT * FROM {raw_table}\n"
+            _collect(used, selects)
     selects.setdefault(name, text)
     return selects
 
