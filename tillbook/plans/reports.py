@@ -28,7 +28,9 @@ VALIDATION_SUMMARY = "validation/summary.json"
 ANALYSIS_MANIFEST = "analyses/manifest.json"
 BASELINE_SUMMARY = "baseline/summary.json"
 
-ANALYSES: dict[str, Callable[[Warehouse], DataFrame]] = {
+Analysis = Callable[[Warehouse], DataFrame]
+
+ANALYSES: dict[str, Analysis] = {
     "core_kpis": lambda w: analyses.core_kpis(w.fact),
     "monthly_revenue": lambda w: analyses.monthly_revenue(w.fact, w.dates),
     "country_performance": lambda w: analyses.country_performance(w.fact, w.locations),
@@ -81,15 +83,17 @@ def validate(warehouse: Warehouse, output: str | Folder) -> Report:
     return Report(MODEL_CHECKS, rows, summary.checks_executed, summary.failed_checks)
 
 
-def analyse(warehouse: Warehouse, output: str | Folder) -> list[Report]:
-    """Write the eight analyses as CSV, and a manifest of their row counts and locations."""
+def analyse(
+    warehouse: Warehouse, output: str | Folder, chosen: Mapping[str, Analysis] = ANALYSES
+) -> list[Report]:
+    """Write each analysis as CSV, and a manifest of their row counts and locations."""
     with new_version(warehouse.spark, output) as version:
 
         def write(name: str) -> Report:
-            rows = write_csv(ANALYSES[name](warehouse), version / "analyses" / name)
+            rows = write_csv(chosen[name](warehouse), version / "analyses" / name)
             return Report(name, rows, rows.count())
 
-        reports = for_each(warehouse.spark, ANALYSES, write)
+        reports = for_each(warehouse.spark, chosen, write)
         entries = {
             name: {"row_count": report.row_count, "location": f"analyses/{name}"}
             for name, report in reports.items()

@@ -1,33 +1,40 @@
-WITH tallies AS (
-    SELECT 'stored_fact' AS table_name, * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_fact
-    ) ON COLUMNS(*))
-    UNION ALL SELECT 'stored_dates', * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_dates
-    ) ON COLUMNS(*))
-    UNION ALL SELECT 'stored_customers', * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_customers
-    ) ON COLUMNS(*))
-    UNION ALL SELECT 'stored_products', * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_products
-    ) ON COLUMNS(*))
-    UNION ALL SELECT 'stored_locations', * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_locations
-    ) ON COLUMNS(*))
-    UNION ALL SELECT 'stored_staging', * FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_staging
-    ) ON COLUMNS('^source_|_flag$|_status$'))
+WITH cells AS (
+    SELECT 'stored_fact' AS table_name, *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_fact)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'stored_dates', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_dates)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'stored_customers', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_customers)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'stored_products', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_products)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'stored_locations', *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_locations)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'stored_staging', *
+    FROM (SELECT COLUMNS('^source_|_flag$|_status$')::VARCHAR FROM stored_staging)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, name AS column_name, 'NOT_NULL' AS constraint_type,
-       value[1] - value[2] AS violations
-FROM tallies
+SELECT table_name, column_name, 'NOT_NULL' AS constraint_type, count(*) - count(cell) AS violations
+FROM cells
+GROUP BY table_name, column_name
 UNION ALL
-SELECT table_name, name, if(name LIKE '%key', 'PRIMARY_KEY', 'UNIQUE'), value[2] - value[3]
-FROM tallies
+SELECT table_name, column_name, if(column_name LIKE '%key', 'PRIMARY_KEY', 'UNIQUE'),
+       count(cell) - count(DISTINCT cell)
+FROM cells
 WHERE table_name != 'stored_fact'
-  AND (name LIKE '%key' OR name IN ('customer_id', 'stock_code', 'country'))
+  AND (column_name LIKE '%key' OR column_name IN ('customer_id', 'stock_code', 'country'))
+GROUP BY table_name, column_name
 UNION ALL
-SELECT 'stored_fact', name, 'POSITIVE', value
-FROM (UNPIVOT (
-    SELECT count(nullif(COLUMNS('quantity|unit_price|revenue') > 0, true)) FROM stored_fact
-) ON COLUMNS(*))
+SELECT table_name, column_name, 'POSITIVE', count(*) FILTER (try_cast(cell AS DOUBLE) <= 0)
+FROM cells
+WHERE table_name = 'stored_fact' AND column_name IN ('quantity', 'unit_price', 'revenue')
+GROUP BY table_name, column_name

@@ -14,6 +14,12 @@ from tillbook.toolkit.reshape import stacked
 DELIVERY_COLUMNS = ("sheet_no", "source_sheet", "declared_sha256", "content")
 
 
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a delivery, from a ``.parquet`` table of them or from a folder of CSV files."""
+    is_table = path.rstrip("/").endswith(".parquet")
+    return spark.read.parquet(path) if is_table else read_csv_folder(spark, path)
+
+
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """The ``*.csv`` files of a folder, numbered in the order of their names.
 

@@ -66,3 +66,9 @@ class Warehouse:
         if source is None or isinstance(source, DataFrame):
             return source is not None
         return all(Folder(self.spark, path).exists() for path in source)
+
+    def create_views(self) -> None:
+        """Let this session's SQL read each table by its published name."""
+        for table in schema.WAREHOUSE:
+            if table in self:
+                self[table].createOrReplaceTempView(table.name)

@@ -82,23 +82,27 @@ class Folder:
         text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
         self.write_text(name, text + "\n")
 
-    def read_json(self, name: str) -> Any:
-        """Read a small document, or None if there is no such file."""
+    def read_text(self, name: str) -> str:
         files, path = (self / name)._hadoop()
-        if not files.exists(path):
-            return None
         stream = files.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def latest_version(self) -> Folder | None:
-        """The current version within this output folder, or None before the first commit."""
+    def read_json(self, name: str) -> Any:
+        """Read a small document, or None if there is no such file."""
+        return json.loads(self.read_text(name)) if (self / name).exists() else None
+
+    def names(self) -> list[str]:
+        """The sorted names of what this folder holds; none if it is absent or a file."""
         files, path = self._hadoop()
         listed = files.listStatus(path) if files.isDirectory(path) else []
-        names = [entry.getPath().getName() for entry in listed]
-        versions = [name for name in names if _version_number(name)]
+        return sorted(entry.getPath().getName() for entry in listed)
+
+    def latest_version(self) -> Folder | None:
+        """The current version within this output folder, or None before the first commit."""
+        versions = [name for name in self.names() if _version_number(name)]
         for name in sorted(versions, key=lambda name: (_version_number(name), name), reverse=True):
             if (self / name / COMMIT_MARK).exists():
                 return self / name
