@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import SPACE, empty_to_null
+from tillbook.functions.text import SPACE, trim_space
 
 NUMBER_TYPE = "decimal(18,4)"
 
@@ -22,13 +22,17 @@ _VANISHING = rf"[+-]?(?:(?=[0.]++[eE]){_DIGITS}[eE][+-]?[0-9]++|{_DIGITS}[eE]-0*
 _YEAR = r"(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
 _TIMESTAMP = _YEAR + r"-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?"
 
+# The spellings of nearly all cells. Recognising them first halves the time to read a cell.
+_USUAL_NUMBER = r"\A-?[0-9]++\.?[0-9]*+\z"
+_USUAL_TIMESTAMP = r"\A20\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
+
 
 def _padded(pattern: str) -> str:
-    return rf"\A{SPACE}*+({pattern}){SPACE}*+\z"
+    return rf"\A{SPACE}*+{pattern}{SPACE}*+\z"
 
 
 def _matching(cell: Column, pattern: str) -> Column:
-    return empty_to_null(F.regexp_extract(cell, _padded(pattern), 1))
+    return F.when(cell.rlike(_padded(pattern)), trim_space(cell))
 
 
 def parse_number(cell: Column) -> Column:
@@ -36,15 +40,18 @@ def parse_number(cell: Column) -> Column:
 
     Words, ``NaN``, separators and values with more than 14 whole digits give null.
     """
-    return F.coalesce(
-        _matching(cell, _NUMBER).try_cast(NUMBER_TYPE),
-        F.when(cell.rlike(_padded(_VANISHING)), F.lit(0).cast(NUMBER_TYPE)),
+    return (
+        F.when(cell.rlike(_USUAL_NUMBER), cell)
+        .when(cell.rlike(_padded(_VANISHING)), "0")
+        .otherwise(_matching(cell, _NUMBER))
+        .try_cast(NUMBER_TYPE)
     )
 
 
 def parse_timestamp(cell: Column) -> Column:
     """Read ``yyyy-MM-dd`` with an optional ``HH:mm[:ss]``. Impossible dates give null."""
-    return _matching(cell, _TIMESTAMP).try_cast("timestamp_ntz")
+    readable = F.when(cell.rlike(_USUAL_TIMESTAMP), cell).otherwise(_matching(cell, _TIMESTAMP))
+    return readable.try_cast("timestamp_ntz")
 
 
 def parse_count(text: Column) -> Column:

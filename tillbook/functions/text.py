@@ -1,13 +1,15 @@
-"""Normalisation of typed-in identifiers and free text."""
+"""Normalisation of typed-in identifiers and free text.
+
+Most cells need no repair, so a cheap test stands before each costly rewrite.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property, as lists and as a regex class.
-ASCII_SPACES = " \t\n\x0b\x0c\r"
-UNICODE_SPACES = ASCII_SPACES + "".join(
+# The characters with Unicode's White_Space property, as a list and as a regex class.
+UNICODE_SPACES = " \t\n\x0b\x0c\r" + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 SPACE = r"\p{IsWhite_Space}"
@@ -15,9 +17,8 @@ SPACE = r"\p{IsWhite_Space}"
 
 def trim_space(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    # Trimming costs time per listed character, and most cells are plain ASCII.
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.btrim(text, F.when(is_ascii, ASCII_SPACES).otherwise(UNICODE_SPACES))
+    ends_are_visible = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(ends_are_visible, text).otherwise(F.btrim(text, F.lit(UNICODE_SPACES)))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -26,14 +27,16 @@ def empty_to_null(text: Column) -> Column:
 
 def normalize_identifier(text: Column, uppercase: bool = True) -> Column:
     """Trim an id and drop the ``.0`` that spreadsheets add to numbers. Blank becomes null."""
-    bare = empty_to_null(F.regexp_replace(trim_space(text), r"\.0+\z", ""))
-    return F.upper(bare) if uppercase else bare
+    trimmed = trim_space(text)
+    bare = F.when(text.contains(".0"), F.regexp_replace(trimmed, r"\.0+\z", "")).otherwise(trimmed)
+    return empty_to_null(F.upper(bare) if uppercase else bare)
 
 
 def normalize_text(text: Column, uppercase: bool = False) -> Column:
     """Trim a text and turn each inner run of white space into one space. Blank becomes null."""
-    tidy = empty_to_null(F.trim(F.regexp_replace(text, f"{SPACE}+", " ")))
-    return F.upper(tidy) if uppercase else tidy
+    is_single_spaced = ~text.contains("  ") & text.rlike(r"\A[ -~]*+\z")
+    tidy = F.trim(F.when(is_single_spaced, text).otherwise(F.regexp_replace(text, f"{SPACE}+", " ")))
+    return empty_to_null(F.upper(tidy) if uppercase else tidy)
 
 
 def line_id() -> Column:
