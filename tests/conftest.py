@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+import tillbook
 from tillbook.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -12,21 +13,23 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
+    return build_session(
         "tillbook-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs end sooner than the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.executorEnv.PYTHONPATH": str(Path(tillbook.__file__).parents[1]),
             # A zone far from UTC and with summer time, which no result may depend on.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
     )
-    yield session
-    session.stop()
 
 
 @pytest.fixture(scope="session")
@@ -40,16 +43,13 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
-@pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small data take the routes of large data: many partitions, and no free broadcasts."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    monkeypatch.setattr("tillbook.toolkit.joins.BUSY_KEYS", 2)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(params=["small", "as if large"])
+def at_any_size(request, spark):
+    """Run a test once as it is, and once on the routes that large tables take."""
+    from tests.support import as_if_large
+
+    if request.param == "small":
+        yield
+    else:
+        with as_if_large(spark):
+            yield

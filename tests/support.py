@@ -3,11 +3,14 @@
 import datetime
 import json
 import math
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +34,36 @@ def frame(spark, ddl, records):
     return spark.createDataFrame(arrow_table(ddl, records), StructType.fromDDL(ddl))
 
 
+def write_table(path, ddl, records):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(ddl, records), path)
+    return str(path)
+
+
+@contextmanager
+def configured(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def as_if_large(spark):
+    """Make small data take the routes of large data: several partitions, and no free broadcasts."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with configured(spark, settings), patch("tillbook.toolkit.joins.BUSY_KEYS", 8):
+        yield
+
+
 def line(**cells):
     """A valid raw line, but for the given cells."""
     valid = ("500", "MUG", "Blue mug", "2", "2024-03-01 09:30:00", "1.25", "71", "Norway")
@@ -142,5 +175,10 @@ def current(spark, output) -> Path:
     return Path(current_version(spark, str(output)).path)
 
 
+def plan_of(result):
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def document(spark, output, name):
     return json.loads((current(spark, output) / name).read_text(encoding="utf-8"))

@@ -1,19 +1,49 @@
-"""Each query returns, over the shared tables, the rows that its plain SQL states."""
+"""Each query returns the rows that its plain SQL states, on three very different data folders."""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.awkward_tables import awkward_tables, write_folder
+from tests.support import as_if_large, assert_matches_sql, plan_of
+from tillbook.errors import MissingInput
 from tillbook.queries.catalog import QUERIES
 from tillbook.queries.statements import has_statement
 
 STATED = [name for name in QUERIES if has_statement(name)]
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+def compare(spark, name, folder):
+    result = QUERIES[name](spark, str(folder))
+    plan = plan_of(result)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_matches_sql(result, name, **{path.stem: path for path in folder.glob("*.parquet")})
+
+
+@pytest.fixture(scope="module", params=["shared", "awkward", "empty"])
+def tables(request):
+    return request.param
 
 
-def check(spark, name, folder):
-    tables = {path.stem: path for path in folder.glob("*.parquet")}
-    assert_matches_sql(QUERIES[name](spark, str(folder)), name, **tables)
+@pytest.fixture(scope="module")
+def comparisons(request, tables, spark, data_root, tmp_path_factory):
+    """The selected comparisons, run a few at a time because each mostly waits for tiny jobs."""
+    folder = data_root / "sf0.01"
+    if tables != "shared":
+        records = awkward_tables() if tables == "awkward" else {}
+        folder = write_folder(tmp_path_factory.mktemp(tables), records)
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    names = [case["name"] for case in cases if case["tables"] == tables]
+    with as_if_large(spark) if tables == "awkward" else nullcontext():
+        pool = ThreadPoolExecutor(max_workers=6)
+        yield {name: pool.submit(compare, spark, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+def test_query_matches_its_sql(comparisons, tables, name):
+    is_refused = (tables, name) == ("empty", "sheet_ingest")
+    with pytest.raises(MissingInput) if is_refused else nullcontext():
+        comparisons[name].result()

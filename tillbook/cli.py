@@ -7,6 +7,8 @@ status is 0 on success, 1 if a gate or check failed, and 2 for wrong arguments.
 from __future__ import annotations
 
 import argparse
+import datetime
+import json
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -19,6 +21,7 @@ from tillbook.learning.categories import learn_categories
 from tillbook.learning.forecast import forecast_revenue
 from tillbook.learning.repeat_purchase import learn_repeat_purchases
 from tillbook.learning.segments import learn_segments
+from tillbook.operators import baseline, dashboard, profiling
 from tillbook.plans import reports
 from tillbook.plans.build import build_warehouse
 from tillbook.plans.clean import clean_lines
@@ -37,6 +40,7 @@ from tillbook.session import build_session
 from tillbook.sources.deliveries import read_deliveries
 from tillbook.sources.lines import read_lines
 from tillbook.sources.settings import no_figures, read_figures
+from tillbook.sources.table_set import obsolete_versions
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import quality, staging, totals
 from tillbook.streaming.arrivals import read_arrivals
@@ -44,10 +48,20 @@ from tillbook.streaming.arrivals import read_arrivals
 SHOWN_ROWS = 100
 
 
-def _show(rows: DataFrame, limit: int = SHOWN_ROWS) -> None:
+def _show(rows: DataFrame) -> None:
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    for (line,) in rows.select(as_json).take(limit):
+    lines = rows.select(as_json).take(SHOWN_ROWS + 1)
+    for (line,) in lines[:SHOWN_ROWS]:
         print(line)
+    if len(lines) > SHOWN_ROWS:
+        print(f"tillbook: only the first {SHOWN_ROWS} rows are shown", file=sys.stderr)
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _show(rows)
 
 
 def _show_and_gate(report: reports.Report) -> None:
@@ -60,10 +74,16 @@ def _figures(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load delivered CSV sheets into a raw table, setting aside bad files and lines."""
+    """Load CSV sheets or workbooks into a raw table, setting aside bad files and lines."""
     _show(ingest_sheets(read_deliveries(spark, args.sheets), args.output).refused)
 
 
+def _fingerprint(spark: SparkSession, args: Namespace) -> None:
+    """Print the fingerprint of raw lines, which a build can then insist on."""
+    lines = read_lines(spark, args.lines)
+    print(json.dumps(profiling.require_fingerprint(lines, args.fingerprint)))
+
+
 def _profile(spark: SparkSession, args: Namespace) -> None:
     """Measure the coverage and quality of raw lines."""
     _show(profile_lines(read_lines(spark, args.lines), args.output))
@@ -98,6 +118,14 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
     _show_and_gate(reports.validate(Warehouse.open(spark, args.warehouse), args.output))
 
 
+def _freeze(spark: SparkSession, args: Namespace) -> None:
+    """Print a warehouse's headline metrics as a .json file of figures for later builds to match."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    metrics = baseline.baseline_metrics(warehouse, reports.headline_results(warehouse))
+    figures = sorted(baseline.as_figures(metrics, args.baseline).collect())
+    print(json.dumps([figure.asDict() for figure in figures], indent=2))
+
+
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
     """Compare a warehouse's headline metrics with one baseline of expected figures."""
     warehouse, figures = Warehouse.open(spark, args.warehouse), _figures(spark, args)
@@ -131,10 +159,17 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
         raise TillbookError("the export and the warehouse give different measures")
 
 
+def _measures(spark: SparkSession, args: Namespace) -> None:
+    """Show the dashboard's seven measures under one date and country filter."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    sales = dashboard.filterable_sales(warehouse.fact, warehouse.dates, warehouse.locations)
+    _deliver(dashboard.measures(sales, args.since, args.until, args.country, args.by), args.to)
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge new lines into a warehouse. With its own folder as output, only news is written."""
     warehouse, lines = Warehouse.open(spark, args.warehouse), read_lines(spark, args.lines)
-    _show(refresh_warehouse(warehouse, lines, args.output))
+    _show(refresh_warehouse(warehouse, lines, args.output, args.monthly))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -157,11 +192,13 @@ def _learn(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made query. Its first rows are shown, or all are written with --to."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.to:
-        result.write.parquet(args.to)
-    else:
-        _show(result)
+    _deliver(QUERIES[args.name](spark, args.data), args.to)
+
+
+def _obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the versions in an output folder that the current one no longer needs."""
+    for path in obsolete_versions(spark, args.output):
+        print(path)
 
 
 _STREAMS = {
@@ -177,7 +214,7 @@ _MODELS = {
 }
 
 _ARGUMENTS = {
-    "sheets": {"help": "a folder of CSV files, or a Parquet table with one row per file"},
+    "sheets": {"help": "a folder of CSV files, .xlsx workbooks, or a Parquet table of files"},
     "lines": {"help": "a Parquet table of raw lines, or the output of ingest"},
     "warehouse": {"help": "the output of build, publish or refresh, or a folder of stored tables"},
     "build": {"help": "the output folder of a build"},
@@ -196,26 +233,35 @@ _ARGUMENTS = {
     "--keep-going": {"action": "store_true", "help": "write all reports despite failed checks"},
     "--every": {"help": "keep running, with a batch every '5 minutes', say"},
     "--warehouse": {"help": "for customer-totals: the warehouse that lists known customers"},
+    "--monthly": {"help": "a folder in which a table of monthly totals is kept in step"},
+    "--since": {"type": datetime.date.fromisoformat, "help": "the first day, as yyyy-mm-dd"},
+    "--until": {"type": datetime.date.fromisoformat, "help": "the last day, as yyyy-mm-dd"},
+    "--country": {"action": "append", "default": [], "help": "a country to include; repeatable"},
+    "--by": {"action": "append", "default": [], "choices": ["date", "month_start", "country"]},
     "--to": {"help": "a new folder for the whole result, as Parquet"},
 }
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "ingest": (_ingest, "sheets output"),
+    "fingerprint": (_fingerprint, "lines --fingerprint"),
     "profile": (_profile, "lines output"),
     "clean": (_clean, "lines output"),
     "publish": (_publish, "lines output"),
     "build": (_build, "lines output --figures --baseline --fingerprint"),
     "verify": (_verify, "lines build"),
     "validate": (_validate, "warehouse output"),
+    "freeze": (_freeze, "warehouse --baseline"),
     "reconcile": (_reconcile, "warehouse figures output --baseline"),
     "reanalyse": (_reanalyse, "warehouse output --figures --baseline --keep-going"),
     "sql": (_sql, "warehouse statements output"),
     "export": (_export, "warehouse output"),
     "dashboard": (_dashboard, "warehouse export output"),
-    "refresh": (_refresh, "warehouse lines output"),
+    "measures": (_measures, "warehouse --since --until --country --by --to"),
+    "refresh": (_refresh, "warehouse lines output --monthly"),
     "stream": (_stream, "table arrivals output --every --warehouse"),
     "learn": (_learn, "model warehouse output"),
     "query": (_query, "name data --to"),
+    "obsolete": (_obsolete, "output"),
 }
 
 

@@ -13,6 +13,13 @@ class MissingInput(TillbookError):
     """A job was pointed at a place that holds nothing it can read."""
 
 
+class ConcurrentWrite(TillbookError):
+    """Going on would undo what another run has committed in the meantime."""
+
+    def __init__(self, output: str):
+        super().__init__(f"another run has committed to {output} meanwhile; run this one again")
+
+
 class WrongColumns(TillbookError):
     """The input lacks required columns or has others."""
 

@@ -23,7 +23,7 @@ _YEAR = r"(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[0
 _TIMESTAMP = _YEAR + r"-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?"
 
 # The spellings of nearly all cells. Recognising them first halves the time to read a cell.
-_USUAL_NUMBER = r"\A-?[0-9]++\.?[0-9]*+\z"
+_USUAL_NUMBER = r"\A-?[0-9.]+\z"
 _USUAL_TIMESTAMP = r"\A20\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 
 

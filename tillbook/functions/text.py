@@ -14,11 +14,20 @@ UNICODE_SPACES = " \t\n\x0b\x0c\r" + "".join(
 )
 SPACE = r"\p{IsWhite_Space}"
 
+_PLAIN_IDENTIFIER = r"\A[0-9A-Z]+(?:\.0)?\z"
+# No character in these two ranges is white space, apart from the ordinary space.
+_PLAIN_TEXT = r"\A[ -~\x{A1}-\x{167F}]*\z"
+
 
 def trim_space(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
+    return F.btrim(text, F.lit(UNICODE_SPACES))
+
+
+def trim_if_padded(text: Column) -> Column:
+    """The same as :func:`trim_space`, and faster on a column in which few cells are padded."""
     ends_are_visible = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(ends_are_visible, text).otherwise(F.btrim(text, F.lit(UNICODE_SPACES)))
+    return F.when(ends_are_visible, text).otherwise(trim_space(text))
 
 
 def empty_to_null(text: Column) -> Column:
@@ -27,15 +36,15 @@ def empty_to_null(text: Column) -> Column:
 
 def normalize_identifier(text: Column, uppercase: bool = True) -> Column:
     """Trim an id and drop the ``.0`` that spreadsheets add to numbers. Blank becomes null."""
-    trimmed = trim_space(text)
-    bare = F.when(text.contains(".0"), F.regexp_replace(trimmed, r"\.0+\z", "")).otherwise(trimmed)
-    return empty_to_null(F.upper(bare) if uppercase else bare)
+    plain = F.when(text.rlike(_PLAIN_IDENTIFIER), F.substring_index(text, ".", 1))
+    repaired = F.regexp_replace(trim_space(text), r"\.0+\z", "")
+    return empty_to_null(plain.otherwise(F.upper(repaired) if uppercase else repaired))
 
 
 def normalize_text(text: Column, uppercase: bool = False) -> Column:
     """Trim a text and turn each inner run of white space into one space. Blank becomes null."""
-    is_single_spaced = ~text.contains("  ") & text.rlike(r"\A[ -~]*+\z")
-    tidy = F.trim(F.when(is_single_spaced, text).otherwise(F.regexp_replace(text, f"{SPACE}+", " ")))
+    plain = F.when(~text.contains("  ") & text.rlike(_PLAIN_TEXT), text)
+    tidy = F.trim(plain.otherwise(F.regexp_replace(text, f"{SPACE}+", " ")))
     return empty_to_null(F.upper(tidy) if uppercase else tidy)
 
 

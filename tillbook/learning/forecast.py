@@ -25,6 +25,7 @@ from tillbook.toolkit.scratch import materialize
 HORIZON_DAYS = 28
 # 52 whole weeks, so that every weekday counts equally.
 YEAR_DAYS = 364
+HISTORY_YEARS = 3
 # The trend may at most halve or double in a year.
 GROWTH_LIMITS = (0.5, 2.0)
 # Days above this quantile are pulled down to it, so one giant order cannot become a pattern.
@@ -33,40 +34,57 @@ SPIKE_QUANTILE = 0.99
 PRIOR_DAYS = 14
 
 
-def _company_forecast(history: DataFrame, origin: datetime.date, horizon: int) -> DataFrame:
-    """For each ``day`` after the ``origin``: the ``expected`` total and the ``constant`` rival."""
-    end = constant_rows(history.sparkSession, {"day": "date"}, [[origin + datetime.timedelta(horizon)]])
-    days = (
+def _daily_totals(history: DataFrame, origin: datetime.date, horizon: int) -> DataFrame:
+    """The company's ``revenue`` on every recent and coming ``day``, with the day's ``age``."""
+    last_day = origin + datetime.timedelta(horizon)
+    end = constant_rows(history.sparkSession, {"day": "date"}, [[last_day]])
+    return (
         stacked(history, calendar(stacked(history, end), F.col("day"), "day"))
         .groupBy("day")
         .agg(sum_or_zero("revenue").cast("double").alias("revenue"))
+        .withColumn("age", F.datediff(F.lit(origin), "day"))
+        .where(F.col("age") < HISTORY_YEARS * YEAR_DAYS)
     )
-    age, sold, whole = F.datediff(F.lit(origin), "day"), F.col("sold"), Window.partitionBy()
-
-    def yearly_mean(values: Column, years_back: int) -> Column:
-        return F.avg(F.when(F.floor(age / YEAR_DAYS) == years_back, values)).over(whole)
-
-    ceiling = F.percentile(F.when((age >= 0) & (F.col("revenue") > 0), F.col("revenue")), SPIKE_QUANTILE)
-    tamed = F.greatest(F.lit(0.0), F.least("revenue", ceiling.over(whole)))
-    has_two_years = F.max(age).over(whole) >= 2 * YEAR_DAYS - 1
-    growth = F.coalesce(F.when(has_two_years, ratio(yearly_mean(sold, 0), yearly_mean(sold, 1))), F.lit(1.0))
-    growth = F.least(F.greatest(growth, F.lit(GROWTH_LIMITS[0])), F.lit(GROWTH_LIMITS[1]))
-    trend = yearly_mean(sold, 0) * F.pow(growth, 0.5 - age / YEAR_DAYS)
-
-    relative, weekday = F.col("relative"), F.col("weekday_factor")
-    same_weekday, same_month = Window.partitionBy(F.weekday("day")), Window.partitionBy(F.month("day"))
-    month_factor = (F.sum(relative).over(same_month) + PRIOR_DAYS) / (
-        F.sum(F.when(relative.isNotNull(), weekday)).over(same_month) + PRIOR_DAYS
-    )
-    expected = F.col("trend") * weekday * F.coalesce(month_factor, F.lit(1.0))
+
+
+def _yearly_mean(name: str, years_back: int) -> Column:
+    in_that_year = F.floor(F.col("age") / YEAR_DAYS) == years_back
+    return F.avg(F.when(in_that_year, F.col(name))).over(Window.partitionBy())
+
+
+def _tamed_revenue() -> Column:
+    """A past day's revenue, between zero and the level of a rare spike. Null for coming days."""
+    revenue, is_past = F.col("revenue"), F.col("age") >= 0
+    spike = F.percentile(F.when(is_past & (revenue > 0), revenue), SPIKE_QUANTILE)
+    capped = F.least(revenue, spike.over(Window.partitionBy()))
+    return F.when(is_past, F.greatest(capped, F.lit(0.0)))
+
+
+def _trend() -> Column:
+    """Last year's mean, growing as it did from the year before if that is known in full."""
+    has_two_years = F.max("age").over(Window.partitionBy()) >= 2 * YEAR_DAYS - 1
+    measured = F.when(has_two_years, ratio(_yearly_mean("sold", 0), _yearly_mean("sold", 1)))
+    slowest, fastest = map(F.lit, GROWTH_LIMITS)
+    growth = F.least(F.greatest(F.coalesce(measured, F.lit(1.0)), slowest), fastest)
+    return _yearly_mean("sold", 0) * F.pow(growth, 0.5 - F.col("age") / YEAR_DAYS)
+
+
+def _company_forecast(days: DataFrame) -> DataFrame:
+    """For each coming day of :func:`_daily_totals`: the ``expected`` total and its rival."""
+    relative, weekday_factor = F.col("relative"), F.col("weekday_factor")
+    same_weekday = Window.partitionBy(F.weekday("day"))
+    same_month = Window.partitionBy(F.month("day"))
+    seen = F.sum(relative).over(same_month)
+    explained = F.sum(F.when(relative.isNotNull(), weekday_factor)).over(same_month)
+    month_factor = F.coalesce((seen + PRIOR_DAYS) / (explained + PRIOR_DAYS), F.lit(1.0))
     return (
-        days.where(age < 3 * YEAR_DAYS)
-        .withColumn("sold", F.when(age >= 0, tamed))
-        .withColumns({"trend": trend, "constant": yearly_mean(F.col("revenue"), 0)})
-        .withColumn("relative", ratio(sold, F.col("trend")))
+        days.withColumn("sold", _tamed_revenue())
+        .withColumns({"trend": _trend(), "constant": _yearly_mean("revenue", 0)})
+        .withColumn("relative", ratio(F.col("sold"), F.col("trend")))
         .withColumn("weekday_factor", F.coalesce(F.avg(relative).over(same_weekday), F.lit(1.0)))
-        .select("day", expected.alias("expected"), "constant")
-        .where(age < 0)
+        .withColumn("expected", F.col("trend") * weekday_factor * month_factor)
+        .where(F.col("age") < 0)
+        .select("day", "expected", "constant")
     )
 
 
@@ -85,7 +103,7 @@ def forecast(daily: DataFrame, origin: datetime.date, horizon: int = HORIZON_DAY
         .withColumn("share", ratio(weight, F.sum(weight).over(Window.partitionBy())))
         .withColumn("day", F.explode(ahead))
     )
-    company = _company_forecast(history, origin, horizon)
+    company = _company_forecast(_daily_totals(history, origin, horizon))
     return country_days.join(F.broadcast(company), "day").select(
         "country",
         F.col("day").alias("sale_date"),
@@ -113,18 +131,18 @@ def absolute_errors(tested: DataFrame) -> DataFrame:
 
 
 def forecast_revenue(fact: DataFrame, locations: DataFrame, output: str) -> DataFrame:
-    """Write the forecast for the next four weeks and its error on the last four; return that test."""
+    """Write the next four weeks' forecast and its error on the last four; return that test."""
     spark = fact.sparkSession
     daily = materialize(daily_country_revenue(fact, locations))
     # Without sales any date will do, as there is no country to forecast.
     last_day = daily.agg(F.max("day")).first()[0] or datetime.date(2000, 1, 1)
     held_out_after = last_day - datetime.timedelta(HORIZON_DAYS)
     with new_version(spark, output) as version:
-        folder = version / "forecast"
+        folder, ahead = version / "forecast", forecast(daily, last_day)
         tested, _ = run_together(
             spark,
             lambda: write_csv(backtest(daily, held_out_after), folder / "backtest"),
-            lambda: write_csv(forecast(daily, last_day).drop("constant_forecast"), folder / "ahead"),
+            lambda: write_csv(ahead.drop("constant_forecast"), folder / "ahead"),
         )
         folder.write_json("errors.json", absolute_errors(tested).first().asDict())
     return tested.drop("constant_forecast")

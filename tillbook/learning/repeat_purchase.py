@@ -42,7 +42,8 @@ def snapshots(fact: DataFrame, first: int, last: int, horizon: int = HORIZON_DAY
         .groupBy("customer_key", "day")
         .agg(F.count("invoice_no").alias("orders"), F.sum("revenue").alias("revenue"))
     )
-    cut_off = F.date_sub(fact.agg(F.max(invoice_date())).scalar(), (F.col("snapshot") + 1) * horizon)
+    last_date = fact.agg(F.max(invoice_date())).scalar()
+    cut_off = F.date_sub(last_date, (F.col("snapshot") + 1) * horizon)
     age = F.col("age")
 
     def known(value: Column, within: int | None = None) -> Column:
@@ -84,7 +85,8 @@ class RepeatModel:
     def score(self, customers: DataFrame) -> DataFrame:
         """Add the ``probability`` to rows of :func:`snapshots`."""
         terms = (_feature(name) * weight for name, weight in self.weights.items())
-        return customers.withColumn("probability", 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))))
+        log_odds = sum(terms, F.lit(self.intercept))
+        return customers.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def fit(examples: DataFrame) -> RepeatModel:
@@ -104,7 +106,7 @@ def fit(examples: DataFrame) -> RepeatModel:
 
 
 def areas_under_curve(outcomes: DataFrame, rankings: dict[str, Column]) -> dict[str, float | None]:
-    """For each ranking, the exact chance that it puts a buyer above a non-buyer; ties count half."""
+    """Each ranking's exact chance of putting a buyer above a non-buyer. Ties count half."""
     returned, buyers = F.col("bought_again"), F.col("buyers")
     levels = (
         outcomes.select(returned, as_rows(("ranking", "score"), rankings.items()))

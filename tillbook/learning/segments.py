@@ -19,7 +19,7 @@ SEED = 17
 
 
 def _logarithms() -> list[Column]:
-    """Revenue and orders have long tails; without logarithms the few giants would be the segments."""
+    """Revenue and orders have long tails. Without logarithms a few giants would be the segments."""
     return [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in FEATURES]
 
 
@@ -36,7 +36,8 @@ class SegmentModel:
         return cls(**current_version(spark, output).read_json(MODEL_FILE))
 
     def point(self) -> list[Column]:
-        return [(x - mean) * scale for x, mean, scale in zip(_logarithms(), self.means, self.scales)]
+        features = zip(_logarithms(), self.means, self.scales)
+        return [(x - mean) * scale for x, mean, scale in features]
 
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add the ``segment`` whose centre is nearest."""

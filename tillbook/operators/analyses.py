@@ -138,7 +138,8 @@ def country_performance(fact: DataFrame, locations: DataFrame) -> DataFrame:
 
 def country_share(countries: DataFrame, country: str) -> DataFrame:
     """The revenue and share of one country of :func:`country_performance`, if it has any."""
-    return countries.where(F.col("country") == country).select("country", "revenue", "revenue_share")
+    chosen = countries.where(F.col("country") == country)
+    return chosen.select("country", "revenue", "revenue_share")
 
 
 def top_country(countries: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
@@ -178,8 +179,10 @@ def _best_members(
         .groupBy(F.col("member").alias(key))
         .agg(F.count_distinct("invoice_no").alias("orders"))
     )
-    return leaders.join(orders, key).withColumns(
-        {"revenue": money("revenue"), "units": F.col("quantity")}
+    return (
+        leaders.join(orders, key)
+        .withColumns({"revenue": money("revenue"), "units": F.col("quantity")})
+        .orderBy("revenue_rank", *labels)
     )
 
 
@@ -256,10 +259,11 @@ def yearly_order_behavior(fact: DataFrame) -> DataFrame:
     lower_middle = F.min(F.when(reached >= everything, F.col("value")))
     upper_middle = F.min(F.when(reached > everything, F.col("value")))
     by_year = Window.orderBy("year")
+    neighbours = {"previous": F.lag("revenue").over(by_year), "next": F.lead("year").over(by_year)}
     years = (
         counted.groupBy("year")
         .agg(*_rolled_up(), (lower_middle + upper_middle).alias("middle_two"))
-        .withColumns({"previous": F.lag("revenue").over(by_year), "next": F.lead("year").over(by_year)})
+        .withColumns(neighbours)
     )
     revenue, orders = F.col("revenue"), F.col("orders")
     return years.select(

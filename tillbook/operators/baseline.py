@@ -58,8 +58,19 @@ def baseline_metrics(warehouse: Warehouse, results: Mapping[str, DataFrame]) ->
         is_rate = types[name] == "double"
         return (F.col(name).cast("decimal(38,6)") if is_rate else F.col(name)).cast("string")
 
-    texts = figures.select(*named({metric: as_text(name) for metric, name in METRIC_SOURCES.items()}))
-    return texts.unpivot([], None, "check_name", "actual")
+    texts = {metric: as_text(name) for metric, name in METRIC_SOURCES.items()}
+    return figures.select(*named(texts)).unpivot([], None, "check_name", "actual")
+
+
+def as_figures(metrics: DataFrame, baseline: str) -> DataFrame:
+    """Freeze :func:`baseline_metrics` as a baseline that later builds must match exactly."""
+    return metrics.where(F.isnotnull("actual")).select(
+        F.array_position(F.lit(list(METRIC_SOURCES)), F.col("check_name")).alias("figure_id"),
+        F.lit(baseline).alias("baseline"),
+        "check_name",
+        F.col("actual").alias("expected"),
+        F.lit(0).alias("tolerance"),
+    )
 
 
 def reconcile(metrics: DataFrame, figures: DataFrame) -> DataFrame:

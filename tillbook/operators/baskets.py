@@ -3,47 +3,38 @@
 Three things keep the work away from the square of the largest basket:
 
 * A product in fewer than ``min_orders`` baskets can be in no reported pair, and goes first.
-* The ``min_orders - 1`` largest baskets cannot make a pair frequent by themselves, so they
-  propose no pairs. Each product carries a bit for each of them, and a pair that other baskets
-  propose adds the bits that its two products share.
-* A basket that is still large is cut into blocks, and each two blocks meet in a task of their
-  own. No task ever holds a whole basket.
+* The 63 largest baskets, the *giants*, are counted as bits: each product carries one bit per
+  giant, and a pair adds the bits that its two products share. A giant has to propose only the
+  pairs that giants alone make frequent, so only its products that are also in
+  ``min_orders - 1`` larger giants meet in it.
+* A large basket is cut into blocks, and each two blocks meet in a task of their own. No task
+  ever holds a whole basket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.toolkit.joins import lookup
 from tillbook.toolkit.scratch import materialize
 
-MASK_BITS = 63
+GIANTS = 63
 
 
 def product_pairs(fact: DataFrame, min_orders: int = 5, block_size: int = 256) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` invoices, with their lift."""
     items = materialize(fact.select("invoice_no", "product_key").dropna().distinct())
     sizes = materialize(items.groupBy("invoice_no").agg(F.count("*").alias("size")))
-    large = _large_baskets(sizes, min(min_orders - 1, MASK_BITS), block_size)
-    items = lookup(items, large, "invoice_no").fillna({"bit": 0, "blocks": 1})
+    sized = lookup(items, _large_baskets(sizes, block_size), "invoice_no")
+    sized = sized.fillna({"bit": 0, "blocks": 1})
     frequent = materialize(
-        items.groupBy("product_key")
+        sized.groupBy("product_key")
         .agg(F.count("*").alias("orders"), F.bit_or("bit").alias("bits"))
         .where(F.col("orders") >= min_orders)
     )
-    proposing = lookup(items.where(F.col("bit") == 0), frequent.drop("orders"), "product_key", "inner")
-    set_aside = F.bit_count(F.col("a.bits").bitwiseAND(F.col("b.bits")))
-    pairs = (
-        _meetings(proposing)
-        .groupBy(
-            F.least("a.product_key", "b.product_key").alias("product_key_a"),
-            F.greatest("a.product_key", "b.product_key").alias("product_key_b"),
-        )
-        .agg((F.count("*") + F.max(set_aside)).alias("pair_orders"))
-        .where(F.col("pair_orders") >= min_orders)
-    )
-    pairs = reported = materialize(pairs)
+    candidates = lookup(sized, frequent.drop("orders"), "product_key", "inner", keys_from=items)
+    pairs = reported = materialize(_frequent_pairs(candidates, min_orders))
     for side in "ab":
         key = f"product_key_{side}"
         orders = frequent.select("product_key", "orders").toDF(key, f"orders_{side}")
@@ -54,29 +45,50 @@ def product_pairs(fact: DataFrame, min_orders: int = 5, block_size: int = 256) -
     return reported.select(*pairs.columns, "orders_a", "orders_b", lift.alias("lift"))
 
 
-def _large_baskets(sizes: DataFrame, set_aside: int, block_size: int) -> DataFrame:
-    """The baskets that get a ``bit`` instead of proposing pairs, or need several ``blocks``."""
+def _large_baskets(sizes: DataFrame, block_size: int) -> DataFrame:
+    """The giants with their ``bit``, lowest for the largest, and baskets of several ``blocks``."""
     largest_first = [F.desc("size"), "invoice_no"]
-    largest = (
+    giants = (
         sizes.orderBy(*largest_first)
-        .limit(set_aside)
+        .limit(GIANTS)
         .withColumn("place", F.row_number().over(Window.orderBy(*largest_first)))
         .select("invoice_no", F.expr("shiftleft(1L, place - 1)").alias("bit"))
     )
     return materialize(
-        sizes.join(F.broadcast(largest), "invoice_no", "left")
+        sizes.join(F.broadcast(giants), "invoice_no", "left")
         .select("invoice_no", "bit", F.ceil(F.col("size") / block_size).alias("blocks"))
         .where(F.isnotnull("bit") | (F.col("blocks") > 1))
     )
 
 
+def _frequent_pairs(items: DataFrame, min_orders: int) -> DataFrame:
+    in_ordinary_basket = F.col("bit") == 0
+    shared = F.col("a.bits").bitwiseAND(F.col("b.bits"))
+
+    def larger_giants(bits: Column) -> Column:
+        return F.bit_count(bits.bitwiseAND(F.col("bit") - 1))
+
+    proposing = items.where(in_ordinary_basket | (larger_giants(F.col("bits")) >= min_orders - 1))
+    return (
+        _meetings(proposing)
+        .where(in_ordinary_basket | (larger_giants(shared) == min_orders - 1))
+        .groupBy(
+            F.least("a.product_key", "b.product_key").alias("product_key_a"),
+            F.greatest("a.product_key", "b.product_key").alias("product_key_b"),
+        )
+        .agg((F.count_if(in_ordinary_basket) + F.max(F.bit_count(shared))).alias("pair_orders"))
+        .where(F.col("pair_orders") >= min_orders)
+    )
+
+
 def _meetings(items: DataFrame) -> DataFrame:
-    """One row ``(a, b)`` each time two products are in the same basket, in either order."""
+    """One row ``(bit, a, b)`` each time two products are in the same basket, in either order."""
     own, other, item = F.col("own"), F.col("other"), F.struct("product_key", "bits")
+    two_blocks = [F.least(own, other).alias("low"), F.greatest(own, other).alias("high")]
     tiles = (
         items.withColumn("own", F.pmod(F.xxhash64("product_key"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("invoice_no", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+        .groupBy("invoice_no", "bit", *two_blocks)
         .agg(
             F.collect_list(F.when(own <= other, item)).alias("low_items"),
             F.collect_list(F.when(own >= other, item)).alias("high_items"),
@@ -84,8 +96,8 @@ def _meetings(items: DataFrame) -> DataFrame:
     )
     once = (F.col("low") < F.col("high")) | (F.col("a.product_key") < F.col("b.product_key"))
     return (
-        tiles.select("low", "high", "high_items", F.explode("low_items").alias("a"))
-        .select("low", "high", "a", F.explode("high_items").alias("b"))
+        tiles.withColumn("a", F.explode("low_items"))
+        .withColumn("b", F.explode("high_items"))
         .where(once)
-        .select("a", "b")
+        .select("bit", "a", "b")
     )

@@ -32,7 +32,7 @@ from tillbook.schema import (
     STATUSES,
 )
 from tillbook.sources.warehouse import Warehouse
-from tillbook.toolkit.joins import lookup
+from tillbook.toolkit.joins import mark_unlisted
 from tillbook.toolkit.reshape import as_rows, side_by_side, stacked
 
 CHECK_COLUMNS = ("check_name", "actual_value", "expected_value", "status")
@@ -50,9 +50,9 @@ def pass_or_fail(holds: Column) -> Column:
 
 def audit_totals(audit: DataFrame) -> DataFrame:
     """Each logged metric summed over all sheets. Entries that are not counts are left out."""
-    logged = parse_count(F.col("metric_value"))
+    metric, logged = F.col("metric"), parse_count(F.col("metric_value"))
     return audit.agg(
-        *(sum_or_zero(F.when(F.col("metric") == name, logged)).alias(name) for name in AUDIT_METRICS)
+        *(sum_or_zero(F.when(metric == name, logged)).alias(name) for name in AUDIT_METRICS)
     )
 
 
@@ -67,7 +67,7 @@ def _staging_figures(staging: DataFrame) -> DataFrame:
         (F.count("*") - F.count_if(F.col("record_status").isin(*STATUSES))).alias("odd_statuses"),
         F.count_if(is_sale() & reduce(or_, map(F.col, STATUS_BY_FLAG))).alias("flagged_sales"),
         F.count_if(is_sale()).alias("staged_sales"),
-        F.count_if(is_sale() & F.isnull("customer_id")).alias("staged_anonymous_sales"),
+        F.count_if(is_sale() & F.isnull("customer_id")).alias("anonymous_sales"),
         F.sum(F.when(is_sale(), F.col("line_revenue"))).alias("staged_revenue"),
     )
 
@@ -102,7 +102,7 @@ def _line_id_figures(staging: DataFrame, fact: DataFrame | None = None) -> DataF
     )
 
 
-def _fact_figures(fact: DataFrame, *more: Column) -> DataFrame:
+def _fact_figures(fact: DataFrame) -> DataFrame:
     mispriced = F.abs(F.col("quantity") * F.col("unit_price") - F.col("revenue")) > LINE_TOLERANCE
     return fact.agg(
         F.count("*").alias("fact_rows"),
@@ -112,24 +112,17 @@ def _fact_figures(fact: DataFrame, *more: Column) -> DataFrame:
         F.count_if(~is_identified()).alias("anonymous_facts"),
         F.sum("revenue").alias("fact_revenue"),
         _date_span(invoice_date()).alias("fact_span"),
-        *more,
     )
 
 
-def _keyed_fact_figures(warehouse: Warehouse) -> DataFrame:
-    resolved = with_key_resolution(warehouse.fact, warehouse)
-    return _fact_figures(resolved, F.count_if("is_orphan").alias("orphan_facts"))
-
-
-def with_key_resolution(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add ``is_orphan``: whether any of a row's four keys is null or not in its dimension."""
-    probed, markers = fact, []
-    for dimension in DIMENSIONS:
-        key, marker = dimension.primary_key, f"in_{dimension.name}"
-        listed = warehouse[dimension].select(key).distinct().withColumn(marker, F.lit(True))
-        probed = lookup(probed, listed, key, keys_from=fact)
-        markers.append(marker)
-    return probed.select(*fact.columns, reduce(or_, map(F.isnull, markers)).alias("is_orphan"))
+def count_orphans(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """One figure: the fact rows in which any of the four keys is null or not in its dimension."""
+    keys = fact.select(*(dimension.primary_key for dimension in DIMENSIONS))
+    probed = keys
+    for table in DIMENSIONS:
+        probed = mark_unlisted(probed, warehouse[table], table.primary_key, table.name, keys)
+    is_orphan = reduce(or_, (F.col(table.name) for table in DIMENSIONS))
+    return probed.agg(F.count_if(is_orphan).alias("orphan_facts"))
 
 
 def _dimension_figures(warehouse: Warehouse) -> list[DataFrame]:
@@ -138,11 +131,14 @@ def _dimension_figures(warehouse: Warehouse) -> list[DataFrame]:
         (F.datediff(F.max("date"), F.min("date")) + 1).alias("spanned_days"),
         _date_span(F.col("date")).alias("calendar_span"),
     )
-    return [calendar, key_repeats(warehouse).agg(sum_or_zero("violations").alias("repeated_keys"))]
+    repeats = key_repeats(warehouse).agg(sum_or_zero("violations").alias("repeated_keys"))
+    return [calendar, repeats, count_orphans(warehouse.fact, warehouse)]
 
 
 def _equal(name: str, actual: Column | str, expected: Column | str) -> Check:
-    actual, expected = (F.col(side) if isinstance(side, str) else side for side in (actual, expected))
+    actual, expected = (
+        F.col(side) if isinstance(side, str) else side for side in (actual, expected)
+    )
     return name, actual.cast("string"), expected.cast("string"), pass_or_fail(actual == expected)
 
 
@@ -188,7 +184,7 @@ def _dimension_rules() -> list[Check]:
         _none("fact_foreign_keys_resolve", "orphan_facts"),
         _equal("date_dimension_is_continuous", "listed_days", "spanned_days"),
         _equal("fact_date_range_matches_date_dimension_bounds", "fact_span", "calendar_span"),
-        _equal("anonymous_sales_map_to_unknown_customer", "anonymous_facts", "staged_anonymous_sales"),
+        _equal("anonymous_sales_map_to_unknown_customer", "anonymous_facts", "anonymous_sales"),
     ]
 
 
@@ -223,7 +219,7 @@ def dimension_checks(warehouse: Warehouse) -> DataFrame:
     return _evaluate(
         _dimension_rules(),
         _staging_figures(warehouse.staging),
-        _keyed_fact_figures(warehouse),
+        _fact_figures(warehouse.fact),
         *_dimension_figures(warehouse),
     )
 
@@ -236,7 +232,7 @@ def model_checks(warehouse: Warehouse) -> DataFrame:
         _staging_figures(warehouse.staging),
         _duplicate_figures(warehouse.staging),
         _line_id_figures(warehouse.staging, warehouse.fact),
-        _keyed_fact_figures(warehouse),
+        _fact_figures(warehouse.fact),
         *_dimension_figures(warehouse),
     )
 

@@ -26,6 +26,7 @@ from tillbook.schema import (
     STAGING,
     STATUS_BY_FLAG,
 )
+from tillbook.sources.lines import spread
 from tillbook.toolkit.reshape import named, stacked
 
 REQUIRED_COLUMNS = ("invoice_no", "stock_code", "invoice_timestamp", "country")
@@ -70,13 +71,14 @@ def coerce(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Every raw line, normalised and typed, with each cell parsed exactly once.
+def typed_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """Every raw line, normalised and typed: all of it, or just the given ``columns``.
 
     The one-row generator keeps later filters from being rewritten in terms of the raw text,
     which would repeat the parsing for every mention of a column.
     """
-    return coerce(normalize(lines)).select(F.inline(F.array(F.struct("*"))))
+    typed = coerce(normalize(spread(lines)))
+    return typed.select(F.inline(F.array(F.struct(*(columns or typed.columns)))))
 
 
 def deduplicate(typed: DataFrame) -> DataFrame:
@@ -93,22 +95,37 @@ def deduplicate(typed: DataFrame) -> DataFrame:
 
 def classify(typed: DataFrame) -> DataFrame:
     """Add seven independent quality flags, and the one ``record_status`` that follows from them."""
+    harmless = {
+        "customer_missing_flag": F.isnull("customer_id"),
+        "description_missing_flag": F.isnull("description"),
+    }
+    return _with_status(typed).withColumns(harmless)
+
+
+def _with_status(typed: DataFrame) -> DataFrame:
+    """Add the five flags that keep a line from being a sale, and its ``record_status``."""
     quantity = F.col("quantity")
 
-    def unless_null(test: Column, otherwise: bool) -> Column:
-        return F.coalesce(test, F.lit(otherwise))
+    def holds(test: Column) -> Column:
+        return test.eqNullSafe(True)
 
     flags = {
-        "cancellation_flag": unless_null(F.col("invoice_no").startswith(CANCELLATION_PREFIX), False),
-        "return_flag": unless_null(quantity < 0, False),
-        "invalid_quantity_flag": unless_null((quantity <= 0) | ~is_whole(quantity), True),
-        "invalid_price_flag": unless_null(F.col("unit_price") <= 0, True),
+        "cancellation_flag": holds(F.col("invoice_no").startswith(CANCELLATION_PREFIX)),
+        "return_flag": holds(quantity < 0),
+        "invalid_quantity_flag": ~holds((quantity > 0) & is_whole(quantity)),
+        "invalid_price_flag": ~holds(F.col("unit_price") > 0),
         "missing_required_flag": reduce(or_, map(F.isnull, REQUIRED_COLUMNS)),
-        "customer_missing_flag": F.isnull("customer_id"),
-        "description_missing_flag": F.isnull("description"),
     }
-    exceptions = [F.when(F.col(flag), status) for flag, status in STATUS_BY_FLAG.items()]
-    return typed.withColumns(flags).withColumn("record_status", F.coalesce(*exceptions, F.lit(SALE)))
+    faults = [F.when(F.col(flag), status) for flag, status in STATUS_BY_FLAG.items()]
+    return typed.withColumns(flags).withColumn("record_status", F.coalesce(*faults, F.lit(SALE)))
+
+
+def line_statuses(lines: DataFrame, *kept: str) -> DataFrame:
+    """The status of every raw line, copies included, with the cells that decide it and ``kept``.
+
+    It takes no shuffle and reads no other cell, so it suits questions that copies cannot affect.
+    """
+    return _with_status(typed_lines(lines, *REQUIRED_COLUMNS, "quantity", "unit_price", *kept))
 
 
 def is_whole(number: Column) -> Column:
@@ -141,11 +158,6 @@ def sales(staging: DataFrame) -> DataFrame:
     return staging.where(is_sale())
 
 
-def sales_with_copies(lines: DataFrame) -> DataFrame:
-    """The valid sales among raw lines, for uses that copies cannot affect. It needs no shuffle."""
-    return sales(to_staging(typed_lines(lines)))
-
-
 def exceptions(staging: DataFrame) -> DataFrame:
     """The lines that are kept for inspection instead of being counted as sales."""
     return staging.where(~is_sale())

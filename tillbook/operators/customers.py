@@ -104,7 +104,8 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
 
 def monthly_flow(fact: DataFrame) -> DataFrame:
     """How many customers were new, retained, won back or lost in each month."""
-    seen_before = F.lag("month_start").over(Window.partitionBy("customer_key").orderBy("month_start"))
+    timeline = Window.partitionBy("customer_key").orderBy("month_start")
+    seen_before = F.lag("month_start").over(timeline)
     visits = _customer_months(fact).select(
         "customer_key", "month_start", months_from(seen_before, F.col("month_start")).alias("away")
     )

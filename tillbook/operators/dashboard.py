@@ -48,7 +48,8 @@ def apply_slicers(rows: DataFrame, slicers: DataFrame) -> DataFrame:
         "date_to",
         F.explode(F.when(F.size("countries") > 0, listed).otherwise(F.lit(["*"]))).alias("scope"),
     )
-    offers = rows.withColumn("scope", F.explode(F.array(F.lit("*"), sentence("=", F.col("country")))))
+    scopes = F.array(F.lit("*"), sentence("=", F.col("country")))
+    offers = rows.withColumn("scope", F.explode(scopes))
     date = F.col("date")
     return (
         offers.join(small_side(subscriptions), "scope")

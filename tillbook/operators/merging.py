@@ -13,21 +13,30 @@ from tillbook.functions.numbers import EXACT_MONEY, money_sum, money_sum_or_zero
 from tillbook.functions.parsing import parse_count
 from tillbook.operators import cleaning, star
 from tillbook.schema import AUDIT_METRICS, BUSINESS_COLUMNS, PRODUCTS, Table
-from tillbook.toolkit.joins import mark_present
+from tillbook.toolkit.joins import lookup, mark_present
 from tillbook.toolkit.reshape import calendar, named, stacked
 from tillbook.toolkit.scratch import materialize
 
 INSERTED, UPDATED, KEPT = "INSERTED", "UPDATED", "KEPT"
 
 
+def _mark_stored_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``id_stored``. Only stored ids that name one of the lines' sheets are ever shuffled."""
+    sheet = F.substring_index("source_line_id", ":", 1)
+    return mark_present(lines, stored, ["source_line_id"], "id_stored", coarse_key=sheet)
+
+
 def judge_lines(cleaned: DataFrame, staging: DataFrame) -> DataFrame:
     """Add each line's ``action``: ALREADY_LOADED by id, DUPLICATE by value, or INSERTED."""
     cleaned = materialize(cleaned)
-    # Only stored lines of the same day can be equal. The calendar bounds the list of days.
-    days = cleaned.select(invoice_date().alias("day")).distinct()
-    same_days = staging.join(F.broadcast(days), invoice_date().eqNullSafe(F.col("day")), "left_semi")
-    marked = mark_present(cleaned, staging, ["source_line_id"], "id_stored")
-    marked = mark_present(marked, same_days, BUSINESS_COLUMNS, "values_stored", keys_from=cleaned)
+    marked = mark_present(
+        _mark_stored_ids(cleaned, staging),
+        staging,
+        BUSINESS_COLUMNS,
+        "values_stored",
+        keys_from=cleaned,
+        coarse_key=invoice_date(),
+    )
     action = (
         F.when(F.col("id_stored"), "ALREADY_LOADED")
         .when(F.col("values_stored"), "DUPLICATE")
@@ -38,7 +47,8 @@ def judge_lines(cleaned: DataFrame, staging: DataFrame) -> DataFrame:
 
 def new_members(members: DataFrame, stored: DataFrame, dimension: Table) -> DataFrame:
     """The members that a stored dimension lacks, with keys that go on from its greatest."""
-    unlisted = members.join(stored.select(dimension.natural_key), dimension.natural_key, "left_anti")
+    listed = stored.select(dimension.natural_key).distinct()
+    unlisted = members.join(listed, dimension.natural_key, "left_anti")
     greatest_key = stored.agg(F.coalesce(F.max(dimension.primary_key), F.lit(0))).scalar()
     return star.with_keys(unlisted, dimension, after=greatest_key)
 
@@ -60,7 +70,7 @@ def upsert_products(new_sales: DataFrame, stored: DataFrame) -> DataFrame:
         "last_sale_date": F.greatest("last_sale_date", "new_last"),
     }
     action = F.when(F.struct(*named(attributes)) == F.struct(*attributes), KEPT).otherwise(UPDATED)
-    listed = stored.join(news, "stock_code", "left").withColumns({**attributes, "action": action})
+    listed = lookup(stored, news, "stock_code").withColumns({**attributes, "action": action})
     unlisted = with_action(new_members(members, stored, PRODUCTS), INSERTED)
     return stacked(listed.select(*PRODUCTS.columns, "action"), unlisted)
 
@@ -75,8 +85,7 @@ def missing_dates(new_sales: DataFrame, stored: DataFrame) -> DataFrame:
 def not_yet_in_fact(new_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """The sales whose line id the fact table does not have, whatever staging says."""
     ids = fact.select(F.col("sales_line_id").alias("source_line_id"))
-    marked = mark_present(new_sales, ids, ["source_line_id"], "in_fact")
-    return marked.where(~F.col("in_fact")).drop("in_fact")
+    return _mark_stored_ids(new_sales, ids).where(~F.col("id_stored")).drop("id_stored")
 
 
 def extended_audit(inserted: DataFrame, audit: DataFrame) -> DataFrame:
@@ -111,9 +120,12 @@ def monthly_totals(fact: DataFrame) -> DataFrame:
 
 def restated_months(appended_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """New totals for just the months that the appended sales fall in, and what they added."""
-    # The calendar bounds the list of months.
+    # The calendar bounds the list of months. The earliest one lets the scan skip older files.
     months = appended_sales.select(invoice_month().alias("month")).distinct()
-    old = fact.join(F.broadcast(months), invoice_month() == F.col("month"), "left_semi")
+    earliest = months.agg(F.min("month").cast("timestamp_ntz")).scalar()
+    old = fact.where(F.col("invoice_timestamp") >= earliest).join(
+        F.broadcast(months), invoice_month() == F.col("month"), "left_semi"
+    )
     new = appended_sales.select(
         "invoice_no", "invoice_timestamp", "quantity", F.col("line_revenue").alias("revenue")
     )

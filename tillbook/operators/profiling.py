@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tillbook.errors import SourceChanged
 from tillbook.functions.numbers import ratio, sum_or_zero
 from tillbook.functions.parsing import parse_number, parse_timestamp
-from tillbook.functions.text import trim_space
+from tillbook.functions.text import trim_if_padded
 from tillbook.operators.cleaning import is_whole
 from tillbook.schema import BUSINESS_COLUMNS, CANCELLATION_PREFIX, RAW_CELLS
+from tillbook.sources.lines import spread
 from tillbook.toolkit.reshape import as_rows, named, side_by_side
 
 # The distinct counts of the coverage profile, and the column of `readings` that each counts.
@@ -30,10 +31,10 @@ def readings(lines: DataFrame) -> DataFrame:
     """The raw lines with what the profile reads in their cells."""
     return lines.withColumns(
         {
-            "invoice": F.upper(trim_space(F.col("invoice_no"))),
-            "product": F.upper(trim_space(F.col("stock_code"))),
-            "customer": trim_space(F.col("customer_id")),
-            "place": trim_space(F.col("country")),
+            "invoice": F.upper(trim_if_padded(F.col("invoice_no"))),
+            "product": F.upper(trim_if_padded(F.col("stock_code"))),
+            "customer": trim_if_padded(F.col("customer_id")),
+            "place": trim_if_padded(F.col("country")),
             "quantity_value": parse_number(F.col("quantity")),
             "price_value": parse_number(F.col("unit_price")),
             "moment": parse_timestamp(F.col("invoice_timestamp")),
@@ -158,18 +159,22 @@ def by_sheet(lines: DataFrame) -> DataFrame:
 
 def column_kinds(lines: DataFrame) -> DataFrame:
     """What kind of values each column holds in each sheet, which shows drift between sheets."""
-    cells = lines.select(
+    cells = spread(lines).select(
         "source_sheet",
         as_rows(("column_name", "cell"), [(raw, F.col(name)) for raw, name in RAW_CELLS.items()]),
     )
+    # Patterns are slow, so they are not tried on words, nor for dates on cells too short for one.
+    cell = F.col("cell")
+    no_word = F.when(~cell.between("A", "~"), cell)
+    maybe_date = F.when(F.octet_length(cell) >= len("yyyy-MM-dd"), no_word)
     counts = (
-        cells.withColumn("number", parse_number(F.col("cell")))
+        cells.withColumn("number", parse_number(no_word))
         .groupBy("source_sheet", "column_name")
         .agg(
             F.count("cell").alias("filled_cells"),
             F.count("number").alias("number_cells"),
             F.count_if(is_whole(F.col("number"))).alias("integer_cells"),
-            F.count(parse_timestamp(F.col("cell"))).alias("timestamp_cells"),
+            F.count(parse_timestamp(maybe_date)).alias("timestamp_cells"),
         )
     )
     filled = F.col("filled_cells")
@@ -219,14 +224,16 @@ def fingerprint(lines: DataFrame) -> DataFrame:
 
     Each cell is prefixed with its length, so text cannot move between cells unnoticed.
     """
-    cells = [
-        F.coalesce(F.concat(F.octet_length(name).cast("string"), F.lit(":"), name), F.lit("-"))
-        for name in BUSINESS_COLUMNS
-    ]
-    line_hash = F.conv(F.substring(F.sha2(F.concat(*cells), 256), 1, 15), 16, 10)
-    return lines.agg(
+    pieces = []
+    for name in BUSINESS_COLUMNS:
+        mark = F.when(F.isnull(name), "-").otherwise(":")
+        pieces += [F.octet_length(name).cast("string"), mark, F.col(name)]
+    digest = F.sha2(F.concat_ws("", *pieces), 256)
+    # The hash is never null. Saying so spares the decimal sum from working it out a second time.
+    line_hash = F.coalesce(F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"), F.lit(0))
+    return spread(lines).agg(
         F.count("*").alias("row_count"),
-        sum_or_zero(line_hash.cast("bigint").cast("decimal(38,0)")).alias("fingerprint"),
+        sum_or_zero(line_hash.cast("decimal(38,0)")).alias("fingerprint"),
     )
 
 

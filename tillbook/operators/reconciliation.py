@@ -24,10 +24,11 @@ LOGGED_COUNTS = ("logged_raw_rows", "logged_duplicates", "logged_staging_rows",
 
 def sheet_load_reconciliation(staging: DataFrame, fact: DataFrame, audit: DataFrame) -> DataFrame:
     """For each sheet, what its load logged, what the tables hold now, and whether they agree."""
+    sheet_of_sale = sheet_of(F.col("sales_line_id"))
     entries = stacked(
         audit,
         staging.select("source_sheet", F.lit(True).alias("staged")),
-        fact.select(sheet_of(F.col("sales_line_id")).alias("source_sheet"), F.lit(True).alias("sold")),
+        fact.select(sheet_of_sale.alias("source_sheet"), F.lit(True).alias("sold")),
     )
     logged = parse_count(F.col("metric_value"))
     sheets = entries.groupBy("source_sheet").agg(
@@ -45,7 +46,8 @@ def sheet_load_reconciliation(staging: DataFrame, fact: DataFrame, audit: DataFr
         & (F.col("fact_rows") == sold)
     )
     unaudited = reduce(or_, map(F.isnull, LOGGED_COUNTS))
-    return sheets.withColumn("status", F.when(unaudited, "UNAUDITED").otherwise(pass_or_fail(agrees)))
+    status = F.when(unaudited, "UNAUDITED").otherwise(pass_or_fail(agrees))
+    return sheets.withColumn("status", status)
 
 
 def _signed(plus: DataFrame, minus: DataFrame) -> DataFrame:

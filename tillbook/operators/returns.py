@@ -76,8 +76,9 @@ def cancellation_matching(staging: DataFrame) -> DataFrame:
         F.col("source_line_id").alias("sale_line_id"),
         F.col("invoice_timestamp").alias("sale_timestamp"),
     )
+    reversed_purchases = reversals.select(*purchase).distinct()
     timeline = (
-        lookup(trade.dropna(subset=moment), reversals.select(*purchase).distinct(), purchase, "inner")
+        lookup(trade.dropna(subset=moment), reversed_purchases, purchase, "inner")
         .groupBy(*moment)
         .agg(F.max(F.when(is_sale(), sale)).alias("sale"), F.bool_or(~is_sale()).alias("reversed"))
     )

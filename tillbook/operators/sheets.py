@@ -20,6 +20,8 @@ LARGE_FILE_BYTES = 4 * 1024 * 1024
 
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _GOOD_LINE = rf"\A{_CELL}(?:,{_CELL}){{{len(SHEET_HEADER) - 1}}}\z"
+# In a good line that ends with one more comma: the text of a cell, without its outer quotes.
+_CELL_TEXT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^",]*+)"?,'
 _FILE = ("sheet_no", "source_sheet")
 
 
@@ -86,15 +88,14 @@ def read_sheets(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
     )
     line = F.col("line")
     # Only a line with quotes needs the pattern; the others split at every comma.
-    cells = F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_GOOD_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
-    )
+    unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_TEXT))
+    cells = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_GOOD_LINE), unquoted)
     is_good = F.size("cells").eqNullSafe(len(SHEET_HEADER))
     outcome = F.when(F.isnotnull("refusal"), REFUSED).when(is_good, LOADED).otherwise(QUARANTINED)
 
     def value(title: str) -> Column:
         cell = F.element_at("cells", F.col("places")[title])
-        return F.when(is_good, empty_to_null(F.replace(_without_quotes(cell), F.lit('""'), F.lit('"'))))
+        return F.when(is_good, empty_to_null(F.replace(cell, F.lit('""'), F.lit('"'))))
 
     return lines.withColumn("cells", cells).select(
         *_FILE,
@@ -119,14 +120,16 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     passes = F.col("accepted") & (F.col("checksum_status") != MISMATCH)
     places = {title: F.array_position("names", title).cast("int") for title in SHEET_HEADER}
     reasons = F.struct("missing_columns", "extra_columns", "checksum_status")
+    one_line_end = F.replace("content", F.lit("\r\n"), F.lit("\n"))
     split = judged.select(
         *_FILE,
         F.struct(*named(places)).alias("places"),
         F.when(~passes, reasons).alias("refusal"),
-        F.when(passes, F.split("content", r"\r?\n")).alias("lines"),
+        F.when(passes, F.split(one_line_end, "\n")).alias("lines"),
     )
+    numbered = F.posexplode_outer("lines").alias("index", "line")
     return (
-        split.select(*_FILE, "places", "refusal", F.posexplode_outer("lines").alias("index", "line"))
+        split.select(*_FILE, "places", "refusal", numbered)
         .where(F.isnull("line") | ((F.col("index") > 0) & (F.col("line") != "")))
         .withColumn("source_row_number", F.col("index").cast("bigint") + 1)
     )

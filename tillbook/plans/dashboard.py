@@ -19,7 +19,7 @@ from tillbook.toolkit.reshape import as_rows, side_by_side
 from tillbook.toolkit.scratch import materialize
 
 DAILY_SUMMARIES = "daily_summaries"
-CHARTED_COLUMNS = ("invoice_no", "customer_key", "product_key", "date", "country", "quantity", "revenue")
+CHARTED = ("invoice_no", "customer_key", "product_key", "date", "country", "quantity", "revenue")
 
 
 def refresh_dashboard(warehouse: Warehouse, export: str, output: str) -> DataFrame:
@@ -36,7 +36,7 @@ def refresh_dashboard(warehouse: Warehouse, export: str, output: str) -> DataFra
     )
     # CSV is slow to parse, so it is read once for all five tables.
     sales = materialize(
-        dashboard.filterable_sales(model.fact, model.dates, model.locations).select(*CHARTED_COLUMNS)
+        dashboard.filterable_sales(model.fact, model.dates, model.locations).select(*CHARTED)
     )
     slicer = unfiltered_slicer(spark)
     visuals = {

@@ -50,7 +50,8 @@ def _export(rows: DataFrame, table: Table, version: Folder) -> dict:
     differing = 0 if agree else reconciliation.differing_rows(rows, read_back).first()[0]
     if differing:
         raise TillbookError(f"{differing} rows of {table.name} did not survive the export")
-    return dict(zip(RECEIPT_TYPES, (table.name, table_rows, exported_rows, differing, EXPORT_COMPLETE)))
+    receipt = (table.name, table_rows, exported_rows, differing, EXPORT_COMPLETE)
+    return dict(zip(RECEIPT_TYPES, receipt))
 
 
 def read_export(spark: SparkSession, path: str) -> Warehouse:

@@ -24,12 +24,12 @@ def profile_lines(raw: DataFrame, output: str | Folder) -> DataFrame:
     """
     spark, lines = raw.sparkSession, standardize(raw)
     with new_version(spark, output) as version:
-        folder = version / "profile"
+        folder, sheets = version / "profile", profiling.by_sheet(lines)
         metrics, *_ = run_together(
             spark,
             lambda: _write_totals(lines, version),
             lambda: _sheet_kinds(lines).write.json((folder / "column_kinds").path),
-            lambda: write_csv(profiling.by_sheet(lines), folder / "by_sheet", timestamps=TO_SECONDS),
+            lambda: write_csv(sheets, folder / "by_sheet", timestamps=TO_SECONDS),
         )
     return metrics
 

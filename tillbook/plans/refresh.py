@@ -8,20 +8,37 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.errors import BrokenConstraints, TillbookError
+from tillbook.errors import BrokenConstraints, ConcurrentWrite, TillbookError
 from tillbook.operators import checks, cleaning, merging, star
 from tillbook.plans.clean import write_exceptions
 from tillbook.plans.publish import in_time_order, row_counts
-from tillbook.schema import AUDIT, CUSTOMERS, DATES, FACT, LOCATIONS, MODEL, PRODUCTS, STAGING, Table
+from tillbook.schema import (
+    AUDIT,
+    CUSTOMERS,
+    DATES,
+    FACT,
+    LOCATIONS,
+    MODEL,
+    PRODUCTS,
+    STAGING,
+    Table,
+)
 from tillbook.sources.lines import standardize
-from tillbook.sources.table_set import TableSet
+from tillbook.sources.table_set import MANIFEST, TableSet
 from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.folders import Folder, new_version
 from tillbook.toolkit.parallel import for_each, run_together
-from tillbook.toolkit.reshape import stacked
+from tillbook.toolkit.reshape import constant_rows, stacked
 from tillbook.toolkit.scratch import materialize
 
 MONTHLY_TOTALS = "monthly_totals"
+CHANGE_TYPES = {
+    "table_name": "string",
+    "rows_before": "bigint",
+    "rows_inserted": "bigint",
+    "rows_updated": "bigint",
+    "rows_after": "bigint",
+}
 
 
 class Refresh:
@@ -81,22 +98,28 @@ class Refresh:
         In the warehouse's own folder only the new rows are written. Any other folder gets a full
         copy, so that it does not depend on the input.
         """
-        spark = self.warehouse.spark
+        spark, is_whole = self.warehouse.spark, set(tables) >= set(MODEL)
         with new_version(spark, output) as version:
-            current = version.parent.latest_version()
-            own = self.warehouse.version
-            in_place = bool(own and current and own.name == current.name)
-            if in_place and not set(tables) >= set(MODEL):
+            in_place = self._is_own_folder(version.parent)
+            if in_place and not is_whole:
                 raise TillbookError("a warehouse can only be refreshed in place as a whole")
             target = TableSet.continued_in(version) if in_place else TableSet(version)
             new_facts = self.new_facts if FACT in tables else None
             for_each(spark, tables, lambda table: self._write_table(table, target))
             refreshed = Warehouse.of(target)
-            if set(tables) >= set(MODEL):
+            if is_whole:
                 _require_resolving_keys(new_facts, refreshed)
             target.write_manifest(row_counts=row_counts(refreshed))
         return refreshed
 
+    def _is_own_folder(self, output: Folder) -> bool:
+        own = self.warehouse.version
+        if own is None or not (output / own.name).exists():
+            return False
+        if output.latest_version().name != own.name:
+            raise ConcurrentWrite(output.path)
+        return True
+
     def _write_table(self, table: Table, target: TableSet) -> None:
         rewritten = {
             PRODUCTS: lambda: self.products.drop("action"),
@@ -118,41 +141,39 @@ class Refresh:
 
 
 def _require_resolving_keys(facts: DataFrame, warehouse: Warehouse) -> None:
-    orphans = checks.with_key_resolution(facts, warehouse).where("is_orphan").count()
+    (orphans,) = checks.count_orphans(facts, warehouse).first()
     if orphans:
         raise BrokenConstraints([f"{orphans} new fact rows have a key that no dimension lists"])
 
 
-def refresh_warehouse(warehouse: Warehouse, raw: DataFrame, output: str) -> DataFrame:
+def refresh_warehouse(
+    warehouse: Warehouse, raw: DataFrame, output: str, monthly_output: str | None = None
+) -> DataFrame:
     """Apply raw lines to all tables at once, and return what happened to each of the six.
 
-    The audit table, if there is one, is kept in step so that the model checks still pass.
+    The audit table, if there is one, is kept in step so that the model checks still pass. The
+    monthly table in ``monthly_output`` is written first: should the run stop after it, the next
+    one finds the same new sales and restates the same months.
     """
     spark = warehouse.spark
     refresh = Refresh(warehouse, raw)
+    if monthly_output:
+        refresh_monthly_totals(refresh, monthly_output)
     tables = [*MODEL, AUDIT] if AUDIT in warehouse else MODEL
     with new_version(spark, output) as version:
-        refreshed, _ = run_together(
+        before, *_ = run_together(
             spark,
+            lambda: row_counts(warehouse),
             lambda: refresh.write(tables, version),
             lambda: write_exceptions(refresh.new_lines, version),
         )
-    updated = refresh.products.where(F.col("action") == merging.UPDATED)
-
-    def count(table: Table, rows: DataFrame, name: str) -> DataFrame:
-        return rows.agg(F.lit(table.stored_name).alias("table_name"), F.count("*").alias(name))
-
-    counts = stacked(
-        *(count(table, warehouse[table], "before") for table in MODEL),
-        *(count(table, refreshed[table], "after") for table in MODEL),
-        count(PRODUCTS, updated, "updated"),
-    )
-    return counts.groupBy("table_name").agg(
-        F.sum("before").alias("rows_before"),
-        (F.sum("after") - F.sum("before")).alias("rows_inserted"),
-        F.coalesce(F.sum("updated"), F.lit(0)).alias("rows_updated"),
-        F.sum("after").alias("rows_after"),
-    )
+    after = version.read_json(MANIFEST)["row_counts"]
+    updated = {PRODUCTS: refresh.products.where(F.col("action") == merging.UPDATED).count()}
+    changes = []
+    for table in MODEL:
+        old, new = before[table.name], after[table.name]
+        changes.append((table.stored_name, old, new - old, updated.get(table, 0), new))
+    return constant_rows(spark, CHANGE_TYPES, changes)
 
 
 def refresh_monthly_totals(refresh: Refresh, output: str) -> DataFrame:

@@ -36,6 +36,9 @@ class _Evidence:
             raise FileNotFoundError(name)
         return document
 
+    def _warehouse(self) -> Warehouse:
+        return Warehouse.of(TableSet(self.version, self._document(MANIFEST)["parts"]))
+
     def source(self) -> Outcome:
         recorded = self._document(MANIFEST)["source"]
         current = profiling.require_fingerprint(self.lines, expected=None)
@@ -47,8 +50,13 @@ class _Evidence:
         return accounted, accounted == self._document(PROFILE)["source"]["original_row_count"]
 
     def sales_rows(self) -> Outcome:
-        published = self._document(MANIFEST)["row_counts"][FACT.name]
-        return published, published == self._document(CLEANING_SUMMARY)["analytical_sales_row_count"]
+        cleaned = self._document(CLEANING_SUMMARY)["analytical_sales_row_count"]
+        listed = self._document(MANIFEST)["row_counts"][FACT.name]
+        warehouse = self._warehouse()
+        if FACT not in warehouse:
+            raise FileNotFoundError(FACT.name)
+        published = warehouse.fact.count()
+        return published, published == listed == cleaned
 
     def validation(self) -> Outcome:
         failed = self._document(reports.VALIDATION_SUMMARY)["checks_failed"]
@@ -68,11 +76,12 @@ class _Evidence:
         published = self._document(MANIFEST)["row_counts"]
         folders = {table: self.version / export_location(table) for table in STAR}
         present = [table for table in STAR if table.name in listed and folders[table].exists()]
-        counts = for_each(self.version.spark, present, lambda t: read_csv(folders[t], t.ddl).count())
+        spark = self.version.spark
+        counts = for_each(spark, present, lambda table: read_csv(folders[table], table.ddl).count())
         return len(present), all(counts.get(table) == published[table.name] for table in STAR)
 
     def tables(self) -> Outcome:
-        warehouse = Warehouse.of(TableSet(self.version, self._document(MANIFEST)["parts"]))
+        warehouse = self._warehouse()
         present = sum(table in warehouse for table in WAREHOUSE)
         return present, present == len(WAREHOUSE)
 

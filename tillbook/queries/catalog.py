@@ -20,7 +20,18 @@ from tillbook.queries import (
     validation,
 )
 
-TOPICS = (jobs, source, model, business, dashboard, validation, refresh, streams, behaviour, learned)
+TOPICS = (
+    jobs,
+    source,
+    model,
+    business,
+    dashboard,
+    validation,
+    refresh,
+    streams,
+    behaviour,
+    learned,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

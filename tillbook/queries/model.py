@@ -17,8 +17,8 @@ POSITION = ("source_sheet", "source_row_number")
 
 def normalize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised identifiers and texts of every raw line."""
-    lines = cleaning.normalize(invoice_lines(spark, data_dir))
-    return lines.select(*POSITION, "invoice_no", "stock_code", "description", "customer_id", "country")
+    texts = ("invoice_no", "stock_code", "description", "customer_id", "country")
+    return cleaning.normalize(invoice_lines(spark, data_dir)).select(*POSITION, *texts)
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +68,20 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap-free calendar from the first sale to the last."""
-    return star.dim_date(cleaning.sales_with_copies(invoice_lines(spark, data_dir)))
+    judged = cleaning.line_statuses(invoice_lines(spark, data_dir))
+    return star.dim_date(cleaning.sales(judged))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with dense keys, and the unknown member for anonymous sales."""
-    return star.dim_customer(cleaning.sales_with_copies(invoice_lines(spark, data_dir)))
+    judged = cleaning.line_statuses(invoice_lines(spark, data_dir), "customer_id")
+    return star.dim_customer(cleaning.sales(judged))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries with dense keys."""
-    return star.dim_location(cleaning.sales_with_copies(invoice_lines(spark, data_dir)))
+    judged = cleaning.line_statuses(invoice_lines(spark, data_dir))
+    return star.dim_location(cleaning.sales(judged))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:

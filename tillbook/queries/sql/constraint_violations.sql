@@ -1,40 +1,38 @@
-WITH cells AS (
+-- For each column with a rule: [rows, non-null values, distinct values].
+WITH tallies AS (
     SELECT 'stored_fact' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_fact)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_fact)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'stored_dates', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_dates)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_dates)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'stored_customers', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_customers)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_customers)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'stored_products', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_products)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_products)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'stored_locations', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM stored_locations)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM stored_locations)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'stored_staging', *
-    FROM (SELECT COLUMNS('^source_|_flag$|_status$')::VARCHAR FROM stored_staging)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT [count(*), count(COLUMNS('^source_|_flag$|_status$'))] FROM stored_staging)
+    UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, 'NOT_NULL' AS constraint_type, count(*) - count(cell) AS violations
-FROM cells
-GROUP BY table_name, column_name
+SELECT table_name, column_name, 'NOT_NULL' AS constraint_type, counts[1] - counts[2] AS violations
+FROM tallies
 UNION ALL
 SELECT table_name, column_name, if(column_name LIKE '%key', 'PRIMARY_KEY', 'UNIQUE'),
-       count(cell) - count(DISTINCT cell)
-FROM cells
+       counts[2] - counts[3]
+FROM tallies
 WHERE table_name != 'stored_fact'
   AND (column_name LIKE '%key' OR column_name IN ('customer_id', 'stock_code', 'country'))
-GROUP BY table_name, column_name
 UNION ALL
-SELECT table_name, column_name, 'POSITIVE', count(*) FILTER (try_cast(cell AS DOUBLE) <= 0)
-FROM cells
-WHERE table_name = 'stored_fact' AND column_name IN ('quantity', 'unit_price', 'revenue')
-GROUP BY table_name, column_name
+SELECT 'stored_fact', column_name, 'POSITIVE', breaches
+FROM (SELECT count(CASE WHEN COLUMNS('quantity|price|revenue') <= 0 THEN 1 END) FROM stored_fact)
+UNPIVOT (breaches FOR column_name IN (COLUMNS(*)))

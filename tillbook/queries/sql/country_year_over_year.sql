@@ -6,7 +6,8 @@ WITH sales AS (
     JOIN stored_locations USING (location_key)
 ), cells AS (
     SELECT *, (SELECT max(invoice_timestamp)::DATE FROM stored_fact) AS last_date
-    FROM (SELECT country, month AS month_start FROM sales UNION SELECT country, a_year_on FROM sales)
+    FROM (SELECT country, month AS month_start FROM sales
+          UNION SELECT country, a_year_on FROM sales)
 )
 SELECT country, month_start, sum(if(month = month_start, amount, 0)) AS revenue,
        sum(if(a_year_on = month_start

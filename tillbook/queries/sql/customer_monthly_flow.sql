@@ -8,7 +8,8 @@ FROM fact_months
 LEFT JOIN (
     FROM customer_months
     FULL JOIN (
-        SELECT customer_key, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, true AS was_active
+        SELECT customer_key, (month_start + INTERVAL 1 MONTH)::DATE AS month_start,
+               true AS was_active
         FROM customer_months
     ) USING (customer_key, month_start)
 ) USING (month_start)

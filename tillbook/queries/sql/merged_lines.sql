@@ -1,4 +1,4 @@
--- uses: staging_clean of refresh_lines
+-- uses: refresh_lines as invoice_lines, staging_clean
 -- The cleaned refresh lines, with what a merge does with each.
 SELECT *, invoice_timestamp::DATE AS sale_date,
        CASE WHEN source_line_id IN (SELECT source_line_id FROM stored_staging) THEN 'ALREADY_LOADED'

@@ -1,6 +1,7 @@
 SELECT date_trunc('month', invoice_timestamp)::DATE AS month_start,
        coalesce(sum(line_revenue) FILTER (record_status = 'SALE'), 0) AS gross_revenue,
-       coalesce(sum(line_revenue) FILTER (record_status = 'CANCELLATION'), 0) AS cancellation_revenue,
+       coalesce(sum(line_revenue) FILTER (record_status = 'CANCELLATION'), 0)
+           AS cancellation_revenue,
        coalesce(sum(line_revenue) FILTER (record_status = 'RETURN'), 0) AS return_revenue,
        gross_revenue + cancellation_revenue + return_revenue AS net_revenue,
        count(DISTINCT invoice_no) FILTER (record_status = 'CANCELLATION') AS cancelled_invoices,

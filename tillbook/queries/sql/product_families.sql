@@ -14,5 +14,6 @@ WITH RECURSIVE names AS (
 SELECT stock_code, family_code, count(*) OVER (PARTITION BY family_code) AS family_size,
        coalesce(sum(sum(amount)) OVER (PARTITION BY family_code), 0) AS family_revenue
 FROM names
-JOIN (SELECT stock_code, min(relative) AS family_code FROM reachable GROUP BY ALL) USING (stock_code)
+JOIN (SELECT stock_code, min(relative) AS family_code FROM reachable GROUP BY ALL)
+    USING (stock_code)
 GROUP BY stock_code, family_code

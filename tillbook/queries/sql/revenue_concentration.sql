@@ -5,7 +5,8 @@ SELECT round(customers, 2) AS top_10_customer_revenue,
 FROM (SELECT nullif(sum(revenue), 0) AS everything FROM stored_fact)
 POSITIONAL JOIN (
     SELECT list_sum(max(amount, 10)) AS customers
-    FROM (SELECT sum(revenue) AS amount FROM stored_fact WHERE customer_key != 0 GROUP BY customer_key)
+    FROM (SELECT sum(revenue) AS amount FROM stored_fact
+          WHERE customer_key != 0 GROUP BY customer_key)
 )
 POSITIONAL JOIN (
     SELECT list_sum(max(amount, 10)) AS products

@@ -1,8 +1,8 @@
 -- uses: logged_counts
 SELECT source_sheet, COLUMNS('^logged_'), coalesce(staged, 0) AS staging_rows,
        coalesce(sold, 0) AS fact_rows,
-       CASE WHEN logged_raw_rows + logged_duplicates + logged_staging_rows + logged_sales_rows IS NULL
-                THEN 'UNAUDITED'
+       CASE WHEN logged_raw_rows + logged_duplicates + logged_staging_rows + logged_sales_rows
+                IS NULL THEN 'UNAUDITED'
             WHEN [staging_rows, staging_rows + logged_duplicates, fact_rows]
                  = [logged_staging_rows, logged_raw_rows, logged_sales_rows] THEN 'PASS'
             ELSE 'FAIL'

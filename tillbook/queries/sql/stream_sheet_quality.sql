@@ -1,4 +1,4 @@
--- uses: judged_lines of refresh_lines
+-- uses: refresh_lines as invoice_lines, judged_lines
 SELECT source_sheet, count(*) AS row_count,
        count(*) FILTER (record_status = 'SALE') AS sales,
        count(*) FILTER (record_status = 'CANCELLATION') AS cancellations,

@@ -3,8 +3,8 @@
 SELECT sheet_no, source_sheet, source_row_number,
        nullif(upper(replace(regexp_replace(invoice, '\.0+$', ''), 'ß', 'ss')), '') AS invoice_no,
        nullif(upper(replace(regexp_replace(stockcode, '\.0+$', ''), 'ß', 'ss')), '') AS stock_code,
-       nullif(upper(replace(regexp_replace(description, '[\t-\r\x{85}\pZ]+', ' ', 'g'), 'ß', 'ss')),
-              '') AS description,
+       nullif(upper(replace(regexp_replace(description, '[\t-\r\x{85}\pZ]+', ' ', 'g'),
+                            'ß', 'ss')), '') AS description,
        q.number AS quantity,
        t.moment AS invoice_timestamp,
        p.number AS unit_price,

@@ -18,6 +18,8 @@ FROM (
     SELECT 'stored_locations', count(*), (SELECT count(*) FROM extended_locations) - count(*), 0
     FROM stored_locations
     UNION ALL
-    SELECT 'stored_dates', count(date), coalesce(max(day) - min(day) + 1, 0) - count(DISTINCT date), 0
-    FROM (SELECT date, date AS day FROM stored_dates UNION ALL SELECT NULL, sale_date FROM new_sales)
+    SELECT 'stored_dates', count(date),
+           coalesce(max(day) - min(day) + 1, 0) - count(DISTINCT date), 0
+    FROM (SELECT date, date AS day FROM stored_dates
+          UNION ALL SELECT NULL, sale_date FROM new_sales)
 )

@@ -1,9 +1,9 @@
 """Plain DuckDB SQL that states what each query returns, written apart from the Spark code.
 
 ``sql/<query>.sql`` is one ``SELECT`` over the input tables. It may build on other files by naming
-them in a line such as ``-- uses: staging_clean, dim_product``; ``staging_clean of refresh_lines``
-applies a file to that table in place of ``invoice_lines``. The tests run both forms of a query and
-compare their rows. Nothing in the library executes this SQL.
+them in a line such as ``-- uses: staging_clean, dim_product``. An entry ``a as b`` makes the files
+after it read ``a`` in place of the table ``b``. The tests run both forms of a query and compare
+their rows. Nothing in the library executes this SQL.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ def _collect(name: str, selects: dict[str, str]) -> dict[str, str]:
     text = _file(name).read_text(encoding="utf-8")
     for line in re.findall(r"^-- uses: (.*)", text, re.MULTILINE):
         for entry in line.split(", "):
-            used, _, raw_table = entry.partition(" of ")
-            if raw_table:
-                selects["invoice_lines"] = f"SELECT * FROM {raw_table}\n"
-            _collect(used, selects)
+            used, _, alias = entry.partition(" as ")
+            if has_statement(used):
+                _collect(used, selects)
+            if alias:
+                selects[alias] = f"SELECT * FROM {used}\n"
     selects.setdefault(name, text)
     return selects
 

@@ -1,4 +1,4 @@
-"""Delivered CSV sheets as a table with one row per file."""
+"""Delivered sheets as a table with one row per sheet."""
 
 from __future__ import annotations
 
@@ -8,41 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import MissingInput
+from tillbook.sources.workbooks import split_workbooks
+from tillbook.toolkit.folders import Folder
 from tillbook.toolkit.joins import small_side
 from tillbook.toolkit.reshape import stacked
+from tillbook.toolkit.scratch import materialize
 
 DELIVERY_COLUMNS = ("sheet_no", "source_sheet", "declared_sha256", "content")
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The files of a delivery, from a ``.parquet`` table of them or from a folder of CSV files."""
-    is_table = path.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(path) if is_table else read_csv_folder(spark, path)
+    """The sheets in a ``.parquet`` table of files, in ``.xlsx`` workbooks or in a folder of CSV.
 
-
-def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The ``*.csv`` files of a folder, numbered in the order of their names.
-
-    A file ``x.csv.sha256``, as ``sha256sum`` writes it, declares the checksum of ``x.csv``.
+    Workbooks are named by a file or a pattern such as ``inbox/*.xlsx``. Files are taken in the
+    order of their names. A file ``x.sha256``, as ``sha256sum`` writes it, declares the checksum
+    of ``x``.
     """
-
-    def files(pattern: str) -> DataFrame:
-        return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-
-    sheets = files("*.[cC][sS][vV]")
-    names = sorted(unquote(uri.rpartition("/")[2]) for uri in sheets.inputFiles())
+    source = Folder(spark, path)
+    if source.name.endswith(".parquet"):
+        return spark.read.parquet(path)
+    if source.name.lower().endswith(".xlsx"):
+        workbooks = _read_files(source.parent, source.name)
+        return materialize(split_workbooks(workbooks, name_files=not source.is_file()))
+    sheets = _read_files(source, "*.[cC][sS][vV]")
+    return sheets.withColumn("content", F.col("content").cast("string"))
+
+
+def _read_files(folder: Folder, pattern: str) -> DataFrame:
+    """One delivery per matching file, with its bytes as ``content``."""
+    spark = folder.spark
+
+    def files(matching: str) -> DataFrame:
+        return spark.read.format("binaryFile").option("pathGlobFilter", matching).load(folder.path)
+
+    if not folder.exists():
+        raise MissingInput(f"there is no folder {folder.path}")
+    delivered = files(pattern)
+    names = sorted(unquote(uri.rpartition("/")[2]) for uri in delivered.inputFiles())
     if not names:
-        raise MissingInput(f"there is no CSV sheet in {path}")
+        raise MissingInput(f"there is no sheet in {folder.path}")
 
-    file_name, text = F.substring_index("path", "/", -1), F.col("content").cast("string")
+    file_name = F.substring_index("path", "/", -1)
     checksums = files("*.sha256").select(
         F.regexp_replace(file_name, r"\.sha256\z", "").alias("source_sheet"),
-        F.regexp_extract(text, r"\S+", 0).alias("declared_sha256"),
+        F.regexp_extract(F.col("content").cast("string"), r"\S+", 0).alias("declared_sha256"),
     )
     listing = spark.createDataFrame(
         list(enumerate(names, start=1)), "sheet_no bigint, source_sheet string"
     ).join(checksums, "source_sheet", "left")
-    contents = sheets.select(file_name.alias("source_sheet"), text.alias("content"))
+    contents = delivered.select(file_name.alias("source_sheet"), "content")
     # Spark lists files of no bytes but yields no row for them, and they must be refused too.
     empty = listing.join(contents.select("source_sheet"), "source_sheet", "left_anti")
     filled = contents.join(small_side(listing), "source_sheet")

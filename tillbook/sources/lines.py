@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.errors import MissingInput, WrongColumns
 from tillbook.schema import BUSINESS_COLUMNS, LINEAGE, LINEAGE_TYPES, RAW_CELLS, SHEET_HEADER, ddl
 from tillbook.toolkit.folders import Folder
+from tillbook.toolkit.sizing import spread_if_few_tasks
 
 RAW_DDL = ddl(LINEAGE_TYPES | dict.fromkeys(RAW_CELLS, "string"))
 INGESTED_TYPES = LINEAGE_TYPES | dict.fromkeys(("source_line_id", *BUSINESS_COLUMNS), "string")
@@ -21,7 +22,9 @@ _SPELLINGS = (tuple(RAW_CELLS), BUSINESS_COLUMNS, tuple(SHEET_HEADER))
 def require_columns(present: Sequence[str], required: Sequence[str]) -> None:
     """Refuse any but exactly the required columns, in whatever order. A repeat counts as extra."""
     missing = [name for name in required if name not in present]
-    extra = [name for at, name in enumerate(present) if name not in required or name in present[:at]]
+    extra = [
+        name for at, name in enumerate(present) if name not in required or name in present[:at]
+    ]
     if missing or extra:
         raise WrongColumns(missing, extra)
 
@@ -49,6 +52,11 @@ def _as_text(cell: str, kind: str) -> Column | str:
     return F.when(value == whole, whole.cast("string")).when(~F.isnan(value), value.cast("string"))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Put all cores to work on a modest table. Neighbouring lines, being alike, stay together."""
+    return spread_if_few_tasks(lines, "source_sheet", F.shiftright("source_row_number", 8))
+
+
 def read_ingested(version: Folder) -> DataFrame:
     """The raw table that an ingest job left in ``version``."""
     folder = version / INGESTED_LINES

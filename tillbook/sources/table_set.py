@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.errors import MissingInput
-from tillbook.toolkit.folders import Folder
+from tillbook.toolkit.folders import Folder, current_version
 
 MANIFEST = "tables/manifest.json"
 
@@ -62,5 +63,26 @@ class TableSet:
         self.parts.pop(name, None)
         return self.append(name, rows)
 
+    def merge_newest(self, name: str, count: int, rework: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the last ``count`` parts of a table by one, made of their rows by ``rework``."""
+        rows = self.version.spark.read.parquet(*self.paths(name)[-count:])
+        self.parts[name] = self.parts[name][:-count]
+        self.append(name, rework(rows))
+
     def write_manifest(self, **facts: Any) -> None:
         self.version.write_json(MANIFEST, {**facts, "parts": dict(sorted(self.parts.items()))})
+
+
+def obsolete_versions(spark: SparkSession, output: str) -> list[str]:
+    """The version folders that the current one does not need, for a retention job to expire.
+
+    No job deletes them by itself, since a reader that started earlier may still be using one.
+    """
+    current = current_version(spark, output)
+    tables = TableSet.committed_in(current).parts if (current / MANIFEST).exists() else {}
+    needed = {current.name} | {part.split("/")[0] for parts in tables.values() for part in parts}
+    return [
+        version.path
+        for version in current.parent.versions()
+        if version.number <= current.number and version.name not in needed
+    ]

@@ -1,0 +1,110 @@
+"""Spreadsheet workbooks (``.xlsx``) as deliveries.
+
+Each worksheet is rewritten as the text of a CSV sheet and then passes the same gates as any other.
+A workbook is a zip archive, so one task unpacks it; the format caps a worksheet at about a million
+rows. Checking and parsing those rows is left to Spark.
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The worksheets of the n-th workbook are numbered from (n - 1) times this.
+SHEETS_PER_WORKBOOK = 100_000
+DATE_TITLE = "InvoiceDate"
+
+
+def split_workbooks(files: DataFrame, name_files: bool) -> DataFrame:
+    """One delivery per worksheet of the ``files``, whose ``content`` is binary.
+
+    With ``name_files`` a sheet is called ``file/worksheet``, which keeps equal names apart. A
+    workbook that fails its checksum or cannot be opened gives one delivery without content,
+    which the gates refuse.
+    """
+    declared, sheet = F.col("declared_sha256"), F.col("sheet")
+    is_intact = declared.isNull() | (F.lower(declared) == F.sha2("content", 256))
+    unpack = F.udf(_worksheets, "array<struct<name: string, text: string>>")
+    sheets = unpack(F.when(is_intact, F.col("content")))
+    name = F.concat_ws("/", "source_sheet", sheet["name"]) if name_files else sheet["name"]
+    first_no = (F.col("sheet_no") - 1) * SHEETS_PER_WORKBOOK + 1
+    return files.select("*", F.posexplode_outer(sheets).alias("place", "sheet")).select(
+        (first_no + F.coalesce("place", F.lit(0))).alias("sheet_no"),
+        F.coalesce(name, "source_sheet").alias("source_sheet"),
+        F.when(sheet.isNull(), declared).alias("declared_sha256"),
+        sheet["text"].alias("content"),
+    )
+
+
+def _worksheets(workbook: bytes | None) -> list[tuple[str, str]]:
+    """The name and CSV text of each worksheet, in workbook order; none if it is unreadable."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(workbook or b""))
+
+        def part(name: str) -> Element:
+            return ElementTree.fromstring(archive.read(f"xl/{name}"))
+
+        book, links = part("workbook.xml"), part("_rels/workbook.xml.rels")
+        targets = {link.get("Id"): link.get("Target").removeprefix("/xl/") for link in links}
+        has_strings = "xl/sharedStrings.xml" in archive.namelist()
+        strings = [_text(item) for item in part("sharedStrings.xml")] if has_strings else []
+        from_1904 = any(tag.get("date1904") in ("1", "true") for tag in book)
+        epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+        sheets = []
+        for sheet in book.iterfind("{*}sheets/{*}sheet"):
+            (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
+            rows = _rows(archive.open(f"xl/{targets[link]}"), strings)
+            sheets.append((sheet.get("name"), _as_csv(rows, epoch)))
+        return sheets
+    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError):
+        return []
+
+
+def _text(item: Element) -> str:
+    """A text, plain or in styled runs. Line breaks become spaces, as cleaning would make them."""
+    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
+    return re.sub(r"_x000[AD]_|[\r\n]", " ", "".join(run.text or "" for run in runs))
+
+
+def _rows(worksheet: io.IOBase, strings: list[str]) -> Iterator[dict[int, tuple[str, bool]]]:
+    """Every row, empty ones too: by column, each filled cell's text and whether it is a number."""
+    rows_seen = 0
+    for _, row in ElementTree.iterparse(worksheet):
+        if not row.tag.endswith("}row"):
+            continue
+        number, column, cells = int(row.get("r", rows_seen + 1)), 0, {}
+        for cell in row.iterfind("{*}c"):
+            letters = reversed(cell.get("r", "").rstrip("0123456789"))
+            column = sum((int(x, 36) - 9) * 26**at for at, x in enumerate(letters)) or column + 1
+            kind, text = cell.get("t", "n"), cell.findtext("{*}v")
+            if kind == "inlineStr":
+                text = "".join(map(_text, cell.iterfind("{*}is")))
+            if text:
+                cells[column] = (strings[int(text)] if kind == "s" else text, kind == "n")
+        yield from [{}] * (number - rows_seen - 1) + [cells]
+        rows_seen = number
+        row.clear()
+
+
+def _as_csv(rows: Iterator[dict[int, tuple[str, bool]]], epoch: datetime) -> str:
+    """Line n holds row n. A number in the date column counts days from the ``epoch``."""
+    text = io.StringIO()
+    writer, header = csv.writer(text, lineterminator="\n"), None
+    for cells in rows:
+        header = cells if header is None else header
+        values = [""] * max([*header, *cells]) if cells else []
+        for column, (value, is_number) in cells.items():
+            if is_number and header.get(column) == (DATE_TITLE, False) and 0 < float(value) < 1e6:
+                value = str(epoch + timedelta(seconds=round(float(value) * 86_400)))
+            values[column - 1] = value.replace("\n", " ")
+        writer.writerow(values)
+    return text.getvalue()

@@ -17,5 +17,9 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
     if source.is_file():
         # The file source takes only folders and patterns; this pattern matches the one file.
         source = source.parent / f"{{{source.name}}}"
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
-    return standardize(spark.readStream.schema(RAW_DDL).option(*limit).parquet(source.path))
+    reader = spark.readStream.schema(RAW_DDL)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    return standardize(reader.parquet(source.path))

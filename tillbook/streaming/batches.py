@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,9 @@ from tillbook.toolkit.folders import Folder, current_version, new_version
 from tillbook.toolkit.joins import mark_present
 
 DAY = "sale_date"
+# Each batch adds a part to each table. This many parts of the same generation are merged into
+# one, so even a million batches leave only a few dozen folders to read.
+PARTS_PER_MERGE = 16
 
 
 def start(
@@ -47,36 +50,67 @@ def stored_tables(spark: SparkSession, output: str) -> TableSet:
     return TableSet.committed_in(current_version(spark, output))
 
 
+def _parts_to_merge(batch_number: int) -> int:
+    """How many of the newest parts become one after this batch, like digits that carry."""
+    parts = 1
+    while batch_number % PARTS_PER_MERGE == 0:
+        batch_number //= PARTS_PER_MERGE
+        parts += PARTS_PER_MERGE - 1
+    return parts
+
+
+def _in_day_order(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions(DAY) if DAY in rows.columns else rows
+
+
+def append(
+    rows: DataFrame,
+    tables: TableSet,
+    name: str,
+    condense: Callable[[DataFrame], DataFrame] = _in_day_order,
+) -> DataFrame:
+    """Add a batch's rows to a table and return them as stored. Merged parts are ``condense``d."""
+    added = tables.append(name, _in_day_order(rows))
+    due = _parts_to_merge(tables.version.number)
+    if due > 1:
+        tables.merge_newest(name, due, condense)
+    return added
+
+
+def _on_days_of(rows: DataFrame) -> Column:
+    """A filter that reaches the Parquet scan. The calendar bounds the list of days."""
+    days = [day for (day,) in rows.select(DAY).distinct().collect()]
+    dated = F.col(DAY).isin([day for day in days if day])
+    return dated | F.isnull(DAY) if None in days else dated
+
+
 def first_seen(rows: DataFrame, keys: Sequence[str], tables: TableSet, ledger: str) -> DataFrame:
     """Enter into a ledger, and return, those ``rows`` whose unique ``keys`` it does not have yet.
 
     If the rows have a day, only the ledger's files that hold one of their days are read.
     """
-    is_dated = DAY in rows.columns
-
-    def enter(unseen: DataFrame) -> DataFrame:
-        return tables.append(ledger, unseen.sortWithinPartitions(DAY) if is_dated else unseen)
-
     if ledger not in tables:
-        return enter(rows)
+        return append(rows, tables, ledger)
     history = tables.read(ledger, rows.schema)
     rows.persist()
     try:
         # Counting fills the cache, which also tells the join below the true size of the batch.
         rows.count()
-        if is_dated:
-            days = [day for (day,) in rows.select(DAY).distinct().collect()]
-            on_those_days = F.col(DAY).isin([day for day in days if day])
-            history = history.where(on_those_days | F.isnull(DAY) if None in days else on_those_days)
-        return enter(mark_present(rows, history, keys, "seen").where(~F.col("seen")).drop("seen"))
+        if DAY in rows.columns:
+            history = history.where(_on_days_of(rows))
+        unseen = mark_present(rows, history, keys, "seen").where(~F.col("seen")).drop("seen")
+        return append(unseen, tables, ledger)
     finally:
         rows.unpersist()
 
 
-def upsert(changed: DataFrame, tables: TableSet, name: str) -> None:
+def upsert(changed: DataFrame, keys: Sequence[str], tables: TableSet, name: str) -> None:
     """Store new versions of some rows. Only they are written; :func:`latest` hides the old ones."""
-    revision = len(tables.parts.get(name, ()))
-    tables.append(name, changed.withColumn("revision", F.lit(revision)))
+
+    def stamped(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("revision", F.lit(tables.version.number))
+
+    append(stamped(changed), tables, name, condense=lambda parts: stamped(latest(parts, keys)))
 
 
 def latest(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:

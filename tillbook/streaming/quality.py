@@ -12,6 +12,7 @@ from tillbook.sources.table_set import TableSet
 from tillbook.streaming import batches
 
 SHEET_QUALITY = "sheet_quality"
+BY_SHEET = ("source_sheet",)
 # The counter of each status, in the order of STATUSES.
 STATUS_COUNTERS = (
     "sales",
@@ -30,8 +31,8 @@ def sheet_quality(lines: DataFrame) -> DataFrame:
     """
     status = F.col("record_status")
     return (
-        cleaning.classify(cleaning.typed_lines(lines))
-        .groupBy("source_sheet")
+        cleaning.line_statuses(lines, *BY_SHEET)
+        .groupBy(*BY_SHEET)
         .agg(
             F.count("*").alias("row_count"),
             *(F.count_if(status == s).alias(name) for s, name in zip(STATUSES, STATUS_COUNTERS)),
@@ -45,11 +46,11 @@ def start(lines: DataFrame, output: str, every: str | None = None) -> StreamingQ
     """Keep the quality table current. Spark's own state holds one row of counters per sheet."""
 
     def store(changed: DataFrame, tables: TableSet) -> None:
-        batches.upsert(changed, tables, SHEET_QUALITY)
+        batches.upsert(changed, BY_SHEET, tables, SHEET_QUALITY)
 
     return batches.start(sheet_quality(lines), output, store, every, mode="update")
 
 
 def read(spark: SparkSession, output: str) -> DataFrame:
     """The quality table so far."""
-    return batches.latest(batches.stored_tables(spark, output).read(SHEET_QUALITY), ["source_sheet"])
+    return batches.latest(batches.stored_tables(spark, output).read(SHEET_QUALITY), BY_SHEET)

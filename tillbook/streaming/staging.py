@@ -27,8 +27,8 @@ def _apply_batch(lines: DataFrame, tables: TableSet) -> None:
     staged = cleaning.to_staging(batches.first_seen(dated, BUSINESS_COLUMNS, tables, "seen_lines"))
     run_together(
         lines.sparkSession,
-        lambda: tables.append(STAGING.name, staged),
-        lambda: tables.append(EXCEPTIONS, cleaning.exceptions(staged)),
+        lambda: batches.append(staged, tables, STAGING.name),
+        lambda: batches.append(cleaning.exceptions(staged), tables, EXCEPTIONS),
     )
 
 

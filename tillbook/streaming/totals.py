@@ -15,7 +15,7 @@ from tillbook.operators.analyses import REPEAT_ORDERS
 from tillbook.schema import BUSINESS_COLUMNS
 from tillbook.sources.table_set import TableSet
 from tillbook.streaming import batches
-from tillbook.toolkit.joins import lookup, mark_present
+from tillbook.toolkit.joins import mark_present
 from tillbook.toolkit.reshape import stacked
 
 TOTALS = "totals"
@@ -50,7 +50,8 @@ def _changed_totals(lines: DataFrame, keys: Sequence[str], tables: TableSet) ->
         ),
     ]
     if TOTALS in tables:
-        revisions = lookup(tables.read(TOTALS), new_sales.select(*keys).distinct(), keys, "inner")
+        touched = new_sales.select(*keys).distinct()
+        revisions = tables.read(TOTALS).join(touched, list(keys), "left_semi")
         contributions.append(batches.latest(revisions, keys))
     return (
         stacked(*contributions)
@@ -73,7 +74,8 @@ def start_daily_revenue(lines: DataFrame, output: str, every: str | None = None)
     """Keep each day's sales by country current. A late line corrects its own day, however old."""
 
     def apply_batch(batch: DataFrame, tables: TableSet) -> None:
-        batches.upsert(_changed_totals(batch, BY_DAY_AND_COUNTRY, tables), tables, TOTALS)
+        changed = _changed_totals(batch, BY_DAY_AND_COUNTRY, tables)
+        batches.upsert(changed, BY_DAY_AND_COUNTRY, tables, TOTALS)
 
     return batches.start(lines, output, apply_batch, every)
 
@@ -91,7 +93,7 @@ def start_customer_totals(
         changed = _changed_totals(batch, BY_CUSTOMER, tables)
         marks = {"is_repeat": F.col("orders") >= REPEAT_ORDERS, "is_new": ~F.col("known")}
         marked = mark_present(changed, known_customers, BY_CUSTOMER, "known").withColumns(marks)
-        batches.upsert(marked.drop("known"), tables, TOTALS)
+        batches.upsert(marked.drop("known"), BY_CUSTOMER, tables, TOTALS)
 
     return batches.start(lines, output, apply_batch, every)
 

@@ -13,6 +13,7 @@ Making the mark is atomic everywhere, object stores included, and needs no renam
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,7 +22,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tillbook.errors import MissingInput
+from tillbook.errors import ConcurrentWrite, MissingInput
 
 COMMIT_MARK = "_COMMITTED"
 
@@ -40,6 +41,12 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def number(self) -> int:
+        """Which version this is, counting from 1; 0 for any other folder."""
+        match = re.fullmatch(r"v([0-9]{6,})-[0-9a-f]{8}", self.name)
+        return int(match[1]) if match else 0
+
     @property
     def parent(self) -> Folder:
         return Folder(self.spark, self._hadoop()[1].getParent().toString() or ".")
@@ -100,18 +107,14 @@ class Folder:
         listed = files.listStatus(path) if files.isDirectory(path) else []
         return sorted(entry.getPath().getName() for entry in listed)
 
+    def versions(self) -> list[Folder]:
+        """The versions within this output folder, committed or not, newest first."""
+        numbered = [folder for name in self.names() if (folder := self / name).number]
+        return sorted(numbered, key=lambda folder: (folder.number, folder.name), reverse=True)
+
     def latest_version(self) -> Folder | None:
         """The current version within this output folder, or None before the first commit."""
-        versions = [name for name in self.names() if _version_number(name)]
-        for name in sorted(versions, key=lambda name: (_version_number(name), name), reverse=True):
-            if (self / name / COMMIT_MARK).exists():
-                return self / name
-        return None
-
-
-def _version_number(name: str) -> int:
-    digits = name.partition("-")[0][1:]
-    return int(digits) if name.startswith("v") and digits.isdecimal() else 0
+        return next((folder for folder in self.versions() if (folder / COMMIT_MARK).exists()), None)
 
 
 def current_version(spark: SparkSession, output: str) -> Folder:
@@ -134,10 +137,12 @@ def new_version(spark: SparkSession, output: str | Folder) -> Iterator[Folder]:
         return
     root = Folder(spark, output)
     previous = root.latest_version()
-    number = _version_number(previous.name) + 1 if previous else 1
+    number = previous.number + 1 if previous else 1
     draft = root / f"v{number:06d}-{uuid.uuid4().hex[:8]}"
     try:
         yield draft
+        if root.latest_version() != previous:
+            raise ConcurrentWrite(output)
     except Exception:
         files, path = draft._hadoop()
         files.delete(path, True)

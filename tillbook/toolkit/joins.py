@@ -6,22 +6,17 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.toolkit.scratch import materialize
+from tillbook.toolkit.sizing import fits_broadcast
 
 # How many keys a lookup may broadcast whatever their width. Once the busiest keys are set aside,
 # no other key can hold more than one part in BUSY_KEYS of the rows.
 BUSY_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     """The table, and whether it is small enough to broadcast.
 
@@ -88,24 +83,49 @@ def _lookup_in_large(
     return joined.select(*keys, *others, *(F.col("_entry")[name].alias(name) for name in values))
 
 
+def mark_unlisted(
+    rows: DataFrame, table: DataFrame, key: str, flag: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Add a ``flag`` that says whether a row's ``key`` is null or absent from ``table``.
+
+    A table too large to broadcast is turned into the keys that it lacks. In sound data these are
+    few, so the rows still need no shuffle. ``keys_from`` is as in :func:`lookup`.
+    """
+    listed, found = table.select(key), F.lit(True).alias("_found")
+    if fits_broadcast(listed):
+        probed = rows.join(F.broadcast(listed.distinct().select(key, found)), key, "left")
+        return probed.select(*rows.columns, F.isnull("_found").alias(flag))
+    used = (rows if keys_from is None else keys_from).select(key)
+    lacking = used.distinct().join(listed, key, "left_anti").select(key, found)
+    probed = lookup(rows, lacking, key, keys_from=used)
+    return probed.select(*rows.columns, (F.isnull(key) | F.isnotnull("_found")).alias(flag))
+
+
 def mark_present(
     rows: DataFrame,
     history: DataFrame,
     keys: Sequence[str],
     flag: str,
     keys_from: DataFrame | None = None,
+    coarse_key: Column | None = None,
 ) -> DataFrame:
     """Add a ``flag`` that says whether ``history`` has a row with the same keys, nulls equal.
 
     Made for a modest batch and a vast history: while the batch's keys fit a broadcast, the
-    history is only scanned. Otherwise its repeats are folded before it is shuffled.
-    ``keys_from`` is as in :func:`lookup`.
+    history is only scanned. For a larger batch it is narrowed by the ``coarse_key``, an
+    expression of the keys with few values such as their day, and its repeats are folded before
+    it is shuffled. ``keys_from`` is as in :func:`lookup`.
     """
     stored_keys = [f"_stored_{key}" for key in keys]
     same = [F.col(key).eqNullSafe(F.col(stored)) for key, stored in zip(keys, stored_keys)]
-    found = history.select(*keys).toDF(*stored_keys)
     wanted = (rows if keys_from is None else keys_from).select(*keys)
+    found = history.select(*keys)
     if fits_broadcast(wanted):
-        found = found.join(F.broadcast(wanted), same, "left_semi")
-    marked = rows.join(found.distinct().withColumn(flag, F.lit(True)), same, "left")
-    return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+        found = found.join(F.broadcast(wanted.toDF(*stored_keys)), same, "left_semi")
+    elif coarse_key is not None:
+        groups, are_few = _measured(wanted.select(coarse_key.alias("_group")).distinct())
+        if are_few:
+            in_group = coarse_key.eqNullSafe(F.col("_group"))
+            found = found.join(F.broadcast(groups), in_group, "left_semi")
+    entries = found.distinct().toDF(*stored_keys).withColumn(flag, F.lit(True))
+    return rows.join(entries, same, "left").select(*rows.columns, F.isnotnull(flag).alias(flag))

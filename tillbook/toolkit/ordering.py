@@ -67,14 +67,16 @@ def running_totals(
     )
 
 
-def dense_keys(members: DataFrame, natural_key: str, key: str, after: Column | int = 0) -> DataFrame:
+def dense_keys(
+    members: DataFrame, natural_key: str, key: str, after: Column | int = 0
+) -> DataFrame:
     """Number the members ``after`` + 1, + 2 and so on in the order of their unique natural key."""
     numbered = running_totals(members, [natural_key], {"members": F.lit(1)})
     return numbered.select((F.col("members_so_far") + after).alias(key), *members.columns)
 
 
 def fill_forward(rows: DataFrame, by: Sequence[str], order: Order, column: str) -> DataFrame:
-    """Replace each null in ``column`` by the latest earlier value of its group, however far back."""
+    """Replace each null in ``column`` by the latest earlier value of its group, however old."""
     ranged, within, across = _in_ranges(rows, by, order)
     position = F.when(F.col(column).isNotNull(), F.struct(*order))
     latest = F.last(column, ignorenulls=True)
@@ -93,7 +95,7 @@ def fill_forward(rows: DataFrame, by: Sequence[str], order: Order, column: str)
 def number_runs(
     rows: DataFrame, by: Sequence[str], order: Order, column: str, run: str
 ) -> DataFrame:
-    """Add ``run``, which starts at 1 in each group and rises when the non-null ``column`` changes."""
+    """Add ``run``: 1 at the start of a group, and one more whenever non-null ``column`` changes."""
     ranged, within, across = _in_ranges(rows, by, order)
     changes = ranged.withColumn("_changes", F.col(column) != F.lag(column).over(within))
     edges = changes.groupBy(*by, "_range").agg(

@@ -31,11 +31,8 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
 
 def as_rows(names: Sequence[str], rows: Iterable[Sequence[Any]]) -> Column:
     """A generator that turns each input row into the given rows of constants and expressions."""
-    return F.inline(
-        F.array(
-            *(F.struct(*(F.lit(cell).alias(name) for name, cell in zip(names, row))) for row in rows)
-        )
-    )
+    records = ([F.lit(cell).alias(name) for name, cell in zip(names, row)] for row in rows)
+    return F.inline(F.array(*map(F.struct, records)))
 
 
 def constant_rows(
@@ -49,4 +46,5 @@ def constant_rows(
 def calendar(rows: DataFrame, day: Column, name: str, step: str = "1 day") -> DataFrame:
     """Every date from the least to the greatest ``day`` of ``rows``; empty without rows."""
     span = rows.agg(F.min(day).alias("first"), F.max(day).alias("last"))
-    return span.select(F.explode(F.sequence("first", "last", F.expr(f"interval {step}"))).alias(name))
+    days = F.sequence("first", "last", F.expr(f"interval {step}"))
+    return span.select(F.explode(days).alias(name))
