@@ -1,15 +1,17 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 import tillbook
+from tests import shop
+from tests.support import as_if_large, raw_frame
+from tillbook.plans.publish import publish_star
 from tillbook.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs end sooner than the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -46,10 +47,11 @@ def output(tmp_path) -> str:
 @pytest.fixture(params=["small", "as if large"])
 def at_any_size(request, spark):
     """Run a test once as it is, and once on the routes that large tables take."""
-    from tests.support import as_if_large
-
-    if request.param == "small":
+    with nullcontext() if request.param == "small" else as_if_large(spark):
         yield
-    else:
-        with as_if_large(spark):
-            yield
+
+
+@pytest.fixture(scope="session")
+def warehouse(spark, tmp_path_factory):
+    """The published warehouse of the small shop. Tests must leave it as it is."""
+    return publish_star(raw_frame(spark, shop.LINES), str(tmp_path_factory.mktemp("shop")))

@@ -14,9 +14,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillbook import schema
 from tillbook.queries.statements import statement
 from tillbook.schema import FACT, FLAGS, RAW_CELLS, STAGING
-from tillbook.sources.lines import RAW_DDL
+from tillbook.sources.lines import RAW_DDL, standardize
+from tillbook.sources.settings import FIGURE_TYPES
 from tillbook.toolkit.folders import current_version
 
 day = datetime.date.fromisoformat
@@ -25,9 +27,9 @@ moment = datetime.datetime.fromisoformat
 
 def arrow_table(ddl, records):
     """Records are dicts, or tuples in column order."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    dicts = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in records]
-    return pa.Table.from_pylist(dicts, schema)
+    fields = to_arrow_schema(StructType.fromDDL(ddl))
+    dicts = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records]
+    return pa.Table.from_pylist(dicts, fields)
 
 
 def frame(spark, ddl, records):
@@ -78,6 +80,19 @@ def raw_frame(spark, lines):
     return frame(spark, RAW_DDL, numbered(lines))
 
 
+def standard_lines(spark, lines):
+    return standardize(raw_frame(spark, lines))
+
+
+def figures_frame(spark, *figures):
+    """A release baseline of (metric, expected, tolerance) figures."""
+    records = [
+        (number, "release", metric, expected, tolerance and Decimal(tolerance))
+        for number, (metric, expected, tolerance) in enumerate(figures)
+    ]
+    return frame(spark, schema.ddl(FIGURE_TYPES), records)
+
+
 def sale(invoice="1", at="2024-03-01", customer=1, product=1, location=1, revenue="1", **others):
     """A fact row of one unit."""
     return {

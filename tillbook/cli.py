@@ -1,7 +1,7 @@
 """The ``tillbook`` command: one subcommand per job.
 
 Results go to the output folder and a short summary to standard output, as JSON lines. The exit
-status is 0 on success, 1 if a gate or check failed, and 2 for wrong arguments.
+status is 0 on success, 1 if input was refused or a check failed, and 2 for wrong arguments.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.errors import TillbookError
+from tillbook.errors import MissingInput, TillbookError
 from tillbook.learning.categories import learn_categories
 from tillbook.learning.forecast import forecast_revenue
 from tillbook.learning.repeat_purchase import learn_repeat_purchases
@@ -70,7 +71,13 @@ def _show_and_gate(report: reports.Report) -> None:
 
 
 def _figures(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_figures(spark, args.figures) if args.figures else no_figures(spark)
+    """The expected figures. A mistyped baseline name must not pass for having no failed check."""
+    if not args.figures:
+        return no_figures(spark)
+    figures = read_figures(spark, args.figures)
+    if figures.where(F.col("baseline") == args.baseline).isEmpty():
+        raise MissingInput(f"{args.figures} has no figures for the baseline {args.baseline!r}")
+    return figures
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -281,7 +288,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except TillbookError as refusal:
+    except (TillbookError, AnalysisException) as refusal:
         print(f"tillbook: {refusal}", file=sys.stderr)
         return 1
     return 0

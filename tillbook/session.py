@@ -12,12 +12,16 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A build generates several hundred classes. The default cache of 100 would keep recompiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "tillbook", settings: Mapping[str, str] | None = None):
+def build_session(
+    app_name: str = "tillbook", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to the cluster.
 
     No result of the library depends on these settings, so any other session works as well.
