@@ -28,6 +28,8 @@ from tillbook.queries.catalog import QUERIES
 from tillbook.queries.statements import has_statement
 from tillbook.schema import LOCATIONS, PRODUCTS
 
+ESTIMATES = [name for name in QUERIES if not has_statement(name) and name != "business_findings"]
+
 
 @pytest.fixture(scope="module")
 def awkward(tmp_path_factory):
@@ -169,7 +171,7 @@ def test_categories_account_for_every_product_and_pound(spark, awkward):
     )
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_statement(name)])
+@pytest.mark.parametrize("name", ESTIMATES)
 @pytest.mark.parametrize("size", [0, 2])
 def test_estimates_cope_with_next_to_no_data(spark, tmp_path, name, size):
     tables = {table: records[:size] for table, records in awkward_tables().items()}

@@ -44,7 +44,7 @@ def _vocabulary(product_words: DataFrame) -> DataFrame:
 
 
 def _companions(fact: DataFrame) -> DataFrame:
-    """How strongly each product is tied to others by shared baskets.
+    """Each product's companions, with a ``weight``, once for every basket that it is in.
 
     Two pseudo-randomly drawn products speak for each basket, which keeps the work linear in its
     size. Small baskets say more about what belongs together, so they weigh more.
@@ -59,8 +59,7 @@ def _companions(fact: DataFrame) -> DataFrame:
         lookup(items, baskets, "invoice_no")
         .withColumn("companion", F.explode("speakers"))
         .where(F.col("companion") != F.col("product_key"))
-        .groupBy("product_key", "companion")
-        .agg(F.sum("weight").alias("weight"))
+        .select("product_key", "companion", "weight")
     )
 
 

@@ -85,9 +85,11 @@ def deduplicate(typed: DataFrame) -> DataFrame:
     """Keep the first of equal lines in workbook order, and count its ``duplicates_removed``.
 
     This is an aggregation rather than a window, so that a line with billions of copies is folded
-    where it is read instead of being sent to one task.
+    where it is read instead of being sent to one task. Spark sorts to do it, and with the time as
+    the first key the result comes out in an order that lets date filters skip most of a file.
     """
-    groups = typed.groupBy(*BUSINESS_COLUMNS).agg(
+    others = [name for name in BUSINESS_COLUMNS if name != "invoice_timestamp"]
+    groups = typed.groupBy("invoice_timestamp", *others).agg(
         F.min(F.struct(*LINEAGE)).alias("first"), (F.count("*") - 1).alias("duplicates_removed")
     )
     return groups.select("first.*", *BUSINESS_COLUMNS, "duplicates_removed")

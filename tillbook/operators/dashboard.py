@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_start
-from tillbook.functions.numbers import money_sum, ratio
+from tillbook.functions.numbers import EXACT_MONEY, money_sum, ratio
 from tillbook.functions.text import sentence
 from tillbook.operators.analyses import PRODUCT_LABELS
 from tillbook.operators.star import is_identified, with_country, with_date
 from tillbook.schema import ALL
-from tillbook.toolkit.joins import small_side
+from tillbook.toolkit.joins import lookup, small_side
 from tillbook.toolkit.ordering import top_ranks
 from tillbook.toolkit.reshape import as_rows, stacked
 
@@ -175,18 +175,25 @@ def revenue_by_country(sales: DataFrame, slicers: DataFrame) -> DataFrame:
     return countries.withColumn("revenue_share", ratio(F.col("total_revenue"), whole))
 
 
+def _under_first_key(sales: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Where several keys have the same labels, book all their sales under the smallest."""
+    labels = members.drop(key).columns
+    shared = members.groupBy(*labels).agg(F.min(key).alias("first_key"), F.count("*").alias("keys"))
+    aliases = lookup(members, shared.where(F.col("keys") > 1), labels, "inner")
+    rebooked = lookup(sales, aliases.select(key, "first_key"), key)
+    return rebooked.withColumn(key, F.coalesce("first_key", key))
+
+
 def _top_members(
     sales: DataFrame, slicers: DataFrame, members: DataFrame, key: str, ranks: int
 ) -> DataFrame:
     """Rank ``members``, a key and its labels, within each slicer. Equal labels are one member."""
     selected = partial(apply_slicers, slicers=slicers)
-    totals = (
-        _per_member(sales, key, selected, ["slicer_id"], _revenue())
-        .join(members, key)
-        .groupBy("slicer_id", *members.drop(key).columns)
-        .agg(money_sum("revenue").alias("total_revenue"))
-    )
-    return top_ranks(totals, "total_revenue", ranks, "revenue_rank", by=["slicer_id"])
+    sales = _under_first_key(sales, members, key)
+    totals = _per_member(sales, key, selected, ["slicer_id"], _revenue()).join(members, key)
+    total_revenue = F.col("revenue").cast(EXACT_MONEY).alias("total_revenue")
+    labelled = totals.select("slicer_id", *members.drop(key).columns, total_revenue)
+    return top_ranks(labelled, "total_revenue", ranks, "revenue_rank", by=["slicer_id"])
 
 
 def top_products(

@@ -29,9 +29,12 @@ def _mark_stored_ids(lines: DataFrame, stored: DataFrame) -> DataFrame:
 def judge_lines(cleaned: DataFrame, staging: DataFrame) -> DataFrame:
     """Add each line's ``action``: ALREADY_LOADED by id, DUPLICATE by value, or INSERTED."""
     cleaned = materialize(cleaned)
+    # This filter reaches the scan, so the values of older history are not even read.
+    moment = F.col("invoice_timestamp")
+    recent = staging.where(moment.isNull() | (moment >= cleaned.agg(F.min(moment)).scalar()))
     marked = mark_present(
         _mark_stored_ids(cleaned, staging),
-        staging,
+        recent,
         BUSINESS_COLUMNS,
         "values_stored",
         keys_from=cleaned,

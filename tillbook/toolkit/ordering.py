@@ -2,7 +2,8 @@
 
 Rows are cut into ranges of similar size along the order. Each range is worked on by itself, and
 one summary row per range carries what came before it. A group that holds a third of all rows
-simply spans a third of the ranges.
+simply spans a third of the ranges. Only a range's first and last group can reach beyond it, so
+what is carried comes to at most two rows per range and is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -12,22 +13,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.toolkit.scratch import checkpoint
+from tillbook.toolkit.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
 
-def _in_ranges(
-    rows: DataFrame, by: Sequence[str], order: Order
-) -> tuple[DataFrame, WindowSpec, WindowSpec]:
-    """The rows with a ``_range`` number, the window within a range and the one across ranges.
+def _in_ranges(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    """The rows with a ``_range`` number. Spark picks the bounds by sampling, so they are frozen."""
+    ranged = rows.repartitionByRange(*by, *order)
+    return checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
 
-    Spark picks range bounds by sampling, so they are frozen before anything relies on them.
-    """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+
+def _one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Left to itself, a window would hash the ranges, and several would land on one task."""
+    return ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 2), "_range")
+
+
+def _windows(by: Sequence[str], order: Order) -> tuple[WindowSpec, WindowSpec]:
+    """The window over a group's rows within a range, and the one across its ranges' summaries."""
     within = Window.partitionBy(*by, "_range").orderBy(*order)
-    across = Window.partitionBy(*by).orderBy("_range")
-    return checkpoint(ranged), within, across
+    return within, Window.partitionBy(*by).orderBy("_range")
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -39,6 +44,10 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_totals(
     rows: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
@@ -46,25 +55,24 @@ def running_totals(
 
     ``order`` must be unique within a group; groups and amounts must not be null.
     """
-    ranged, within, across = _in_ranges(rows, by, order)
-    sums = ranged.groupBy(*by, "_range").agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
-    )
-    carried = sums.select(
-        *by,
-        "_range",
-        *(F.sum(name).over(_before(across)).alias(f"_{name}_before") for name in amounts),
-        *(F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total") for name in amounts),
-    )
-    running = {
-        name: F.coalesce(f"_{name}_before", F.lit(0)) + F.sum(amount).over(so_far(within))
-        for name, amount in amounts.items()
-    }
-    return ranged.join(carried, [*by, "_range"]).select(
-        *rows.columns,
-        *(total.alias(f"{name}_so_far") for name, total in running.items()),
-        *(f"{name}_total" for name in amounts),
+    ranged, (within, across) = _in_ranges(rows, by, order), _windows(by, order)
+    sums, carries, totals = [], [], []
+    for name, amount in amounts.items():
+        before, overall = f"_{name}_before", f"_{name}_overall"
+        sums.append(F.sum(amount).alias(name))
+        carries.append(F.sum(name).over(_before(across)).alias(before))
+        carries.append(F.sum(name).over(_whole(across)).alias(overall))
+        running = F.coalesce(before, F.lit(0)) + F.sum(amount).over(so_far(within))
+        total = F.coalesce(overall, F.sum(amount).over(_whole(within)))
+        totals += [running.alias(f"{name}_so_far"), total.alias(f"{name}_total")]
+    carried = (
+        ranged.groupBy(*by, "_range")
+        .agg(*sums)
+        .select(*by, "_range", *carries, F.count("*").over(_whole(across)).alias("_ranges"))
+        .where(F.col("_ranges") > 1)
     )
+    placed = _one_task_per_range(ranged).join(F.broadcast(carried), [*by, "_range"], "left")
+    return placed.select(*rows.columns, *totals)
 
 
 def dense_keys(
@@ -77,16 +85,18 @@ def dense_keys(
 
 def fill_forward(rows: DataFrame, by: Sequence[str], order: Order, column: str) -> DataFrame:
     """Replace each null in ``column`` by the latest earlier value of its group, however old."""
-    ranged, within, across = _in_ranges(rows, by, order)
+    ranged, (within, across) = _in_ranges(rows, by, order), _windows(by, order)
     position = F.when(F.col(column).isNotNull(), F.struct(*order))
     latest = F.last(column, ignorenulls=True)
     carried = (
         ranged.groupBy(*by, "_range")
         .agg(F.max_by(column, position).alias(column))
         .select(*by, "_range", latest.over(_before(across)).alias("_carried"))
+        .where(F.isnotnull("_carried"))
     )
     return (
-        ranged.join(carried, [*by, "_range"])
+        _one_task_per_range(ranged)
+        .join(F.broadcast(carried), [*by, "_range"], "left")
         .withColumn(column, F.coalesce(latest.over(so_far(within)), "_carried"))
         .select(*rows.columns)
     )
@@ -96,21 +106,27 @@ def number_runs(
     rows: DataFrame, by: Sequence[str], order: Order, column: str, run: str
 ) -> DataFrame:
     """Add ``run``: 1 at the start of a group, and one more whenever non-null ``column`` changes."""
-    ranged, within, across = _in_ranges(rows, by, order)
-    changes = ranged.withColumn("_changes", F.col(column) != F.lag(column).over(within))
-    edges = changes.groupBy(*by, "_range").agg(
-        F.min_by(column, F.struct(*order)).alias("_first"),
-        F.max_by(column, F.struct(*order)).alias("_last"),
-        F.count_if("_changes").alias("_inner_changes"),
+    ranged, (within, across) = _in_ranges(rows, by, order), _windows(by, order)
+    counted = materialize(
+        _one_task_per_range(ranged)
+        .withColumn("_changes", F.col(column) != F.lag(column).over(within))
+        .withColumn("_changes", F.count_if("_changes").over(so_far(within)))
+    )
+    edges = counted.groupBy(*by, "_range").agg(
+        F.min_by(column, "_changes").alias("_first"),
+        F.max_by(column, "_changes").alias("_last"),
+        F.max("_changes").alias("_inner_changes"),
     )
     opens_run = ~F.col("_first").eqNullSafe(F.lag("_last").over(across))
-    carried = edges.withColumn("_runs", opens_run.cast("bigint") + F.col("_inner_changes")).select(
-        *by,
-        "_range",
-        (F.sum("_runs").over(so_far(across)) - F.col("_inner_changes")).alias("_first_run"),
+    first_run = F.sum("_runs").over(so_far(across)) - F.col("_inner_changes")
+    carried = (
+        edges.withColumn("_runs", opens_run.cast("bigint") + F.col("_inner_changes"))
+        .select(*by, "_range", first_run.alias("_first_run"))
+        .where(F.col("_first_run") > 1)
     )
-    number = F.col("_first_run") + F.count_if("_changes").over(so_far(within))
-    return changes.join(carried, [*by, "_range"]).select(*rows.columns, number.alias(run))
+    number = F.coalesce("_first_run", F.lit(1)) + F.col("_changes")
+    joined = counted.join(F.broadcast(carried), [*by, "_range"], "left")
+    return joined.select(*rows.columns, number.alias(run))
 
 
 def top_ranks(
