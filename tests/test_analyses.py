@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -105,13 +106,13 @@ def test_findings_without_figures_claim_nothing(spark, warehouse):
 
 
 def test_a_customer_repeats_only_within_the_filter(warehouse):
-    sales = dashboard.filterable_sales(warehouse.fact, warehouse.dates, warehouse.locations)
-    assert only_row(dashboard.measures(sales, countries=[UK])) == (75, 3, 12, 25, 1, 1, 1)
-    assert rows(dashboard.measures(sales, JANUARY, day("2024-01-20"), by=["country"])) == [
+    measures = partial(dashboard.measures, warehouse.fact, warehouse.dates, warehouse.locations)
+    assert only_row(measures(countries=[UK])) == (75, 3, 12, 25, 1, 1, 1)
+    assert rows(measures(JANUARY, day("2024-01-20"), by=["country"])) == [
         ("Norway", 5, 1, 2, 5, 1, 0, 0),
         (UK, 45, 2, 7, 22.5, 1, 0, 0),
     ]
-    assert only_row(dashboard.measures(sales, MARCH, JANUARY)) == (None, 0, None, None, 0, 0, None)
+    assert only_row(measures(MARCH, JANUARY)) == (None, 0, None, None, 0, 0, None)
 
 
 def test_a_sale_leaves_the_rolling_period_after_thirty_days(warehouse):

@@ -150,9 +150,10 @@ def test_the_repeat_model_beats_recency_without_seeing_the_outcome(spark, stored
     assert [row[-1] for row in rows(blind)] == pytest.approx(list(chances), abs=1e-5)
 
 
-def test_categories_follow_names_and_place_nameless_products_by_their_baskets(spark):
+def test_categories_follow_names_but_baskets_place_nameless_and_misnamed_products(spark):
     draw, kinds = random.Random(0), ["TEA MUG", "GARDEN RAKE", "WOOL RUG"]
     names = [f"{kinds[key % 3]} {key}" for key in range(60)] + ["[NO DESCRIPTION]"] * 4
+    names[0] = kinds[1]
     products = [(key, str(key), name, None, None) for key, name in enumerate(names)]
     baskets = [draw.sample(range(no % 3, 63, 3), 4) for no in range(300)]
     fact = fact_frame(spark, [sale(no, product=k) for no, keys in enumerate(baskets) for k in keys])

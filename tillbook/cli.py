@@ -1,7 +1,8 @@
 """The ``tillbook`` command: one subcommand per job.
 
-Results go to the output folder and a short summary to standard output, as JSON lines. The exit
-status is 0 on success, 1 if input was refused or a check failed, and 2 for wrong arguments.
+Results go to the output folder and a short summary to standard output, as JSON lines. Progress is
+logged to standard error. The exit status is 0 on success, 1 if input was refused or a check
+failed, and 2 for wrong arguments.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import argparse
 import datetime
 import json
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -169,8 +171,8 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 def _measures(spark: SparkSession, args: Namespace) -> None:
     """Show the dashboard's seven measures under one date and country filter."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    sales = dashboard.filterable_sales(warehouse.fact, warehouse.dates, warehouse.locations)
-    _deliver(dashboard.measures(sales, args.since, args.until, args.country, args.by), args.to)
+    tables = (warehouse.fact, warehouse.dates, warehouse.locations)
+    _deliver(dashboard.measures(*tables, args.since, args.until, args.country, args.by), args.to)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -286,6 +288,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job in the active session, or in a new one, and return the exit status."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
     except (TillbookError, AnalysisException) as refusal:

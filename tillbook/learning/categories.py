@@ -1,8 +1,9 @@
 """Product categories for a source that has none, learned from descriptions and baskets.
 
-A product is described by its own words and, more faintly, by the words of products it is bought
-with. That places products with no usable name, and settles those whose name fits two categories.
-The descriptions are then clustered by k-means on TF-IDF vectors.
+Descriptions are first clustered by k-means on TF-IDF vectors. Then every basket gives each of its
+products one vote, split among the clusters of the other products in it. The votes place products
+that have no usable name, and move those that are clearly bought as part of another category.
+A basket is reduced to one count per cluster, so the work is linear in its size.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.numbers import money_sum_or_zero, ratio, sum_or_zero
@@ -23,97 +24,98 @@ from tillbook.toolkit.scratch import materialize
 ASSIGNMENTS = "product_categories"
 UNCATEGORISED = {"category_id": 0, "category": "[UNCATEGORISED]"}
 VOCABULARY_SIZE = 4096
-# A product's own words count this many times; those of its companions once.
-OWN_WORD_WEIGHT = 3
-COMPANION_WORDS = 3
+# A product's name counts for this many baskets, and for this share of all its baskets on top.
+NAME_VOTES = 3
+NAME_SHARE = 0.25
 LABEL_WORDS = 2
 SEED = 17
 
 
 def _words(products: DataFrame) -> DataFrame:
-    """The distinct words, of three letters or more, in each product's description."""
+    """One row for each distinct ``word``, of three letters or more, in a product's description."""
     words = F.regexp_extract_all(F.upper("product_description"), F.lit(r"\p{L}{3,}"), 0)
     named = products.where(F.col("product_description") != NO_DESCRIPTION)
-    return named.select("product_key", F.array_distinct(words).alias("words"))
+    return named.select("product_key", F.explode(F.array_distinct(words)).alias("word"))
 
 
 def _vocabulary(product_words: DataFrame) -> DataFrame:
-    """The most widely used words, with their number of products. A word of one groups nothing."""
-    uses = product_words.select(F.explode("words").alias("word")).groupBy("word").count()
-    return uses.where(F.col("count") > 1).orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE)
+    """The most widely used words. A word that only one product has groups nothing."""
+    uses = product_words.groupBy("word").count().where(F.col("count") > 1)
+    return uses.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).select("word")
 
 
-def _companions(fact: DataFrame) -> DataFrame:
-    """Each product's companions, with a ``weight``, once for every basket that it is in.
-
-    Two pseudo-randomly drawn products speak for each basket, which keeps the work linear in its
-    size. Small baskets say more about what belongs together, so they weigh more.
-    """
-    items = fact.select("invoice_no", "product_key").dropna().distinct()
-    draw = F.xxhash64("invoice_no", "product_key")
-    baskets = items.groupBy("invoice_no").agg(
-        F.array(F.min_by("product_key", draw), F.max_by("product_key", draw)).alias("speakers"),
-        (1 / F.count("*")).cast("decimal(7,6)").alias("weight"),
-    )
-    return (
-        lookup(items, baskets, "invoice_no")
-        .withColumn("companion", F.explode("speakers"))
-        .where(F.col("companion") != F.col("product_key"))
-        .select("product_key", "companion", "weight")
-    )
-
-
-def _terms(fact: DataFrame, product_words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each product's bag of ``terms``: its own words, and the most telling of its companions'."""
-    known = F.broadcast(vocabulary)
-    own = product_words.select("product_key", F.explode("words").alias("word")).join(known, "word")
-    most_telling = Window.partitionBy("product_key").orderBy(F.desc("strength"), "word")
-    borrowed = (
-        lookup(_companions(fact), product_words.toDF("companion", "words"), "companion", "inner")
-        .select("product_key", "weight", F.explode("words").alias("word"))
-        .join(known, "word")
-        .groupBy("product_key", "word")
-        .agg((F.sum("weight") / F.sqrt(F.max("count"))).alias("strength"))
-        .withColumn("place", F.row_number().over(most_telling))
-        .where(F.col("place") <= COMPANION_WORDS)
-    )
-    bags = own.select("product_key", F.array_repeat("word", OWN_WORD_WEIGHT).alias("bag")).union(
-        borrowed.select("product_key", F.array("word"))
-    )
-    return bags.groupBy("product_key").agg(F.flatten(F.collect_list("bag")).alias("terms"))
-
-
-def assign_categories(fact: DataFrame, products: DataFrame, categories: int = 20) -> DataFrame:
-    """Every product with a ``category_id`` from 1 and a ``category`` named after its main words.
-
-    A product with neither a usable name nor a named companion stays uncategorised, with id 0.
-    """
-    listed = products.select("product_key", "stock_code", "product_description")
+def _cluster_names(products: DataFrame, clusters: int) -> tuple[DataFrame, list[str]] | None:
+    """The ``cluster`` of each product with a usable name, and the clusters' main words."""
     product_words = _words(products)
     vocabulary = materialize(_vocabulary(product_words))
-    words = sorted(word for word, _ in vocabulary.collect())
+    words = sorted(word for (word,) in vocabulary.collect())
     if not words:
-        return listed.withColumns({name: F.lit(value) for name, value in UNCATEGORISED.items()})
-
-    terms = materialize(_terms(fact, product_words, vocabulary))
+        return None
+    known = product_words.join(F.broadcast(vocabulary), "word")
+    terms = materialize(known.groupBy("product_key").agg(F.collect_list("word").alias("terms")))
     model = Pipeline(
         stages=[
             CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="counts"),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=categories, seed=SEED, tol=0.02, predictionCol="cluster"),
+            KMeans(k=clusters, seed=SEED, tol=0.02, predictionCol="cluster"),
         ]
     ).fit(terms)
     labels = [
         " / ".join(words[at] for at in (-centre).argsort(kind="stable")[:LABEL_WORDS])
         for centre in model.stages[-1].clusterCenters()
     ]
-    placed = model.transform(terms).select(
-        "product_key",
-        (F.col("cluster") + 1).alias("category_id"),
-        F.get(F.lit(labels), "cluster").alias("category"),
+    return materialize(model.transform(terms).select("product_key", "cluster")), labels
+
+
+def _basket_votes(fact: DataFrame, named: DataFrame, clusters: int) -> DataFrame:
+    """Each product's ``baskets``, and the ``votes`` that they give each cluster beyond chance."""
+    cluster = F.col("cluster")
+    bought = fact.select("invoice_no", "product_key").dropna().distinct()
+    items = materialize(lookup(bought, named, "product_key", keys_from=fact))
+    counts = [
+        F.array(*(F.count_if(cluster == number) for number in range(clusters))).alias("counts"),
+        F.count(cluster).alias("named"),
+    ]
+    overall_counts, overall = items.agg(*counts).first()
+    companions = F.col("named") - cluster.isNotNull().cast("int")
+
+    def votes(number: int) -> Column:
+        share = (F.col("counts")[number] - cluster.eqNullSafe(number).cast("int")) / companions
+        # Six places hide the order in which tasks happened to add up their floats.
+        return F.round(F.sum(share - overall_counts[number] / max(overall, 1)), 6)
+
+    return (
+        lookup(items, items.groupBy("invoice_no").agg(*counts), "invoice_no")
+        .where(companions > 0)
+        .groupBy("product_key")
+        .agg(F.count("*").alias("baskets"), F.array(*map(votes, range(clusters))).alias("votes"))
+    )
+
+
+def assign_categories(fact: DataFrame, products: DataFrame, categories: int = 20) -> DataFrame:
+    """Every product with a ``category_id`` from 1 and a ``category`` named after its main words.
+
+    A product with neither a usable name nor a named companion stays uncategorised, with id 0.
+    """
+    listed = products.select("product_key", "stock_code", "product_description")
+    clustering = _cluster_names(products, categories)
+    if clustering is None:
+        return listed.withColumns({name: F.lit(value) for name, value in UNCATEGORISED.items()})
+
+    named, labels = clustering
+    name_votes = NAME_VOTES + NAME_SHARE * F.col("baskets")
+    scores = F.transform(
+        "votes", lambda votes, at: votes + F.when(F.col("cluster") == at, name_votes).otherwise(0)
+    )
+    category_id = F.coalesce(F.array_position(scores, F.array_max(scores)), F.col("cluster") + 1)
+    return (
+        listed.join(named, "product_key", "left")
+        .join(_basket_votes(fact, named, len(labels)), "product_key", "left")
+        .select(*listed.columns, category_id.cast("int").alias("category_id"))
+        .withColumn("category", F.get(F.lit(labels), F.col("category_id") - 1))
+        .fillna(UNCATEGORISED)
     )
-    return listed.join(placed, "product_key", "left").fillna(UNCATEGORISED)
 
 
 def category_revenue(fact: DataFrame, assignments: DataFrame) -> DataFrame:

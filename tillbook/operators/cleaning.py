@@ -7,7 +7,8 @@ make different lines look alike. No line is dropped for being bad.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,21 @@ from tillbook.schema import (
 from tillbook.sources.lines import spread
 from tillbook.toolkit.reshape import named, stacked
 
+CELL_READERS = {
+    "invoice_no": normalize_identifier,
+    "stock_code": normalize_identifier,
+    "description": partial(normalize_text, uppercase=True),
+    "quantity": parse_number,
+    "invoice_timestamp": parse_timestamp,
+    "unit_price": parse_number,
+    "customer_id": partial(normalize_identifier, uppercase=False),
+    "country": normalize_text,
+}
+TEXT_COLUMNS = ("invoice_no", "stock_code", "description", "customer_id", "country")
+TYPED_COLUMNS = ("quantity", "unit_price", "invoice_timestamp")
 REQUIRED_COLUMNS = ("invoice_no", "stock_code", "invoice_timestamp", "country")
+DECIDING_COLUMNS = (*REQUIRED_COLUMNS, "quantity", "unit_price")
+OPTIONAL_COLUMNS = ("description", "customer_id")
 
 # The counters of the cleaning summary, and the flag that each one counts.
 FLAG_COUNTERS = {
@@ -47,38 +62,32 @@ def is_sale() -> Column:
     return F.col("record_status") == SALE
 
 
+def _read_cells(lines: DataFrame, names: Iterable[str]) -> DataFrame:
+    return lines.withColumns({name: CELL_READERS[name](F.col(name)) for name in names})
+
+
 def normalize(lines: DataFrame) -> DataFrame:
     """Tidy the five text columns. Customer ids and countries keep their case."""
-    return lines.withColumns(
-        {
-            "invoice_no": normalize_identifier(F.col("invoice_no")),
-            "stock_code": normalize_identifier(F.col("stock_code")),
-            "description": normalize_text(F.col("description"), uppercase=True),
-            "customer_id": normalize_identifier(F.col("customer_id"), uppercase=False),
-            "country": normalize_text(F.col("country")),
-        }
-    )
+    return _read_cells(lines, TEXT_COLUMNS)
 
 
 def coerce(lines: DataFrame) -> DataFrame:
     """Read quantity, price and time from their text; an unreadable cell becomes null."""
-    return lines.withColumns(
-        {
-            "quantity": parse_number(F.col("quantity")),
-            "unit_price": parse_number(F.col("unit_price")),
-            "invoice_timestamp": parse_timestamp(F.col("invoice_timestamp")),
-        }
-    )
+    return _read_cells(lines, TYPED_COLUMNS)
 
 
-def typed_lines(lines: DataFrame, *columns: str) -> DataFrame:
-    """Every raw line, normalised and typed: all of it, or just the given ``columns``.
+def _settled(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a one-row generator.
 
-    The one-row generator keeps later filters from being rewritten in terms of the raw text,
-    which would repeat the parsing for every mention of a column.
+    It keeps later filters from being rewritten in terms of the raw text, which would repeat the
+    parsing for every mention of a column.
     """
-    typed = coerce(normalize(spread(lines)))
-    return typed.select(F.inline(F.array(F.struct(*(columns or typed.columns)))))
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every raw line, normalised and typed, with each cell read exactly once."""
+    return _settled(_read_cells(spread(lines), BUSINESS_COLUMNS))
 
 
 def deduplicate(typed: DataFrame) -> DataFrame:
@@ -123,11 +132,19 @@ def _with_status(typed: DataFrame) -> DataFrame:
 
 
 def line_statuses(lines: DataFrame, *kept: str) -> DataFrame:
-    """The status of every raw line, copies included, with the cells that decide it and ``kept``.
+    """The status of every raw line, copies included, with the cells that decide it.
 
-    It takes no shuffle and reads no other cell, so it suits questions that copies cannot affect.
+    The ``kept`` columns are passed on as they are. It takes no shuffle and reads no other cell, so
+    it suits questions that copies cannot affect.
     """
-    return _with_status(typed_lines(lines, *REQUIRED_COLUMNS, "quantity", "unit_price", *kept))
+    cells = spread(lines).select(*DECIDING_COLUMNS, *kept)
+    return _with_status(_settled(_read_cells(cells, DECIDING_COLUMNS)))
+
+
+def buyers(lines: DataFrame) -> DataFrame:
+    """The ``customer_id`` of every valid sale among the raw lines, copies included."""
+    sold = sales(line_statuses(lines, "customer_id"))
+    return _read_cells(sold, ["customer_id"]).select("customer_id")
 
 
 def is_whole(number: Column) -> Column:
@@ -165,6 +182,12 @@ def exceptions(staging: DataFrame) -> DataFrame:
     return staging.where(~is_sale())
 
 
+def clean_exceptions(lines: DataFrame) -> DataFrame:
+    """The same as ``exceptions(clean(lines))``. Copies share their status, so sales go first."""
+    faulty = exceptions(line_statuses(lines, *LINEAGE, *OPTIONAL_COLUMNS))
+    return to_staging(deduplicate(_read_cells(faulty, OPTIONAL_COLUMNS)))
+
+
 def status_counts(staging: DataFrame) -> DataFrame:
     return staging.groupBy("record_status").agg(F.count("*").alias("row_count"))
 

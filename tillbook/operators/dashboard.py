@@ -106,20 +106,28 @@ def _seven_measures(
 
 
 def measures(
-    sales: DataFrame,
+    fact: DataFrame,
+    dates: DataFrame,
+    locations: DataFrame,
     date_from: datetime.date | None = None,
     date_to: datetime.date | None = None,
     countries: Sequence[str] = (),
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The seven measures of :func:`filterable_sales` under one ad-hoc filter.
+    """The seven measures under one ad-hoc filter.
 
     ``by`` may hold ``date``, ``month_start`` and ``country``; without it there is one row.
     """
-    if date_from is not None:
-        sales = sales.where(F.col("date") >= date_from)
-    if date_to is not None:
-        sales = sales.where(F.col("date") <= date_to)
+    in_period = F.lit(True)
+    if date_from:
+        in_period &= F.col("date") >= date_from
+    if date_to:
+        in_period &= F.col("date") <= date_to
+    if date_from or date_to:
+        # Stated as a range of keys, the period reaches the scan, which then skips other files.
+        least, greatest = dates.where(in_period).agg(F.min("date_key"), F.max("date_key")).first()
+        fact = fact.where(F.col("date_key").between(least, greatest))
+    sales = filterable_sales(fact, dates, locations).where(in_period)
     if countries:
         sales = sales.where(F.col("country").isin(*countries))
     return _seven_measures(sales, _with_month, by)

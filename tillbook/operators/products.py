@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import invoice_month
 from tillbook.functions.numbers import money_sum, money_sum_or_zero, ratio
 from tillbook.operators.cleaning import is_sale
 from tillbook.schema import NO_DESCRIPTION
@@ -82,23 +81,23 @@ def description_history(staging: DataFrame) -> DataFrame:
 
 
 def _stretches(sales: DataFrame) -> DataFrame:
-    """Shorten the sales to stretches of one name. Renaming is rare, so most are a whole month."""
-    cell = ["stock_code", "month"]
-    sales = sales.withColumn("month", invoice_month())
-    months = materialize(
-        sales.groupBy(*cell).agg(
-            F.min("invoice_timestamp").alias("invoice_timestamp"),
-            F.min("description").alias("description"),
-            F.count("*").alias("lines"),
-            (F.min("description") != F.max("description")).alias("renamed"),
+    """Shorten the sales to stretches of one name, so that few of them need sorting.
+
+    Most codes have one name, or two that do not overlap in time, and get one row per name.
+    """
+    start, lines = F.col("invoice_timestamp"), F.count("*").alias("lines")
+    spans = materialize(
+        sales.groupBy("stock_code", "description").agg(
+            F.min(start).alias("invoice_timestamp"), F.max(start).alias("end"), lines
         )
     )
-    single_lines = (
-        lookup(sales, months.where("renamed").select(*cell), cell, "inner")
-        .groupBy("stock_code", *SALE_ORDER)
-        .agg(F.count("*").alias("lines"))
+    names = F.count("*")
+    is_tangled = (names > 2) | ((names == 2) & (F.min("end") >= F.max(start)))
+    tangled = spans.groupBy("stock_code").agg(is_tangled.alias("tangled")).where("tangled")
+    return stacked(
+        lookup(sales, tangled, "stock_code", "inner").groupBy("stock_code", *SALE_ORDER).agg(lines),
+        lookup(spans, tangled, "stock_code").where(F.isnull("tangled")).drop("end", "tangled"),
     )
-    return stacked(single_lines, months.where(~F.col("renamed")).drop("month", "renamed"))
 
 
 def product_families(staging: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ def clean_lines(raw: DataFrame, output: str) -> DataFrame:
 
 def quarantine_exceptions(raw: DataFrame, output: str) -> DataFrame:
     """Write just the lines that are not sales, and return them as read back."""
-    staging = cleaning.clean(standardize(raw))
+    exceptions = cleaning.clean_exceptions(standardize(raw))
     with new_version(raw.sparkSession, output) as version:
-        return write_exceptions(staging, version)
+        return write_exceptions(exceptions, version)
 
 
 def _write_lines(staged: DataFrame, folder: Folder) -> DataFrame:

@@ -17,14 +17,14 @@ POSITION = ("source_sheet", "source_row_number")
 
 def normalize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised identifiers and texts of every raw line."""
-    texts = ("invoice_no", "stock_code", "description", "customer_id", "country")
-    return cleaning.normalize(invoice_lines(spark, data_dir)).select(*POSITION, *texts)
+    lines = cleaning.normalize(invoice_lines(spark, data_dir))
+    return lines.select(*POSITION, *cleaning.TEXT_COLUMNS)
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantity, price and time of every raw line; null where a cell is unreadable."""
     lines = cleaning.coerce(invoice_lines(spark, data_dir))
-    return lines.select(*POSITION, "quantity", "unit_price", "invoice_timestamp")
+    return lines.select(*POSITION, *cleaning.TYPED_COLUMNS)
 
 
 def dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with dense keys, and the unknown member for anonymous sales."""
-    judged = cleaning.line_statuses(invoice_lines(spark, data_dir), "customer_id")
-    return star.dim_customer(cleaning.sales(judged))
+    return star.dim_customer(cleaning.buyers(invoice_lines(spark, data_dir)))
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:

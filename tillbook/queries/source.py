@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import profiling, sheets, sketches
+from tillbook.operators import anomalies, profiling, sheets, sketches
 from tillbook.plans.ingest import ingest_sheets
 from tillbook.plans.profile import profile_lines
 from tillbook.queries.inputs import invoice_lines, sheet_files
@@ -84,3 +84,13 @@ def profile_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_profile_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts per sheet and overall, from one scan and a tiny shuffle."""
     return sketches.approx_coverage(invoice_lines(spark, data_dir))
+
+
+def unreadable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unreadable quantity, price or date, how often it occurs and on which line first."""
+    return anomalies.unreadable_cells(invoice_lines(spark, data_dir))
+
+
+def sheet_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each sheet are copies, by the sheet that holds their originals."""
+    return anomalies.sheet_overlap(invoice_lines(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import baseline, checks, constraints, reconciliation
+from tillbook.operators import anomalies, baseline, checks, constraints, reconciliation
 from tillbook.plans import reports
 from tillbook.queries.inputs import baseline_figures, stored
 from tillbook.toolkit.scratch import scratch_path
@@ -71,3 +71,13 @@ def fact_staging_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines on which the fact table and the staged sales disagree."""
     warehouse = stored(spark, data_dir)
     return reconciliation.fact_staging_diff(warehouse.staging, warehouse.fact)
+
+
+def invoice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices whose lines disagree on the customer, the location or the day."""
+    return anomalies.invoice_conflicts(stored(spark, data_dir).fact)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales priced at least five times above or below their product's median price."""
+    return anomalies.price_outliers(stored(spark, data_dir).fact)

@@ -13,6 +13,7 @@ Making the mark is atomic everywhere, object stores included, and needs no renam
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from tillbook.errors import ConcurrentWrite, MissingInput
 
 COMMIT_MARK = "_COMMITTED"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -88,6 +91,7 @@ class Folder:
         """Write a small document. Decimals and dates become text, which keeps them exact."""
         text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
         self.write_text(name, text + "\n")
+        log.info("wrote %s", (self / name).path)
 
     def read_text(self, name: str) -> str:
         files, path = (self / name)._hadoop()
@@ -146,5 +150,7 @@ def new_version(spark: SparkSession, output: str | Folder) -> Iterator[Folder]:
     except Exception:
         files, path = draft._hadoop()
         files.delete(path, True)
+        log.warning("discarded %s", draft.path)
         raise
     draft.write_text(COMMIT_MARK, "")
+    log.info("committed %s", draft.path)
