@@ -32,10 +32,8 @@ from tillbook.schema import (
     STATUSES,
 )
 from tillbook.sources.warehouse import Warehouse
-from tillbook.toolkit.joins import mark_unlisted
+from tillbook.toolkit.joins import mark_unlisted, prefilter
 from tillbook.toolkit.reshape import as_rows, side_by_side, stacked
-from tillbook.toolkit.scratch import materialize
-from tillbook.toolkit.sizing import fits_broadcast
 
 CHECK_COLUMNS = ("check_name", "actual_value", "expected_value", "status")
 # How far, in pounds, a line's revenue and the two revenue totals may be off.
@@ -76,11 +74,9 @@ def _staging_figures(staging: DataFrame) -> DataFrame:
 
 def _duplicate_figures(staging: DataFrame) -> DataFrame:
     """Equal lines are rare here, so only those whose short hash repeats are shuffled in full."""
-    hashed = staging.select(*BUSINESS_COLUMNS, F.xxhash64(*BUSINESS_COLUMNS).alias("hash"))
-    repeated = materialize(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    if fits_broadcast(repeated):
-        hashed = hashed.join(F.broadcast(repeated), "hash")
-    groups = hashed.groupBy(*BUSINESS_COLUMNS).count()
+    digest = F.xxhash64(*BUSINESS_COLUMNS)
+    repeated = staging.groupBy(digest).count().where(F.col("count") > 1).drop("count")
+    groups = prefilter(staging, digest, repeated).groupBy(*BUSINESS_COLUMNS).count()
     return groups.agg(F.count_if(F.col("count") > 1).alias("duplicate_groups"))
 
 

@@ -21,6 +21,18 @@ from tillbook.toolkit.ordering import dense_keys
 from tillbook.toolkit.reshape import calendar, constant_rows, stacked
 
 SATURDAY = 5
+# The staging columns that a fact row is made from.
+FACT_SOURCES = (
+    "source_line_id",
+    "invoice_no",
+    "invoice_timestamp",
+    "customer_id",
+    "stock_code",
+    "country",
+    "quantity",
+    "unit_price",
+    "line_revenue",
+)
 
 
 def is_identified() -> Column:

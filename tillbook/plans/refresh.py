@@ -78,7 +78,8 @@ class Refresh:
 
     @cached_property
     def appended_sales(self) -> DataFrame:
-        return materialize(merging.not_yet_in_fact(self.new_sales, self.warehouse.fact))
+        sales = self.new_sales.select(*star.FACT_SOURCES)
+        return materialize(merging.not_yet_in_fact(sales, self.warehouse.fact))
 
     @cached_property
     def new_facts(self) -> DataFrame:

@@ -33,7 +33,7 @@ def split_workbooks(files: DataFrame, name_files: bool) -> DataFrame:
     """
     declared, sheet = F.col("declared_sha256"), F.col("sheet")
     is_intact = declared.isNull() | (F.lower(declared) == F.sha2("content", 256))
-    unpack = F.udf(_worksheets, "array<struct<name: string, text: string>>")
+    unpack = F.udf(_worksheets, "array<struct<name: string, text: string>>", useArrow=False)
     sheets = unpack(F.when(is_intact, F.col("content")))
     name = F.concat_ws("/", "source_sheet", sheet["name"]) if name_files else sheet["name"]
     first_no = (F.col("sheet_no") - 1) * SHEETS_PER_WORKBOOK + 1

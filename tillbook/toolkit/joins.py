@@ -111,21 +111,43 @@ def mark_present(
 ) -> DataFrame:
     """Add a ``flag`` that says whether ``history`` has a row with the same keys, nulls equal.
 
-    Made for a modest batch and a vast history: while the batch's keys fit a broadcast, the
-    history is only scanned. For a larger batch it is narrowed by the ``coarse_key``, an
-    expression of the keys with few values such as their day, and its repeats are folded before
-    it is shuffled. ``keys_from`` is as in :func:`lookup`.
+    Made for a batch that has little in common with a vast history. While the batch's keys fit a
+    broadcast, so do the matches, and neither side is shuffled. For a larger batch, give a
+    ``coarse_key``, an expression of the keys with few values such as their day, to have only
+    hashes shuffled. ``keys_from`` is as in :func:`lookup`.
     """
     stored_keys = [f"_stored_{key}" for key in keys]
     same = [F.col(key).eqNullSafe(F.col(stored)) for key, stored in zip(keys, stored_keys)]
-    wanted = (rows if keys_from is None else keys_from).select(*keys)
-    found = history.select(*keys)
+    wanted, found = (rows if keys_from is None else keys_from).select(*keys), history.select(*keys)
     if fits_broadcast(wanted):
         found = found.join(F.broadcast(wanted.toDF(*stored_keys)), same, "left_semi")
-    elif coarse_key is not None:
-        groups, are_few = _measured(wanted.select(coarse_key.alias("_group")).distinct())
-        if are_few:
-            in_group = coarse_key.eqNullSafe(F.col("_group"))
-            found = found.join(F.broadcast(groups), in_group, "left_semi")
-    entries = found.distinct().toDF(*stored_keys).withColumn(flag, F.lit(True))
+        found = F.broadcast(found.distinct())
+    elif coarse_key is None:
+        found = found.distinct()
+    else:
+        found = small_side(_likely_matches(found, wanted, coarse_key).distinct())
+    entries = found.toDF(*stored_keys).withColumn(flag, F.lit(True))
     return rows.join(entries, same, "left").select(*rows.columns, F.isnotnull(flag).alias(flag))
+
+
+def _likely_matches(history: DataFrame, wanted: DataFrame, coarse_key: Column) -> DataFrame:
+    """The rows of ``history`` that equal a ``wanted`` one, and maybe some others."""
+    group, digest = F.xxhash64(coarse_key), F.xxhash64(*wanted.columns)
+
+    def values_in(rows: DataFrame, value: Column) -> DataFrame:
+        return rows.select(value.alias("value")).distinct()
+
+    nearby = prefilter(history, group, values_in(wanted, group))
+    shared = values_in(wanted, digest).join(values_in(nearby, digest), "value")
+    return prefilter(nearby, digest, shared)
+
+
+def prefilter(rows: DataFrame, value: Column, allowed: DataFrame) -> DataFrame:
+    """Drop the rows whose ``value`` is not ``allowed``, if those few can be broadcast; else none.
+
+    It is a cheap sieve to put in front of an exact, shuffled comparison.
+    """
+    allowed, are_few = _measured(allowed.toDF("_allowed"))
+    if not are_few:
+        return rows
+    return rows.join(F.broadcast(allowed), value == F.col("_allowed"), "left_semi")

@@ -17,6 +17,12 @@ from tillbook.toolkit.folders import Folder
 _choosing_folder = threading.Lock()
 
 
+def _new_folder_in(spark: SparkSession, parent: str) -> str:
+    folder = Folder(spark, parent) / f"tillbook-{uuid.uuid4().hex}"
+    folder.make_temporary()
+    return folder.path
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do with a temporary one."""
     context = spark.sparkContext
@@ -25,15 +31,13 @@ def _shared_folder(spark: SparkSession) -> str:
         if not context.getCheckpointDir():
             if not configured and not context.master.startswith("local"):
                 raise TillbookError("set spark.checkpoint.dir to a folder all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
+            context.setCheckpointDir(configured or _new_folder_in(spark, tempfile.gettempdir()))
     return configured or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession) -> str:
     """Make a new, empty shared folder that lasts until the application ends."""
-    folder = Folder(spark, _shared_folder(spark)) / f"tillbook-{uuid.uuid4().hex}"
-    folder.make_temporary()
-    return folder.path
+    return _new_folder_in(spark, _shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
