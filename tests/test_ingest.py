@@ -9,7 +9,7 @@ from tests.awkward_tables import FILES_DDL
 from tests.support import frame, mapping, rows
 from tillbook.errors import MissingInput, WrongColumns
 from tillbook.operators import sheets
-from tillbook.plans.ingest import ingest_sheets
+from tillbook.plans.ingest import ingest_sheets, ingest_workbooks
 from tillbook.schema import BUSINESS_COLUMNS, SHEET_HEADER
 from tillbook.sources.deliveries import read_deliveries
 from tillbook.sources.lines import read_lines
@@ -51,11 +51,11 @@ def test_a_large_file_gives_the_same_lines_as_a_small_one(spark):
     assert rows(sheets.read_sheets(files, large_file_bytes=100)) == rows(sheets.read_sheets(files))
 
 
-def test_a_folder_is_loaded_by_header_name_and_a_rerun_doubles_nothing(spark, tmp_path, output):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
+def test_a_folder_is_loaded_by_header_name_and_a_rerun_doubles_nothing(spark, tmp_path):
+    inbox, output = tmp_path, str(tmp_path / "loaded")
+    (inbox / "old").mkdir()
     reordered = "\n".join(",".join(reversed(row)) for row in (SHEET_HEADER, CELLS))
-    files = {"week 1%.csv": reordered, "cut.csv": HEADER, "empty.csv": "", "notes.txt": "ignored"}
+    files = {"week 1%.csv": reordered, "cut.csv": HEADER, "empty.csv": "", "old/a.csv": HEADER}
     digest = hashlib.sha256(reordered.encode()).hexdigest()
     files |= {f"{name}.sha256": f"{digest.upper()}  x\n" for name in ("week 1%.csv", "cut.csv")}
     for name, content in files.items():
@@ -71,7 +71,7 @@ def test_a_folder_is_loaded_by_header_name_and_a_rerun_doubles_nothing(spark, tm
 
 
 def test_no_sheets_or_wrong_columns_stop_the_job(spark, tmp_path, output):
-    for path in (tmp_path, tmp_path / "absent", tmp_path / "absent.xlsx"):
+    for path in (tmp_path, tmp_path / "absent"):
         with pytest.raises(MissingInput):
             read_deliveries(spark, str(path))
     with pytest.raises(WrongColumns):
@@ -80,7 +80,7 @@ def test_no_sheets_or_wrong_columns_stop_the_job(spark, tmp_path, output):
 
 def write_workbook(path, worksheets, properties=""):
     """The least that a spreadsheet program writes. Shared text 8 is a styled, two-line name."""
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:ac="extension"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     texts = [f"<t>{title}</t>" for title in SHEET_HEADER]
     texts.append('<r><t>Mug,\n</t></r><r><t>9"</t></r>')
@@ -100,18 +100,19 @@ def write_workbook(path, worksheets, properties=""):
 
 
 SPARSE_ROW = (
-    '<row r="4"><c r="A4"><v>500</v></c><c r="B4" t="inlineStr"><is><t>MUG</t></is></c>'
+    '<row r="4" ac:descent="1"><c r="A4"><v>500</v></c><c r="B4" t="inlineStr">'
+    '<is><t xml:space="preserve"> M&amp;&#71; </t></is></c>'
     '<c r="C4" t="s"><v>8</v></c><c r="E4" s="1"><v>45352.395833333336</v></c><c r="AB4"/></row>'
 )
 
 
 def test_worksheets_keep_their_order_row_numbers_and_dates(spark, tmp_path, output):
-    too_wide = '<row r="2"><c r="I2"><v>1</v></c></row>'
+    too_wide = '<row r="2"><c r="A2"><v>7</v></c><c r="I2"><v>1</v></c></row><row r="3"/>'
     write_workbook(tmp_path / "sales.xlsx", {"Spring": SPARSE_ROW, "Autumn": too_wide + SPARSE_ROW})
-    result = ingest_sheets(read_deliveries(spark, str(tmp_path / "sales.xlsx")), output)
-    cells = ("500", "MUG", 'Mug, 9"', None, "2024-03-01 09:30:00", None, None, None)
+    result = ingest_workbooks(spark, str(tmp_path / "sales.xlsx"), output)
+    cells = ("500", " M&G ", 'Mug,\n9"', None, "2024-03-01 09:30:00", None, None, None)
     assert rows(read_lines(spark, output)) == [(1, "Spring", 4, *cells), (2, "Autumn", 4, *cells)]
-    assert rows(result.quarantined) == [(2, "Autumn", 2, ",,,,,,,,1")]
+    assert rows(result.quarantined) == [(2, "Autumn", 2, "7,1")]
 
 
 def test_damaged_workbooks_are_refused_and_the_others_named_by_file(spark, tmp_path, output):
@@ -119,7 +120,7 @@ def test_damaged_workbooks_are_refused_and_the_others_named_by_file(spark, tmp_p
     write_workbook(tmp_path / "b.xlsx", {"Data": SPARSE_ROW})
     (tmp_path / "b.xlsx.sha256").write_text("0" * 64)
     (tmp_path / "c.xlsx").write_text("no archive")
-    result = ingest_sheets(read_deliveries(spark, str(tmp_path / "*.xlsx")), output)
+    result = ingest_workbooks(spark, str(tmp_path / "*.xlsx"), output)
     assert mapping(result.loaded, "source_line_id", "invoice_timestamp") == {
         "a.xlsx/Data:4": "2028-03-02 09:30:00"
     }

@@ -31,7 +31,7 @@ from tillbook.plans.clean import clean_lines
 from tillbook.plans.custom import run_sql_files
 from tillbook.plans.dashboard import refresh_dashboard
 from tillbook.plans.export import export_star
-from tillbook.plans.ingest import ingest_sheets
+from tillbook.plans.ingest import ingest_sheets, ingest_workbooks
 from tillbook.plans.profile import profile_lines
 from tillbook.plans.publish import publish_star, table_totals
 from tillbook.plans.reanalyse import reanalyse
@@ -84,7 +84,11 @@ def _figures(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load CSV sheets or workbooks into a raw table, setting aside bad files and lines."""
-    _show(ingest_sheets(read_deliveries(spark, args.sheets), args.output).refused)
+    if args.sheets.lower().endswith(".xlsx"):
+        ingested = ingest_workbooks(spark, args.sheets, args.output)
+    else:
+        ingested = ingest_sheets(read_deliveries(spark, args.sheets), args.output)
+    _show(ingested.refused)
 
 
 def _fingerprint(spark: SparkSession, args: Namespace) -> None:

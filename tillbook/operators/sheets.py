@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import empty_to_null, line_id
 from tillbook.schema import SHEET_HEADER
+from tillbook.toolkit.joins import lookup
 from tillbook.toolkit.reshape import named, stacked
 
 LOADED, QUARANTINED, REFUSED = "loaded", "quarantined", "refused"
@@ -108,6 +109,32 @@ def read_sheets(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
     )
 
 
+def assemble_sheets(headers: DataFrame, cells: DataFrame) -> DataFrame:
+    """The same as :func:`read_sheets`, for sheets that come as a header and loose cells.
+
+    A row with a cell outside the eight titled columns is quarantined.
+    """
+    accepted, is_good = schema_gate(headers).where("accepted").select("sheet_no"), F.col("is_good")
+    rows = (
+        lookup(cells, accepted, "sheet_no", "inner")
+        .groupBy(*_FILE, "source_row_number")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("column", "title", "text"))).alias("cells"),
+            F.bool_and(F.col("title").isin(*SHEET_HEADER).eqNullSafe(True)).alias("is_good"),
+        )
+        .withColumn("by_title", F.when(is_good, F.map_from_arrays("cells.title", "cells.text")))
+    )
+    lines = rows.select(
+        *_FILE,
+        "source_row_number",
+        line_id().alias("source_line_id"),
+        *(F.col("by_title")[title].alias(name) for title, name in SHEET_HEADER.items()),
+        F.when(~is_good, F.array_join("cells.text", ",")).alias("line_text"),
+        F.when(is_good, LOADED).otherwise(QUARANTINED).alias("outcome"),
+    )
+    return stacked(read_sheets(headers), lines)
+
+
 def malformed_lines(files: DataFrame) -> DataFrame:
     """The lines of accepted files that are not eight well-formed cells."""
     quarantined = read_sheets(files).where(F.col("outcome") == QUARANTINED)

@@ -1,17 +1,18 @@
-"""Load delivered CSV sheets into one raw table, setting aside what cannot be trusted."""
+"""Load delivered sheets into one raw table, setting aside what cannot be trusted."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import MissingInput
 from tillbook.operators import sheets
 from tillbook.schema import LINEAGE
-from tillbook.sources.deliveries import DELIVERY_COLUMNS
+from tillbook.sources.deliveries import DELIVERY_COLUMNS, read_files
 from tillbook.sources.lines import INGESTED_TYPES, require_columns
-from tillbook.toolkit.folders import new_version
+from tillbook.sources.workbooks import read_worksheets
+from tillbook.toolkit.folders import Folder, new_version
 
 COLUMNS_BY_OUTCOME = {
     sheets.LOADED: tuple(INGESTED_TYPES),
@@ -36,13 +37,24 @@ class Ingested:
 
 
 def ingest_sheets(files: DataFrame, output: str) -> Ingested:
-    """Check and read the delivered ``files``. One write sorts everything into three folders."""
-    spark = files.sparkSession
+    """Check and read delivered CSV ``files``."""
     require_columns(files.columns, DELIVERY_COLUMNS)
     if files.isEmpty():
         raise MissingInput("no sheet was delivered")
-    rows = sheets.read_sheets(files)
-    outcomes = {}
+    return _store(sheets.read_sheets(files), output)
+
+
+def ingest_workbooks(spark: SparkSession, path: str, output: str) -> Ingested:
+    """Check and read the worksheets of a workbook, or of all that match a ``path`` with ``*``."""
+    source = Folder(spark, path)
+    files = read_files(source.parent, source.name)
+    headers, cells = read_worksheets(files, name_files=not source.is_file())
+    return _store(sheets.assemble_sheets(headers, cells), output)
+
+
+def _store(rows: DataFrame, output: str) -> Ingested:
+    """One write sorts everything into three folders."""
+    spark, outcomes = rows.sparkSession, {}
     with new_version(spark, output) as version:
         rows.write.partitionBy("outcome").parquet((version / "ingest").path)
         for outcome, columns in COLUMNS_BY_OUTCOME.items():

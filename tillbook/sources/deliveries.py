@@ -1,52 +1,48 @@
-"""Delivered sheets as a table with one row per sheet."""
+"""Delivered files as a table with one row per file."""
 
 from __future__ import annotations
 
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import MissingInput
-from tillbook.sources.workbooks import split_workbooks
 from tillbook.toolkit.folders import Folder
 from tillbook.toolkit.joins import small_side
 from tillbook.toolkit.reshape import stacked
-from tillbook.toolkit.scratch import materialize
 
 DELIVERY_COLUMNS = ("sheet_no", "source_sheet", "declared_sha256", "content")
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The sheets in a ``.parquet`` table of files, in ``.xlsx`` workbooks or in a folder of CSV.
-
-    Workbooks are named by a file or a pattern such as ``inbox/*.xlsx``. Files are taken in the
-    order of their names. A file ``x.sha256``, as ``sha256sum`` writes it, declares the checksum
-    of ``x``.
-    """
+    """CSV sheets, from a ``.parquet`` table of files or from a folder of ``*.csv`` files."""
     source = Folder(spark, path)
     if source.name.endswith(".parquet"):
         return spark.read.parquet(path)
-    if source.name.lower().endswith(".xlsx"):
-        workbooks = _read_files(source.parent, source.name)
-        return materialize(split_workbooks(workbooks, name_files=not source.is_file()))
-    sheets = _read_files(source, "*.[cC][sS][vV]")
+    sheets = read_files(source, "*.[cC][sS][vV]")
     return sheets.withColumn("content", F.col("content").cast("string"))
 
 
-def _read_files(folder: Folder, pattern: str) -> DataFrame:
-    """One delivery per matching file, with its bytes as ``content``."""
-    spark = folder.spark
+def read_files(folder: Folder, pattern: str) -> DataFrame:
+    """The matching files in the order of their names, with their bytes as ``content``.
+
+    A file ``x.sha256``, as ``sha256sum`` writes it, declares the checksum of ``x``.
+    """
+    spark, with_checksums = folder.spark, folder / f"{pattern}{{,.sha256}}"
 
     def files(matching: str) -> DataFrame:
-        return spark.read.format("binaryFile").option("pathGlobFilter", matching).load(folder.path)
+        # Given the folder itself, Spark would also walk whatever lies below it.
+        return spark.read.load(with_checksums.path, "binaryFile", pathGlobFilter=matching)
 
-    if not folder.exists():
-        raise MissingInput(f"there is no folder {folder.path}")
-    delivered = files(pattern)
+    try:
+        delivered = files(pattern)
+    except AnalysisException as no_match:
+        raise MissingInput(f"there is no {pattern} in {folder.path}") from no_match
     names = sorted(unquote(uri.rpartition("/")[2]) for uri in delivered.inputFiles())
     if not names:
-        raise MissingInput(f"there is no sheet in {folder.path}")
+        raise MissingInput(f"{folder.path} holds checksums but not their files")
 
     file_name = F.substring_index("path", "/", -1)
     checksums = files("*.sha256").select(

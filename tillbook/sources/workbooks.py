@@ -1,110 +1,151 @@
-"""Spreadsheet workbooks (``.xlsx``) as deliveries.
+"""The cells of spreadsheet workbooks (``.xlsx``).
 
-Each worksheet is rewritten as the text of a CSV sheet and then passes the same gates as any other.
-A workbook is a zip archive, so one task unpacks it; the format caps a worksheet at about a million
-rows. Checking and parsing those rows is left to Spark.
+A workbook is a zip archive of XML, in which a text cell is only a number into a shared list of
+strings. Unzipping cannot be split, so one task does that and nothing else. Spark then spreads the
+rows, parses them and joins them to their strings and column titles.
 """
 
 from __future__ import annotations
 
-import csv
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from functools import partial
 from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from tillbook.toolkit.joins import lookup
+from tillbook.toolkit.scratch import materialize
 
 # The worksheets of the n-th workbook are numbered from (n - 1) times this.
 SHEETS_PER_WORKBOOK = 100_000
 DATE_TITLE = "InvoiceDate"
-
-
-def split_workbooks(files: DataFrame, name_files: bool) -> DataFrame:
-    """One delivery per worksheet of the ``files``, whose ``content`` is binary.
-
-    With ``name_files`` a sheet is called ``file/worksheet``, which keeps equal names apart. A
-    workbook that fails its checksum or cannot be opened gives one delivery without content,
-    which the gates refuse.
+CHUNK_BYTES = 8 * 1024**2
+
+_STRINGS = "xl/sharedStrings.xml"
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError)
+# An element is a row of a worksheet, a shared string (no sheet), or a worksheet's mark (no XML).
+_ELEMENT = pa.schema(
+    [(name, pa.int64()) for name in ("file_no", "sheet_no", "place")]
+    + [(name, pa.string()) for name in ("source_sheet", "declared_sha256", "epoch", "xml")]
+)
+_TEXT = "struct<t: string, r: array<struct<t: string>>>"
+_ROW = f"_r bigint, c array<struct<_r: string, _t: string, v: string, is: {_TEXT}>>"
+_XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false", "mode": "FAILFAST"}
+
+
+def read_worksheets(files: DataFrame, name_files: bool) -> tuple[DataFrame, DataFrame]:
+    """Each worksheet as a delivery of just its header line, and its other cells by ``title``.
+
+    The ``content`` of the ``files`` is binary. With ``name_files`` a sheet is called
+    ``file/worksheet``, which keeps equal names apart. A workbook that fails its checksum or cannot
+    be opened gives one delivery without a header, which the gates refuse.
     """
-    declared, sheet = F.col("declared_sha256"), F.col("sheet")
+    declared = F.col("declared_sha256")
     is_intact = declared.isNull() | (F.lower(declared) == F.sha2("content", 256))
-    unpack = F.udf(_worksheets, "array<struct<name: string, text: string>>", useArrow=False)
-    sheets = unpack(F.when(is_intact, F.col("content")))
-    name = F.concat_ws("/", "source_sheet", sheet["name"]) if name_files else sheet["name"]
-    first_no = (F.col("sheet_no") - 1) * SHEETS_PER_WORKBOOK + 1
-    return files.select("*", F.posexplode_outer(sheets).alias("place", "sheet")).select(
-        (first_no + F.coalesce("place", F.lit(0))).alias("sheet_no"),
-        F.coalesce(name, "source_sheet").alias("source_sheet"),
-        F.when(sheet.isNull(), declared).alias("declared_sha256"),
-        sheet["text"].alias("content"),
+    elements = materialize(
+        files.withColumn("content", F.when(is_intact, F.col("content")))
+        .mapInArrow(partial(_unzip, name_files=name_files), from_arrow_schema(_ELEMENT))
+        .repartition("file_no", "sheet_no", F.shiftright("place", 10))
     )
-
-
-def _worksheets(workbook: bytes | None) -> list[tuple[str, str]]:
-    """The name and CSV text of each worksheet, in workbook order; none if it is unreadable."""
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(workbook or b""))
-
-        def part(name: str) -> Element:
-            return ElementTree.fromstring(archive.read(f"xl/{name}"))
-
-        book, links = part("workbook.xml"), part("_rels/workbook.xml.rels")
-        targets = {link.get("Id"): link.get("Target").removeprefix("/xl/") for link in links}
-        has_strings = "xl/sharedStrings.xml" in archive.namelist()
-        strings = [_text(item) for item in part("sharedStrings.xml")] if has_strings else []
-        from_1904 = any(tag.get("date1904") in ("1", "true") for tag in book)
-        epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        sheets = []
-        for sheet in book.iterfind("{*}sheets/{*}sheet"):
-            (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
-            rows = _rows(archive.open(f"xl/{targets[link]}"), strings)
-            sheets.append((sheet.get("name"), _as_csv(rows, epoch)))
-        return sheets
-    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError):
-        return []
-
-
-def _text(item: Element) -> str:
-    """A text, plain or in styled runs. Line breaks become spaces, as cleaning would make them."""
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return re.sub(r"_x000[AD]_|[\r\n]", " ", "".join(run.text or "" for run in runs))
-
-
-def _rows(worksheet: io.IOBase, strings: list[str]) -> Iterator[dict[int, tuple[str, bool]]]:
-    """Every row, empty ones too: by column, each filled cell's text and whether it is a number."""
-    rows_seen = 0
-    for _, row in ElementTree.iterparse(worksheet):
-        if not row.tag.endswith("}row"):
+    strings = elements.where(F.isnull("sheet_no")).select(
+        "file_no",
+        F.col("place").alias("string_no"),
+        _text(F.from_xml("xml", _TEXT, _XML_OPTIONS)).alias("string"),
+    )
+    strings, rows = materialize(strings), elements.dropna(subset=["sheet_no", "xml"])
+    titles = materialize(
+        _cells(rows.where(F.col("place") == 0), strings)
+        .where(F.col("source_row_number") == 1)
+        .select("sheet_no", "column", F.col("text").alias("title"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("column", "title")))["title"]
+    header_lines = titles.groupBy("sheet_no").agg(F.array_join(in_order, ",").alias("content"))
+    headers = elements.where(F.isnull("xml")).join(header_lines, "sheet_no", "left")
+    cells = _cells(rows, strings).where(F.col("source_row_number") > 1)
+    return headers, _with_dates(lookup(cells, titles, ["sheet_no", "column"]))
+
+
+def _text(item: Column) -> Column:
+    """A text that is plain or made of styled runs."""
+    return F.concat_ws("", item["t"], item["r"]["t"])
+
+
+def _cells(rows: DataFrame, strings: DataFrame) -> DataFrame:
+    """The ``text`` of every filled cell. Its ``column`` is its letters read in base 36."""
+    row, cell = F.col("row"), F.col("cell")
+    letters = F.conv(F.regexp_extract(cell["_r"], "[A-Z]+", 0), 36, 10).cast("int")
+    cells = (
+        rows.withColumn("row", F.from_xml("xml", _ROW, _XML_OPTIONS))
+        .withColumn("source_row_number", F.coalesce(row["_r"], F.col("place") + 1))
+        .select("*", F.posexplode_outer(row["c"]).alias("position", "cell"))
+        .withColumn("column", F.coalesce(letters, int("A", 36) + F.col("position")))
+        .withColumn("string_no", F.when(cell["_t"] == "s", cell["v"]).try_cast("bigint"))
+    )
+    text = F.coalesce("string", cell["v"], _text(cell["is"]))
+    resolved = lookup(cells, strings, ["file_no", "string_no"]).withColumn("text", text)
+    return resolved.where(F.col("text") != "")
+
+
+def _with_dates(cells: DataFrame) -> DataFrame:
+    """A number in the date column counts days from the workbook's epoch."""
+    is_number = F.coalesce(F.col("cell")["_t"], F.lit("n")) == "n"
+    days = F.when(is_number & (F.col("title") == DATE_TITLE), F.col("text")).try_cast("double")
+    seconds = F.when(days.between(0, 1e6), F.round(days * 86_400)).cast("bigint")
+    moment = F.timestamp_add("second", seconds, F.col("epoch").cast("timestamp_ntz"))
+    return cells.withColumn("text", F.coalesce(moment.cast("string"), "text"))
+
+
+def _unzip(batches: Iterator[pa.RecordBatch], name_files: bool) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        file_no, file_name = file["sheet_no"], file["source_sheet"]
+        first_no = (file_no - 1) * SHEETS_PER_WORKBOOK + 1
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(file["content"] or b""))
+            epoch, members = _contents(archive)
+        except _UNREADABLE:
+            yield pa.RecordBatch.from_pylist([file | {"sheet_no": first_no}], _ELEMENT)
             continue
-        number, column, cells = int(row.get("r", rows_seen + 1)), 0, {}
-        for cell in row.iterfind("{*}c"):
-            letters = reversed(cell.get("r", "").rstrip("0123456789"))
-            column = sum((int(x, 36) - 9) * 26**at for at, x in enumerate(letters)) or column + 1
-            kind, text = cell.get("t", "n"), cell.findtext("{*}v")
-            if kind == "inlineStr":
-                text = "".join(map(_text, cell.iterfind("{*}is")))
-            if text:
-                cells[column] = (strings[int(text)] if kind == "s" else text, kind == "n")
-        yield from [{}] * (number - rows_seen - 1) + [cells]
-        rows_seen = number
-        row.clear()
-
-
-def _as_csv(rows: Iterator[dict[int, tuple[str, bool]]], epoch: datetime) -> str:
-    """Line n holds row n. A number in the date column counts days from the ``epoch``."""
-    text = io.StringIO()
-    writer, header = csv.writer(text, lineterminator="\n"), None
-    for cells in rows:
-        header = cells if header is None else header
-        values = [""] * max([*header, *cells]) if cells else []
-        for column, (value, is_number) in cells.items():
-            if is_number and header.get(column) == (DATE_TITLE, False) and 0 < float(value) < 1e6:
-                value = str(epoch + timedelta(seconds=round(float(value) * 86_400)))
-            values[column - 1] = value.replace("\n", " ")
-        writer.writerow(values)
-    return text.getvalue()
+        if _STRINGS in archive.namelist():
+            yield from _elements(archive.open(_STRINGS), "si", {"file_no": file_no})
+        for sheet_no, (name, member) in enumerate(members.items(), start=first_no):
+            name = f"{file_name}/{name}" if name_files else name
+            sheet = {"file_no": file_no, "sheet_no": sheet_no, "source_sheet": name, "epoch": epoch}
+            yield pa.RecordBatch.from_pylist([sheet], _ELEMENT)
+            yield from _elements(archive.open(member), "row", sheet)
+
+
+def _contents(archive: zipfile.ZipFile) -> tuple[str, dict[str, zipfile.ZipInfo]]:
+    """The day that a workbook counts dates from, and its worksheets by name, in order."""
+    if damaged := archive.testzip():
+        raise zipfile.BadZipFile(damaged)
+    book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
+    links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
+    targets = {link.get("Id"): "xl/" + link.get("Target").removeprefix("/xl/") for link in links}
+    members = {
+        sheet.get("name"): archive.getinfo(targets[link])
+        for sheet in book.iterfind("{*}sheets/{*}sheet")
+        for attribute, link in sheet.items()
+        if attribute.endswith("}id")
+    }
+    from_1904 = any(tag.get("date1904") in ("1", "true") for tag in book)
+    return "1904-01-01" if from_1904 else "1899-12-30", members
+
+
+def _elements(member: io.IOBase, tag: str, fields: dict) -> Iterator[pa.RecordBatch]:
+    """Cut a stream of XML into its ``tag`` elements, unparsed and numbered by ``place``."""
+    name = rf"(?:\w+:)?{tag}"
+    element = re.compile(rf"<{name}\b(?:[^>]*/>|.*?</{name}>)".encode(), re.DOTALL)
+    pending, place = b"", 0
+    while chunk := member.read(CHUNK_BYTES):
+        pending += chunk
+        if found := list(element.finditer(pending)):
+            records = [fields | {"place": at, "xml": x[0]} for at, x in enumerate(found, place)]
+            yield pa.RecordBatch.from_pylist(records, _ELEMENT)
+            pending, place = pending[found[-1].end() :], place + len(found)
