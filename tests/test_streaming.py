@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_tables, write_folder
-from tests.support import assert_matches_sql, rows, write_table
+from tests.support import as_if_large, assert_matches_sql, rows, write_table
 from tillbook.operators import cleaning
 from tillbook.schema import STAGING
 from tillbook.sources.lines import RAW_DDL, read_lines
@@ -17,6 +17,7 @@ from tillbook.streaming.arrivals import read_arrivals
 from tillbook.toolkit.folders import COMMIT_MARK, Folder
 
 FILES = 4
+VALUES = [name for name in STAGING.columns if not name.startswith("source_")]
 
 
 @pytest.fixture(scope="module")
@@ -73,9 +74,8 @@ def run_roughly(spark, records, tmp_path, output, monkeypatch):
 def test_staging_holds_each_distinct_line_once(spark, run_roughly, whole, output):
     run_roughly(staging.start)
     expected = cleaning.clean(read_lines(spark, str(whole["refresh_lines"])))
-    values = [name for name in STAGING.columns if not name.startswith("source_")]
     staged = staging.read(spark, output)
-    assert rows(staged, *values) == rows(expected, *values)
+    assert rows(staged, *VALUES) == rows(expected, *VALUES)
     assert rows(staging.read_exceptions(spark, output)) == rows(cleaning.exceptions(staged))
 
 
@@ -93,6 +93,19 @@ def test_an_invoice_across_batches_is_one_order(spark, run_roughly, whole, outpu
     assert_matches_sql(result, "stream_customer_totals", **whole)
 
 
+def test_large_batches_give_the_same_rows_and_leave_no_scratch(spark, records, tmp_path, output):
+    inbox, scratch = tmp_path / "inbox", Folder(spark, spark.conf.get("spark.checkpoint.dir"))
+    for number in range(2):
+        write_table(inbox / f"{number}.parquet", RAW_DDL, records["refresh_lines"][number::2])
+    before = scratch.names()
+    with as_if_large(spark):
+        lines = read_arrivals(spark, str(inbox), files_per_batch=1)
+        staging.start(lines, output).awaitTermination()
+    assert scratch.names() == before
+    expected = cleaning.clean(read_lines(spark, str(inbox)))
+    assert rows(staging.read(spark, output), *VALUES) == rows(expected, *VALUES)
+
+
 def test_sheet_quality_adds_up_across_batches(spark, run_roughly, whole, output):
     run_roughly(quality.start)
     assert_matches_sql(quality.read(spark, output), "stream_sheet_quality", **whole)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,8 @@ def read_files(folder: Folder, pattern: str) -> DataFrame:
         F.regexp_replace(file_name, r"\.sha256\z", "").alias("source_sheet"),
         F.regexp_extract(F.col("content").cast("string"), r"\S+", 0).alias("declared_sha256"),
     )
-    listing = spark.createDataFrame(
-        list(enumerate(names, start=1)), "sheet_no bigint, source_sheet string"
-    ).join(checksums, "source_sheet", "left")
+    numbered = pa.table({"sheet_no": range(1, len(names) + 1), "source_sheet": names})
+    listing = spark.createDataFrame(numbered).join(checksums, "source_sheet", "left")
     contents = delivered.select(file_name.alias("source_sheet"), "content")
     # Spark lists files of no bytes but yields no row for them, and they must be refused too.
     empty = listing.join(contents.select("source_sheet"), "source_sheet", "left_anti")

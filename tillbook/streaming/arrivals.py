@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.sources.lines import RAW_DDL, standardize
 from tillbook.toolkit.folders import Folder
 
-# A backlog is worked off in batches of about this size, so a failure repeats little work.
-BATCH_BYTES = 64 * 1024**3
-
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the standardised lines of a folder that files arrive in, or of a single file."""
+    """Stream the standardised lines of a folder that files arrive in, or of a single file.
+
+    By default a batch takes all files that are waiting. Every batch has to consult what was seen
+    before it, so a backlog is cheapest in one piece.
+    """
     source = Folder(spark, path)
     if source.is_file():
         # The file source takes only folders and patterns; this pattern matches the one file.
@@ -20,6 +21,4 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
     reader = spark.readStream.schema(RAW_DDL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return standardize(reader.parquet(source.path))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbook.sources.table_set import TableSet
 from tillbook.toolkit.folders import Folder, current_version, new_version
 from tillbook.toolkit.joins import mark_present
+from tillbook.toolkit.scratch import materialize, short_lived_scratch
 
 DAY = "sale_date"
 # Each batch adds a part to each table. This many parts of the same generation are merged into
@@ -34,7 +35,7 @@ def start(
     """Apply batches to the tables in ``output``: ``every`` so often, or until none is waiting."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with new_version(batch.sparkSession, output) as version:
+        with short_lived_scratch(), new_version(batch.sparkSession, output) as version:
             tables = TableSet.continued_in(version)
             apply_batch(batch, tables)
             tables.write_manifest(batch_id=batch_id)
@@ -91,17 +92,11 @@ def first_seen(rows: DataFrame, keys: Sequence[str], tables: TableSet, ledger: s
     """
     if ledger not in tables:
         return append(rows, tables, ledger)
-    history = tables.read(ledger, rows.schema)
-    rows.persist()
-    try:
-        # Counting fills the cache, which also tells the join below the true size of the batch.
-        rows.count()
-        if DAY in rows.columns:
-            history = history.where(_on_days_of(rows))
-        unseen = mark_present(rows, history, keys, "seen").where(~F.col("seen")).drop("seen")
-        return append(unseen, tables, ledger)
-    finally:
-        rows.unpersist()
+    rows, history = materialize(rows), tables.read(ledger, rows.schema)
+    if DAY in rows.columns:
+        history = history.where(_on_days_of(rows))
+    unseen = mark_present(rows, history, keys, "seen").where(~F.col("seen")).drop("seen")
+    return append(unseen, tables, ledger)
 
 
 def upsert(changed: DataFrame, keys: Sequence[str], tables: TableSet, name: str) -> None:

@@ -79,6 +79,12 @@ class Folder:
         files.mkdirs(path)
         files.deleteOnExit(path)
 
+    def discard(self) -> None:
+        """Remove a draft or scratch folder that this run made under a name of its own."""
+        files, path = self._hadoop()
+        files.delete(path, True)
+        files.cancelDeleteOnExit(path)
+
     def write_text(self, name: str, text: str) -> None:
         files, path = (self / name)._hadoop()
         stream = files.create(path, False)
@@ -148,8 +154,7 @@ def new_version(spark: SparkSession, output: str | Folder) -> Iterator[Folder]:
         if root.latest_version() != previous:
             raise ConcurrentWrite(output)
     except Exception:
-        files, path = draft._hadoop()
-        files.delete(path, True)
+        draft.discard()
         log.warning("discarded %s", draft.path)
         raise
     draft.write_text(COMMIT_MARK, "")

@@ -111,35 +111,38 @@ def mark_present(
 ) -> DataFrame:
     """Add a ``flag`` that says whether ``history`` has a row with the same keys, nulls equal.
 
-    Made for a batch that has little in common with a vast history. While the batch's keys fit a
-    broadcast, so do the matches, and neither side is shuffled. For a larger batch, give a
-    ``coarse_key``, an expression of the keys with few values such as their day, to have only
-    hashes shuffled. ``keys_from`` is as in :func:`lookup`.
+    Made for a batch that has little in common with a vast history. While the batch's keys, or
+    their hashes, fit a broadcast, the history is only scanned. Beyond that, hashes are shuffled; a
+    ``coarse_key``, an expression of the keys with few values such as their day, limits that to
+    the part of the history that the batch touches. ``keys_from`` is as in :func:`lookup`.
     """
     stored_keys = [f"_stored_{key}" for key in keys]
     same = [F.col(key).eqNullSafe(F.col(stored)) for key, stored in zip(keys, stored_keys)]
     wanted, found = (rows if keys_from is None else keys_from).select(*keys), history.select(*keys)
     if fits_broadcast(wanted):
         found = found.join(F.broadcast(wanted.toDF(*stored_keys)), same, "left_semi")
+        # The matches are among the batch's own keys, so they fit as well.
         found = F.broadcast(found.distinct())
-    elif coarse_key is None:
-        found = found.distinct()
     else:
         found = small_side(_likely_matches(found, wanted, coarse_key).distinct())
     entries = found.toDF(*stored_keys).withColumn(flag, F.lit(True))
     return rows.join(entries, same, "left").select(*rows.columns, F.isnotnull(flag).alias(flag))
 
 
-def _likely_matches(history: DataFrame, wanted: DataFrame, coarse_key: Column) -> DataFrame:
+def _likely_matches(history: DataFrame, wanted: DataFrame, coarse_key: Column | None) -> DataFrame:
     """The rows of ``history`` that equal a ``wanted`` one, and maybe some others."""
-    group, digest = F.xxhash64(coarse_key), F.xxhash64(*wanted.columns)
 
     def values_in(rows: DataFrame, value: Column) -> DataFrame:
         return rows.select(value.alias("value")).distinct()
 
-    nearby = prefilter(history, group, values_in(wanted, group))
-    shared = values_in(wanted, digest).join(values_in(nearby, digest), "value")
-    return prefilter(nearby, digest, shared)
+    digest = F.xxhash64(*wanted.columns)
+    digests, are_few = _measured(values_in(wanted, digest))
+    if not are_few:
+        if coarse_key is not None:
+            group = F.xxhash64(coarse_key)
+            history = prefilter(history, group, values_in(wanted, group))
+        digests = digests.join(values_in(history, digest), "value")
+    return prefilter(history, digest, digests)
 
 
 def prefilter(rows: DataFrame, value: Column, allowed: DataFrame) -> DataFrame:

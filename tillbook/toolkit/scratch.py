@@ -8,6 +8,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ from tillbook.errors import TillbookError
 from tillbook.toolkit.folders import Folder
 
 _choosing_folder = threading.Lock()
+_made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
 
 
 def _new_folder_in(spark: SparkSession, parent: str) -> str:
@@ -37,7 +41,25 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """Make a new, empty shared folder that lasts until the application ends."""
-    return _new_folder_in(spark, _shared_folder(spark))
+    path = _new_folder_in(spark, _shared_folder(spark))
+    _made_in_block.get([]).append(Folder(spark, path))
+    return path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block as soon as it ends.
+
+    An application that never ends, such as a stream, would otherwise fill the shared folder.
+    """
+    made: list[Folder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
