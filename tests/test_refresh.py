@@ -7,14 +7,15 @@ import pytest
 
 from tests import shop
 from tests.support import current, day, line, mapping, only_row, raw_frame, rows
-from tillbook.errors import ConcurrentWrite
+from tillbook.errors import BrokenConstraints, ConcurrentWrite
 from tillbook.operators import analyses, checks, merging
 from tillbook.plans.publish import publish_star
 from tillbook.plans.refresh import MONTHLY_TOTALS, refresh_warehouse
-from tillbook.schema import WAREHOUSE
+from tillbook.schema import CUSTOMERS, STAGING, WAREHOUSE
+from tillbook.sources.csv_tables import read_csv
 from tillbook.sources.table_set import TableSet
 from tillbook.sources.warehouse import Warehouse
-from tillbook.toolkit.folders import current_version
+from tillbook.toolkit.folders import Folder, current_version
 
 NEW_SHEET = {"sheet_no": 2, "source_sheet": "t"}
 NEW_LINES = [
@@ -95,6 +96,24 @@ def test_the_monthly_table_equals_a_recomputation(spark, folder, refreshed):
     assert states == ["RESTATED", "UNCHANGED", "UNCHANGED", "NEW"]
 
 
+def test_nothing_is_published_if_a_new_sale_would_point_nowhere(spark, warehouse, output):
+    tables = {table: warehouse[table] for table in WAREHOUSE}
+    no_unknown_member = tables | {CUSTOMERS: warehouse.customers.where("customer_key != 0")}
+    anonymous = raw_frame(spark, [line(**NEW_SHEET, customer_id=None)])
+    with pytest.raises(BrokenConstraints, match="1 new fact rows"):
+        refresh_warehouse(Warehouse(spark, no_unknown_member), anonymous, output)
+    assert Folder(spark, output).versions() == []
+
+
+def test_another_output_folder_gets_a_full_copy_and_the_new_exceptions(spark, warehouse, output):
+    refresh_warehouse(warehouse, raw_frame(spark, NEW_LINES), output)
+    fact = Warehouse.open(spark, output).fact
+    assert fact.count() == 9 and all(output in path for path in fact.inputFiles())
+    assert warehouse.version.parent.versions() == [warehouse.version]
+    exceptions = read_csv(current_version(spark, output) / "cleaning/exceptions", STAGING.ddl)
+    assert rows(exceptions, "invoice_no") == [("C9",)]
+
+
 def test_the_same_lines_again_change_nothing(spark, folder, refreshed, tmp_path):
     copy = copy_of(refreshed, tmp_path / "warehouse")
     monthly = shutil.copytree(folder / "monthly", tmp_path / "monthly")
