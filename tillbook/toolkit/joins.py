@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.toolkit.scratch import materialize
 from tillbook.toolkit.sizing import fits_broadcast
 
-# How many keys a lookup may broadcast whatever their width. Once the busiest keys are set aside,
-# no other key can hold more than one part in BUSY_KEYS of the rows.
+# How many keys a lookup may broadcast whatever their width. A key is busy if it holds more than
+# one part in this many of the rows, so there can never be more busy keys than that.
 BUSY_KEYS = 10_000
 
 
@@ -45,7 +45,7 @@ def lookup(
     """Join ``rows`` ("left" or "inner") to a ``table`` that lists each key at most once.
 
     A small table is broadcast, so the rows are not shuffled at all. Of a large one, only the
-    entries of the busiest keys are broadcast, and the rest is joined by an even shuffle.
+    entries of the busy keys are broadcast, and the rest is joined by an even shuffle.
 
     ``keys_from`` names a cheaper frame with the same keys in which to find the busy ones; it
     keeps a chain of lookups from running its earlier joins again.
@@ -62,9 +62,10 @@ def _lookup_in_large(
 ) -> DataFrame:
     values = [name for name in table.columns if name not in keys]
     entries = table.select(*keys, F.struct(F.lit(True).alias("_listed"), *values).alias("_entry"))
-    busiest = keys_from.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(BUSY_KEYS)
+    uses = keys_from.groupBy(*keys).count()
+    busy = uses.where(F.col("count") > uses.agg(F.sum("count") / BUSY_KEYS).scalar())
     busy_entries = materialize(
-        busiest.join(entries, keys, "left").select(
+        busy.join(entries, keys, "left").select(
             *keys, F.lit(True).alias("_busy"), F.col("_entry").alias("_busy_entry")
         )
     )
