@@ -68,6 +68,23 @@ def test_a_mistyped_path_or_baseline_is_a_refusal(run, published, tmp_path):
     assert "orders" in run("reconcile", published, figures, output, "--baseline", "plan", status=1)
 
 
+def test_the_stages_also_run_one_by_one(run, tmp_path):
+    first = write_table(tmp_path / "first.parquet", RAW_DDL, numbered(shop.LINES[:8]))
+    whole = write_table(tmp_path / "whole.parquet", RAW_DDL, numbered(shop.LINES))
+    warehouse = tmp_path / "warehouse"
+    assert len(records(run("profile", first, tmp_path / "profile"))) == 30
+    run("clean", first, tmp_path / "clean")
+    run("publish", first, warehouse)
+    run("refresh", warehouse, whole, warehouse, "--monthly", tmp_path / "monthly")
+    receipts = records(run("export", warehouse, tmp_path / "export"))
+    assert (receipts[0]["table_name"], receipts[0]["exported_rows"]) == ("fact_sales", 7)
+    assert len(records(run("learn", "segments", warehouse, tmp_path / "segments"))) == 3
+
+
+def test_a_report_may_not_take_the_place_of_its_warehouse(run, published):
+    assert "would replace" in run("export", published, f"file:{published}/", status=1)
+
+
 def test_own_sql_reads_tables_by_name_and_old_results_become_obsolete(run, published, tmp_path):
     (tmp_path / "big_lines.sql").write_text("SELECT * FROM fact_sales WHERE revenue >= 40;\n")
     for _ in range(2):

@@ -55,15 +55,15 @@ def test_a_folder_is_loaded_by_header_name_and_a_rerun_doubles_nothing(spark, tm
     inbox, output = tmp_path, str(tmp_path / "loaded")
     (inbox / "old").mkdir()
     reordered = "\n".join(",".join(reversed(row)) for row in (SHEET_HEADER, CELLS))
-    files = {"week 1%.csv": reordered, "cut.csv": HEADER, "empty.csv": "", "old/a.csv": HEADER}
+    files = {"w [1]%.csv": reordered, "cut.csv": HEADER, "empty.csv": "", "old/a.csv": HEADER}
     digest = hashlib.sha256(reordered.encode()).hexdigest()
-    files |= {f"{name}.sha256": f"{digest.upper()}  x\n" for name in ("week 1%.csv", "cut.csv")}
+    files |= {f"{name}.sha256": f"{digest.upper()}  x\n" for name in ("w [1]%.csv", "cut.csv")}
     for name, content in files.items():
         (inbox / name).write_text(content)
 
     for _ in range(2):
         result = ingest_sheets(read_deliveries(spark, str(inbox)), output)
-    assert rows(read_lines(spark, output)) == [(3, "week 1%.csv", 2, *CELLS)]
+    assert rows(read_lines(spark, output)) == [(3, "w [1]%.csv", 2, *CELLS)]
     assert mapping(result.refused, "source_sheet", "checksum_status", "missing_columns") == {
         "cut.csv": ("MISMATCH", []),
         "empty.csv": ("UNDECLARED", list(SHEET_HEADER)),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import awkward_tables, write_folder
-from tests.support import as_if_large, assert_matches_sql, rows, write_table
+from tests.support import as_if_large, assert_matches_sql, line, numbered, rows, write_table
 from tillbook.operators import cleaning
 from tillbook.schema import STAGING
 from tillbook.sources.lines import RAW_DDL, read_lines
@@ -106,6 +106,22 @@ def test_large_batches_give_the_same_rows_and_leave_no_scratch(spark, records, t
     assert rows(staging.read(spark, output), *VALUES) == rows(expected, *VALUES)
 
 
+def test_a_running_stream_picks_up_later_files(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    write_table(inbox / "first.parquet", RAW_DDL, numbered([line()]))
+    running = quality.start(read_arrivals(spark, str(inbox)), output, every="1 second")
+    try:
+        running.processAllAvailable()
+        assert rows(quality.read(spark, output), "row_count", "blocks_build") == [(1, False)]
+        # Files whose names start with a dot are not read, so the stream never sees half of one.
+        write_table(inbox / ".second", RAW_DDL, numbered([line(invoicedate="soon")]))
+        (inbox / ".second").rename(inbox / "second.parquet")
+        running.processAllAvailable()
+        assert rows(quality.read(spark, output), "row_count", "blocks_build") == [(2, True)]
+    finally:
+        running.stop()
+
+
 def test_sheet_quality_adds_up_across_batches(spark, run_roughly, whole, output):
     run_roughly(quality.start)
     assert_matches_sql(quality.read(spark, output), "stream_sheet_quality", **whole)

@@ -47,6 +47,7 @@ from tillbook.sources.table_set import obsolete_versions
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import quality, staging, totals
 from tillbook.streaming.arrivals import read_arrivals
+from tillbook.toolkit.folders import Folder
 
 SHOWN_ROWS = 100
 
@@ -289,13 +290,26 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _require_own_output(spark: SparkSession, args: Namespace) -> None:
+    """A new version in an input's folder would hide that input. Only a refresh means to do so."""
+    if "output" not in args:
+        return
+    inputs = ["lines", "export", "monthly", *([] if args.run is _refresh else ["warehouse"])]
+    for name in inputs:
+        path = getattr(args, name, None)
+        if path and Folder(spark, path).is_same_as(Folder(spark, args.output)):
+            raise TillbookError(f"the output must not be the {name} folder, which it would replace")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job in the active session, or in a new one, and return the exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        _require_own_output(spark, args)
+        args.run(spark, args)
     except (TillbookError, AnalysisException) as refusal:
         print(f"tillbook: {refusal}", file=sys.stderr)
         return 1

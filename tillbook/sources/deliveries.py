@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
+from collections.abc import Iterable
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,31 +30,32 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 def read_files(folder: Folder, pattern: str) -> DataFrame:
     """The matching files in the order of their names, with their bytes as ``content``.
 
-    A file ``x.sha256``, as ``sha256sum`` writes it, declares the checksum of ``x``.
+    A file ``x.sha256``, as ``sha256sum`` writes it, declares the checksum of ``x``. Names that
+    start with a dot or an underscore are hidden, as everywhere in Spark.
     """
-    spark, with_checksums = folder.spark, folder / f"{pattern}{{,.sha256}}"
-
-    def files(matching: str) -> DataFrame:
-        # Given the folder itself, Spark would also walk whatever lies below it.
-        return spark.read.load(with_checksums.path, "binaryFile", pathGlobFilter=matching)
-
-    try:
-        delivered = files(pattern)
-    except AnalysisException as no_match:
-        raise MissingInput(f"there is no {pattern} in {folder.path}") from no_match
-    names = sorted(unquote(uri.rpartition("/")[2]) for uri in delivered.inputFiles())
+    present = folder.names()
+    names = [name for name in present if fnmatchcase(name, pattern) and name[0] not in "._"]
     if not names:
-        raise MissingInput(f"{folder.path} holds checksums but not their files")
-
-    file_name = F.substring_index("path", "/", -1)
-    checksums = files("*.sha256").select(
-        F.regexp_replace(file_name, r"\.sha256\z", "").alias("source_sheet"),
-        F.regexp_extract(F.col("content").cast("string"), r"\S+", 0).alias("declared_sha256"),
-    )
+        raise MissingInput(f"there is no {pattern} in {folder.path}")
     numbered = pa.table({"sheet_no": range(1, len(names) + 1), "source_sheet": names})
-    listing = spark.createDataFrame(numbered).join(checksums, "source_sheet", "left")
-    contents = delivered.select(file_name.alias("source_sheet"), "content")
-    # Spark lists files of no bytes but yields no row for them, and they must be refused too.
+    listing = folder.spark.createDataFrame(numbered)
+    if declarations := {f"{name}.sha256" for name in names}.intersection(present):
+        checksums = _contents(folder, declarations).select(
+            F.regexp_replace("source_sheet", r"\.sha256\z", "").alias("source_sheet"),
+            F.regexp_extract(F.col("content").cast("string"), r"\S+", 0).alias("declared_sha256"),
+        )
+        listing = listing.join(checksums, "source_sheet", "left")
+    else:
+        listing = listing.withColumn("declared_sha256", F.lit(None).cast("string"))
+    contents = _contents(folder, names)
+    # Spark yields no row for a file of no bytes, and it must be refused too.
     empty = listing.join(contents.select("source_sheet"), "source_sheet", "left_anti")
     filled = contents.join(small_side(listing), "source_sheet")
     return stacked(filled, empty).select(*DELIVERY_COLUMNS)
+
+
+def _contents(folder: Folder, names: Iterable[str]) -> DataFrame:
+    """The named files. Given the folder itself, Spark would also walk whatever lies below it."""
+    literal_names = (re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names)
+    files = folder.spark.read.load([(folder / name).path for name in literal_names], "binaryFile")
+    return files.select(F.substring_index("path", "/", -1).alias("source_sheet"), "content")

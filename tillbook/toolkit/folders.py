@@ -63,6 +63,11 @@ class Folder:
         files, path = self._hadoop()
         return files.exists(path)
 
+    def is_same_as(self, other: Folder) -> bool:
+        """Whether two paths name the same place, however they are spelled."""
+        (files, path), (other_files, other_path) = self._hadoop(), other._hadoop()
+        return files.makeQualified(path).equals(other_files.makeQualified(other_path))
+
     def is_file(self) -> bool:
         files, path = self._hadoop()
         return files.isFile(path)
