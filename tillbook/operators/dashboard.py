@@ -64,7 +64,7 @@ def _per_member(
 ) -> DataFrame:
     """One row per cell and ``member``. The ``totals`` must be applicable to their own results."""
     daily = sales.groupBy(member, "date", "country").agg(*totals).repartition(member)
-    return fan_out(daily).groupBy(*by, member).agg(*totals)
+    return fan_out(daily).groupBy(member, *by).agg(*totals)
 
 
 def _revenue() -> Column:
