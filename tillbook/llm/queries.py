@@ -6,10 +6,17 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings``, ea
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import WORD
+from tillbook.llm.decontamination import contamination_report
+from tillbook.llm.licence_scan import scan_licences
+from tillbook.llm.mixing import cycled_weights, plan_mix
+from tillbook.llm.neighbours import build_index, search
+from tillbook.llm.quality import QualityModel, fit_quality, score_quality
+from tillbook.llm.secret_examples import starter_findings
+from tillbook.llm.secret_scan import fit_secret_forest, scan_secrets
 from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.substring_dedup import remove_repeated_passages
 from tillbook.llm.suffix_dedup import remove_repeated_bytes
@@ -18,12 +25,51 @@ from tillbook.llm.tokenizer_files import TokenizerFile
 from tillbook.toolkit.scratch import scratch_path
 
 CONTEXT_TOKENS = 4096
+MIN_QUALITY = 0.7
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """True for the quarter of the documents whose labels are kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on the labels that are not held out. The metadata is the magnitude of ``n_chars``."""
+    return fit_quality(docs, labels.where(~is_held_out()), metadata=["floor(log2(n_chars))"])
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others found with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), neighbours=20)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document, by a forest that is fitted on the starter findings."""
+    forest = fit_secret_forest(starter_findings(spark))
+    return scan_secrets(read_table(spark, data_dir, "documents"), forest, path="source").select(
+        "doc_id",
+        "n_candidates",
+        F.size("findings").alias("n_secrets"),
+        "findings",
+        F.sha2("redacted", 256).alias("redacted_sha256"),
+    )
+
+
+def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the best match among them."""
+    best = F.get("licences", 0)
+    return scan_licences(read_table(spark, data_dir, "documents")).select(
+        "doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "licences"
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of 4-word shingles, and its group of fingerprints within 4 bits."""
     docs = read_table(spark, data_dir, "documents")
@@ -31,6 +77,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination_report(docs, benchmark)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context. The cache is new."""
     tokenizer = TokenizerFile.read("piece_bpe_32k.model")
@@ -39,6 +91,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, quality_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words taken from each document when sources weigh 3, 1, 2, ... and share 150%."""
+    docs = read_table(spark, data_dir, "documents")
+    plan = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, max_repeats=2)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all 200-byte strings that occur twice are removed."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=200).select(
