@@ -1,16 +1,17 @@
 """Product categories for a source that has none, learned from descriptions and baskets.
 
-Descriptions are first clustered by k-means on TF-IDF vectors. Then every basket gives each of its
-products one vote, split among the clusters of the other products in it. The votes place products
-that have no usable name, and move those that are clearly bought as part of another category.
-A basket is reduced to one count per cluster, so the work is linear in its size.
+Descriptions are first clustered by k-means on TF-IDF vectors. Words are hashed, so there is no
+limit to how many count; a name is usable if another product has one of its words. Then every basket
+gives each of its products one vote, split among the clusters of the other products in it. The votes
+place products that have no usable name, and move those that are clearly bought as part of another
+category. A basket is reduced to one count per cluster, so the work is linear in its size.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from tillbook.toolkit.scratch import materialize
 
 ASSIGNMENTS = "product_categories"
 UNCATEGORISED = {"category_id": 0, "category": "[UNCATEGORISED]"}
-VOCABULARY_SIZE = 4096
+HASH_BUCKETS = 2**14
 # A product's name counts for this many baskets, and for this share of all its baskets on top.
 NAME_VOTES = 3
 NAME_SHARE = 0.25
@@ -31,41 +32,49 @@ LABEL_WORDS = 2
 SEED = 17
 
 
-def _words(products: DataFrame) -> DataFrame:
-    """One row for each distinct ``word``, of three letters or more, in a product's description."""
-    words = F.regexp_extract_all(F.upper("product_description"), F.lit(r"\p{L}{3,}"), 0)
+def _shared_words(products: DataFrame) -> DataFrame:
+    """Each product's runs of letters and digits, with their ``uses`` if another product has them."""
+    words = F.regexp_extract_all(F.upper("product_description"), F.lit(r"[\p{L}\p{N}]+"), 0)
     named = products.where(F.col("product_description") != NO_DESCRIPTION)
-    return named.select("product_key", F.explode(F.array_distinct(words)).alias("word"))
-
-
-def _vocabulary(product_words: DataFrame) -> DataFrame:
-    """The most widely used words. A word that only one product has groups nothing."""
-    uses = product_words.groupBy("word").count().where(F.col("count") > 1)
-    return uses.orderBy(F.desc("count"), "word").limit(VOCABULARY_SIZE).select("word")
+    listed = named.select("product_key", F.explode(F.array_distinct(words)).alias("word"))
+    uses = listed.groupBy("word").agg(F.count("*").alias("uses"))
+    return lookup(listed, uses.where(F.col("uses") > 1), "word", "inner")
 
 
 def _cluster_names(products: DataFrame, clusters: int) -> tuple[DataFrame, list[str]] | None:
     """The ``cluster`` of each product with a usable name, and the clusters' main words."""
-    product_words = _words(products)
-    vocabulary = materialize(_vocabulary(product_words))
-    words = sorted(word for (word,) in vocabulary.collect())
-    if not words:
+    words = materialize(_shared_words(products))
+    if words.isEmpty():
         return None
-    known = product_words.join(F.broadcast(vocabulary), "word")
-    terms = materialize(known.groupBy("product_key").agg(F.collect_list("word").alias("terms")))
+    terms = materialize(words.groupBy("product_key").agg(F.collect_list("word").alias("terms")))
     model = Pipeline(
         stages=[
-            CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="counts"),
+            HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="counts"),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
             KMeans(k=clusters, seed=SEED, tol=0.02, predictionCol="cluster"),
         ]
     ).fit(terms)
-    labels = [
-        " / ".join(words[at] for at in (-centre).argsort(kind="stable")[:LABEL_WORDS])
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    return materialize(model.transform(terms).select("product_key", "cluster")), labels
+    named = materialize(model.transform(terms).select("product_key", "cluster"))
+    numbers, labels = zip(*sorted(_labels(words.join(named, "product_key")).collect()))
+    # K-means can leave a cluster empty, so the others are numbered again without gaps.
+    gapless = (F.array_position(F.lit(list(numbers)), F.col("cluster")) - 1).cast("int")
+    return named.withColumn("cluster", gapless), list(labels)
+
+
+def _labels(words: DataFrame) -> DataFrame:
+    """One row per cluster, naming the words that are most frequent in it and rarest elsewhere."""
+    typical = (F.count("*") * F.count("*") / F.max("uses")).alias("typical")
+    place = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("typical"), "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        words.groupBy("cluster", "word")
+        .agg(typical)
+        .withColumn("place", place)
+        .where(F.col("place") <= LABEL_WORDS)
+        .groupBy("cluster")
+        .agg(F.array_join(in_order, " / "))
+    )
 
 
 def _basket_votes(fact: DataFrame, named: DataFrame, clusters: int) -> DataFrame:

@@ -25,7 +25,8 @@ from tillbook.toolkit.scratch import materialize
 HORIZON_DAYS = 28
 # 52 whole weeks, so that every weekday counts equally.
 YEAR_DAYS = 364
-HISTORY_YEARS = 3
+# A sale counts half as much towards its country's share for every so many days of age.
+SHARE_HALF_LIFE_DAYS = 182
 # The trend may at most halve or double in a year.
 GROWTH_LIMITS = (0.5, 2.0)
 # Days above this quantile are pulled down to it, so one giant order cannot become a pattern.
@@ -35,7 +36,7 @@ PRIOR_DAYS = 14
 
 
 def _daily_totals(history: DataFrame, origin: datetime.date, horizon: int) -> DataFrame:
-    """The company's ``revenue`` on every recent and coming ``day``, with the day's ``age``."""
+    """The company's ``revenue`` on every past and coming ``day``, with the day's ``age``."""
     last_day = origin + datetime.timedelta(horizon)
     end = constant_rows(history.sparkSession, {"day": "date"}, [[last_day]])
     return (
@@ -43,7 +44,6 @@ def _daily_totals(history: DataFrame, origin: datetime.date, horizon: int) -> Da
         .groupBy("day")
         .agg(sum_or_zero("revenue").cast("double").alias("revenue"))
         .withColumn("age", F.datediff(F.lit(origin), "day"))
-        .where(F.col("age") < HISTORY_YEARS * YEAR_DAYS)
     )
 
 
@@ -60,13 +60,27 @@ def _tamed_revenue() -> Column:
     return F.when(is_past, F.greatest(capped, F.lit(0.0)))
 
 
-def _trend() -> Column:
-    """Last year's mean, growing as it did from the year before if that is known in full."""
+def _growth() -> Column:
+    """How last year's mean compares with that of the year before, if that is known in full."""
     has_two_years = F.max("age").over(Window.partitionBy()) >= 2 * YEAR_DAYS - 1
     measured = F.when(has_two_years, ratio(_yearly_mean("sold", 0), _yearly_mean("sold", 1)))
     slowest, fastest = map(F.lit, GROWTH_LIMITS)
-    growth = F.least(F.greatest(F.coalesce(measured, F.lit(1.0)), slowest), fastest)
-    return _yearly_mean("sold", 0) * F.pow(growth, 0.5 - F.col("age") / YEAR_DAYS)
+    return F.least(F.greatest(F.coalesce(measured, F.lit(1.0)), slowest), fastest)
+
+
+def _nearest_full_year() -> Column:
+    full_years = F.floor((F.max("age").over(Window.partitionBy()) + 1) / YEAR_DAYS)
+    return F.greatest(F.least(F.floor(F.col("age") / YEAR_DAYS), full_years - 1), F.lit(0))
+
+
+def _trend() -> Column:
+    """The mean of a day's nearest full ``year``, moved along to the day by the ``growth``.
+
+    Every year is thus measured against its own level, and adds to the pattern however old it is.
+    """
+    years_back, year = F.col("age") / YEAR_DAYS, F.col("year")
+    level = F.avg(F.when(F.floor(years_back) == year, F.col("sold"))).over(Window.partitionBy(year))
+    return level * F.pow("growth", year + 0.5 - years_back)
 
 
 def _company_forecast(days: DataFrame) -> DataFrame:
@@ -79,6 +93,7 @@ def _company_forecast(days: DataFrame) -> DataFrame:
     month_factor = F.coalesce((seen + PRIOR_DAYS) / (explained + PRIOR_DAYS), F.lit(1.0))
     return (
         days.withColumn("sold", _tamed_revenue())
+        .withColumns({"growth": _growth(), "year": _nearest_full_year()})
         .withColumns({"trend": _trend(), "constant": _yearly_mean("revenue", 0)})
         .withColumn("relative", ratio(F.col("sold"), F.col("trend")))
         .withColumn("weekday_factor", F.coalesce(F.avg(relative).over(same_weekday), F.lit(1.0)))
@@ -94,12 +109,12 @@ def forecast(daily: DataFrame, origin: datetime.date, horizon: int = HORIZON_DAY
     ``constant_forecast`` is the rival to beat: the mean daily total of the last year.
     """
     history = daily.where(F.col("day") <= origin)
-    recent = F.when(F.datediff(F.lit(origin), "day") < YEAR_DAYS, F.col("revenue"))
+    faded = F.col("revenue") * F.pow(0.5, F.datediff(F.lit(origin), "day") / SHARE_HALF_LIFE_DAYS)
     weight = F.col("weight")
     ahead = F.sequence(F.date_add(F.lit(origin), 1), F.date_add(F.lit(origin), horizon))
     country_days = (
         history.groupBy("country")
-        .agg(F.greatest(F.sum(recent), F.lit(0)).alias("weight"))
+        .agg(F.greatest(F.sum(faded), F.lit(0)).alias("weight"))
         .withColumn("share", ratio(weight, F.sum(weight).over(Window.partitionBy())))
         .withColumn("day", F.explode(ahead))
     )

@@ -17,23 +17,27 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import invoice_date
 from tillbook.functions.numbers import ratio, sum_or_zero
 from tillbook.operators.star import is_identified
+from tillbook.sources.table_set import TableSet
 from tillbook.toolkit.folders import current_version, new_version
 from tillbook.toolkit.ordering import running_totals
 from tillbook.toolkit.reshape import as_rows, stacked
 from tillbook.toolkit.scratch import materialize
 
 HORIZON_DAYS = 90
-TRAINING_SNAPSHOTS = 4
 FEATURES = ("recency_days", "tenure_days", "orders", "recent_orders", "orders_in_year", "revenue")
 MODEL_FILE = "repeat_purchase/model.json"
 SCORES_FILE = "repeat_purchase/scores.json"
+PREDICTIONS = "repeat_purchases"
 RIDGE = 0.01
 
 
-def snapshots(fact: DataFrame, first: int, last: int, horizon: int = HORIZON_DAYS) -> DataFrame:
+def snapshots(
+    fact: DataFrame, first: int, last: int | None = None, horizon: int = HORIZON_DAYS
+) -> DataFrame:
     """Each customer as known at the snapshots ``first`` to ``last``, and whether they came back.
 
-    Snapshot -1 is the end of the data, for predicting what has not happened yet.
+    Snapshot -1 is the end of the data, for predicting what has not happened yet. Without ``last``,
+    they go back to each customer's first order.
     """
     sales = fact.where(is_identified()).withColumn("day", invoice_date())
     order_days = sales.groupBy("customer_key", "invoice_no").agg(F.min("day").alias("day"))
@@ -44,15 +48,18 @@ def snapshots(fact: DataFrame, first: int, last: int, horizon: int = HORIZON_DAY
     )
     last_date = fact.agg(F.max(invoice_date())).scalar()
     cut_off = F.date_sub(last_date, (F.col("snapshot") + 1) * horizon)
+    # A day tells nothing about snapshots further back than the one whose outcome it is part of.
+    oldest = F.least(F.floor(F.datediff(last_date, "day") / horizon), F.lit(last)).cast("int")
     age = F.col("age")
 
     def known(value: Column, within: int | None = None) -> Column:
         return F.when(age.between(0, within - 1) if within else age >= 0, value)
 
     return (
-        activity.withColumn("snapshot", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        activity.withColumn("oldest", oldest)
+        .where(F.col("oldest") >= first)
+        .withColumn("snapshot", F.explode(F.sequence(F.lit(first), "oldest")))
         .withColumn("age", F.datediff(cut_off, "day"))
-        .where(age >= -horizon)
         .groupBy("customer_key", "snapshot")
         .agg(
             F.min(known(age)).alias("recency_days"),
@@ -119,13 +126,23 @@ def areas_under_curve(outcomes: DataFrame, rankings: dict[str, Column]) -> dict[
     return dict.fromkeys(rankings) | dict(areas.collect())
 
 
-def learn_repeat_purchases(fact: DataFrame, output: str) -> DataFrame:
-    """Fit and store the model with its test scores, and return its predictions on the test."""
-    history = materialize(snapshots(fact, 0, TRAINING_SNAPSHOTS))
+def learn_repeat_purchases(
+    fact: DataFrame, output: str, training_snapshots: int | None = None
+) -> DataFrame:
+    """Store the model, its test scores and its predictions on the test, and return those.
+
+    It learns from the whole history, unless ``training_snapshots`` limits it to so many of the
+    latest snapshots, for a business whose old habits no longer hold.
+    """
+    history = materialize(snapshots(fact, 0, training_snapshots))
     model = fit(history.where(F.col("snapshot") > 0))
     tested = model.score(history.where(F.col("snapshot") == 0))
     rankings = {"model_auc": F.col("probability"), "recency_auc": -F.col("recency_days")}
+    reported = ("customer_key", "orders", "recency_days", "bought_again", "probability")
     with new_version(fact.sparkSession, output) as version:
         version.write_json(MODEL_FILE, asdict(model))
         version.write_json(SCORES_FILE, areas_under_curve(tested, rankings))
-    return tested.select("customer_key", "orders", "recency_days", "bought_again", "probability")
+        tables = TableSet(version)
+        predictions = tables.replace(PREDICTIONS, tested.select(*reported))
+        tables.write_manifest()
+    return predictions

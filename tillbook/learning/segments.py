@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.customers import customer_summary
+from tillbook.sources.table_set import TableSet
 from tillbook.toolkit.folders import current_version, new_version
 from tillbook.toolkit.scratch import materialize
 
 FEATURES = ("recency_days", "orders", "revenue")
+ASSIGNMENTS = "customer_segments"
 MODEL_FILE = "segments/model.json"
 SEED = 17
 
@@ -67,9 +69,12 @@ def fit_segments(customers: DataFrame, segments: int = 5) -> SegmentModel:
 
 
 def learn_segments(fact: DataFrame, output: str, segments: int = 5) -> DataFrame:
-    """Fit and store the model, and return every identified customer with their segment."""
+    """Store the model and every identified customer with their segment, and return those."""
     customers = materialize(customer_summary(fact))
     model = fit_segments(customers, segments)
     with new_version(fact.sparkSession, output) as version:
         version.write_json(MODEL_FILE, asdict(model))
-    return model.assign(customers)
+        tables = TableSet(version)
+        assigned = tables.replace(ASSIGNMENTS, model.assign(customers))
+        tables.write_manifest()
+    return assigned
