@@ -46,6 +46,15 @@ def test_a_large_side_is_not_broadcast(spark):
         assert "Broadcast" not in plan_of(left.join(joins.small_side(spark.range(50)), "id"))
 
 
+def test_few_rows_are_broadcast_only_if_they_are_few_bytes(spark):
+    def is_broadcast(width):
+        table = spark.range(20).withColumn("text", F.repeat(F.lit("x"), width))
+        return "Broadcast" in plan_of(spark.range(5).join(joins.small_side(table), "id"))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert (is_broadcast(1000), is_broadcast(1_000_000)) == (True, False)
+
+
 def test_null_and_unknown_keys_are_unlisted(spark, at_any_size):
     keys = [None, *range(30), 1, 29]
     used = frame(spark, "key bigint", [(key,) for key in keys])

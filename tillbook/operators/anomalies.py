@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import invoice_date
@@ -13,7 +13,6 @@ from tillbook.schema import BUSINESS_COLUMNS, LINEAGE
 from tillbook.toolkit.joins import lookup
 from tillbook.toolkit.ordering import running_totals
 from tillbook.toolkit.reshape import as_rows
-from tillbook.toolkit.scratch import materialize
 
 
 def unreadable_cells(lines: DataFrame) -> DataFrame:
@@ -37,24 +36,21 @@ def sheet_overlap(lines: DataFrame) -> DataFrame:
     """How many lines each sheet loses as copies, by the sheet that holds their originals.
 
     Many copies from another sheet mean that an export was cut with an overlap, or sent twice.
+    It takes one scan and stores nothing. Copies within a sheet are folded first, so even the most
+    repeated line brings only one row for each sheet to a task.
     """
-    per_sheet = materialize(
-        cleaning.typed_lines(lines)
-        .groupBy(F.struct(*BUSINESS_COLUMNS).alias("cells"), "source_sheet")
-        .agg(F.min("sheet_no").alias("sheet_no"), F.count("*").alias("lines"))
-    )
-    first_sheet = F.min(F.struct("sheet_no", "source_sheet"))["source_sheet"]
-    originals = (
-        per_sheet.groupBy("cells")
-        .agg(first_sheet.alias("original_sheet"), F.sum("lines").alias("all_lines"))
-        .where(F.col("all_lines") > 1)
-    )
+    first_sheet = F.min(F.struct("sheet_no", "source_sheet")).over(Window.partitionBy("cells"))
     kept = (F.col("source_sheet") == F.col("original_sheet")).cast("int")
+    # A digest stands for the eight cells at a fraction of their width.
+    cells = F.unhex(F.sha2(F.to_json(F.struct(*BUSINESS_COLUMNS)), 256))
     return (
-        lookup(per_sheet, originals, "cells", "inner")
+        cleaning.typed_lines(lines)
+        .groupBy(cells.alias("cells"), "source_sheet")
+        .agg(F.min("sheet_no").alias("sheet_no"), F.count("*").alias("lines"))
+        .withColumn("original_sheet", first_sheet["source_sheet"])
+        .where(F.col("lines") > kept)
         .groupBy("source_sheet", "original_sheet")
         .agg(F.sum(F.col("lines") - kept).alias("copied_lines"))
-        .where(F.col("copied_lines") > 0)
     )
 
 

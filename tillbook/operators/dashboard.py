@@ -21,7 +21,7 @@ from tillbook.functions.text import sentence
 from tillbook.operators.analyses import PRODUCT_LABELS
 from tillbook.operators.star import is_identified, with_country, with_date
 from tillbook.schema import ALL
-from tillbook.toolkit.joins import lookup, small_side
+from tillbook.toolkit.joins import join_to_many, lookup
 from tillbook.toolkit.ordering import top_ranks
 from tillbook.toolkit.reshape import as_rows, stacked
 
@@ -52,7 +52,7 @@ def apply_slicers(rows: DataFrame, slicers: DataFrame) -> DataFrame:
     offers = rows.withColumn("scope", F.explode(scopes))
     date = F.col("date")
     return (
-        offers.join(small_side(subscriptions), "scope")
+        join_to_many(offers, subscriptions, "scope")
         .where(F.isnull("date_from") | (date >= F.col("date_from")))
         .where(F.isnull("date_to") | (date <= F.col("date_to")))
         .select("slicer_id", *rows.columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_key, invoice_date
@@ -16,7 +16,7 @@ from tillbook.schema import (
     UNKNOWN_CUSTOMER_KEY,
     Table,
 )
-from tillbook.toolkit.joins import lookup
+from tillbook.toolkit.joins import lookup, lookups
 from tillbook.toolkit.ordering import dense_keys
 from tillbook.toolkit.reshape import calendar, constant_rows, stacked
 
@@ -105,10 +105,12 @@ def dim_customer(sales: DataFrame) -> DataFrame:
     members = customer_members(sales).withColumn(
         "customer_id", F.when(customer_id == UNKNOWN_CUSTOMER_ID, clash).otherwise(customer_id)
     )
+    return stacked(unknown_customer(sales.sparkSession), with_keys(members, CUSTOMERS))
+
+
+def unknown_customer(spark: SparkSession) -> DataFrame:
     unknown = (UNKNOWN_CUSTOMER_KEY, UNKNOWN_CUSTOMER_ID, "ANONYMOUS")
-    return stacked(
-        constant_rows(sales.sparkSession, CUSTOMERS.types, [unknown]), with_keys(members, CUSTOMERS)
-    )
+    return constant_rows(spark, CUSTOMERS.types, [unknown])
 
 
 def key_map(rows: DataFrame, dimension: Table, strict: bool) -> DataFrame:
@@ -128,10 +130,8 @@ def fact_sales(
     strict: bool = True,
 ) -> DataFrame:
     """One fact row per sale, with its four keys. No lookup can lose or multiply a sale."""
-    keyed = sales
-    for dimension, rows in ((LOCATIONS, locations), (CUSTOMERS, customers), (PRODUCTS, products)):
-        keys = key_map(rows, dimension, strict)
-        keyed = lookup(keyed, keys, dimension.natural_key, keys_from=sales)
+    dimensions = {LOCATIONS: locations, CUSTOMERS: customers, PRODUCTS: products}
+    maps = {table.natural_key: key_map(rows, table, strict) for table, rows in dimensions.items()}
     derived = {
         "sales_line_id": F.col("source_line_id"),
         "date_key": date_key(invoice_date()),
@@ -140,7 +140,7 @@ def fact_sales(
         ),
         "revenue": F.col("line_revenue"),
     }
-    return keyed.withColumns(derived).select(*FACT.columns)
+    return lookups(sales, maps).withColumns(derived).select(*FACT.columns)
 
 
 def with_date(rows: DataFrame, dates: DataFrame, how: str = "inner") -> DataFrame:

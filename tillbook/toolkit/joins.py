@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tillbook.toolkit.scratch import materialize
 from tillbook.toolkit.sizing import fits_broadcast
 
-# How many keys a lookup may broadcast whatever their width. A key is busy if it holds more than
-# one part in this many of the rows, so there can never be more busy keys than that.
+# A key is busy if it holds more than one part in this many of the rows, so there can never be more
+# busy keys than that.
 BUSY_KEYS = 10_000
+# That many rows are broadcast whatever Spark's own threshold is, if they come to no more bytes.
+FEW_ROWS_BYTES = 16 * 1024**2
 
 
 def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
@@ -26,7 +28,13 @@ def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
     if fits_broadcast(table):
         return table, True
     table = materialize(table)
-    return table, fits_broadcast(table) or table.count() <= BUSY_KEYS
+    return table, fits_broadcast(table) or _is_few_rows(table)
+
+
+def _is_few_rows(table: DataFrame) -> bool:
+    widths = table.select(F.octet_length(F.struct("*").cast("string")).alias("width"))
+    count, size = widths.limit(BUSY_KEYS + 1).agg(F.count("*"), F.sum("width")).first()
+    return count <= BUSY_KEYS and (size or 0) <= FEW_ROWS_BYTES
 
 
 def small_side(table: DataFrame) -> DataFrame:
@@ -54,26 +62,57 @@ def lookup(
     table, is_small = _measured(table)
     if is_small:
         return rows.join(F.broadcast(table), keys, how)
-    return _lookup_in_large(rows, table, keys, how, rows if keys_from is None else keys_from)
+    uses = materialize((rows if keys_from is None else keys_from).groupBy(*keys).count())
+    return _lookup_in_large(rows, table, keys, how, uses)
+
+
+def lookups(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A left :func:`lookup` by each key in its table. One pass finds the busy keys of all."""
+    measured = {key: _measured(table) for key, table in tables.items()}
+    large = [key for key, (_, is_small) in measured.items() if not is_small]
+    if large:
+        counted_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in large))
+        groups = rows.groupingSets([[key] for key in large], *large)
+        uses = materialize(groups.agg(F.count("*").alias("count"), counted_by.alias("_by")))
+    for key, (table, is_small) in measured.items():
+        if is_small:
+            rows = rows.join(F.broadcast(table), key, "left")
+        else:
+            own_uses = uses.where(F.col("_by") == key).select(key, "count")
+            rows = _lookup_in_large(rows, table, [key], "left", own_uses)
+    return rows
+
+
+def join_to_many(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Inner-join ``rows`` to a ``table`` that lists a few keys many times each.
+
+    If the table is too large to broadcast, the rows are dealt evenly over all tasks, whatever their
+    keys, and each task gets the table's entries.
+    """
+    table, is_small = _measured(table)
+    if is_small:
+        return rows.join(F.broadcast(table), on)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copied, [on, "_salt"]).drop("_salt")
 
 
 def _lookup_in_large(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_from: DataFrame
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, uses: DataFrame
 ) -> DataFrame:
+    """``uses`` has the ``count`` of each key among the rows."""
     values = [name for name in table.columns if name not in keys]
     entries = table.select(*keys, F.struct(F.lit(True).alias("_listed"), *values).alias("_entry"))
-    uses = keys_from.groupBy(*keys).count()
     busy = uses.where(F.col("count") > uses.agg(F.sum("count") / BUSY_KEYS).scalar())
-    busy_entries = materialize(
-        busy.join(entries, keys, "left").select(
-            *keys, F.lit(True).alias("_busy"), F.col("_entry").alias("_busy_entry")
-        )
+    busy_entries = busy.join(entries, keys, "left").select(
+        *keys, F.lit(True).alias("_busy"), F.col("_entry").alias("_busy_entry")
     )
     # Rows that have their answer, or can have none, are salted so that they spread evenly.
     settled = reduce(or_, (F.col(key).isNull() for key in keys), F.col("_busy"))
     salt = F.when(settled, F.spark_partition_id()).otherwise(F.hash(*keys))
     joined = (
-        rows.join(F.broadcast(busy_entries), keys, "left")
+        rows.join(small_side(busy_entries), keys, "left")
         .withColumn("_salt", salt)
         .join(entries.withColumn("_salt", F.hash(*keys)), [*keys, "_salt"], "left")
         .withColumn("_entry", F.coalesce("_busy_entry", "_entry"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,3 +31,14 @@ def for_each(
     """Run one action for each of a few items, such as the tables of a warehouse."""
     items = list(items)
     return dict(zip(items, run_together(spark, *(partial(action, item) for item in items))))
+
+
+def once(action: Callable[[], Result]) -> Callable[[], Result]:
+    """Let several actions share a step. The first to need it runs it, and the others wait."""
+    remembered, turn = cache(action), threading.Lock()
+
+    def shared() -> Result:
+        with turn:
+            return remembered()
+
+    return shared
