@@ -63,7 +63,7 @@ def test_versions_that_hold_parts_of_current_tables_are_not_obsolete(spark, outp
     versions = []
     for number, write in enumerate([TableSet.replace, TableSet.replace, TableSet.append]):
         with new_version(spark, output) as version:
-            tables = TableSet.continued_in(version)
+            tables = TableSet.continued_in(version, version.parent.latest_version())
             write(tables, "numbers", spark.range(number, number + 1))
             tables.write_manifest()
         versions.append(version.path)

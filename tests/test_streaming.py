@@ -6,11 +6,15 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.awkward_tables import awkward_tables, write_folder
-from tests.support import as_if_large, assert_matches_sql, line, numbered, rows, write_table
+from tests import shop
+from tests.awkward_tables import FILES_DDL, awkward_tables, write_folder
+from tests.support import as_if_large, assert_matches_sql, frame, line, numbered, rows, write_table
+from tillbook.errors import WrongColumns
 from tillbook.operators import cleaning
-from tillbook.schema import STAGING
+from tillbook.plans.ingest import ingest_sheets
+from tillbook.schema import RAW_CELLS, SHEET_HEADER, STAGING
 from tillbook.sources.lines import RAW_DDL, read_lines
+from tillbook.sources.table_set import TableSet
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import batches, quality, staging, totals
 from tillbook.streaming.arrivals import read_arrivals
@@ -125,3 +129,44 @@ def test_a_running_stream_picks_up_later_files(spark, tmp_path, output):
 def test_sheet_quality_adds_up_across_batches(spark, run_roughly, whole, output):
     run_roughly(quality.start)
     assert_matches_sql(quality.read(spark, output), "stream_sheet_quality", **whole)
+
+
+def test_the_output_of_an_ingest_streams_as_it_is_cleaned_in_batch(spark, tmp_path, output):
+    cells = [SHEET_HEADER, *([raw[name] or "" for name in RAW_CELLS] for raw in shop.LINES)]
+    raw, content = str(tmp_path / "raw"), "\n".join(map(",".join, cells))
+    ingest_sheets(frame(spark, FILES_DDL, [(1, "s", None, content)]), raw)
+    staging.start(read_arrivals(spark, raw), output).awaitTermination()
+    assert rows(staging.read(spark, output)) == rows(cleaning.clean(read_lines(spark, raw)))
+    assert cleaning.sales(staging.read(spark, output)).count() == 7
+
+
+def test_a_file_with_other_columns_is_refused_early_or_late(spark, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = read_arrivals(spark, str(inbox))
+    write_table(inbox / "odd.parquet", RAW_DDL.replace("price", "cost"), numbered([line()]))
+    with pytest.raises(WrongColumns, match="cost"):
+        read_arrivals(spark, str(inbox))
+    with pytest.raises(StreamingQueryException, match="odd.parquet lacks the column unit_price"):
+        staging.start(lines, output).awaitTermination()
+    assert Folder(spark, output).versions() == []
+
+
+def test_a_small_late_batch_reads_only_its_own_shelves(spark, tmp_path, output):
+    inbox, nobody = tmp_path / "inbox", frame(spark, "customer_id string", [])
+    history = [line(customer_id=str(n), invoicedate=f"2023-{n % 12 + 1:02}-05") for n in range(99)]
+    read_shelves, opened = TableSet.read_shelves, {}
+
+    def watched(tables, name, shelves):
+        stored = read_shelves(tables, name, shelves)
+        opened[name] = (len(stored.inputFiles()), len(tables.read(name).inputFiles()) >= 12)
+        return stored
+
+    for name, arrived in (("old", history), ("late", [history[2] | {"stockcode": "JUG"}])):
+        write_table(inbox / f"{name}.parquet", RAW_DDL, numbered(arrived))
+        with patch.object(TableSet, "read_shelves", watched):
+            lines = read_arrivals(spark, str(inbox))
+            totals.start_customer_totals(lines, nobody, output).awaitTermination()
+    assert opened == dict.fromkeys(("seen_lines", "seen_orders", totals.TOTALS), (1, True))
+    customer = totals.read_customer_totals(spark, output).where("customer_id = '2'")
+    assert rows(customer, "orders", "revenue") == [(1, 5)]

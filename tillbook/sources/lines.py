@@ -16,7 +16,7 @@ RAW_DDL = ddl(LINEAGE_TYPES | dict.fromkeys(RAW_CELLS, "string"))
 INGESTED_TYPES = LINEAGE_TYPES | dict.fromkeys(("source_line_id", *BUSINESS_COLUMNS), "string")
 INGESTED_LINES = "ingest/outcome=loaded"
 
-_SPELLINGS = (tuple(RAW_CELLS), BUSINESS_COLUMNS, tuple(SHEET_HEADER))
+SPELLINGS = (tuple(RAW_CELLS), BUSINESS_COLUMNS, tuple(SHEET_HEADER))
 
 
 def require_columns(present: Sequence[str], required: Sequence[str]) -> None:
@@ -34,7 +34,7 @@ def standardize(raw: DataFrame) -> DataFrame:
 
     The cells may be spelled as in a raw table, as in a sheet's header, or in the standard way.
     """
-    cells = max(_SPELLINGS, key=lambda names: len(set(names) & set(raw.columns)))
+    cells = max(SPELLINGS, key=lambda names: len(set(names) & set(raw.columns)))
     require_columns(raw.columns, [*LINEAGE, *cells])
     types = dict(raw.dtypes)
     texts = [_as_text(cell, types[cell]) for cell in cells]

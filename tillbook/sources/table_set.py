@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from tillbook.errors import MissingInput
 from tillbook.toolkit.folders import Folder, current_version
 
 MANIFEST = "tables/manifest.json"
+SHELF = "shelf"
 
 
 class TableSet:
@@ -33,9 +34,8 @@ class TableSet:
         return cls(version, manifest["parts"])
 
     @classmethod
-    def continued_in(cls, draft: Folder) -> TableSet:
-        """Start a draft from the current tables of its output folder, if there are any."""
-        current = draft.parent.latest_version()
+    def continued_in(cls, draft: Folder, current: Folder | None) -> TableSet:
+        """Start a draft from the tables of its output folder's ``current`` version, if any."""
         return cls(draft, cls.committed_in(current).parts if current else None)
 
     def __contains__(self, name: str) -> bool:
@@ -46,17 +46,36 @@ class TableSet:
         return [(root / part).path for part in self.parts[name]]
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.version.spark.read
-        return (reader if schema is None else reader.schema(schema)).parquet(*self.paths(name))
+        return self._read(self.paths(name), schema)
+
+    def read_shelves(self, name: str, shelves: Iterable[int]) -> DataFrame:
+        """The rows that were appended to some shelves. The newest part tells their columns."""
+        wanted = f"{SHELF}={{{','.join(map(str, shelves))}}}"
+        parts = [Folder(self.version.spark, path) for path in self.paths(name)]
+        found = [(part / wanted).path for part in parts if part.has_match(wanted)]
+        return self._read(found, self._read([parts[-1].path]).schema)
+
+    def _read(self, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
+        reader = self.version.spark.read.option("recursiveFileLookup", True)
+        return (reader if schema is None else reader.schema(schema)).parquet(*paths)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, and give them back as read from their files."""
+        """Add ``rows`` to a table, and give them back as read from their files.
+
+        A ``shelf`` column is not stored; it names the subfolder that each row goes to.
+        """
         parts = self.parts.get(name, [])
         part = f"tables/{name}/load-{len(parts)}"
-        path = (self.version / part).path
-        rows.write.parquet(path)
+        folder, stored = self.version / part, rows.drop(SHELF)
+        if SHELF in rows.columns:
+            rows.write.partitionBy(SHELF).parquet(folder.path)
+            if not folder.has_match(f"{SHELF}=*"):
+                # Even an empty table has to tell its columns.
+                stored.limit(0).write.mode("append").parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
         self.parts[name] = [*parts, f"{self.version.name}/{part}"]
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._read([folder.path], stored.schema)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -65,7 +84,7 @@ class TableSet:
 
     def merge_newest(self, name: str, count: int, rework: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the last ``count`` parts of a table by one, made of their rows by ``rework``."""
-        rows = self.version.spark.read.parquet(*self.paths(name)[-count:])
+        rows = self._read(self.paths(name)[-count:])
         self.parts[name] = self.parts[name][:-count]
         self.append(name, rework(rows))
 

@@ -2,23 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from tillbook.sources.lines import RAW_DDL, standardize
+from tillbook.functions.text import sentence
+from tillbook.schema import BUSINESS_COLUMNS, LINEAGE, LINEAGE_TYPES, ddl
+from tillbook.sources.lines import INGESTED_LINES, SPELLINGS, standardize
 from tillbook.toolkit.folders import Folder
+from tillbook.toolkit.reshape import named
+
+# What a column reads as in a file that does not have it. A null would pass for an empty cell.
+_ABSENT = "tillbook: no such column"
 
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the standardised lines of a folder that files arrive in, or of a single file.
+    """Stream the standardised lines of a folder that files arrive in, a file, or an ingest's output.
+
+    Each file may spell its columns in any way that a batch job accepts. Files that are there at the
+    start are refused with ``WrongColumns``; a later one that lacks a column stops the stream before
+    its batch is committed.
 
     By default a batch takes all files that are waiting. Every batch has to consult what was seen
     before it, so a backlog is cheapest in one piece.
     """
     source = Folder(spark, path)
+    if ingested := source.latest_version():
+        source = ingested / INGESTED_LINES
+    elif source.is_file() or source.has_match("[^._]*"):
+        standardize(spark.read.parquet(source.path).drop("source_line_id"))
     if source.is_file():
         # The file source takes only folders and patterns; this pattern matches the one file.
         source = source.parent / f"{{{source.name}}}"
-    reader = spark.readStream.schema(RAW_DDL)
+
+    columns = StructType.fromDDL(ddl(LINEAGE_TYPES))
+    for name in sorted({name.lower() for spelling in SPELLINGS for name in spelling}):
+        columns.add(name, StringType(), metadata={"EXISTS_DEFAULT": f"'{_ABSENT}'"})
+    reader = spark.readStream.schema(columns)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return standardize(reader.parquet(source.path))
+    cells = {name: _cell(name, names) for name, names in zip(BUSINESS_COLUMNS, zip(*SPELLINGS))}
+    lineage = {name: F.coalesce(name, _refusal(name)) for name in LINEAGE}
+    return reader.parquet(source.path).select(named(lineage | cells))
+
+
+def _cell(name: str, spellings: tuple[str, ...]) -> Column:
+    cell = _refusal(name)
+    for column in map(F.col, sorted({spelling.lower() for spelling in spellings})):
+        cell = F.when(~column.eqNullSafe(_ABSENT), column).otherwise(cell)
+    return cell
+
+
+def _refusal(name: str) -> Column:
+    return F.raise_error(sentence(F.col("_metadata.file_path"), f" lacks the column {name}"))

@@ -4,6 +4,9 @@ A copy of a line may arrive years after the line, so no watermark could ever let
 What has been seen is therefore kept in Parquet *ledgers* on shared storage, not in executor
 state. A batch commits its ledgers and its results as one version. If it is replayed after a
 stop, either none of it was committed, or all its lines are found in the ledger and change nothing.
+
+Tables that are looked up are laid out on *shelves*: by month if their rows have a day, and else by
+the hash of their first column. A batch reads only the shelves of its own rows.
 """
 
 from __future__ import annotations
@@ -14,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources.table_set import TableSet
-from tillbook.toolkit.folders import Folder, current_version, new_version
+from tillbook.sources.table_set import SHELF, TableSet
+from tillbook.toolkit.folders import Folder, current_version, version_after
 from tillbook.toolkit.joins import mark_present
 from tillbook.toolkit.scratch import materialize, short_lived_scratch
 
@@ -23,6 +26,8 @@ DAY = "sale_date"
 # Each batch adds a part to each table. This many parts of the same generation are merged into
 # one, so even a million batches leave only a few dozen folders to read.
 PARTS_PER_MERGE = 16
+# Stored tables depend on this number, so it cannot change once a stream has run.
+HASH_SHELVES = 32
 
 
 def start(
@@ -33,12 +38,16 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Apply batches to the tables in ``output``: ``every`` so often, or until none is waiting."""
+    latest = Folder(stream.sparkSession, output).latest_version()
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(), new_version(batch.sparkSession, output) as version:
-            tables = TableSet.continued_in(version)
+        nonlocal latest
+        root = Folder(batch.sparkSession, output)
+        with short_lived_scratch(), version_after(root, latest) as version:
+            tables = TableSet.continued_in(version, latest)
             apply_batch(batch, tables)
             tables.write_manifest(batch_id=batch_id)
+        latest = version
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = Folder(stream.sparkSession, output) / "_checkpoint"
@@ -64,17 +73,37 @@ def _in_day_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(DAY) if DAY in rows.columns else rows
 
 
+def _shelf(rows: DataFrame) -> Column:
+    if DAY in rows.columns:
+        return F.coalesce(F.year(DAY) * 100 + F.month(DAY), F.lit(0))
+    return F.pmod(F.xxhash64(rows.columns[0]), F.lit(HASH_SHELVES))
+
+
+def _on_shelves(rows: DataFrame) -> DataFrame:
+    """Few files for each shelf, in day order. Rebalancing splits a shelf that is very large."""
+    shelved = rows.withColumn(SHELF, _shelf(rows)).hint("rebalance", SHELF)
+    return shelved.sortWithinPartitions(SHELF, DAY if DAY in rows.columns else rows.columns[0])
+
+
+def shelves_of(rows: DataFrame, tables: TableSet, name: str) -> DataFrame:
+    """The part of a stored table in which anything that belongs with ``rows`` must lie."""
+    shelves = [shelf for (shelf,) in rows.select(_shelf(rows)).distinct().collect()]
+    stored = tables.read_shelves(name, shelves)
+    return stored.where(_on_days_of(rows)) if DAY in rows.columns else stored
+
+
 def append(
     rows: DataFrame,
     tables: TableSet,
     name: str,
-    condense: Callable[[DataFrame], DataFrame] = _in_day_order,
+    lay_out: Callable[[DataFrame], DataFrame] = _in_day_order,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add a batch's rows to a table and return them as stored. Merged parts are ``condense``d."""
-    added = tables.append(name, _in_day_order(rows))
+    added = tables.append(name, lay_out(rows))
     due = _parts_to_merge(tables.version.number)
     if due > 1:
-        tables.merge_newest(name, due, condense)
+        tables.merge_newest(name, due, lambda parts: lay_out(condense(parts)))
     return added
 
 
@@ -86,17 +115,12 @@ def _on_days_of(rows: DataFrame) -> Column:
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str], tables: TableSet, ledger: str) -> DataFrame:
-    """Enter into a ledger, and return, those ``rows`` whose unique ``keys`` it does not have yet.
-
-    If the rows have a day, only the ledger's files that hold one of their days are read.
-    """
-    if ledger not in tables:
-        return append(rows, tables, ledger)
-    rows, history = materialize(rows), tables.read(ledger, rows.schema)
-    if DAY in rows.columns:
-        history = history.where(_on_days_of(rows))
-    unseen = mark_present(rows, history, keys, "seen").where(~F.col("seen")).drop("seen")
-    return append(unseen, tables, ledger)
+    """Enter into a ledger, and return, those ``rows`` whose unique ``keys`` it lacks so far."""
+    if ledger in tables:
+        rows = materialize(rows)
+        marked = mark_present(rows, shelves_of(rows, tables, ledger), keys, "seen")
+        rows = marked.where(~F.col("seen")).drop("seen")
+    return append(rows, tables, ledger, _on_shelves)
 
 
 def upsert(changed: DataFrame, keys: Sequence[str], tables: TableSet, name: str) -> None:
@@ -105,7 +129,7 @@ def upsert(changed: DataFrame, keys: Sequence[str], tables: TableSet, name: str)
     def stamped(rows: DataFrame) -> DataFrame:
         return rows.withColumn("revision", F.lit(tables.version.number))
 
-    append(stamped(changed), tables, name, condense=lambda parts: stamped(latest(parts, keys)))
+    append(stamped(changed), tables, name, _on_shelves, lambda parts: stamped(latest(parts, keys)))
 
 
 def latest(revisions: DataFrame, keys: Sequence[str]) -> DataFrame:

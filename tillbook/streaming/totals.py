@@ -51,8 +51,8 @@ def _changed_totals(lines: DataFrame, keys: Sequence[str], tables: TableSet) ->
     ]
     if TOTALS in tables:
         touched = new_sales.select(*keys).distinct()
-        revisions = tables.read(TOTALS).join(touched, list(keys), "left_semi")
-        contributions.append(batches.latest(revisions, keys))
+        nearby = batches.shelves_of(touched, tables, TOTALS)
+        contributions.append(batches.latest(nearby.join(touched, list(keys), "left_semi"), keys))
     return (
         stacked(*contributions)
         .groupBy(*keys)

@@ -63,11 +63,21 @@ class Folder:
         files, path = self._hadoop()
         return files.exists(path)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything in this folder matches a glob. No listing passes through Python."""
+        files, path = (self / pattern)._hadoop()
+        return bool(files.globStatus(path))
+
     def is_same_as(self, other: Folder) -> bool:
         """Whether two paths name the same place, however they are spelled."""
         (files, path), (other_files, other_path) = self._hadoop(), other._hadoop()
         return files.makeQualified(path).equals(other_files.makeQualified(other_path))
 
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to this folder."""
+        files, path = self._hadoop()
+        return files.makeQualified(path).depth()
+
     def is_file(self) -> bool:
         files, path = self._hadoop()
         return files.isFile(path)
@@ -151,13 +161,19 @@ def new_version(spark: SparkSession, output: str | Folder) -> Iterator[Folder]:
         yield output
         return
     root = Folder(spark, output)
-    previous = root.latest_version()
-    number = previous.number + 1 if previous else 1
-    draft = root / f"v{number:06d}-{uuid.uuid4().hex[:8]}"
+    with version_after(root, root.latest_version()) as draft:
+        yield draft
+
+
+@contextmanager
+def version_after(root: Folder, previous: Folder | None) -> Iterator[Folder]:
+    """Like :func:`new_version`, for a caller that knows the current version of ``root``."""
+    prefix = f"v{previous.number + 1 if previous else 1:06d}"
+    draft = root / f"{prefix}-{uuid.uuid4().hex[:8]}"
     try:
         yield draft
-        if root.latest_version() != previous:
-            raise ConcurrentWrite(output)
+        if root.has_match(f"{prefix}-*/{COMMIT_MARK}"):
+            raise ConcurrentWrite(root.path)
     except Exception:
         draft.discard()
         log.warning("discarded %s", draft.path)
