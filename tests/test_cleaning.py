@@ -42,7 +42,8 @@ def test_header_spelling_and_numeric_ids_are_accepted(spark):
 
 
 def test_the_profile_describes_the_lines_as_typed(spark):
-    figures = profiling.profile_figures(standard_lines(spark, shop.LINES))
+    raw = standard_lines(spark, shop.LINES)
+    figures = profiling.profile_figures(profiling.sheet_figures(raw), profiling.distinct_figures(raw))
     metrics = mapping(profiling.profile_metrics(figures), "metric", "metric_value")
     assert len(metrics) == 30
     assert {name: count for name, count in metrics.items() if count} == {
@@ -116,7 +117,8 @@ def test_lines_that_only_end_up_alike_are_not_copies(spark):
 
 
 def test_the_summary_accounts_for_every_line(spark, warehouse):
-    summary = cleaning.cleaning_summary(standard_lines(spark, shop.LINES), warehouse.staging)
+    sizes = cleaning.sheet_sizes(standard_lines(spark, shop.LINES))
+    summary = cleaning.cleaning_summary(cleaning.tally(sizes, warehouse.staging))
     sales = (moment("2023-12-30 09:00"), moment("2024-03-02"), 200)
     assert only_row(summary) == (12, 2, 10, 7, 3, 1, 1, 1, 2, 2, 1, 0, *sales)
 

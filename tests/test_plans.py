@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import configured, day, plan_of
+from tests.event_log import recorded
+from tests.support import as_if_large, configured, day, plan_of
 from tillbook.operators import dashboard
 from tillbook.queries.catalog import QUERIES
 
@@ -60,3 +61,30 @@ def test_filters_reach_the_scan(plan, warehouse):
 def test_rows_multiplied_by_slicers_are_reduced_before_any_shuffle(plan, name):
     shuffles = re.findall(r"hashpartitioning\((.*?), \d+\)", plan(name))
     assert [keys.count("#") for keys in shuffles if "slicer_id" in keys] == [1]
+
+
+def test_slicers_that_cannot_be_broadcast_are_never_joined_on_their_scope_alone(spark, plan):
+    with as_if_large(spark):
+        shuffles = re.findall(r"hashpartitioning\((scope.*?), \d+\)", plan("dashboard_cards"))
+    assert shuffles and all("_salt" in keys for keys in shuffles)
+
+
+def test_sheet_overlap_takes_one_scan(plan):
+    assert len(scanned_columns(plan("sheet_overlap"))) == 1
+
+
+def test_a_build_makes_few_passes_and_has_no_slow_operator(spark, plan, data_root, tmp_path):
+    with recorded(spark, tmp_path) as run:
+        summary = QUERIES["warehouse_build"](spark, str(data_root / "sf0.01")).first()
+    assert summary.status == "PASS"
+    assert 1 <= run.rows_scanned("invoice_lines") / summary.source_rows <= 6
+    assert 1 <= run.rows_scanned("tables/staging_clean") / summary.staging_rows <= 12
+    assert 1 <= run.rows_scanned("tables/fact_sales") / summary.fact_rows <= 15
+    assert not re.search("Cartesian|NestedLoop|Python", " ".join(run.operators()))
+
+
+def test_large_dimensions_cost_the_fact_table_one_more_pass(spark, plan, data_root, tmp_path):
+    with recorded(spark, tmp_path) as run, as_if_large(spark):
+        totals = QUERIES["star_publish"](spark, str(data_root / "sf0.001"))
+    staged = totals.where("table_name = 'staging_clean'").first().row_count
+    assert 1 <= run.rows_scanned("tables/staging_clean") / staged <= 7

@@ -32,8 +32,8 @@ def copy_of(warehouse, folder):
     return Warehouse.open(warehouse.spark, str(folder))
 
 
-def refresh_in_place(warehouse, monthly=None):
-    lines = raw_frame(warehouse.spark, NEW_LINES)
+def refresh_in_place(warehouse, monthly=False, new_lines=NEW_LINES):
+    lines = raw_frame(warehouse.spark, new_lines)
     changes = refresh_warehouse(warehouse, lines, warehouse.version.parent.path, monthly)
     return mapping(changes, "table_name", "rows_inserted", "rows_updated")
 
@@ -46,10 +46,10 @@ def monthly_table(spark, folder):
 def folder(warehouse, tmp_path_factory):
     """A refreshed copy of the shop and its monthly table. The first attempt dies between tables."""
     folder = tmp_path_factory.mktemp("refreshed")
-    copy, monthly = copy_of(warehouse, folder / "warehouse"), str(folder / "monthly")
+    copy = copy_of(warehouse, folder / "warehouse")
     with patch.object(merging, "missing_dates", side_effect=OSError), pytest.raises(OSError):
-        refresh_in_place(copy, monthly)
-    assert refresh_in_place(copy, monthly) == {
+        refresh_in_place(copy, monthly=True)
+    assert refresh_in_place(copy, monthly=True) == {
         "stored_staging": (3, 0),
         "stored_fact": (2, 0),
         "stored_dates": (2 + 30, 0),
@@ -89,13 +89,28 @@ def test_in_place_only_the_new_fact_rows_are_written(spark, folder):
 
 
 def test_the_monthly_table_equals_a_recomputation(spark, folder, refreshed):
-    months = monthly_table(spark, folder / "monthly")
+    months = monthly_table(spark, folder / "warehouse")
     recomputed = merging.monthly_totals(refreshed.fact)
     assert rows(months, *recomputed.columns) == rows(recomputed)
     states = list(mapping(months, "month_start", "state").values())
     assert states == ["RESTATED", "UNCHANGED", "UNCHANGED", "NEW"]
 
 
+def test_a_refresh_that_loses_rows_is_refused_and_leaves_no_trace(spark, refreshed, tmp_path):
+    copy = copy_of(refreshed, tmp_path / "warehouse")
+    large, small = (
+        [line(sheet_no=3, source_sheet="u", quantity=quantity, invoicedate=date)]
+        for quantity, date in (("800", "2024-01-07"), ("1", "2024-03-07"))
+    )
+    lossy = patch("tillbook.plans.refresh.in_time_order", lambda fact, _: fact.limit(0))
+    with lossy, pytest.raises(BrokenConstraints, match=r"fact_sales has 9 rows, not 9 \+ 1"):
+        refresh_in_place(copy, new_lines=large)
+    refresh_in_place(copy, new_lines=small)
+    recomputed = merging.monthly_totals(Warehouse.open(spark, str(tmp_path / "warehouse")).fact)
+    months = monthly_table(spark, tmp_path / "warehouse")
+    assert rows(months, *recomputed.columns) == rows(recomputed)
+
+
 def test_nothing_is_published_if_a_new_sale_would_point_nowhere(spark, warehouse, output):
     tables = {table: warehouse[table] for table in WAREHOUSE}
     no_unknown_member = tables | {CUSTOMERS: warehouse.customers.where("customer_key != 0")}
@@ -116,11 +131,10 @@ def test_another_output_folder_gets_a_full_copy_and_the_new_exceptions(spark, wa
 
 def test_the_same_lines_again_change_nothing(spark, folder, refreshed, tmp_path):
     copy = copy_of(refreshed, tmp_path / "warehouse")
-    monthly = shutil.copytree(folder / "monthly", tmp_path / "monthly")
-    assert set(refresh_in_place(copy, str(monthly)).values()) == {(0, 0)}
+    assert set(refresh_in_place(copy).values()) == {(0, 0)}
     again = Warehouse.open(spark, str(tmp_path / "warehouse"))
     assert all(rows(again[table]) == rows(refreshed[table]) for table in WAREHOUSE)
-    assert set(rows(monthly_table(spark, monthly), "state")) == {("UNCHANGED",)}
+    assert set(rows(monthly_table(spark, tmp_path / "warehouse"), "state")) == {("UNCHANGED",)}
 
     with pytest.raises(ConcurrentWrite):
         refresh_in_place(copy)

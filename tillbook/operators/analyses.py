@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import invoice_date, month_start, unfinished_month
-from tillbook.functions.numbers import money, money_per, rounded_growth, rounded_ratio
+from tillbook.functions.numbers import money, money_per, rounded_growth, rounded_ratio, sum_or_zero
 from tillbook.functions.text import sentence
 from tillbook.operators.star import is_identified, with_country, with_date
 from tillbook.schema import HOME_COUNTRY
@@ -36,6 +36,7 @@ def _order_totals(fact: DataFrame, by: Column | str) -> DataFrame:
     return fact.groupBy(by, "invoice_no").agg(
         F.sum("revenue").alias("revenue"),
         F.lit(1).alias("orders"),
+        F.count("*").alias("lines"),
         F.sum("quantity").alias("units"),
         F.min(invoice_date()).alias("first_date"),
         F.max(invoice_date()).alias("last_date"),
@@ -45,14 +46,14 @@ def _order_totals(fact: DataFrame, by: Column | str) -> DataFrame:
 def _rolled_up() -> list[Column]:
     """The aggregates that combine rows of :func:`_order_totals` into rows of the same shape."""
     return [
-        *(F.sum(name).alias(name) for name in ("revenue", "orders", "units")),
+        *(F.sum(name).alias(name) for name in ("revenue", "orders", "lines", "units")),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
     ]
 
 
-def core_kpis(fact: DataFrame) -> DataFrame:
-    """The headline figures in one row, from a single scan.
+def headline_totals(fact: DataFrame) -> DataFrame:
+    """The sums and counts behind the headline figures, in one row from a single scan.
 
     An invoice can hold rows of several customers, so orders are rolled up once by customer and
     once by invoice.
@@ -63,7 +64,8 @@ def core_kpis(fact: DataFrame) -> DataFrame:
         .agg(*_rolled_up(), (F.grouping("invoice_no") == 1).alias("is_customer"))
     )
     is_customer, revenue = F.col("is_customer"), F.col("revenue")
-    totals = groups.agg(
+    return groups.agg(
+        sum_or_zero(F.when(is_customer, F.col("lines"))).alias("fact_rows"),
         F.sum(F.when(is_customer, revenue)).alias("revenue"),
         F.sum(F.when(is_identified(), revenue)).alias("identified_revenue"),
         F.sum(F.when(~is_identified(), revenue)).alias("anonymous_revenue"),
@@ -74,7 +76,16 @@ def core_kpis(fact: DataFrame) -> DataFrame:
         F.min("first_date").alias("sales_date_min"),
         F.max("last_date").alias("sales_date_max"),
     )
-    customers = F.col("customers")
+
+
+def core_kpis(fact: DataFrame) -> DataFrame:
+    """The headline figures in one row."""
+    return core_kpis_of(headline_totals(fact))
+
+
+def core_kpis_of(totals: DataFrame) -> DataFrame:
+    """The same row from :func:`headline_totals`."""
+    customers, revenue = F.col("customers"), F.col("revenue")
     return totals.select(
         money(revenue).alias("total_revenue_gbp"),
         "total_orders",
@@ -232,12 +243,20 @@ def repeat_customers(fact: DataFrame, min_orders: int = REPEAT_ORDERS) -> DataFr
         .groupBy("customer_key")
         .agg(F.count_distinct("invoice_no").alias("orders"))
     )
-    repeaters, everyone = F.count_if(F.col("orders") >= min_orders), F.count("*")
-    return customers.agg(
+    return customers.agg(*_repeat_figures(F.count_if(F.col("orders") >= min_orders), F.count("*")))
+
+
+def repeat_customers_of(totals: DataFrame) -> DataFrame:
+    """The same row, for the usual two invoices, from :func:`headline_totals`."""
+    return totals.select(*_repeat_figures(F.col("repeaters"), F.col("customers")))
+
+
+def _repeat_figures(repeaters: Column, everyone: Column) -> list[Column]:
+    return [
         repeaters.alias("repeat_customers"),
         everyone.alias("identified_customers"),
         rounded_ratio(repeaters, everyone).alias("repeat_customer_rate"),
-    )
+    ]
 
 
 def yearly_orders(fact: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def baseline_metrics(warehouse: Warehouse, results: Mapping[str, DataFrame]) ->
     home = analyses.country_share(results["country_performance"], HOME_COUNTRY)
     figures = side_by_side(
         checks.audit_totals(warehouse.audit),
-        warehouse.fact.agg(F.count("*").alias("fact_rows")),
+        results["headline_totals"].select("fact_rows"),
         warehouse.products.agg(F.count("*").alias("product_rows")),
         results["core_kpis"],
         results["repeat_customers"].select("repeat_customers"),

@@ -33,12 +33,18 @@ from tillbook.schema import (
 )
 from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.joins import mark_unlisted, prefilter
+from tillbook.toolkit.parallel import run_together
 from tillbook.toolkit.reshape import as_rows, side_by_side, stacked
 
 CHECK_COLUMNS = ("check_name", "actual_value", "expected_value", "status")
 # How far, in pounds, a line's revenue and the two revenue totals may be off.
 LINE_TOLERANCE = Decimal("0.0001")
 TOTAL_TOLERANCE = Decimal("0.01")
+AUDIT_CHECKS = (
+    "raw_to_staging_row_reconciliation",
+    "staging_row_count_matches_audit",
+    "fact_row_count_matches_audit",
+)
 
 Check = tuple[str, Column, Column, Column]
 
@@ -227,17 +233,33 @@ def dimension_checks(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def model_checks(warehouse: Warehouse) -> DataFrame:
-    """All twenty checks, by name, sharing their scans."""
-    return _evaluate(
-        _staging_rules() + _fact_rules() + _dimension_rules(),
-        audit_totals(warehouse.audit),
+def _model_figures(warehouse: Warehouse) -> list[DataFrame]:
+    """Some figures take small jobs to plan, so those are planned side by side."""
+    duplicates, dimensions = run_together(
+        warehouse.spark,
+        lambda: _duplicate_figures(warehouse.staging),
+        lambda: _dimension_figures(warehouse),
+    )
+    return [
         _staging_figures(warehouse.staging),
-        _duplicate_figures(warehouse.staging),
+        duplicates,
         _line_id_figures(warehouse.staging, warehouse.fact),
         _fact_figures(warehouse.fact),
-        *_dimension_figures(warehouse),
-    )
+        *dimensions,
+    ]
+
+
+def model_checks(warehouse: Warehouse) -> DataFrame:
+    """All twenty checks, by name, sharing their scans."""
+    rules = _staging_rules() + _fact_rules() + _dimension_rules()
+    return _evaluate(rules, audit_totals(warehouse.audit), *_model_figures(warehouse))
+
+
+def checks_without_audit(warehouse: Warehouse) -> DataFrame:
+    """The seventeen checks that compare the tables only with each other."""
+    rules = _staging_rules() + _fact_rules() + _dimension_rules()
+    own = [rule for rule in rules if rule[0] not in AUDIT_CHECKS]
+    return _evaluate(own, *_model_figures(warehouse))
 
 
 def verdict() -> list[Column]:

@@ -14,7 +14,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.numbers import money_sum_or_zero
+from tillbook.functions.dates import invoice_date
+from tillbook.functions.numbers import money_sum_or_zero, sum_or_zero
 from tillbook.functions.parsing import parse_number, parse_timestamp
 from tillbook.functions.text import line_id, normalize_identifier, normalize_text
 from tillbook.schema import (
@@ -127,8 +128,12 @@ def _with_status(typed: DataFrame) -> DataFrame:
         "invalid_price_flag": ~holds(F.col("unit_price") > 0),
         "missing_required_flag": reduce(or_, map(F.isnull, REQUIRED_COLUMNS)),
     }
+    return typed.withColumns(flags).withColumn("record_status", status_from_flags())
+
+
+def status_from_flags() -> Column:
     faults = [F.when(F.col(flag), status) for flag, status in STATUS_BY_FLAG.items()]
-    return typed.withColumns(flags).withColumn("record_status", F.coalesce(*faults, F.lit(SALE)))
+    return F.coalesce(*faults, F.lit(SALE))
 
 
 def line_statuses(lines: DataFrame, *kept: str) -> DataFrame:
@@ -192,34 +197,49 @@ def status_counts(staging: DataFrame) -> DataFrame:
     return staging.groupBy("record_status").agg(F.count("*").alias("row_count"))
 
 
-def _raw_and_staged(lines: DataFrame, staging: DataFrame) -> DataFrame:
-    """Staging rows, and one row without a status for each raw line."""
-    return stacked(staging, lines.select("source_sheet"))
+def sheet_sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("source_sheet").agg(F.count("*").alias("original_row_count"))
+
+
+def tally(sizes: DataFrame, staging: DataFrame) -> DataFrame:
+    """All that a load has to account for, from one scan of staging and :func:`sheet_sizes`.
+
+    There is a row for each sheet, status and day, and one without a status for a sheet's raw lines.
+    """
+    staged = staging.groupBy("source_sheet", "record_status", invoice_date().alias("day")).agg(
+        F.count("*").alias("lines"),
+        *(F.count_if(flag).alias(counter) for counter, flag in FLAG_COUNTERS.items()),
+        F.min("invoice_timestamp").alias("earliest"),
+        F.max("invoice_timestamp").alias("latest"),
+        F.sum("line_revenue").alias("revenue"),
+    )
+    return stacked(staged, sizes.select("source_sheet", F.col("original_row_count").alias("lines")))
+
+
+def _lines_if(test: Column) -> Column:
+    return sum_or_zero(F.when(test, F.col("lines")))
 
 
 def _audit_counts() -> dict[str, Column]:
-    raw, staged = F.count_if(F.isnull("record_status")), F.count("record_status")
-    return dict(zip(AUDIT_METRICS, (raw, raw - staged, staged, F.count_if(is_sale()))))
+    raw, staged = _lines_if(F.isnull("record_status")), _lines_if(F.isnotnull("record_status"))
+    return dict(zip(AUDIT_METRICS, (raw, raw - staged, staged, _lines_if(is_sale()))))
 
 
-def cleaning_summary(lines: DataFrame, staging: DataFrame) -> DataFrame:
+def cleaning_summary(tallied: DataFrame) -> DataFrame:
     """One row that accounts for every raw line: removed, kept, sold, flagged or filled in."""
-    sale_time = F.when(is_sale(), F.col("invoice_timestamp"))
-    return _raw_and_staged(lines, staging).agg(
+    return tallied.agg(
         *named(_audit_counts()),
-        F.count_if(~is_sale()).alias("excluded_from_analytical_sales"),
-        *(F.count_if(flag).alias(counter) for counter, flag in FLAG_COUNTERS.items()),
-        F.min(sale_time).alias("sales_date_min"),
-        F.max(sale_time).alias("sales_date_max"),
-        money_sum_or_zero(F.when(is_sale(), F.col("line_revenue"))).alias("sales_revenue"),
+        _lines_if(~is_sale()).alias("excluded_from_analytical_sales"),
+        *(sum_or_zero(counter).alias(counter) for counter in FLAG_COUNTERS),
+        F.min(F.when(is_sale(), F.col("earliest"))).alias("sales_date_min"),
+        F.max(F.when(is_sale(), F.col("latest"))).alias("sales_date_max"),
+        money_sum_or_zero(F.when(is_sale(), F.col("revenue"))).alias("sales_revenue"),
     )
 
 
-def load_audit(lines: DataFrame, staging: DataFrame) -> DataFrame:
+def load_audit(tallied: DataFrame) -> DataFrame:
     """The audit table: how many lines of each sheet came in, were removed, kept and sold."""
-    return audit_rows(
-        _raw_and_staged(lines, staging).groupBy("source_sheet").agg(*named(_audit_counts()))
-    )
+    return audit_rows(tallied.groupBy("source_sheet").agg(*named(_audit_counts())))
 
 
 def audit_rows(sheet_counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.errors import BrokenConstraints
@@ -51,21 +51,36 @@ def _row_violations(rows: DataFrame, table: Table) -> DataFrame:
     } | {(column, "POSITIVE"): F.col(column) <= 0 for column in table.positive}
     counted = [(table.stored_name, *rule, F.count_if(breach)) for rule, breach in breaches.items()]
     uncounted = [(*rule, 0) for rule in _key_rules(table)]
-    return rows.agg(as_rows((*RULE, "violations"), counted + uncounted))
+    return rows.agg(F.count("*").alias("rows"), as_rows((*RULE, "violations"), counted + uncounted))
 
 
-def _per_rule(violations: DataFrame) -> DataFrame:
-    return violations.groupBy(*RULE).agg(sum_or_zero("violations").alias("violations"))
+def _per_rule(violations: DataFrame, *more: Column) -> DataFrame:
+    return violations.groupBy(*RULE).agg(sum_or_zero("violations").alias("violations"), *more)
+
+
+def _all_violations(warehouse: Warehouse) -> DataFrame:
+    per_table = [_row_violations(warehouse[table], table) for table in MODEL]
+    return stacked(*per_table, key_repeats(warehouse))
 
 
 def constraint_violations(warehouse: Warehouse) -> DataFrame:
     """One row per not-null, key, unique and positive-value rule, with how often it is broken."""
-    per_table = [_row_violations(warehouse[table], table) for table in MODEL]
-    return _per_rule(stacked(*per_table, key_repeats(warehouse)))
+    return _per_rule(_all_violations(warehouse))
 
 
 def require_no_violations(violations: DataFrame) -> None:
     """Raise, naming each broken rule, unless all rows of ``violations`` count 0."""
-    broken = _per_rule(violations.where(F.col("violations") > 0)).collect()
-    if broken:
-        raise BrokenConstraints(sorted("{}.{} {}: {}".format(*rule) for rule in broken))
+    _refuse_broken(_per_rule(violations).collect())
+
+
+def checked_row_counts(warehouse: Warehouse) -> dict[str, int]:
+    """Raise if any rule is broken; else give the row counts that the same scans have found."""
+    rules = _per_rule(_all_violations(warehouse), F.max("rows").alias("rows")).collect()
+    _refuse_broken(rules)
+    counts = {rule.table_name: rule.rows for rule in rules}
+    return {table.name: counts[table.stored_name] for table in MODEL}
+
+
+def _refuse_broken(rules: list[Row]) -> None:
+    if broken := sorted("{}.{} {}: {}".format(*rule) for rule in rules if rule.violations):
+        raise BrokenConstraints(broken)

@@ -144,59 +144,81 @@ def cancellations(lines: DataFrame) -> DataFrame:
     )
 
 
-def by_sheet(lines: DataFrame) -> DataFrame:
-    """Rows, columns and date range of each sheet."""
-    return (
-        readings(lines)
-        .groupBy(F.col("source_sheet").alias("sheet_name"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.lit(len(BUSINESS_COLUMNS)).alias("column_count"),
-            *named(_date_range()),
-        )
-    )
+def _additive_counts() -> dict[str, Column]:
+    return {
+        "original_row_count": F.count("*"),
+        "cancellation_rows": F.count_if(_is_cancellation()),
+        **_missing_counts(),
+        **_measure_counts(),
+        **_sign_conflict_counts(),
+    }
 
 
-def column_kinds(lines: DataFrame) -> DataFrame:
-    """What kind of values each column holds in each sheet, which shows drift between sheets."""
-    cells = spread(lines).select(
-        "source_sheet",
-        as_rows(("column_name", "cell"), [(raw, F.col(name)) for raw, name in RAW_CELLS.items()]),
-    )
+def _cell_readings(name: str) -> dict[str, Column]:
+    """A cell as a number and as a moment, reusing what :func:`readings` has parsed."""
     # Patterns are slow, so they are not tried on words, nor for dates on cells too short for one.
-    cell = F.col("cell")
+    cell = F.col(name)
     no_word = F.when(~cell.between("A", "~"), cell)
     maybe_date = F.when(F.octet_length(cell) >= len("yyyy-MM-dd"), no_word)
-    counts = (
-        cells.withColumn("number", parse_number(no_word))
-        .groupBy("source_sheet", "column_name")
-        .agg(
-            F.count("cell").alias("filled_cells"),
-            F.count("number").alias("number_cells"),
-            F.count_if(is_whole(F.col("number"))).alias("integer_cells"),
-            F.count(parse_timestamp(maybe_date)).alias("timestamp_cells"),
+    parsed = {"quantity": F.col("quantity_value"), "unit_price": F.col("price_value")}
+    moment = F.col("moment") if name == "invoice_timestamp" else parse_timestamp(maybe_date)
+    return {f"{name}_number": parsed.get(name, parse_number(no_word)), f"{name}_moment": moment}
+
+
+def sheet_figures(lines: DataFrame) -> DataFrame:
+    """One row per sheet with every figure that needs no distinct count, from a single scan."""
+    read, kinds = {}, {}
+    for name in BUSINESS_COLUMNS:
+        read |= _cell_readings(name)
+        kinds[f"{name}_kinds"] = F.struct(
+            F.count(name).alias("filled_cells"),
+            F.count(f"{name}_number").alias("number_cells"),
+            F.count_if(is_whole(F.col(f"{name}_number"))).alias("integer_cells"),
+            F.count(f"{name}_moment").alias("timestamp_cells"),
         )
+    figures = named(_additive_counts() | _date_range() | kinds)
+    return readings(lines).withColumns(read).groupBy("source_sheet").agg(*figures)
+
+
+def by_sheet(lines: DataFrame) -> DataFrame:
+    """Rows, columns and date range of each sheet."""
+    counts = {"original_row_count": F.count("*"), **_date_range()}
+    return by_sheet_of(readings(lines).groupBy("source_sheet").agg(*named(counts)))
+
+
+def by_sheet_of(sheets: DataFrame) -> DataFrame:
+    """The same table from :func:`sheet_figures`."""
+    return sheets.select(
+        F.col("source_sheet").alias("sheet_name"),
+        F.col("original_row_count").alias("row_count"),
+        F.lit(len(BUSINESS_COLUMNS)).alias("column_count"),
+        *_date_range(),
     )
-    filled = F.col("filled_cells")
+
+
+def column_kinds(lines: DataFrame) -> DataFrame:
+    """What kind of values each column holds in each sheet, which shows drift between sheets."""
+    return column_kinds_of(sheet_figures(spread(lines)))
+
+
+def column_kinds_of(sheets: DataFrame) -> DataFrame:
+    """The same table from :func:`sheet_figures`."""
+    columns = [(raw, F.col(f"{name}_kinds")) for raw, name in RAW_CELLS.items()]
+    counts = sheets.select("source_sheet", as_rows(("column_name", "counts"), columns))
+    filled = F.col("counts.filled_cells")
     kind = F.when(filled == 0, "empty")
     for candidate in ("integer", "number", "timestamp"):
-        kind = kind.when(F.col(f"{candidate}_cells") == filled, candidate)
-    return counts.withColumn("kind", kind.otherwise("text"))
+        kind = kind.when(F.col(f"counts.{candidate}_cells") == filled, candidate)
+    kind = kind.otherwise("text").alias("kind")
+    return counts.select("source_sheet", "column_name", "counts.*", kind)
 
 
-def profile_figures(lines: DataFrame) -> DataFrame:
-    """Every figure of the whole profile in one row. The invoice counts share one shuffle."""
+def distinct_figures(lines: DataFrame) -> DataFrame:
+    """The figures that do not add up by sheet, in one row. The invoice counts share one shuffle."""
     distinct_counts = _distinct_counts()
     del distinct_counts["unique_invoices"]
-    read = readings(lines)
     return side_by_side(
-        read.agg(
-            F.count("*").alias("original_row_count"),
-            F.lit(len(BUSINESS_COLUMNS)).cast("bigint").alias("column_count"),
-            F.count_if(_is_cancellation()).alias("cancellation_rows"),
-            *named(_date_range() | _missing_counts() | _measure_counts() | _sign_conflict_counts()),
-        ),
-        read.agg(*named(distinct_counts)),
+        readings(lines).agg(*named(distinct_counts)),
         _per_invoice(lines).agg(
             F.count("*").alias("unique_invoices"),
             F.count_if(_is_cancellation()).alias("cancellation_invoices"),
@@ -206,6 +228,17 @@ def profile_figures(lines: DataFrame) -> DataFrame:
     )
 
 
+def profile_figures(sheets: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The whole profile in one row, from :func:`sheet_figures` and :func:`distinct_figures`."""
+    totals = sheets.agg(
+        *(sum_or_zero(name).alias(name) for name in _additive_counts()),
+        F.lit(len(BUSINESS_COLUMNS)).cast("bigint").alias("column_count"),
+        F.min("date_min").alias("date_min"),
+        F.max("date_max").alias("date_max"),
+    )
+    return side_by_side(totals, distinct)
+
+
 def profile_metrics(figures: DataFrame) -> DataFrame:
     """The counts of :func:`profile_figures` as one row per section and metric."""
     metric = F.col("metric")

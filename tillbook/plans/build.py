@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillbook.operators import cleaning, profiling
 from tillbook.plans import reports
-from tillbook.plans.clean import write_cleaning_reports
+from tillbook.plans.clean import write_cleaned_lines, write_summary
 from tillbook.plans.export import export_star
-from tillbook.plans.profile import profile_lines
+from tillbook.plans.profile import measure_sheets, write_profile
 from tillbook.plans.publish import complete_warehouse
 from tillbook.schema import FACT, FAIL, PASS, STAGING, STAR
 from tillbook.sources.lines import standardize
 from tillbook.sources.table_set import MANIFEST, TableSet
 from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.folders import Folder, new_version
-from tillbook.toolkit.parallel import run_together
+from tillbook.toolkit.parallel import once, run_together
 from tillbook.toolkit.reshape import constant_rows
+from tillbook.toolkit.scratch import checkpoint
 
 RUN_SUMMARY = "run_summary.json"
 
@@ -35,13 +38,19 @@ def build_warehouse(
     is exported.
     """
     spark, lines = raw.sparkSession, standardize(raw)
-    source = profiling.require_fingerprint(lines, expected_fingerprint)
+    source = once(lambda: profiling.require_fingerprint(lines, expected_fingerprint))
+    if expected_fingerprint is not None:
+        source()
     with new_version(spark, output) as version:
-        _, warehouse = run_together(
+        sheets, tables = measure_sheets(lines), TableSet(version)
+        counts, *_ = run_together(
             spark,
-            lambda: profile_lines(lines, version),
-            lambda: _clean_and_publish(lines, source, version),
+            lambda: _clean_and_publish(lines, sheets, tables),
+            lambda: write_profile(lines, sheets, version),
+            source,
         )
+        tables.write_manifest(source=source(), row_counts=counts)
+        warehouse = Warehouse.of(tables)
         written = reports.write_reports(warehouse, figures, baseline, version)
         summary = _summary(version.read_json(MANIFEST), written)
         if summary["status"] == PASS:
@@ -52,15 +61,18 @@ def build_warehouse(
     return constant_rows(spark, types, [summary.values()])
 
 
-def _clean_and_publish(lines: DataFrame, source: dict, version: Folder) -> Warehouse:
-    tables = TableSet(version)
+def _clean_and_publish(
+    lines: DataFrame, sheets: Callable[[], DataFrame], tables: TableSet
+) -> dict[str, int]:
     staging = tables.replace(STAGING.name, cleaning.clean(lines))
-    _, warehouse = run_together(
-        version.spark,
-        lambda: write_cleaning_reports(lines, staging, version),
-        lambda: complete_warehouse(lines, tables, source=source),
+    tallied = once(lambda: checkpoint(cleaning.tally(sheets(), staging)))
+    counts, *_ = run_together(
+        lines.sparkSession,
+        lambda: complete_warehouse(tallied(), tables),
+        lambda: write_summary(tallied(), tables.version),
+        lambda: write_cleaned_lines(staging, tables.version),
     )
-    return warehouse
+    return counts
 
 
 def _summary(manifest: dict, written: dict[str, reports.Report]) -> dict:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning
-from tillbook.schema import STAGING
+from tillbook.schema import STAGING, STATUSES
 from tillbook.sources.csv_tables import TO_SECONDS, write_csv
 from tillbook.sources.lines import standardize
 from tillbook.sources.table_set import TableSet
@@ -21,7 +22,11 @@ def clean_lines(raw: DataFrame, output: str) -> DataFrame:
     with new_version(raw.sparkSession, output) as version:
         tables = TableSet(version)
         staging = tables.replace(STAGING.name, cleaning.clean(lines))
-        write_cleaning_reports(lines, staging, version)
+        run_together(
+            version.spark,
+            lambda: write_summary(cleaning.tally(cleaning.sheet_sizes(lines), staging), version),
+            lambda: write_cleaned_lines(staging, version),
+        )
         tables.write_manifest()
     return staging
 
@@ -41,15 +46,22 @@ def write_exceptions(staging: DataFrame, version: Folder) -> DataFrame:
     return _write_lines(cleaning.exceptions(staging), version / "cleaning" / "exceptions")
 
 
-def write_cleaning_reports(lines: DataFrame, staging: DataFrame, version: Folder) -> None:
-    """Write ``staging``, which should be stored already, as gzip CSV, with its summary."""
-    summary, statuses, *_ = run_together(
+def write_cleaned_lines(staging: DataFrame, version: Folder) -> None:
+    """Write ``staging``, which should be stored already, and its exceptions as gzip CSV."""
+    run_together(
         version.spark,
-        lambda: cleaning.cleaning_summary(lines, staging).first(),
-        lambda: cleaning.status_counts(staging).collect(),
         lambda: _write_lines(staging, version / "cleaning" / "staging"),
         lambda: write_exceptions(staging, version),
     )
+
+
+def write_summary(tallied: DataFrame, version: Folder) -> None:
+    staged = tallied.where(F.col("record_status").isin(*STATUSES))
+    summary, statuses = run_together(
+        version.spark,
+        cleaning.cleaning_summary(tallied).first,
+        staged.groupBy("record_status").sum("lines").collect,
+    )
     version.write_json(
         CLEANING_SUMMARY, {**summary.asDict(), "record_status_counts": dict(sorted(statuses))}
     )

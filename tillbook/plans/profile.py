@@ -2,45 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import profiling
 from tillbook.schema import SHEET_HEADER
 from tillbook.sources.csv_tables import TO_SECONDS, write_csv
-from tillbook.sources.lines import standardize
+from tillbook.sources.lines import spread, standardize
 from tillbook.toolkit.folders import Folder, new_version
-from tillbook.toolkit.parallel import run_together
+from tillbook.toolkit.parallel import once, run_together
 from tillbook.toolkit.scratch import checkpoint
 
 PROFILE = "profile/profile.json"
 
 
-def profile_lines(raw: DataFrame, output: str | Folder) -> DataFrame:
+def measure_sheets(lines: DataFrame) -> Callable[[], DataFrame]:
+    """The figures of each sheet, taken when first asked for and then shared by all stages."""
+    return once(lambda: checkpoint(profiling.sheet_figures(spread(lines))))
+
+
+def profile_lines(raw: DataFrame, output: str) -> DataFrame:
     """Write the profile files and return the thirty counts by section and metric.
 
     ``profile.json`` holds the totals and the date range. What grows with the number of sheets,
     their names and column kinds, lies beside it as JSON lines.
     """
-    spark, lines = raw.sparkSession, standardize(raw)
-    with new_version(spark, output) as version:
-        folder, sheets = version / "profile", profiling.by_sheet(lines)
-        metrics, *_ = run_together(
-            spark,
-            lambda: _write_totals(lines, version),
-            lambda: _sheet_kinds(lines).write.json((folder / "column_kinds").path),
-            lambda: write_csv(sheets, folder / "by_sheet", timestamps=TO_SECONDS),
-        )
+    lines = standardize(raw)
+    with new_version(raw.sparkSession, output) as version:
+        return write_profile(lines, measure_sheets(lines), version)
+
+
+def write_profile(lines: DataFrame, measured: Callable[[], DataFrame], version: Folder) -> DataFrame:
+    """The work of :func:`profile_lines`, given :func:`measure_sheets` and an open version."""
+    spark, folder = version.spark, version / "profile"
+    sheets, distinct = run_together(
+        spark, measured, lambda: checkpoint(profiling.distinct_figures(lines))
+    )
+    overview = profiling.by_sheet_of(sheets)
+    metrics, *_ = run_together(
+        spark,
+        lambda: _write_totals(checkpoint(profiling.profile_figures(sheets, distinct)), version),
+        lambda: _sheet_kinds(sheets).write.json((folder / "column_kinds").path),
+        lambda: write_csv(overview, folder / "by_sheet", timestamps=TO_SECONDS),
+    )
     return metrics
 
 
-def _sheet_kinds(lines: DataFrame) -> DataFrame:
+def _sheet_kinds(sheets: DataFrame) -> DataFrame:
     kinds = F.map_from_entries(F.sort_array(F.collect_list(F.struct("column_name", "kind"))))
-    return profiling.column_kinds(lines).groupBy("source_sheet").agg(kinds.alias("column_kinds"))
+    columns = profiling.column_kinds_of(sheets)
+    return columns.groupBy("source_sheet").agg(kinds.alias("column_kinds"))
 
 
-def _write_totals(lines: DataFrame, version: Folder) -> DataFrame:
-    figures = checkpoint(profiling.profile_figures(lines))
+def _write_totals(figures: DataFrame, version: Folder) -> DataFrame:
     metrics = profiling.profile_metrics(figures)
     counts, date_range, _ = run_together(
         version.spark,

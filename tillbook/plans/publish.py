@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from typing import Any
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import date_key
 from tillbook.functions.numbers import money_sum
 from tillbook.operators import cleaning, constraints, star
 from tillbook.schema import AUDIT, CUSTOMERS, DATES, FACT, LOCATIONS, PRODUCTS, STAGING, WAREHOUSE
@@ -14,10 +13,14 @@ from tillbook.sources.lines import standardize
 from tillbook.sources.table_set import TableSet
 from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.folders import new_version
+from tillbook.toolkit.ordering import so_far
 from tillbook.toolkit.parallel import for_each, run_together
-from tillbook.toolkit.reshape import stacked
+from tillbook.toolkit.reshape import calendar, stacked
+from tillbook.toolkit.scratch import checkpoint
 
 REVENUE_COLUMNS = {STAGING: "line_revenue", FACT: "revenue"}
+# A fact file has no more rows than this, and a small table is split no finer than a hundredth of it.
+FACT_FILE_ROWS = 4_000_000
 
 
 def publish_star(raw: DataFrame, output: str) -> Warehouse:
@@ -25,46 +28,61 @@ def publish_star(raw: DataFrame, output: str) -> Warehouse:
     lines = standardize(raw)
     with new_version(raw.sparkSession, output) as version:
         tables = TableSet(version)
-        tables.replace(STAGING.name, cleaning.clean(lines))
-        return complete_warehouse(lines, tables)
+        staging = tables.replace(STAGING.name, cleaning.clean(lines))
+        tallied = checkpoint(cleaning.tally(cleaning.sheet_sizes(lines), staging))
+        tables.write_manifest(row_counts=complete_warehouse(tallied, tables))
+    return Warehouse.of(tables)
 
 
-def complete_warehouse(lines: DataFrame, tables: TableSet, **facts: Any) -> Warehouse:
-    """Add the star and the audit to a draft that has its staging table, and write the manifest.
+def complete_warehouse(tallied: DataFrame, tables: TableSet) -> dict[str, int]:
+    """Add the star and the audit to a draft that has its staging table, and count all rows.
 
     Raises if the written tables break a declared rule, which keeps the draft from being committed.
     """
-    spark = lines.sparkSession
-    staging = tables.read(STAGING.name, STAGING.ddl)
-    sales = cleaning.sales(staging)
-    customers, products, locations, *_ = run_together(
-        spark,
-        lambda: tables.replace(CUSTOMERS.name, star.dim_customer(sales)),
-        lambda: tables.replace(PRODUCTS.name, star.dim_product(sales)),
-        lambda: tables.replace(LOCATIONS.name, star.dim_location(sales)),
-        lambda: tables.replace(DATES.name, star.dim_date(sales)),
-        lambda: tables.replace(AUDIT.name, cleaning.load_audit(lines, staging)),
-    )
-    tables.replace(FACT.name, in_time_order(star.fact_sales(sales, customers, products, locations)))
+    spark = tallied.sparkSession
+    sales, sold = cleaning.sales(tables.read(STAGING.name, STAGING.ddl)), cleaning.sales(tallied)
+    days = sold.groupBy(date_key(F.col("day")).alias("date_key")).agg(F.sum("lines").alias("count"))
+
+    def write_fact() -> None:
+        dimensions = run_together(
+            spark,
+            lambda: tables.replace(CUSTOMERS.name, star.dim_customer(sales)),
+            lambda: tables.replace(PRODUCTS.name, star.dim_product(sales)),
+            lambda: tables.replace(LOCATIONS.name, star.dim_location(sales)),
+        )
+        tables.replace(FACT.name, in_time_order(star.fact_sales(sales, *dimensions), days))
 
-    warehouse = Warehouse.of(tables)
-    counts, _ = run_together(
+    *_, audit_rows = run_together(
         spark,
-        lambda: row_counts(warehouse),
-        lambda: constraints.require_no_violations(constraints.constraint_violations(warehouse)),
+        write_fact,
+        lambda: tables.replace(DATES.name, star.describe_days(calendar(sold, F.col("day"), "date"))),
+        lambda: tables.replace(AUDIT.name, cleaning.load_audit(tallied)).count(),
     )
-    tables.write_manifest(**facts, row_counts=counts)
-    return warehouse
+    return constraints.checked_row_counts(Warehouse.of(tables)) | {AUDIT.name: audit_rows}
 
 
-def in_time_order(fact: DataFrame) -> DataFrame:
-    """Lay fact rows out by day and invoice.
+def in_time_order(fact: DataFrame, days: DataFrame) -> DataFrame:
+    """Lay fact rows out by day and invoice, given the ``count`` of rows for each ``date_key``.
 
     This one shuffle pays off in every later query: date filters skip whole files, and an
-    invoice's lines fold into one row before they are shuffled. The line id splits huge invoices.
+    invoice's lines fold into one row before they are shuffled. The counts say where each file
+    begins, so the rows are not worked out a second time for a sample. Where a day spans files,
+    neighbouring lines of an invoice stay together, and a huge invoice is still split.
     """
-    order = ("date_key", "invoice_no", "sales_line_id")
-    return fact.repartitionByRange(*order).sortWithinPartitions(*order)
+    total = days.agg(F.sum("count")).first()[0] or 1
+    cores = fact.sparkSession.sparkContext.defaultParallelism
+    files = max(total // FACT_FILE_ROWS + 1, min(100 * total // FACT_FILE_ROWS, cores))
+    before = F.sum("count").over(so_far(Window.orderBy("date_key"))) - F.col("count")
+    neighbours = F.left("sales_line_id", F.length("sales_line_id") - 3)
+    place = F.col("before") + F.pmod(F.xxhash64("invoice_no", neighbours), F.col("count"))
+    # The calendar bounds the list of days.
+    return (
+        fact.join(F.broadcast(days.withColumn("before", before)), "date_key", "left")
+        .select(*fact.columns, (place / total * files).cast("int").alias("file"))
+        .repartitionById(files, "file")
+        .drop("file")
+        .sortWithinPartitions("date_key", "invoice_no", "sales_line_id")
+    )
 
 
 def row_counts(warehouse: Warehouse) -> dict[str, int]:

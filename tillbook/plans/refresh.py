@@ -93,20 +93,51 @@ class Refresh:
         )
         return star.fact_sales(*inputs, strict=False)
 
-    def write(self, tables: Sequence[Table], output: str | Folder) -> Warehouse:
+    @cached_property
+    def stored_months(self) -> DataFrame | None:
+        """The monthly table that was committed together with the fact table, if there is one."""
+        version = self.warehouse.version
+        tables = TableSet.committed_in(version) if version else ()
+        return tables.read(MONTHLY_TOTALS) if MONTHLY_TOTALS in tables else None
+
+    @cached_property
+    def months(self) -> DataFrame:
+        """The monthly totals afterwards. Of a stored table, only months with news are redone."""
+        fact, totals = self.warehouse.fact, self.stored_months
+        restated = materialize(merging.restated_months(self.appended_sales, fact))
+        before = merging.monthly_totals(fact) if totals is None else totals
+        return materialize(merging.with_unchanged_months(restated, before))
+
+    def additions(self, table: Table) -> DataFrame:
+        """The rows that one of the six model tables gains."""
+        return {
+            STAGING: lambda: self.new_lines,
+            FACT: lambda: self.new_facts,
+            DATES: lambda: merging.missing_dates(self.new_sales, self.warehouse.dates),
+            CUSTOMERS: lambda: self.new_customers,
+            PRODUCTS: lambda: self.products.where(F.col("action") == merging.INSERTED),
+            LOCATIONS: lambda: self.new_locations,
+        }[table]()
+
+    def write(
+        self, tables: Sequence[Table], output: str | Folder, monthly: bool = False
+    ) -> Warehouse:
         """Write the refreshed ``tables``, once the keys of any new fact rows are seen to resolve.
 
         In the warehouse's own folder only the new rows are written. Any other folder gets a full
-        copy, so that it does not depend on the input.
+        copy, so that it does not depend on the input. The monthly totals are written on request,
+        and always with a fact table that had them: the two are committed together or not at all.
         """
         spark, is_whole = self.warehouse.spark, set(tables) >= set(MODEL)
         with new_version(spark, output) as version:
             in_place = self._is_own_folder(version.parent)
             if in_place and not is_whole:
                 raise TillbookError("a warehouse can only be refreshed in place as a whole")
-            target = TableSet.continued_in(version) if in_place else TableSet(version)
+            target = TableSet.continued_in(version, self.warehouse.version if in_place else None)
             new_facts = self.new_facts if FACT in tables else None
             for_each(spark, tables, lambda table: self._write_table(table, target))
+            if monthly or (FACT in tables and self.stored_months is not None):
+                target.replace(MONTHLY_TOTALS, self.months)
             refreshed = Warehouse.of(target)
             if is_whole:
                 _require_resolving_keys(new_facts, refreshed)
@@ -126,19 +157,15 @@ class Refresh:
             PRODUCTS: lambda: self.products.drop("action"),
             AUDIT: lambda: merging.extended_audit(self.inserted, self.warehouse.audit),
         }
-        additions = {
-            STAGING: lambda: self.new_lines,
-            FACT: lambda: in_time_order(self.new_facts),
-            DATES: lambda: merging.missing_dates(self.new_sales, self.warehouse.dates),
-            CUSTOMERS: lambda: self.new_customers,
-            LOCATIONS: lambda: self.new_locations,
-        }
         if table in rewritten:
             target.replace(table.name, rewritten[table]())
-        elif table.name in target:
-            target.append(table.name, additions[table]())
-        else:
-            target.append(table.name, stacked(self.warehouse[table], additions[table]()))
+            return
+        rows = self.additions(table)
+        if table is FACT:
+            rows = in_time_order(rows, rows.groupBy("date_key").count())
+        if table.name not in target:
+            rows = stacked(self.warehouse[table], rows)
+        target.append(table.name, rows)
 
 
 def _require_resolving_keys(facts: DataFrame, warehouse: Warehouse) -> None:
@@ -148,48 +175,36 @@ def _require_resolving_keys(facts: DataFrame, warehouse: Warehouse) -> None:
 
 
 def refresh_warehouse(
-    warehouse: Warehouse, raw: DataFrame, output: str, monthly_output: str | None = None
+    warehouse: Warehouse, raw: DataFrame, output: str, monthly: bool = False
 ) -> DataFrame:
     """Apply raw lines to all tables at once, and return what happened to each of the six.
 
-    The audit table, if there is one, is kept in step so that the model checks still pass. The
-    monthly table in ``monthly_output`` is written first: should the run stop after it, the next
-    one finds the same new sales and restates the same months.
+    The audit table, if there is one, is kept in step so that the model checks still pass. With
+    ``monthly`` the warehouse gains a table of monthly totals, which later refreshes keep current.
+    Nothing is committed unless every table reads back with its old rows plus the counted new ones.
     """
     spark = warehouse.spark
     refresh = Refresh(warehouse, raw)
-    if monthly_output:
-        refresh_monthly_totals(refresh, monthly_output)
     tables = [*MODEL, AUDIT] if AUDIT in warehouse else MODEL
     with new_version(spark, output) as version:
         before, *_ = run_together(
             spark,
             lambda: row_counts(warehouse),
-            lambda: refresh.write(tables, version),
+            lambda: refresh.write(tables, version, monthly),
             lambda: write_exceptions(refresh.new_lines, version),
         )
-    after = version.read_json(MANIFEST)["row_counts"]
+        after = version.read_json(MANIFEST)["row_counts"]
+        inserted = for_each(spark, MODEL, lambda table: refresh.additions(table).count())
+        lost = [
+            f"{table.name} has {after[table.name]} rows, not {before[table.name]} + {count}"
+            for table, count in inserted.items()
+            if after[table.name] != before[table.name] + count
+        ]
+        if lost:
+            raise BrokenConstraints(lost)
     updated = {PRODUCTS: refresh.products.where(F.col("action") == merging.UPDATED).count()}
-    changes = []
-    for table in MODEL:
-        old, new = before[table.name], after[table.name]
-        changes.append((table.stored_name, old, new - old, updated.get(table, 0), new))
+    changes = [
+        (table.stored_name, before[table.name], count, updated.get(table, 0), after[table.name])
+        for table, count in inserted.items()
+    ]
     return constant_rows(spark, CHANGE_TYPES, changes)
-
-
-def refresh_monthly_totals(refresh: Refresh, output: str) -> DataFrame:
-    """Keep the monthly table in ``output`` current, and show which months the refresh restates.
-
-    The first run fills the table from the whole fact table. Later runs recompute only the months
-    that new sales fall in, so every refresh of the warehouse must also pass through here.
-    """
-    fact = refresh.warehouse.fact
-    with new_version(fact.sparkSession, output) as version:
-        tables = TableSet.continued_in(version)
-        totals = merging.monthly_totals(fact)
-        if MONTHLY_TOTALS in tables:
-            totals = tables.read(MONTHLY_TOTALS, totals.schema)
-        restated = materialize(merging.restated_months(refresh.appended_sales, fact))
-        months = tables.replace(MONTHLY_TOTALS, merging.with_unchanged_months(restated, totals))
-        tables.write_manifest()
-    return months

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from tillbook.operators import analyses, baseline, checks, findings
 from tillbook.sources.csv_tables import write_csv
 from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.folders import Folder, new_version
-from tillbook.toolkit.parallel import for_each, run_together
+from tillbook.toolkit.parallel import for_each, once, run_together
+from tillbook.toolkit.reshape import constant_rows
+from tillbook.toolkit.scratch import checkpoint
 
 MODEL_CHECKS = "model_checks"
 BASELINE_RECONCILIATION = "baseline_reconciliation"
@@ -65,9 +68,27 @@ class Report:
             raise ChecksFailed(self.name, self.failed_checks)
 
 
+def _headline_totals(warehouse: Warehouse) -> DataFrame:
+    """The one row of totals, worked out now so that its users do not each shuffle the sales."""
+    totals = analyses.headline_totals(warehouse.fact)
+    return constant_rows(warehouse.spark, dict(totals.dtypes), totals.collect())
+
+
+def _sharing(totals: Callable[[], DataFrame]) -> dict[str, Analysis]:
+    return ANALYSES | {
+        "core_kpis": lambda _: analyses.core_kpis_of(totals()),
+        "repeat_customers": lambda _: analyses.repeat_customers_of(totals()),
+    }
+
+
 def headline_results(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The inputs of the findings and the baseline metrics, for when no reports are at hand."""
-    return {name: ANALYSES[name](warehouse) for name in HEADLINE_ANALYSES}
+    totals = once(lambda: _headline_totals(warehouse))
+    chosen = _sharing(totals)
+    results = for_each(
+        warehouse.spark, HEADLINE_ANALYSES, lambda name: checkpoint(chosen[name](warehouse))
+    )
+    return results | {"headline_totals": totals()}
 
 
 def results_of(reports: Iterable[Report]) -> dict[str, DataFrame]:
@@ -76,8 +97,12 @@ def results_of(reports: Iterable[Report]) -> dict[str, DataFrame]:
 
 def validate(warehouse: Warehouse, output: str | Folder) -> Report:
     """Run the twenty model checks, and write their results and their summary."""
-    with new_version(warehouse.spark, output) as version:
-        rows = write_csv(checks.model_checks(warehouse), version / "validation" / MODEL_CHECKS)
+    return report_checks(checks.model_checks(warehouse), output)
+
+
+def report_checks(results: DataFrame, output: str | Folder) -> Report:
+    with new_version(results.sparkSession, output) as version:
+        rows = write_csv(results, version / "validation" / MODEL_CHECKS)
         summary = checks.summarize(rows).first()
         version.write_json(VALIDATION_SUMMARY, summary.asDict())
     return Report(MODEL_CHECKS, rows, summary.checks_executed, summary.failed_checks)
@@ -115,10 +140,14 @@ def report_findings(results: Mapping[str, DataFrame], output: str | Folder) -> R
         path = (version / "findings" / BUSINESS_FINDINGS).path
         kpis, _ = run_together(
             spark,
-            findings.kpi_extract(results["core_kpis"]).collect,
+            results["core_kpis"].drop("sales_date_min", "sales_date_max").first,
             lambda: stated.write.json(path, ignoreNullFields=False),
         )
-        version.write_json("findings/kpis.json", dict(kpis))
+        numbers = {
+            name: float(value) if isinstance(value, Decimal) else value
+            for name, value in kpis.asDict().items()
+        }
+        version.write_json("findings/kpis.json", numbers)
     rows = spark.read.schema(stated.schema).json(path)
     return Report(BUSINESS_FINDINGS, rows, rows.count())
 
@@ -152,8 +181,9 @@ def write_reports(
     """Run all reporting stages in order. With ``stop``, a failed validation ends them early."""
     reports = [validate(warehouse, version)]
     if not (stop and reports[0].failed_checks):
-        reports += analyse(warehouse, version)
-        results = results_of(reports)
+        totals = once(lambda: _headline_totals(warehouse))
+        reports += analyse(warehouse, version, _sharing(totals))
+        results = results_of(reports) | {"headline_totals": totals()}
         reports += run_together(
             warehouse.spark,
             lambda: report_findings(results, version),

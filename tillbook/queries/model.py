@@ -49,10 +49,14 @@ def exception_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_exceptions(invoice_lines(spark, data_dir), scratch_path(spark))
 
 
+def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = invoice_lines(spark, data_dir)
+    return cleaning.tally(cleaning.sheet_sizes(lines), cleaning.clean(lines))
+
+
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every raw line."""
-    lines = invoice_lines(spark, data_dir)
-    return cleaning.cleaning_summary(lines, cleaning.clean(lines))
+    return cleaning.cleaning_summary(_tally(spark, data_dir))
 
 
 def record_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +66,7 @@ def record_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sheet, how many lines came in, were removed as copies, kept and sold."""
-    lines = invoice_lines(spark, data_dir)
-    return cleaning.load_audit(lines, cleaning.clean(lines))
+    return cleaning.load_audit(_tally(spark, data_dir))
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:

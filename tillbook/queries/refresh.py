@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.refresh import Refresh, refresh_monthly_totals, refresh_warehouse
+from tillbook.plans.refresh import Refresh, refresh_warehouse
 from tillbook.queries.inputs import refresh_lines, stored
 from tillbook.schema import CUSTOMERS, FACT, LOCATIONS, PRODUCTS, STAGING
 from tillbook.toolkit.scratch import scratch_path
@@ -50,4 +50,6 @@ def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly totals after the refresh; returns them with what changed."""
-    return refresh_monthly_totals(_refresh(spark, data_dir), scratch_path(spark))
+    refresh = _refresh(spark, data_dir)
+    refresh.write([], scratch_path(spark), monthly=True)
+    return refresh.months
