@@ -67,7 +67,8 @@ def test_a_build_writes_its_summaries(spark, built):
         "RETURN": 1,
         "SALE": 7,
     }
-    assert document(spark, built, "findings/kpis.json")["average_order_value_gbp"] == "40.000000"
+    kpis = document(spark, built, "findings/kpis.json")
+    assert [repr(kpis[name]) for name in ("average_order_value_gbp", "total_orders")] == ["40.0", "5"]
     assert document(spark, built, EXPORT_MANIFEST)["tables"][FACT.name]["row_count"] == 7
 
 
@@ -129,6 +130,8 @@ def test_a_crash_or_a_broken_rule_leaves_the_earlier_warehouse(spark, built, out
         ("nothing", []),
         ("export/fact_sales/*part-*", ["all_powerbi_tables_exported"]),
         ("tables/dim_product", ["generated_database_exists"]),
+        ("tables/staging_clean/*/*", ["generated_database_exists"]),
+        ("tables/dim_customer/*/part-00000*", ["generated_database_exists"]),
         (PROFILE, ["raw_to_staging_rows_reconcile"]),
     ],
 )
@@ -142,6 +145,16 @@ def test_verification_notices_lost_files(spark, built, output, lost, failing):
     assert (report["checks_executed"], report["failed_checks"]) == (8, failing)
 
 
+def test_verification_reports_a_truncated_file(spark, built, output):
+    shutil.copytree(built, output)
+    part = next(current(spark, output).glob("tables/fact_sales/*/part-*"))
+    part.write_bytes(part.read_bytes()[:100])
+    failing = ["generated_database_exists", "staging_to_fact_rows_reconcile"]
+    assert verify_build(raw_frame(spark, shop.LINES), output).failed_checks == failing
+    report = document(spark, current(spark, output) / "integrity", "report.json")
+    assert (report["status"], report["failed_checks"]) == ("FAIL", failing)
+
+
 def test_verification_notices_another_source_or_no_build(spark, built, output, tmp_path):
     shutil.copytree(built, output)
     other = raw_frame(spark, [*shop.LINES[1:], line()])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillbook.errors import MissingInput
 from tillbook.operators import checks, profiling
 from tillbook.plans import reports
 from tillbook.plans.clean import CLEANING_SUMMARY
 from tillbook.plans.export import EXPORT_MANIFEST, export_location
 from tillbook.plans.profile import PROFILE
-from tillbook.schema import FACT, FAIL, PASS, STAR, WAREHOUSE
+from tillbook.schema import FACT, FAIL, PASS, STAR, WAREHOUSE, Table
 from tillbook.sources.csv_tables import read_csv
 from tillbook.sources.lines import standardize
 from tillbook.sources.table_set import MANIFEST, TableSet
@@ -22,10 +26,12 @@ INTEGRITY_TYPES = {"check_name": "string", "observed": "bigint", "status": "stri
 
 # What a check saw, and whether its rule holds.
 Outcome = tuple[int, bool]
+# What an absent or damaged file raises, be it a document or part of a table.
+_UNREADABLE = (MissingInput, KeyError, ValueError, PySparkException, Py4JJavaError)
 
 
 class _Evidence:
-    """The checks on one build. Each raises ``FileNotFoundError`` if a file it needs is absent."""
+    """The checks on one build. Each raises if a file that it needs is absent or damaged."""
 
     def __init__(self, lines: DataFrame, version: Folder):
         self.lines, self.version = lines, version
@@ -33,7 +39,7 @@ class _Evidence:
     def _document(self, name: str):
         document = self.version.read_json(name)
         if document is None:
-            raise FileNotFoundError(name)
+            raise MissingInput(name)
         return document
 
     def _warehouse(self) -> Warehouse:
@@ -52,10 +58,7 @@ class _Evidence:
     def sales_rows(self) -> Outcome:
         cleaned = self._document(CLEANING_SUMMARY)["analytical_sales_row_count"]
         listed = self._document(MANIFEST)["row_counts"][FACT.name]
-        warehouse = self._warehouse()
-        if FACT not in warehouse:
-            raise FileNotFoundError(FACT.name)
-        published = warehouse.fact.count()
+        published = self._warehouse().fact.count()
         return published, published == listed == cleaned
 
     def validation(self) -> Outcome:
@@ -81,9 +84,18 @@ class _Evidence:
         return len(present), all(counts.get(table) == published[table.name] for table in STAR)
 
     def tables(self) -> Outcome:
-        warehouse = self._warehouse()
-        present = sum(table in warehouse for table in WAREHOUSE)
-        return present, present == len(WAREHOUSE)
+        """A table exists if all its columns can be read, with as many rows as were published."""
+        warehouse, published = self._warehouse(), self._document(MANIFEST)["row_counts"]
+
+        def is_intact(table: Table) -> bool:
+            try:
+                count, _ = warehouse[table].agg(F.count("*"), F.max(F.xxhash64("*"))).first()
+            except _UNREADABLE:
+                return False
+            return count == published[table.name]
+
+        intact = sum(for_each(self.version.spark, WAREHOUSE, is_intact).values())
+        return intact, intact == len(WAREHOUSE)
 
 
 INTEGRITY_CHECKS = {
@@ -110,7 +122,7 @@ def verify_build(raw: DataFrame, output: str) -> reports.Report:
     def run(name: str) -> tuple:
         try:
             observed, holds = INTEGRITY_CHECKS[name](evidence)
-        except (FileNotFoundError, KeyError, ValueError):
+        except _UNREADABLE:
             observed, holds = None, False
         return name, observed, PASS if holds else FAIL
 
