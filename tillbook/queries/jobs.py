@@ -9,6 +9,7 @@ from tillbook.plans.dashboard import refresh_dashboard
 from tillbook.plans.export import export_star
 from tillbook.plans.publish import publish_star, table_totals
 from tillbook.plans.reanalyse import reanalyse
+from tillbook.plans.repair import repair_warehouse
 from tillbook.plans.verify import verify_build
 from tillbook.queries.inputs import baseline_figures, invoice_lines, stored
 from tillbook.toolkit.scratch import scratch_path
@@ -38,6 +39,11 @@ def warehouse_reanalysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reanalyse(warehouse, figures, scratch_path(spark), stop_on_failure=False)
 
 
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the stored warehouse from its own staging lines; returns every sale that changes."""
+    return repair_warehouse(stored(spark, data_dir), scratch_path(spark)).changes
+
+
 def bi_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored star as CSV; returns the proof that each table reads back unchanged."""
     return export_star(stored(spark, data_dir), scratch_path(spark))

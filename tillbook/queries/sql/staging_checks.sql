@@ -15,9 +15,9 @@ FROM (
     POSITIONAL JOIN (
         SELECT count(*) AS lines, count(DISTINCT source_line_id) AS ids,
                count(*) FILTER (copy_no = 2) AS second_copies, count(invoice_timestamp) AS dated,
-               count(*) FILTER (regexp_full_match(
-                   record_status,
-                   'SALE|CANCELLATION|RETURN|MISSING_REQUIRED|INVALID_(QUANTITY|PRICE)'
+               count(*) FILTER (record_status IN (
+                   'SALE', 'CANCELLATION', 'RETURN', 'MISSING_REQUIRED', 'INVALID_QUANTITY',
+                   'INVALID_PRICE'
                )) AS labelled,
                count(*) FILTER (record_status = 'SALE' AND true IN (
                    cancellation_flag, return_flag, invalid_quantity_flag, invalid_price_flag,
