@@ -9,7 +9,7 @@ from tests import shop
 from tests.support import line, numbered, rows, write_table
 from tillbook.cli import main
 from tillbook.schema import RAW_CELLS, SHEET_HEADER
-from tillbook.sources.lines import RAW_DDL
+from tillbook.sources.lines import RAW_DDL, read_lines
 from tillbook.streaming import quality
 
 
@@ -49,6 +49,22 @@ def test_sheets_become_a_verified_build_that_matches_frozen_figures(run, publish
     assert len(records(run("dashboard", built, built, tmp_path / "dashboard"))) == 7
 
 
+@pytest.mark.parametrize(("job", "lines_after_a_mixed_delivery"), [("ingest", 1), ("load", 2)])
+def test_refused_files_fail_a_load(spark, run, tmp_path, output, job, lines_after_a_mixed_delivery):
+    def deliver(name, *contents, status):
+        (tmp_path / name).mkdir()
+        for number, content in enumerate(contents):
+            (tmp_path / name / f"{number}.csv").write_text(content)
+        run(job, tmp_path / name, output, status=status)
+        return read_lines(spark, output).count()
+
+    header, row = ",".join(SHEET_HEADER), "\n1,2,3,4,5,6,7,8"
+    assert deliver("sound", header + row * 2, status=0) == 2
+    assert deliver("refused", "no,header", status=1) == 2
+    assert deliver("empty", status=1) == 2
+    assert deliver("mixed", "no,header", header + row, status=1) == lines_after_a_mixed_delivery
+
+
 def test_failed_gates_give_a_non_zero_exit(run, tmp_path):
     undated = numbered([line(), line(invoicedate="soon")])
     lines, built = write_table(tmp_path / "lines.parquet", RAW_DDL, undated), tmp_path / "built"
@@ -75,7 +91,8 @@ def test_the_stages_also_run_one_by_one(run, tmp_path):
     assert len(records(run("profile", first, tmp_path / "profile"))) == 30
     run("clean", first, tmp_path / "clean")
     run("publish", first, warehouse)
-    run("refresh", warehouse, whole, warehouse, "--monthly", tmp_path / "monthly")
+    run("refresh", warehouse, whole, warehouse, "--monthly")
+    assert len(records(run("repair", warehouse, tmp_path / "repaired"))) == 17
     receipts = records(run("export", warehouse, tmp_path / "export"))
     assert (receipts[0]["table_name"], receipts[0]["exported_rows"]) == ("fact_sales", 7)
     assert len(records(run("learn", "segments", warehouse, tmp_path / "segments"))) == 3
@@ -103,6 +120,6 @@ def test_measures_and_queries_are_shown_or_written(spark, run, published, tmp_pa
 
 def test_a_stream_works_off_what_has_arrived(spark, run, tmp_path, output):
     write_table(tmp_path / "inbox" / "first.parquet", RAW_DDL, numbered(shop.LINES))
-    run("stream", "sheet-quality", tmp_path / "inbox", output)
+    run("stream", "sheet-quality", tmp_path / "inbox", output, "--files-per-batch", 1)
     assert rows(quality.read(spark, output)) == [("s", 12, 9, 1, 1, 0, 0, 1, 0, False)]
     assert "--warehouse" in run("stream", "customer-totals", tmp_path / "inbox", output, status=1)

@@ -1,17 +1,16 @@
-"""Loading delivered sheets and workbooks. All files are made up, and some deliberately broken."""
+"""Loading delivered sheets. All files are made up, and some deliberately broken."""
 
 import hashlib
-import zipfile
 
 import pytest
 
 from tests.awkward_tables import FILES_DDL
-from tests.support import frame, mapping, rows
+from tests.support import configured, frame, mapping, plan_of, rows
 from tillbook.errors import MissingInput, WrongColumns
 from tillbook.operators import sheets
-from tillbook.plans.ingest import ingest_sheets, ingest_workbooks
+from tillbook.plans.ingest import ingest_sheets
 from tillbook.schema import BUSINESS_COLUMNS, SHEET_HEADER
-from tillbook.sources.deliveries import read_deliveries
+from tillbook.sources.deliveries import read_sheets
 from tillbook.sources.lines import read_lines
 
 HEADER = ",".join(SHEET_HEADER)
@@ -46,85 +45,54 @@ def test_bad_and_empty_lines_use_up_their_numbers_and_swallow_nothing(spark, out
     assert rows(result.quarantined) == [(0, "f0", 2, open_quote), (0, "f0", 5, LINE + ",")]
 
 
-def test_a_large_file_gives_the_same_lines_as_a_small_one(spark):
-    files = delivered(spark, "\n".join([HEADER, *[LINE] * 50, "cut"]), HEADER, "wrong\n" * 50)
-    assert rows(sheets.read_sheets(files, large_file_bytes=100)) == rows(sheets.read_sheets(files))
+def test_files_read_in_splits_give_the_same_lines_and_verdicts(spark, tmp_path):
+    lines = [HEADER, *(LINE.replace("500", str(n)) if n % 7 else "" for n in range(200)), "c\rut\r"]
+    contents = {"lf": "\n".join(lines), "crlf": "\N{BOM}" + "\r\n".join([*lines, ""])}
+    contents |= {"changed": contents["lf"], "wrong": "wrong\n" * 500, "small": f"{HEADER}\n{LINE}"}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_bytes(content.encode())
+    for name in ("crlf", "changed"):
+        digest = hashlib.sha256(contents["crlf"].encode()).hexdigest()
+        (tmp_path / f"{name}.csv.sha256").write_text(digest)
+
+    whole = sheets.read_sheets(*read_sheets(spark, str(tmp_path)))
+    assert plan_of(whole).count("content:binary") == 1
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        in_splits = read_sheets(spark, str(tmp_path), large_file_bytes=1000)
+    assert len(in_splits.more_lines.inputFiles()) > 3 * len(contents)
+    split = sheets.read_sheets(*in_splits)
+    assert rows(split.drop("gates")) == rows(whole.drop("gates"))
+    assert mapping(sheets.file_verdicts(split), "file_name", "verdict", "line_count") == {
+        "changed.csv": ("CHECKSUM_MISMATCH", None),
+        "crlf.csv": ("ACCEPTED", 171),
+        "lf.csv": ("ACCEPTED", 171),
+        "small.csv": ("ACCEPTED", 1),
+        "wrong.csv": ("WRONG_COLUMNS", None),
+    }
 
 
 def test_a_folder_is_loaded_by_header_name_and_a_rerun_doubles_nothing(spark, tmp_path):
     inbox, output = tmp_path, str(tmp_path / "loaded")
     (inbox / "old").mkdir()
     reordered = "\n".join(",".join(reversed(row)) for row in (SHEET_HEADER, CELLS))
-    files = {"w [1]%.csv": reordered, "cut.csv": HEADER, "empty.csv": "", "old/a.csv": HEADER}
+    files = {"w [1]+%.csv": reordered, "cut.csv": HEADER, "empty.csv": "", "old/a.csv": HEADER}
     digest = hashlib.sha256(reordered.encode()).hexdigest()
-    files |= {f"{name}.sha256": f"{digest.upper()}  x\n" for name in ("w [1]%.csv", "cut.csv")}
+    files |= {f"{name}.sha256": f"{digest.upper()}  x\n" for name in ("w [1]+%.csv", "cut.csv")}
     for name, content in files.items():
         (inbox / name).write_text(content)
 
     for _ in range(2):
-        result = ingest_sheets(read_deliveries(spark, str(inbox)), output)
-    assert rows(read_lines(spark, output)) == [(3, "w [1]%.csv", 2, *CELLS)]
-    assert mapping(result.refused, "source_sheet", "checksum_status", "missing_columns") == {
-        "cut.csv": ("MISMATCH", []),
-        "empty.csv": ("UNDECLARED", list(SHEET_HEADER)),
+        result = ingest_sheets(read_sheets(spark, str(inbox)), output)
+    assert rows(read_lines(spark, output)) == [(3, "w [1]+%.csv", 2, *CELLS)]
+    assert mapping(result.refused, "file_name", "verdict", "wrong_sheets") == {
+        "cut.csv": ("CHECKSUM_MISMATCH", None),
+        "empty.csv": ("WRONG_COLUMNS", [("empty.csv", list(SHEET_HEADER), [])]),
     }
 
 
 def test_no_sheets_or_wrong_columns_stop_the_job(spark, tmp_path, output):
     for path in (tmp_path, tmp_path / "absent"):
         with pytest.raises(MissingInput):
-            read_deliveries(spark, str(path))
+            ingest_sheets(read_sheets(spark, str(path)), output)
     with pytest.raises(WrongColumns):
         ingest_sheets(delivered(spark, HEADER).drop("declared_sha256"), output)
-
-
-def write_workbook(path, worksheets, properties=""):
-    """The least that a spreadsheet program writes. Shared text 8 is a styled, two-line name."""
-    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:ac="extension"'
-    links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-    texts = [f"<t>{title}</t>" for title in SHEET_HEADER]
-    texts.append('<r><t>Mug,\n</t></r><r><t>9"</t></r>')
-    header = "".join(f'<c t="s"><v>{at}</v></c>' for at in range(8))
-    listed = linked = ""
-    with zipfile.ZipFile(path, "w") as archive:
-        for no, (name, body) in enumerate(worksheets.items()):
-            listed += f'<sheet name="{name}" sheetId="{no}" r:id="r{no}"/>'
-            linked += f'<Relationship Id="r{no}" Target="worksheets/{9 - no}.xml"/>'
-            data = f"<sheetData><row>{header}</row>{body}</sheetData>"
-            archive.writestr(f"xl/worksheets/{9 - no}.xml", f"<worksheet {main}>{data}</worksheet>")
-        book = f"{properties}<sheets>{listed}</sheets>"
-        archive.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}">{book}</workbook>')
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{linked}</Relationships>")
-        items = "".join(f"<si>{text}</si>" for text in texts)
-        archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{items}</sst>")
-
-
-SPARSE_ROW = (
-    '<row r="4" ac:descent="1"><c r="A4"><v>500</v></c><c r="B4" t="inlineStr">'
-    '<is><t xml:space="preserve"> M&amp;&#71; </t></is></c>'
-    '<c r="C4" t="s"><v>8</v></c><c r="E4" s="1"><v>45352.395833333336</v></c><c r="AB4"/></row>'
-)
-
-
-def test_worksheets_keep_their_order_row_numbers_and_dates(spark, tmp_path, output):
-    too_wide = '<row r="2"><c r="A2"><v>7</v></c><c r="I2"><v>1</v></c></row><row r="3"/>'
-    write_workbook(tmp_path / "sales.xlsx", {"Spring": SPARSE_ROW, "Autumn": too_wide + SPARSE_ROW})
-    result = ingest_workbooks(spark, str(tmp_path / "sales.xlsx"), output)
-    cells = ("500", " M&G ", 'Mug,\n9"', None, "2024-03-01 09:30:00", None, None, None)
-    assert rows(read_lines(spark, output)) == [(1, "Spring", 4, *cells), (2, "Autumn", 4, *cells)]
-    assert rows(result.quarantined) == [(2, "Autumn", 2, "7,1")]
-
-
-def test_damaged_workbooks_are_refused_and_the_others_named_by_file(spark, tmp_path, output):
-    write_workbook(tmp_path / "a.xlsx", {"Data": SPARSE_ROW}, '<workbookPr date1904="1"/>')
-    write_workbook(tmp_path / "b.xlsx", {"Data": SPARSE_ROW})
-    (tmp_path / "b.xlsx.sha256").write_text("0" * 64)
-    (tmp_path / "c.xlsx").write_text("no archive")
-    result = ingest_workbooks(spark, str(tmp_path / "*.xlsx"), output)
-    assert mapping(result.loaded, "source_line_id", "invoice_timestamp") == {
-        "a.xlsx/Data:4": "2028-03-02 09:30:00"
-    }
-    assert mapping(result.refused, "source_sheet", "checksum_status") == {
-        "b.xlsx": "MISMATCH",
-        "c.xlsx": "UNDECLARED",
-    }

@@ -31,16 +31,17 @@ from tillbook.plans.clean import clean_lines
 from tillbook.plans.custom import run_sql_files
 from tillbook.plans.dashboard import refresh_dashboard
 from tillbook.plans.export import export_star
-from tillbook.plans.ingest import ingest_sheets, ingest_workbooks
+from tillbook.plans.ingest import Ingested, ingest_sheets, ingest_workbooks, load_delivery
 from tillbook.plans.profile import profile_lines
 from tillbook.plans.publish import publish_star, table_totals
 from tillbook.plans.reanalyse import reanalyse
 from tillbook.plans.refresh import refresh_warehouse
+from tillbook.plans.repair import repair_warehouse
 from tillbook.plans.verify import verify_build
 from tillbook.queries.catalog import QUERIES
 from tillbook.schema import PASS
 from tillbook.session import build_session
-from tillbook.sources.deliveries import read_deliveries
+from tillbook.sources.deliveries import read_sheets, read_workbooks
 from tillbook.sources.lines import read_lines
 from tillbook.sources.settings import no_figures, read_figures
 from tillbook.sources.table_set import obsolete_versions
@@ -83,13 +84,24 @@ def _figures(spark: SparkSession, args: Namespace) -> DataFrame:
     return figures
 
 
+def _show_and_refuse(ingested: Ingested) -> None:
+    _show(ingested.refused)
+    if refused := ingested.refused.count():
+        raise TillbookError(f"{refused} of {ingested.verdicts.count()} files were refused")
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load CSV sheets or workbooks into a raw table, setting aside bad files and lines."""
+    """Load the sound ones of some CSV sheets or workbooks into a raw table, and list the others."""
     if args.sheets.lower().endswith(".xlsx"):
-        ingested = ingest_workbooks(spark, args.sheets, args.output)
+        _show_and_refuse(ingest_workbooks(read_workbooks(spark, args.sheets), args.output))
     else:
-        ingested = ingest_sheets(read_deliveries(spark, args.sheets), args.output)
-    _show(ingested.refused)
+        _show_and_refuse(ingest_sheets(read_sheets(spark, args.sheets), args.output))
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of CSV sheets and workbooks into a raw table, unless any file is refused."""
+    delivered = read_sheets(spark, args.delivery), read_workbooks(spark, args.delivery)
+    _show_and_refuse(load_delivery(*delivered, args.output))
 
 
 def _fingerprint(spark: SparkSession, args: Namespace) -> None:
@@ -186,9 +198,14 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     _show(refresh_warehouse(warehouse, lines, args.output, args.monthly))
 
 
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of a damaged warehouse that is mended from its own staging lines."""
+    _show_and_gate(repair_warehouse(Warehouse.open(spark, args.warehouse), args.output).validation)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current while Parquet files of raw lines arrive."""
-    lines = read_arrivals(spark, args.arrivals)
+    lines = read_arrivals(spark, args.arrivals, args.files_per_batch)
     if args.table in _STREAMS:
         running = _STREAMS[args.table](lines, args.output, args.every)
     elif args.warehouse:
@@ -200,7 +217,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _learn(spark: SparkSession, args: Namespace) -> None:
-    """Fit a model on a warehouse, and store it with its test results."""
+    """Fit a model on a warehouse, and store it with all its results. The first rows are shown."""
     _show(_MODELS[args.model](Warehouse.open(spark, args.warehouse), args.output))
 
 
@@ -229,6 +246,7 @@ _MODELS = {
 
 _ARGUMENTS = {
     "sheets": {"help": "a folder of CSV files, .xlsx workbooks, or a Parquet table of files"},
+    "delivery": {"help": "a folder of .csv and .xlsx files"},
     "lines": {"help": "a Parquet table of raw lines, or the output of ingest"},
     "warehouse": {"help": "the output of build, publish or refresh, or a folder of stored tables"},
     "build": {"help": "the output folder of a build"},
@@ -247,7 +265,8 @@ _ARGUMENTS = {
     "--keep-going": {"action": "store_true", "help": "write all reports despite failed checks"},
     "--every": {"help": "keep running, with a batch every '5 minutes', say"},
     "--warehouse": {"help": "for customer-totals: the warehouse that lists known customers"},
-    "--monthly": {"help": "a folder in which a table of monthly totals is kept in step"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog so many files at a time"},
+    "--monthly": {"action": "store_true", "help": "from now on, keep a table of monthly totals"},
     "--since": {"type": datetime.date.fromisoformat, "help": "the first day, as yyyy-mm-dd"},
     "--until": {"type": datetime.date.fromisoformat, "help": "the last day, as yyyy-mm-dd"},
     "--country": {"action": "append", "default": [], "help": "a country to include; repeatable"},
@@ -257,6 +276,7 @@ _ARGUMENTS = {
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "ingest": (_ingest, "sheets output"),
+    "load": (_load, "delivery output"),
     "fingerprint": (_fingerprint, "lines --fingerprint"),
     "profile": (_profile, "lines output"),
     "clean": (_clean, "lines output"),
@@ -272,7 +292,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
     "dashboard": (_dashboard, "warehouse export output"),
     "measures": (_measures, "warehouse --since --until --country --by --to"),
     "refresh": (_refresh, "warehouse lines output --monthly"),
-    "stream": (_stream, "table arrivals output --every --warehouse"),
+    "repair": (_repair, "warehouse output"),
+    "stream": (_stream, "table arrivals output --every --files-per-batch --warehouse"),
     "learn": (_learn, "model warehouse output"),
     "query": (_query, "name data --to"),
     "obsolete": (_obsolete, "output"),

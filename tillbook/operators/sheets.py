@@ -14,10 +14,9 @@ from tillbook.schema import SHEET_HEADER
 from tillbook.toolkit.joins import lookup
 from tillbook.toolkit.reshape import named, stacked
 
-LOADED, QUARANTINED, REFUSED = "loaded", "quarantined", "refused"
+LOADED, QUARANTINED, HEADER = "loaded", "quarantined", "header"
 MISMATCH = "MISMATCH"
-# The lines of a file above this size are spread over the cluster before they are read.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+ACCEPTED = "ACCEPTED"
 
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _GOOD_LINE = rf"\A{_CELL}(?:,{_CELL}){{{len(SHEET_HEADER) - 1}}}\z"
@@ -36,63 +35,88 @@ def _without_quotes(text: Column) -> Column:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add the header's ``names``, what it lacks and has too many of, and the verdict."""
+    """Add the header's ``names``, and what it lacks and has too many of."""
     first_line = F.substring_index(_content(), "\n", 1)
     line_end = F.when(_content().contains("\n"), r"\A\x{FEFF}|\r\z").otherwise(r"\A\x{FEFF}")
     pieces = F.split(empty_to_null(F.regexp_replace(first_line, line_end, F.lit(""))), ",")
+    names = F.coalesce(F.transform(pieces, _without_quotes), F.array())
+    return with_header_faults(files.withColumn("names", names))
+
+
+def with_header_faults(sheets: DataFrame) -> DataFrame:
+    """Add the source columns that the header's ``names`` lack, and the names they should not have."""
     names, required = F.col("names"), F.lit(list(SHEET_HEADER))
 
     def is_extra(name: Column, index: Column) -> Column:
         return ~F.array_contains(required, name) | (F.array_position(names, name) <= index)
 
-    return (
-        files.withColumn("names", F.coalesce(F.transform(pieces, _without_quotes), F.array()))
-        .withColumns(
-            {
-                "missing_columns": F.array_except(required, names),
-                "extra_columns": F.filter(names, is_extra),
-            }
-        )
-        .withColumn("accepted", F.size("missing_columns") + F.size("extra_columns") == 0)
-    )
+    missing, extra = F.array_except(required, names), F.filter(names, is_extra)
+    return sheets.withColumns({"missing_columns": missing, "extra_columns": extra})
+
+
+def _has_right_columns() -> Column:
+    return F.size("missing_columns") + F.size("extra_columns") == 0
+
 
+def header_fault(sheet: Column) -> Column:
+    """The sheet's name with its missing and extra columns, or null if it has none."""
+    fault = F.struct(sheet.alias("sheet"), "missing_columns", "extra_columns")
+    return F.when(~_has_right_columns(), fault)
 
-def _checksum_status() -> Column:
+
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add the ``sha256`` of each file's content, unless it came with the file."""
+    given = [F.col("sha256")] if "sha256" in files.columns else []
+    digest = F.coalesce(*given, F.sha2("content", 256), F.sha2(F.lit(""), 256))
+    return files.withColumn("sha256", digest)
+
+
+def checksum_status() -> Column:
     return (
         F.when(F.isnull("declared_sha256"), "UNDECLARED")
-        .when(F.lower("declared_sha256") == F.sha2(_content(), 256), "MATCH")
+        .when(F.lower("declared_sha256") == F.col("sha256"), "MATCH")
         .otherwise(MISMATCH)
     )
 
 
+def _passes() -> Column:
+    return _has_right_columns() & (checksum_status() != MISMATCH)
+
+
 def schema_gate(files: DataFrame) -> DataFrame:
     """For each file, the source columns that its header lacks and the names it should not have."""
-    return _with_header(files).select(*_FILE, "missing_columns", "extra_columns", "accepted")
+    accepted = _has_right_columns().alias("accepted")
+    return _with_header(files).select(*_FILE, "missing_columns", "extra_columns", accepted)
 
 
 def checksum_gate(files: DataFrame) -> DataFrame:
     """For each file, its size and whether it is what its sender declared."""
-    size = F.octet_length(_content()).cast("bigint")
-    return files.select(*_FILE, size.alias("size_bytes"), _checksum_status().alias("status"))
+    size = F.octet_length(_content()).cast("bigint").alias("size_bytes")
+    return with_digest(files).select(*_FILE, size, checksum_status().alias("status"))
+
+
+def accepted_files(files: DataFrame) -> DataFrame:
+    """The files that pass both gates, with the ``places`` of their columns."""
+    return _with_header(with_digest(files)).where(_passes()).select(*_FILE, _places())
 
 
-def read_sheets(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Everything that was delivered, with its ``outcome``.
+def read_sheets(files: DataFrame, more_lines: DataFrame | None = None) -> DataFrame:
+    """Everything that was delivered, with its ``outcome``, from one reading of the files.
 
-    A *refused* file gives one row with the reasons. Each non-empty data line of any other file
-    gives one row: *loaded*, with its eight cells, or *quarantined*, with its ``line_text``.
+    Each file gives a *header* row with what the gates found. Each non-empty data line of an accepted
+    file gives one more: *loaded*, with its eight cells, or *quarantined*, with its ``line_text``.
+    ``more_lines`` are the numbered lines of files that were too large to come as one value.
     """
-    is_large = F.octet_length(_content()) > large_file_bytes
-    lines = stacked(
-        _numbered_lines(files.where(~is_large)),
-        _numbered_lines(files.where(is_large)).repartition("sheet_no", "source_row_number"),
-    )
+    lines = _numbered_lines(files)
+    if more_lines is not None:
+        large = accepted_files(files.where(F.isnotnull("sha256")))
+        lines = stacked(lines, lookup(more_lines.where("line != ''"), large, "sheet_no", "inner"))
     line = F.col("line")
     # Only a line with quotes needs the pattern; the others split at every comma.
     unquoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_TEXT))
     cells = F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_GOOD_LINE), unquoted)
     is_good = F.size("cells").eqNullSafe(len(SHEET_HEADER))
-    outcome = F.when(F.isnotnull("refusal"), REFUSED).when(is_good, LOADED).otherwise(QUARANTINED)
+    outcome = F.when(F.isnotnull("gates"), HEADER).when(is_good, LOADED).otherwise(QUARANTINED)
 
     def value(title: str) -> Column:
         cell = F.element_at("cells", F.col("places")[title])
@@ -104,35 +128,43 @@ def read_sheets(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
         line_id().alias("source_line_id"),
         *named({name: value(title) for title, name in SHEET_HEADER.items()}),
         F.when(~is_good, line).alias("line_text"),
-        "refusal.*",
+        "gates",
         outcome.alias("outcome"),
     )
 
 
-def assemble_sheets(headers: DataFrame, cells: DataFrame) -> DataFrame:
-    """The same as :func:`read_sheets`, for sheets that come as a header and loose cells.
-
-    A row with a cell outside the eight titled columns is quarantined.
-    """
-    accepted, is_good = schema_gate(headers).where("accepted").select("sheet_no"), F.col("is_good")
-    rows = (
-        lookup(cells, accepted, "sheet_no", "inner")
-        .groupBy(*_FILE, "source_row_number")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("column", "title", "text"))).alias("cells"),
-            F.bool_and(F.col("title").isin(*SHEET_HEADER).eqNullSafe(True)).alias("is_good"),
-        )
-        .withColumn("by_title", F.when(is_good, F.map_from_arrays("cells.title", "cells.text")))
+def verdicts(files: DataFrame, kind: str) -> DataFrame:
+    """Each file's verdict, the first that applies, with its reasons or else its number of lines."""
+    verdict = (
+        F.when(checksum_status() == MISMATCH, "CHECKSUM_MISMATCH")
+        .when(~F.col("readable").eqNullSafe(True), "UNREADABLE")
+        .when(F.size("wrong_sheets") > 0, "WRONG_COLUMNS")
+        .otherwise(ACCEPTED)
     )
-    lines = rows.select(
-        *_FILE,
-        "source_row_number",
-        line_id().alias("source_line_id"),
-        *(F.col("by_title")[title].alias(name) for title, name in SHEET_HEADER.items()),
-        F.when(~is_good, F.array_join("cells.text", ",")).alias("line_text"),
-        F.when(is_good, LOADED).otherwise(QUARANTINED).alias("outcome"),
+    return files.select(
+        F.lit(kind).alias("kind"),
+        "file_no",
+        "file_name",
+        verdict.alias("verdict"),
+        F.when(verdict == ACCEPTED, F.col("line_count")).alias("line_count"),
+        "declared_sha256",
+        "sha256",
+        F.when(verdict == "WRONG_COLUMNS", F.col("wrong_sheets")).alias("wrong_sheets"),
     )
-    return stacked(read_sheets(headers), lines)
+
+
+def file_verdicts(rows: DataFrame) -> DataFrame:
+    """The :func:`verdicts` on the files behind rows of :func:`read_sheets`."""
+    counts = rows.where(F.col("outcome") == LOADED).groupBy("sheet_no").count()
+    files = rows.where(F.col("outcome") == HEADER).join(counts, "sheet_no", "left")
+    described = files.select(
+        F.col("sheet_no").alias("file_no"),
+        F.col("source_sheet").alias("file_name"),
+        "gates.*",
+        F.lit(True).alias("readable"),
+        F.coalesce("count", F.lit(0)).alias("line_count"),
+    )
+    return verdicts(described, "CSV")
 
 
 def malformed_lines(files: DataFrame) -> DataFrame:
@@ -141,22 +173,30 @@ def malformed_lines(files: DataFrame) -> DataFrame:
     return quarantined.select(*_FILE, "source_row_number", "line_text")
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    """Data lines with the ``places`` of their file's columns, or a file's one ``refusal``."""
-    judged = _with_header(files).withColumn("checksum_status", _checksum_status())
-    passes = F.col("accepted") & (F.col("checksum_status") != MISMATCH)
+def _places() -> Column:
     places = {title: F.array_position("names", title).cast("int") for title in SHEET_HEADER}
-    reasons = F.struct("missing_columns", "extra_columns", "checksum_status")
+    return F.struct(*named(places)).alias("places")
+
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """Data lines with the ``places`` of their file's columns, and a row of ``gates`` per file."""
+    wrong_sheets = F.array_compact(F.array(header_fault(F.col("source_sheet"))))
     one_line_end = F.replace("content", F.lit("\r\n"), F.lit("\n"))
-    split = judged.select(
+    split = _with_header(with_digest(files)).select(
         *_FILE,
-        F.struct(*named(places)).alias("places"),
-        F.when(~passes, reasons).alias("refusal"),
-        F.when(passes, F.split(one_line_end, "\n")).alias("lines"),
+        _places(),
+        F.struct("declared_sha256", "sha256", wrong_sheets.alias("wrong_sheets")).alias("gates"),
+        F.split(F.when(_passes(), one_line_end).otherwise(""), "\n").alias("lines"),
     )
-    numbered = F.posexplode_outer("lines").alias("index", "line")
+    is_header = F.col("index") == 0
     return (
-        split.select(*_FILE, "places", "refusal", numbered)
-        .where(F.isnull("line") | ((F.col("index") > 0) & (F.col("line") != "")))
-        .withColumn("source_row_number", F.col("index").cast("bigint") + 1)
+        split.select(*_FILE, "places", "gates", F.posexplode_outer("lines").alias("index", "line"))
+        .where(is_header | (F.col("line") != ""))
+        .select(
+            *_FILE,
+            "places",
+            F.when(is_header, F.col("gates")).alias("gates"),
+            F.when(~is_header, F.col("line")).alias("line"),
+            (F.col("index").cast("bigint") + 1).alias("source_row_number"),
+        )
     )

@@ -1,64 +1,126 @@
-"""Load delivered sheets into one raw table, setting aside what cannot be trusted."""
+"""Load delivered sheets and workbooks into one raw table, setting aside what cannot be trusted.
+
+A run that publishes nothing leaves the earlier raw table current, and writes what it found to the
+subfolder ``refused`` of its output instead.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.errors import MissingInput
-from tillbook.operators import sheets
-from tillbook.schema import LINEAGE
-from tillbook.sources.deliveries import DELIVERY_COLUMNS, read_files
+from tillbook.operators import sheets, worksheets
+from tillbook.schema import FAIL, LINEAGE, PASS
+from tillbook.sources.deliveries import DELIVERY_COLUMNS, WORKBOOK_COLUMNS, Sheets
 from tillbook.sources.lines import INGESTED_TYPES, require_columns
-from tillbook.sources.workbooks import read_worksheets
 from tillbook.toolkit.folders import Folder, new_version
+from tillbook.toolkit.parallel import run_together
+from tillbook.toolkit.reshape import stacked
+from tillbook.toolkit.scratch import materialize
 
-COLUMNS_BY_OUTCOME = {
-    sheets.LOADED: tuple(INGESTED_TYPES),
-    sheets.QUARANTINED: (*LINEAGE, "line_text"),
-    sheets.REFUSED: (
-        "sheet_no",
-        "source_sheet",
-        "missing_columns",
-        "extra_columns",
-        "checksum_status",
-    ),
-}
+REFUSED_RUNS = "refused"
+VERDICTS = "verdicts"
+_REASONS = ("declared_sha256", "sha256", "wrong_sheets")
 
 
 @dataclass(frozen=True)
 class Ingested:
-    """The good lines, the malformed lines of accepted files, and the files refused whole."""
+    """The good lines, the malformed lines of accepted files, and the verdict on every file."""
 
     loaded: DataFrame
     quarantined: DataFrame
-    refused: DataFrame
+    verdicts: DataFrame
 
+    @property
+    def refused(self) -> DataFrame:
+        return self.verdicts.where(F.col("verdict") != sheets.ACCEPTED)
 
-def ingest_sheets(files: DataFrame, output: str) -> Ingested:
-    """Check and read delivered CSV ``files``."""
-    require_columns(files.columns, DELIVERY_COLUMNS)
-    if files.isEmpty():
+
+def ingest_sheets(delivered: Sheets | DataFrame, output: str) -> Ingested:
+    """Check and read CSV files, and publish the lines of those accepted, if any is."""
+    delivered = _checked_sheets(delivered)
+    if delivered.files.isEmpty():
         raise MissingInput("no sheet was delivered")
-    return _store(sheets.read_sheets(files), output)
-
-
-def ingest_workbooks(spark: SparkSession, path: str, output: str) -> Ingested:
-    """Check and read the worksheets of a workbook, or of all that match a ``path`` with ``*``."""
-    source = Folder(spark, path)
-    files = read_files(source.parent, source.name)
-    headers, cells = read_worksheets(files, name_files=not source.is_file())
-    return _store(sheets.assemble_sheets(headers, cells), output)
-
-
-def _store(rows: DataFrame, output: str) -> Ingested:
-    """One write sorts everything into three folders."""
-    spark, outcomes = rows.sparkSession, {}
-    with new_version(spark, output) as version:
-        rows.write.partitionBy("outcome").parquet((version / "ingest").path)
-        for outcome, columns in COLUMNS_BY_OUTCOME.items():
-            folder = version / "ingest" / f"outcome={outcome}"
-            folder.make()
-            outcomes[outcome] = spark.read.schema(rows.select(*columns).schema).parquet(folder.path)
-    return Ingested(**outcomes)
+    rows = sheets.read_sheets(*delivered)
+    publish = not sheets.accepted_files(delivered.files).isEmpty()
+    with new_version(rows.sparkSession, _target(output, publish)) as version:
+        stored = _store(rows, version)
+        return _finish(stored, sheets.file_verdicts(stored), tuple(INGESTED_TYPES), version)
+
+
+def ingest_workbooks(files: DataFrame, output: str) -> Ingested:
+    """Check and read workbooks, and publish the lines of those accepted, if any is."""
+    require_columns(files.columns, WORKBOOK_COLUMNS)
+    if files.isEmpty():
+        raise MissingInput("no workbook was delivered")
+    verdicts, lines = worksheets.read_workbooks(files)
+    publish = not verdicts.where(F.col("verdict") == sheets.ACCEPTED).isEmpty()
+    with new_version(files.sparkSession, _target(output, publish)) as version:
+        return _finish(_store(_as_loaded(lines), version), verdicts, lines.columns, version)
+
+
+def load_delivery(delivered: Sheets | DataFrame, workbooks: DataFrame, output: str) -> Ingested:
+    """Load CSV files and workbooks all or nothing, so that no build runs on part of its source.
+
+    The verdicts gain a ``load_status``: FAIL if any file is refused, and then no line is published.
+    In the raw table, the worksheets follow the CSV sheets.
+    """
+    spark, delivered = workbooks.sparkSession, _checked_sheets(delivered)
+    require_columns(workbooks.columns, WORKBOOK_COLUMNS)
+    (last_sheet,) = delivered.files.agg(F.max("sheet_no")).first()
+    if last_sheet is None and workbooks.isEmpty():
+        raise MissingInput("no file was delivered")
+    rows, books = run_together(
+        spark,
+        lambda: materialize(sheets.read_sheets(*delivered)),
+        lambda: worksheets.read_workbooks(workbooks, sheets_before=last_sheet or 0),
+    )
+    verdicts = materialize(stacked(sheets.file_verdicts(rows), books.verdicts))
+    publish = verdicts.where(F.col("verdict") != sheets.ACCEPTED).isEmpty()
+    verdicts = verdicts.withColumn("load_status", F.lit(PASS if publish else FAIL))
+    rows = stacked(rows, _as_loaded(books.lines.select(*INGESTED_TYPES))).where(F.lit(publish))
+    with new_version(spark, _target(output, publish)) as version:
+        return _finish(_store(rows, version), verdicts, tuple(INGESTED_TYPES), version)
+
+
+def without_reasons(verdicts: DataFrame) -> DataFrame:
+    return verdicts.drop(*_REASONS)
+
+
+def _checked_sheets(delivered: Sheets | DataFrame) -> Sheets:
+    delivered = delivered if isinstance(delivered, Sheets) else Sheets(delivered)
+    require_columns(delivered.files.drop("sha256").columns, DELIVERY_COLUMNS)
+    return delivered
+
+
+def _target(output: str, publish: bool) -> str:
+    return output if publish else f"{output.rstrip('/')}/{REFUSED_RUNS}"
+
+
+def _as_loaded(lines: DataFrame) -> DataFrame:
+    no_text = F.lit(None).cast("string")
+    return lines.withColumns({"line_text": no_text, "outcome": F.lit(sheets.LOADED)})
+
+
+def _store(rows: DataFrame, version: Folder) -> DataFrame:
+    """One write sorts the rows into a folder for each outcome."""
+    folder = version / "ingest"
+    rows.write.partitionBy("outcome").parquet(folder.path)
+    (folder / f"outcome={sheets.LOADED}").make()
+    return version.spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def _finish(
+    stored: DataFrame, verdicts: DataFrame, columns: Sequence[str], version: Folder
+) -> Ingested:
+    path, outcome = (version / VERDICTS).path, F.col("outcome")
+    verdicts.write.json(path, ignoreNullFields=False)
+    return Ingested(
+        loaded=stored.where(outcome == sheets.LOADED).select(*columns),
+        quarantined=stored.where(outcome == sheets.QUARANTINED).select(*LINEAGE, "line_text"),
+        verdicts=version.spark.read.schema(verdicts.schema).json(path),
+    )

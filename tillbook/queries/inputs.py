@@ -28,6 +28,11 @@ def sheet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "sheet_files"))
 
 
+def workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered workbooks, one per row."""
+    return spark.read.parquet(table_path(data_dir, "workbook_files"))
+
+
 def stored(spark: SparkSession, data_dir: str) -> Warehouse:
     """The ``stored_*`` tables, or the current tables if ``data_dir`` is the output of a build."""
     return Warehouse.open(spark, str(data_dir))

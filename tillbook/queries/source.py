@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import anomalies, profiling, sheets, sketches
-from tillbook.plans.ingest import ingest_sheets
+from tillbook.plans.ingest import ingest_sheets, ingest_workbooks, load_delivery, without_reasons
 from tillbook.plans.profile import profile_lines
-from tillbook.queries.inputs import invoice_lines, sheet_files
+from tillbook.queries.inputs import invoice_lines, sheet_files, workbook_files
 from tillbook.toolkit.scratch import scratch_path
 
 
@@ -26,6 +26,18 @@ def sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_sheets(sheet_files(spark, data_dir), scratch_path(spark)).loaded
 
 
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered workbooks; returns their lines with workbook, tab and row number."""
+    ingested = ingest_workbooks(workbook_files(spark, data_dir), scratch_path(spark))
+    return ingested.loaded.drop("sheet_no")
+
+
+def delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all sheets and workbooks, or none; returns each file's verdict and the load's status."""
+    delivered = sheet_files(spark, data_dir), workbook_files(spark, data_dir)
+    return without_reasons(load_delivery(*delivered, scratch_path(spark)).verdicts)
+
+
 def sheet_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed lines of accepted files, for their senders to correct."""
     return sheets.malformed_lines(sheet_files(spark, data_dir))

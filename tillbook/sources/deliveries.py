@@ -1,61 +1,164 @@
-"""Delivered files as a table with one row per file."""
+"""Delivered files as tables. No list of files passes through Python.
+
+The files of a folder are numbered in the order of their names. A file ``x.sha256``, as
+``sha256sum`` writes it, declares the checksum of ``x``. Subfolders are left alone, and names that
+start with a dot or an underscore are hidden, as everywhere in Spark.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-from fnmatch import fnmatchcase
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.errors import MissingInput
 from tillbook.toolkit.folders import Folder
-from tillbook.toolkit.joins import small_side
+from tillbook.toolkit.joins import lookup, small_side
+from tillbook.toolkit.ordering import dense_keys, so_far
 from tillbook.toolkit.reshape import stacked
+from tillbook.toolkit.scratch import materialize
 
 DELIVERY_COLUMNS = ("sheet_no", "source_sheet", "declared_sha256", "content")
+WORKBOOK_COLUMNS = ("workbook_no", "file_name", "declared_sha256", "content")
+CSV_FILES, WORKBOOK_FILES = "*.[cC][sS][vV]", "*.[xX][lL][sS][xX]"
+# A CSV file above this size is read in splits, by as many tasks as Spark gives any text file.
+LARGE_FILE_BYTES = 16 * 1024**2
+
+
+class Sheets(NamedTuple):
+    """CSV ``files``, one row each. A large one has only its header line as ``content``.
+
+    Its other lines are rows of ``more_lines``, and a further column gives its true ``sha256``, or an
+    empty text if that was not needed.
+    """
+
+    files: DataFrame
+    more_lines: DataFrame | None = None
+
+
+def read_sheets(spark: SparkSession, path: str, large_file_bytes: int = LARGE_FILE_BYTES) -> Sheets:
+    """CSV sheets, from a ``.parquet`` table of files or from a folder of ``*.csv`` files.
+
+    Content is read once, but for the checksum that a large file declares: that takes a second
+    reading in one task, and a file below 2 GB.
+    """
+    folder = Folder(spark, path)
+    if folder.name.endswith(".parquet"):
+        return Sheets(spark.read.parquet(path))
+    listing, whole = _listing(folder, CSV_FILES), _scan(folder, CSV_FILES, "binaryFile")
+    is_large = F.col("size") > large_file_bytes
+    small = whole.where(~is_large).select("name", F.col("content").cast("string"))
+    if listing.where(is_large).isEmpty():
+        return Sheets(_with_contents(listing, small).toDF(*DELIVERY_COLUMNS))
+
+    lines = _numbered(_scan(folder, CSV_FILES, "text").where(is_large))
+    number = F.col("source_row_number")
+    headers = lines.where(number == 1).select("name", F.col("line").alias("content"))
+    declared = listing.where(is_large & F.isnotnull("declared_sha256"))
+    (largest_declared,) = declared.agg(F.max("size")).first()
+    digests = whole.where(is_large & (F.col("size") <= (largest_declared or 0))).select(
+        "name", F.sha2("content", 256).alias("sha256")
+    )
+    large = materialize(headers.join(digests, "name", "left").fillna({"sha256": ""}))
+    files = _with_contents(listing, stacked(small, large))
+    more_lines = lookup(lines.where(number > 1), listing.select("name", "number"), "name")
+    return Sheets(
+        files.toDF(*DELIVERY_COLUMNS, "sha256"),
+        more_lines.select(F.col("number").alias("sheet_no"), number, "line"),
+    )
 
 
-def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """CSV sheets, from a ``.parquet`` table of files or from a folder of ``*.csv`` files."""
-    source = Folder(spark, path)
-    if source.name.endswith(".parquet"):
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Workbooks, from a ``.parquet`` table of files, a folder, or one ``.xlsx`` file or pattern."""
+    folder, pattern = Folder(spark, path), WORKBOOK_FILES
+    if folder.name.endswith(".parquet"):
         return spark.read.parquet(path)
-    sheets = read_files(source, "*.[cC][sS][vV]")
-    return sheets.withColumn("content", F.col("content").cast("string"))
+    if folder.name.lower().endswith(".xlsx"):
+        folder, pattern = folder.parent, folder.name
+    contents = _scan(folder, pattern, "binaryFile").select("name", "content")
+    return _with_contents(_listing(folder, pattern), contents).toDF(*WORKBOOK_COLUMNS)
 
 
-def read_files(folder: Folder, pattern: str) -> DataFrame:
-    """The matching files in the order of their names, with their bytes as ``content``.
+def _source(folder: Folder, pattern: str, kind: str) -> DataFrame:
+    """Spark lists a folder in one call, but would ask for each match of a glob by itself."""
+    if not folder.exists():
+        raise MissingInput(f"there is no folder {folder.path}")
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, "lineSep": "\n"}
+    return folder.spark.read.load(folder.path, kind, **options)
 
-    A file ``x.sha256``, as ``sha256sum`` writes it, declares the checksum of ``x``. Names that
-    start with a dot or an underscore are hidden, as everywhere in Spark.
+
+def _name_in(folder: Folder, url: Column) -> Column:
+    """The name of the file at ``url``, or null if it lies in a subfolder."""
+    steps = F.split(F.regexp_replace(url, r"\A[^/]*(//[^/]*)?/", ""), "/")
+    name = F.url_decode(F.replace(F.element_at(steps, -1), F.lit("+"), F.lit("%2B")))
+    return F.when(F.size(steps) == folder.depth() + 1, name).alias("name")
+
+
+def _scan(folder: Folder, pattern: str, kind: str) -> DataFrame:
+    """The rows of a file source with their file's ``name`` and ``size``, and their ``split``."""
+    rows = _source(folder, pattern, kind).select(
+        "*",
+        _name_in(folder, F.col("_metadata.file_path")),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split"),
+    )
+    return rows.where(F.isnotnull("name"))
+
+
+def _listing(folder: Folder, pattern: str) -> DataFrame:
+    """Each file's ``number``, ``name``, ``declared_sha256`` and, unless it is empty, ``size``.
+
+    A file of no bytes gives no row in any scan, and must be refused too. So the names are those of
+    Spark's own index of the folder, handed from one JVM object to another.
     """
-    present = folder.names()
-    names = [name for name in present if fnmatchcase(name, pattern) and name[0] not in "._"]
-    if not names:
-        raise MissingInput(f"there is no {pattern} in {folder.path}")
-    numbered = pa.table({"sheet_no": range(1, len(names) + 1), "source_sheet": names})
-    listing = folder.spark.createDataFrame(numbered)
-    if declarations := {f"{name}.sha256" for name in names}.intersection(present):
-        checksums = _contents(folder, declarations).select(
-            F.regexp_replace("source_sheet", r"\.sha256\z", "").alias("source_sheet"),
-            F.regexp_extract(F.col("content").cast("string"), r"\S+", 0).alias("declared_sha256"),
+    spark, urls = folder.spark, _source(folder, pattern, "text")._jdf.inputFiles()
+    index = spark._jsparkSession.createDataset(
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(urls),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    names = DataFrame(index.toDF(), spark).select(_name_in(folder, F.col("value"))).dropna()
+    declarations = _scan(folder, f"{pattern}.sha256", "binaryFile").select(
+        F.regexp_replace("name", r"\.sha256\z", "").alias("name"),
+        F.regexp_extract(F.col("content").cast("string"), r"\S+", 0).alias("declared_sha256"),
+    )
+    return materialize(
+        dense_keys(names, "name", "number")
+        .join(declarations, "name", "left")
+        .join(_scan(folder, pattern, "binaryFile").select("name", "size"), "name", "left")
+    )
+
+
+def _with_contents(listing: DataFrame, contents: DataFrame) -> DataFrame:
+    files = stacked(contents.join(small_side(listing), "name"), listing.where(F.isnull("size")))
+    return files.select("number", "name", "declared_sha256", *contents.drop("name").columns)
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    """Each ``line`` without its line end, and its number: its place in its split plus an offset."""
+    # The ids count up within a task. Once stored, they no longer depend on how the files are read.
+    lines = materialize(text.withColumn("id", F.monotonically_increasing_id()))
+    in_file = Window.partitionBy("name")
+    before = F.sum("lines").over(so_far(in_file.orderBy("split"))) - F.col("lines")
+    # The reader drops a byte-order mark of three bytes, and cannot say if the last line had an end.
+    ends_open = (F.sum("bytes").over(in_file) - F.col("size")) % 3 != 0
+    splits = (
+        lines.groupBy("name", "size", "split")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("id").alias("first_id"),
+            F.sum(F.octet_length("value") + 1).alias("bytes"),
+        )
+        .select(
+            "name",
+            "split",
+            (before + 1 - F.col("first_id")).alias("offset"),
+            F.when(ends_open, F.sum("lines").over(in_file)).alias("open_line"),
         )
-        listing = listing.join(checksums, "source_sheet", "left")
-    else:
-        listing = listing.withColumn("declared_sha256", F.lit(None).cast("string"))
-    contents = _contents(folder, names)
-    # Spark yields no row for a file of no bytes, and it must be refused too.
-    empty = listing.join(contents.select("source_sheet"), "source_sheet", "left_anti")
-    filled = contents.join(small_side(listing), "source_sheet")
-    return stacked(filled, empty).select(*DELIVERY_COLUMNS)
-
-
-def _contents(folder: Folder, names: Iterable[str]) -> DataFrame:
-    """The named files. Given the folder itself, Spark would also walk whatever lies below it."""
-    literal_names = (re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names)
-    files = folder.spark.read.load([(folder / name).path for name in literal_names], "binaryFile")
-    return files.select(F.substring_index("path", "/", -1).alias("source_sheet"), "content")
+    )
+    number, value = F.col("id") + F.col("offset"), F.col("value")
+    ends_in_crlf = value.endswith("\r") & ~number.eqNullSafe(F.col("open_line"))
+    line = F.when(ends_in_crlf, F.left(value, F.length(value) - 1)).otherwise(value)
+    return lookup(lines, splits, ["name", "split"]).select(
+        "name", number.alias("source_row_number"), line.alias("line")
+    )
