@@ -172,8 +172,17 @@ def assert_same_rows(actual, expected):
         ), f"{got} != {wanted}"
 
 
+def assert_promised_columns(result, query):
+    """Compare names and types with those that users of the query rely on, if any are fixed."""
+    listed = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8")
+    promised = dict(entry.split(": ") for entry in listed.splitlines())
+    columns = ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
+    assert columns == promised.get(query, columns)
+
+
 def assert_matches_sql(result, query, **tables):
     """Compare with the query's SQL over ``tables``, given as DataFrames or Parquet paths."""
+    assert_promised_columns(result, query)
     with duckdb.connect() as database:
         for name, table in tables.items():
             if isinstance(table, Path):

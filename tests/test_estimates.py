@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import awkward_tables, write_folder
 from tests.support import (
+    assert_promised_columns,
     assert_same_rows,
     current,
     day,
@@ -27,8 +28,11 @@ from tillbook.queries import inputs
 from tillbook.queries.catalog import QUERIES
 from tillbook.queries.statements import has_statement
 from tillbook.schema import LOCATIONS, PRODUCTS
+from tillbook.sources.table_set import TableSet
+from tillbook.toolkit.folders import current_version
 
-ESTIMATES = [name for name in QUERIES if not has_statement(name) and name != "business_findings"]
+EXACT = ("business_findings", "workbook_ingest", "delivery_load")
+ESTIMATES = [name for name in QUERIES if not has_statement(name) and name not in EXACT]
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +50,10 @@ def stored(spark, data_root):
     return inputs.stored(spark, data_root / "sf0.1")
 
 
+def stored_table(spark, output, name):
+    return TableSet.committed_in(current_version(spark, output)).read(name)
+
+
 def close_to(counts):
     return pytest.approx(counts, rel=0.05, abs=2)
 
@@ -99,6 +107,7 @@ def test_segments_are_tighter_than_revenue_grades_and_can_be_reused(spark, store
     assert scatter(labels) <= 0.9 * scatter(grades)
     reloaded = segments.SegmentModel.load(spark, output)
     assert rows(reloaded.assign(segmented.drop("segment"))) == rows(segmented)
+    assert stored_table(spark, output, segments.ASSIGNMENTS).count() == len(table) > 100
 
 
 def test_the_forecast_learns_a_weekly_pattern_without_seeing_the_test_weeks(spark, tmp_path):
@@ -127,6 +136,50 @@ def test_the_forecast_beats_a_constant_on_held_out_weeks(spark, stored, output):
     assert errors["model_error"] < errors["constant_error"]
 
 
+def test_a_five_year_old_day_affects_the_pattern_and_its_countrys_share(spark):
+    def forecast_with(*old_days):
+        origin = day("2024-06-30")
+        days = [("Norway", origin - datetime.timedelta(age), 100 + age % 5) for age in range(2000)]
+        daily = frame(spark, "country string, day date, revenue int", [*days, *old_days])
+        ahead = forecast.forecast(daily, origin).groupBy("country").sum("forecast_revenue")
+        return dict(rows(ahead))
+
+    usual, changed = forecast_with(), forecast_with(("Chile", day("2019-07-02"), 3))
+    assert changed["Chile"] > 0
+    assert sum(changed.values()) > usual["Norway"] + 0.01
+
+
+def test_with_half_a_million_sales_the_forecast_clearly_beats_a_constant(spark, output):
+    def draw(salt):
+        return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(10**6)) / 10**6
+
+    date = F.date_add(F.lit(day("2021-01-01")), (draw(1) * 1100).cast("int"))
+    demand = (1 - F.weekday(date) / 10) * (0.8 + 0.2 * F.cos(F.month(date) / 2))
+    fact = (
+        spark.range(1_000_000)
+        .where(draw(2) < demand)
+        .select(
+            date.cast("timestamp_ntz").alias("invoice_timestamp"),
+            (F.col("id") % 2).alias("location_key"),
+            F.exp(6 * draw(3)).cast("decimal(20,4)").alias("revenue"),
+        )
+    )
+    assert fact.where("invoice_timestamp < '2023-12-01'").count() >= 500_000
+    forecast.forecast_revenue(fact, frame(spark, LOCATIONS.ddl, [(0, "Peru"), (1, "Mali")]), output)
+    errors = document(spark, output, "forecast/errors.json")
+    assert errors["model_error"] <= 0.95 * errors["constant_error"]
+
+
+def test_snapshots_reach_back_to_the_first_order_unless_they_are_limited(spark):
+    fact = fact_frame(spark, [sale(1, at="2020-01-01"), sale(2, at="2024-01-01")])
+    assert rows(repeat_purchase.snapshots(fact, 0), "snapshot") == [(n,) for n in range(16)]
+    assert rows(repeat_purchase.snapshots(fact, -1, 1), "snapshot", "orders", "bought_again") == [
+        (-1, 2, False),
+        (0, 1, True),
+        (1, 1, False),
+    ]
+
+
 def area_under_curve(scores, outcomes):
     buyers, others = scores[outcomes], scores[~outcomes]
     return (np.sign(buyers[:, None] - others).mean() + 1) / 2
@@ -141,6 +194,7 @@ def test_the_repeat_model_beats_recency_without_seeing_the_outcome(spark, stored
     assert scores["recency_auc"] == pytest.approx(area_under_curve(-recency, outcomes))
     assert scores["model_auc"] > scores["recency_auc"]
     assert repeat_purchase.RepeatModel.load(spark, output).weights["recency_days"] < 0
+    assert stored_table(spark, output, repeat_purchase.PREDICTIONS).count() == len(chances) > 100
 
     last_date = stored.fact.agg(F.max("invoice_timestamp")).first()[0].date()
     is_known = F.col("invoice_timestamp").cast("date") <= last_date - datetime.timedelta(90)
@@ -164,6 +218,12 @@ def test_categories_follow_names_but_baskets_place_nameless_and_misnamed_product
         assert set(label.split(" / ")) == set(kinds[key % 3].split())
 
 
+def test_no_product_is_left_uncategorised_for_the_rarity_of_its_word(spark):
+    products = frame(spark, PRODUCTS.ddl, [(n, str(n), f"W{n // 2}") for n in range(12_000)])
+    assigned = categories.assign_categories(fact_frame(spark, []), products)
+    assert assigned.where("category_id > 0").count() == 12_000
+
+
 def test_categories_account_for_every_product_and_pound(spark, awkward):
     warehouse, report = inputs.stored(spark, awkward), QUERIES["product_categories"](spark, awkward)
     assert report.agg(F.sum("products"), F.sum("revenue")).first() == (
@@ -178,4 +238,5 @@ def test_estimates_cope_with_next_to_no_data(spark, tmp_path, name, size):
     tables = {table: records[:size] for table, records in awkward_tables().items()}
     tables["stored_fact"] = [sale(at="2020-01-01"), sale(at="2024-01-01")][:size]
     result = QUERIES[name](spark, str(write_folder(tmp_path, tables)))
+    assert_promised_columns(result, name)
     assert all(None not in row for row in rows(result.drop("total_revenue", "best_seller")))
