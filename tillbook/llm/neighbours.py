@@ -22,7 +22,7 @@ from tillbook.toolkit.joins import lookup
 _NODES = pa.schema(
     {
         "dimension": pa.int32(),
-        "shard": pa.int64(),
+        "shard": pa.int32(),
         "node": pa.int32(),
         "vec_ids": pa.list_(pa.int64()),
         "vector": pa.list_(pa.float64()),
@@ -58,7 +58,9 @@ def build_index(
         ]
         return pa.table(columns, _NODES)
 
-    shards = rows.groupBy("dimension", "shard")
+    # Hashing would give some tasks several shards and others none.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = rows.repartitionById(tasks, "shard").groupBy("dimension", "shard")
     return end_phase(shards.applyInArrow(index_shard, from_arrow_schema(_NODES)))
 
 
@@ -117,7 +119,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _dealt(rows: DataFrame, size: int, part: str) -> DataFrame:
     """The distinct rows, each with the number of its ``part`` among those of its dimension."""
     parts = rows.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias("parts"))
-    number = F.pmod(F.xxhash64("vec_id", "vector"), F.col("parts"))
+    number = F.pmod(F.xxhash64("vec_id", "vector"), F.col("parts")).cast("int")
     numbered = lookup(rows.distinct(), parts, "dimension", keys_from=rows)
     return numbered.select(*rows.columns, number.alias(part))
 
@@ -125,7 +127,7 @@ def _dealt(rows: DataFrame, size: int, part: str) -> DataFrame:
 def _sent_to_each(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
     """The rows once for each ``part`` into which the others of their dimension are dealt."""
     last = others.groupBy("dimension").agg(F.max(part).alias("last"))
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), "last")).alias(part)
+    every = F.explode(F.sequence(F.lit(0), "last")).alias(part)
     return lookup(rows, end_phase(last), "dimension", "inner").select(*rows.columns, every)
 
 
