@@ -14,7 +14,8 @@ TOKEN = "3fa9c1d07be54268a0c9e7d1b2f4a6c8e0d2b4f6"
 
 
 def described(records):
-    return [(n, text, None, ("a", "b", None)[(n or 0) % 3], text and len(text) or None) for n, text in records]
+    sources = ("a", "b", None)
+    return [(n, text, None, sources[(n or 0) % 3], len(text or "") or None) for n, text in records]
 
 
 @pytest.fixture

@@ -100,7 +100,7 @@ def test_the_query_flags_just_the_sample_documents_that_quote_an_item(spark, dat
         return [(n, " ".join(re.findall(r"\w+", text.casefold()))) for n, text in texts]
 
     folder = str(data_root / "sf0.01")
-    items = plain("benchmark", "item_id")
-    quoting = [(n, any(item in text for _, item in items)) for n, text in plain("documents", "doc_id")]
+    items, texts = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    quoting = [(n, any(item in text for _, item in items)) for n, text in texts]
     assert rows(queries.benchmark_leaks(spark, folder), "doc_id", "contaminated") == quoting
     assert any(flag for _, flag in quoting)

@@ -20,9 +20,12 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+KNOWN = [(name, bigrams(text)) for name, text in TEMPLATES]
+
+
 def best_by_brute_force(text):
     own = bigrams(text)
-    dices = [(name, 2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t)))) for name, t in TEMPLATES]
+    dices = [(name, 2 * len(own & other) / (len(own) + len(other))) for name, other in KNOWN]
     return min(dices, key=lambda hit: (-hit[1], hit[0]))
 
 
@@ -45,7 +48,7 @@ def test_licences_are_found_inside_other_text_and_nowhere_else(spark):
         LONGEST["BSD-2-Clause"].replace("\n", "\r\n"): ["BSD-2-Clause"],
         LONGEST["BSD-3-Clause"].replace("the copyright holder", "Acme"): ["BSD-3-Clause"],
         LONGEST["LGPL-3.0"]: ["LGPL-3.0"],
-        "Ours. All rights reserved. Released under the MIT licence.": ["All-Rights-Reserved", "MIT"],
+        "Hi. All rights reserved. Released under the MIT licence.": ["All-Rights-Reserved", "MIT"],
         f"{prose(4, 60_000)}\nLICENSED UNDER CC BY-NC 4.0": ["CC-BY-NC-4.0"],
         "// SPDX-License-Identifier: GPL-2.0": ["GPL-2.0"],
         "This work is licensed under the Acme License.": ["Other"],
@@ -54,7 +57,8 @@ def test_licences_are_found_inside_other_text_and_nowhere_else(spark):
     records = [*enumerate(cases), (0, next(iter(cases))), (None, "All rights reserved")]
     scanned = scan_licences(documents(spark, records + odd_records()))
     expected = dict(enumerate(cases.values())) | {n: [] for n, _ in odd_records()}
-    assert mapping(scanned, "doc_id", "licences.licence") == expected | {None: ["All-Rights-Reserved"]}
+    expected[None] = ["All-Rights-Reserved"]
+    assert mapping(scanned, "doc_id", "licences.licence") == expected
     assert scanned.count() == len(records + odd_records())
     assert not re.search("Python|Arrow|UDF|Join", plan_of(scanned))
 

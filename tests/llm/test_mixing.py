@@ -72,7 +72,8 @@ def test_long_and_short_documents_have_the_same_chance(spark):
 
 
 def test_the_mix_repeats_rows_as_planned(spark):
-    records = [(1, "a b", None), (1, "a b", None), (2, "c", "unlisted"), (3, "d", "zero"), (4, "", None)]
+    records = [(1, "a b", None), (1, "a b", None), (4, "", None)]
+    records += [(2, "c", "unlisted"), (3, "d", "zero")]
     docs, weights = sourced(spark, records), weighing(spark, (None, 0.5), ("zero", 0.0), ("x", 9.0))
     plan = plan_mix(docs, weights, total_share=5)
     assert rows(plan, "doc_id", "target", "copies") == [

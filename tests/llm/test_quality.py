@@ -45,7 +45,8 @@ def test_the_machine_learns_an_interaction_that_no_linear_model_can():
 def test_unseen_documents_are_judged_rightly_and_odd_ones_get_a_score(spark):
     made_up = [(n, made_up_text(n)) for n in range(200)]
     docs = documents(spark, [*made_up, made_up[0], (None, made_up[0][1]), *odd_records()])
-    labels = [*((n, 1 - n % 2) for n in range(100)), (0, 1), (1, 1), (150, None), (None, 1), (999, 0)]
+    labels = [(n, 1 - n % 2) for n in range(100)]
+    labels += [(0, 1), (1, 1), (150, None), (None, 1), (999, 0)]
     model = fit_quality(docs, labelled(spark, labels), max_rows=80)
     scored = score_quality(docs, model)
     scores = mapping(scored, "doc_id", "score")
@@ -87,4 +88,5 @@ def test_the_query_is_accurate_on_held_out_labels_and_never_sees_them(spark, dat
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     disguised = docs.withColumns({"lang": F.lit("xx"), "source": F.lit("elsewhere")})
     model = queries.quality_model(disguised, labels.withColumn("quality", flipped))
-    assert rows(score_quality(disguised, model), "doc_id", "score") == rows(scored, "doc_id", "score")
+    rescored = score_quality(disguised, model)
+    assert rows(rescored, "doc_id", "score") == rows(scored, "doc_id", "score")

@@ -20,7 +20,7 @@ def made_up(length, alphabet=string.ascii_letters + string.digits, seed=0):
 
 
 HEX = made_up(40, "0123456789abcdef")
-FENCE = "-" * 5
+FENCE = "-----{} RSA PRIVATE KEY-----"
 SECRETS = [
     ('é😀 token = "{}" and on', HEX),
     ("password={}. Next", HEX[:18]),
@@ -30,7 +30,7 @@ SECRETS = [
     ('"Authorization: Bearer {}"', made_up(48)),
     ("myApplicationClientSecret={}", made_up(32)),
     ('url = "mysql://admin:{}@db.invalid/main"', made_up(12, seed=1)),
-    ("a\n{}\nb", f"{FENCE}BEGIN RSA PRIVATE KEY{FENCE}\n{made_up(640)}\n{FENCE}END RSA PRIVATE KEY{FENCE}"),
+    ("a\n{}\nb", "\n".join([FENCE.format("BEGIN"), made_up(640), FENCE.format("END")])),
 ]
 LOOKALIKES = [
     f"commit {HEX} fixes it",
@@ -90,6 +90,11 @@ def test_a_long_dump_of_keys_is_masked_to_its_end(spark, forest):
     assert [finding.start for finding in row.findings] == list(range(10, len(text), 44))
 
 
+def test_a_blob_of_megabytes_is_one_candidate(spark, forest):
+    scanned = scan_secrets(documents(spark, [(1, made_up(1000) * 2000)]), forest)
+    assert rows(scanned, "n_candidates") == [(1,)]
+
+
 def test_reviewed_candidates_teach_a_forest_of_ones_own(spark):
     texts = [f"{('licence', 'token')[n % 2]}={made_up(24, '0123456789AB', n)}" for n in range(80)]
     docs = documents(spark, enumerate(texts))

@@ -54,7 +54,8 @@ def corpus():
 
 @pytest.mark.parametrize(("radius", "seed"), [(0, 0), (1, 0), (3, 1), (4, 0), (4, 1)])
 def test_some_mask_hides_any_set_of_bits_within_the_radius(radius, seed):
-    differences = np.array([sum(c) for c in combinations([1 << b for b in range(64)], radius)], "u8")
+    choices = combinations([1 << bit for bit in range(64)], radius)
+    differences = np.array([sum(bits) for bits in choices], np.uint64)
     for mask in covering_masks(radius, seed):
         differences = differences[differences & np.uint64(mask % 2**64) != 0]
     assert len(differences) == 0

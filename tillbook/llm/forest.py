@@ -45,9 +45,8 @@ def fit_forest(examples: DataFrame, trees: int, depth: int, max_rows: int, seed:
         raise ValueError("a forest needs examples of both labels")
     spark = examples.sparkSession
     sample = spark.createDataFrame(drawn).coalesce(1)
-    learner = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", minInstancesPerNode=2, seed=seed
-    )
+    learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
+    learner.setFeatureSubsetStrategy("0.5").setMinInstancesPerNode(2)
     model = learner.fit(sample.withColumn("features", array_to_vector("features")))
     with short_lived_scratch():
         path = f"{scratch_path(spark)}/forest"

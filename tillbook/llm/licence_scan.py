@@ -25,6 +25,7 @@ from tillbook.llm.licence_templates import standard_templates
 
 # Templates travel to the executors inside the query plan, so their size is bounded.
 MAX_TEMPLATE_CHARACTERS = 4 * 1024**2
+_TEMPLATES = "array<struct<licence string, bigrams array<string>>>"
 _LINE_END = r"\R"
 _SENTENCE_END = r"\R|(?<=[.!?])\s"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -48,19 +49,20 @@ def scan_licences(
 ) -> DataFrame:
     """Add or replace ``licences``: each ``licence`` found and its best ``dice``, best first.
 
-    ``templates`` are pairs of a licence and a wording of it, by default the library's own. A passage
-    stands for the one template that it is most like, if that reaches ``min_dice``. Ties go to the
-    first licence by name. A null text, and any passage or template of fewer than two words, matches
-    nothing. Every row is scanned whole and by itself, so ids and repeats do not matter, and nothing
-    is shuffled.
+    ``templates`` are pairs of a licence and a wording of it, by default the library's own. A
+    passage stands for the one template that it is most like, if that reaches ``min_dice``. Ties go
+    to the first licence by name. A null text, and any passage or template of fewer than two words,
+    matches nothing. Every row is scanned whole and by itself, so ids and repeats do not matter, and
+    nothing is shuffled.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    known = _with_bigrams(docs.sparkSession, standard_templates() if templates is None else templates)
+    templates = standard_templates() if templates is None else templates
+    known = _with_bigrams(docs.sparkSession, templates)
     ratio = min_dice / (2 - min_dice) - _SLACK
     vocabulary = {bigram for template in known for bigram in template["bigrams"]}
     signatures = {bigram for template in known for bigram in _signature(template["bigrams"], ratio)}
-    table = F.from_json(F.lit(json.dumps(known)), "array<struct<licence string, bigrams array<string>>>")
+    table = F.from_json(F.lit(json.dumps(known)), _TEMPLATES)
 
     def may_match(text: Column) -> Column:
         return F.exists(word_bigrams(text), lambda bigram: bigram.isin(sorted(signatures)))
@@ -81,8 +83,8 @@ def _with_bigrams(spark: SparkSession, templates: Sequence[tuple[str, str]]) ->
         raise ValueError(f"templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
     columns = [pa.array([template[n] for template in templates], pa.string()) for n in (0, 1)]
     table = spark.createDataFrame(pa.table(columns, ["licence", "text"])).dropna()
-    described = table.select("licence", F.array_distinct(word_bigrams(F.col("text"))).alias("bigrams"))
-    return [row.asDict() for row in described.collect() if row.bigrams]
+    bigrams = F.array_distinct(word_bigrams(F.col("text"))).alias("bigrams")
+    return [row.asDict() for row in table.select("licence", bigrams).collect() if row.bigrams]
 
 
 def _signature(bigrams: list[str], ratio: float) -> list[str]:

@@ -42,9 +42,9 @@ SENTENCES = {
 }
 # The header that the GNU licences ask for.
 GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either {version} of the License, or (at your option)
-any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either {version} of the License, or (at your
+option) any later version.
 
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for

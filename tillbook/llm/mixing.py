@@ -48,13 +48,13 @@ def plan_mix(
     The sources share ``total_share`` times all words by their ``weight``. A target stops at
     ``max_repeats`` times the source's size, and the excess is shared again among the others. The
     words taken from a source differ from its target by less than one of its documents, and every
-    document is taken ``target / source_size`` times on average. ``fan_in`` is the size of the groups
-    in the tree, so a task never holds more of a source however large that is.
+    document is taken ``target / source_size`` times on average. ``fan_in`` is the size of the
+    groups in the tree, so a task never holds more of a source however large that is.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` in words, ``source_size``, the
-    source's ``target``, ``copies`` and the words ``taken``. Null is a source like any other. Nothing
-    is taken from a source without a positive weight, nor a document without words, and weights that
-    are listed twice add up. Repeated rows are decided together, as if they were one document.
+    source's ``target``, ``copies`` and the words ``taken``. Null is a source like any other.
+    Nothing is taken from a source without a positive weight, nor a null text or one without words.
+    Weights that are listed twice add up. Repeated rows are decided together, like one document.
     """
     planned = _planned(docs, weights, total_share, max_repeats, seed, fan_in)
     return planned.select(
@@ -82,7 +82,8 @@ def mix(
     taken = planned.where(F.col("copies") > 0).select(*_UNIT, "copies")
     rows = docs.select(*_unit(), F.struct("*").alias("row")).join(taken, _UNIT)
     repeated = rows.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return repeated.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
+    numbered = F.col("row").withField("copy", F.col("copy")).alias("row")
+    return repeated.select(numbered).select("row.*")
 
 
 def _origin() -> Column:
@@ -115,8 +116,9 @@ def _planned(
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = lookup(units, sources, "origin").withColumn("rate", rate)
 
-    fraction = F.struct("identity", words.alias("words"), (words * (F.col("rate") % 1)).alias("mass"))
-    entrants = rated.where(F.col("rate") % 1 > 0).select(
+    chance = F.col("rate") % 1
+    fraction = F.struct("identity", words.alias("words"), (words * chance).alias("mass"))
+    entrants = rated.where(chance > 0).select(
         "origin",
         F.pmod(F.xxhash64("identity", F.lit(seed)), F.col("leaves")).alias("node"),
         fraction.alias("open"),
@@ -190,7 +192,7 @@ def _pivot(state: Column, entrant: Column) -> Column:
             giver.withField("mass", mass - taker["words"]).alias("open"),
             F.concat(state["whole"], F.array(taker["identity"])).alias("whole"),
         )
-        emptied = F.struct(taker.withField("mass", mass).alias("open"), state["whole"].alias("whole"))
+        emptied = state.withField("open", taker.withField("mass", mass))
         return F.when(mass >= taker["words"], filled).otherwise(emptied)
 
     holder_takes = entrant["draw"] * (most - least) < holder["mass"] - least

@@ -77,7 +77,8 @@ class _Inventor(random.Random):
     def number(self) -> str:
         stamp = f"20{self.randint(10, 30)}-0{self.randint(1, 9)}-{self.randint(10, 28)}"
         address = ".".join(str(self.randrange(256)) for _ in range(4))
-        return self.choice([stamp, address, *(self.letters(string.digits, n) for n in (10, 16, 19))])
+        serials = [self.letters(string.digits, length) for length in (10, 16, 19)]
+        return self.choice([stamp, address, *serials])
 
     def placed(self, value: str, names: list[str] | None = None) -> tuple[str, str, str]:
         """A value in running text, or given to one of the ``names``."""

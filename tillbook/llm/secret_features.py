@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -69,7 +70,8 @@ def candidate_features(value: Column, before: Column, after: Column, path: Colum
     def mentions(text: Column, words: Iterable[str], then: str = "") -> Column:
         return text.rlike(f"(?i){_any_of(words)}{then}")
 
-    characters = F.size(F.array_distinct(F.split(value, "")))
+    alphabet = F.split(F.lit(string.printable), "")
+    characters = F.size(F.filter(alphabet, lambda character: value.contains(character)))
     features = [
         length,
         share(_TRANSITION),

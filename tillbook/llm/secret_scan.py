@@ -31,7 +31,7 @@ def list_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 def fit_secret_forest(
     findings: DataFrame, trees: int = 20, depth: int = 10, max_rows: int = 100_000, seed: int = 0
 ) -> Forest:
-    """Learn ``is_secret`` from at most ``max_rows`` findings. Those without a label are left out."""
+    """Learn ``is_secret`` from at most ``max_rows`` findings, leaving out unlabelled ones."""
     features = candidate_features(*map(F.col, ("value", "before", "after", "path")))
     examples = findings.select(features.alias("features"), F.col("is_secret").alias("label"))
     return fit_forest(examples, trees, depth, max_rows, seed)
@@ -118,7 +118,8 @@ def _running_sums(numbers: Column) -> Column:
 
     def sum_up_to(number: Column, subtotals: Column) -> Column:
         strides = (number / _STRIDE).cast("int")
-        return total(subtotals, 0, strides) + total(numbers, strides * _STRIDE, number % _STRIDE + 1)
+        rest = total(numbers, strides * _STRIDE, number % _STRIDE + 1)
+        return total(subtotals, 0, strides) + rest
 
     skips = F.sequence(F.lit(0), F.size(numbers), F.lit(_STRIDE))
     return let(

@@ -78,9 +78,8 @@ def drop_near_duplicates(
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's ``doc_id`` and ``fingerprint``, and the identity of its group's ``keeper``."""
-    marked = end_phase(
-        docs.select(row_identity().alias("identity"), fingerprint(shingle_words).alias("fingerprint"))
-    )
+    value = fingerprint(shingle_words).alias("fingerprint")
+    marked = end_phase(docs.select(row_identity().alias("identity"), value))
     # From here on, any number of copies are one row.
     values = end_phase(marked.groupBy("fingerprint").agg(F.min("identity").alias("first")))
     labels = connected_components(spanning_links(values, max_distance))
