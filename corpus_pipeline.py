@@ -2,10 +2,10 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
-``TABLES`` is a folder with ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Each
-stage works on all that the one before it kept, which is stored in between, so a lost executor costs
-part of one stage at most. Nulls, empty and very long texts, repeated rows and empty tables get the
-results that the operators document; any further columns of the documents are passed along.
+``TABLES`` is a folder with ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``.
+Each stage works on all that the one before it kept, which is stored in between, so a lost executor
+costs part of one stage at most. Nulls, empty and very long texts, repeated rows and empty tables
+get the results that the operators document; any further columns of the documents are passed along.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ from tillbook.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. A null text is judged as an empty one."""
+    """Drop the documents that the classifier rejects: all of them, if no label vouches for any.
+
+    A null text is judged as an empty one.
+    """
     return keep_good(docs, quality_model(docs, read_table(spark, sf_dir, "labels")), MIN_QUALITY)
 
 
@@ -42,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a mask and correct ``n_chars``. Other rows stay exactly as they are."""
+    """Replace credentials by a mask and correct ``n_chars``. All other rows stay as they are."""
     forest = fit_secret_forest(starter_findings(spark))
     rows = docs.select("text", "source", F.struct("*").alias("row"))
     length = F.length("redacted").cast(docs.schema["n_chars"].dataType)
