@@ -68,7 +68,9 @@ def remove_repeats(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     texts = texts.withColumn("content", F.xxhash64("text"))
-    anchors = _mapped(texts, partial(_anchored, windows=windows), _ANCHORS)
+    # Salts depend on the batches, which must come out the same if a lost task is run again.
+    in_order = texts.sortWithinPartitions(*_DOCUMENT)
+    anchors = _mapped(in_order, partial(_anchored, windows=windows), _ANCHORS)
     uses = F.count("*").over(Window.partitionBy("anchor", "salt"))
     recurring = anchors.withColumn("uses", uses).where(F.col("recurs") | (F.col("uses") > 1))
     marked = _with_spans(texts, _by_document(recurring, "anchor"), "inner")
