@@ -43,7 +43,8 @@ def test_header_spelling_and_numeric_ids_are_accepted(spark):
 
 def test_the_profile_describes_the_lines_as_typed(spark):
     raw = standard_lines(spark, shop.LINES)
-    figures = profiling.profile_figures(profiling.sheet_figures(raw), profiling.distinct_figures(raw))
+    sheets, distinct = profiling.sheet_figures(raw), profiling.distinct_figures(raw)
+    figures = profiling.profile_figures(sheets, distinct)
     metrics = mapping(profiling.profile_metrics(figures), "metric", "metric_value")
     assert len(metrics) == 30
     assert {name: count for name, count in metrics.items() if count} == {

@@ -68,7 +68,7 @@ def test_a_build_writes_its_summaries(spark, built):
         "SALE": 7,
     }
     kpis = document(spark, built, "findings/kpis.json")
-    assert [repr(kpis[name]) for name in ("average_order_value_gbp", "total_orders")] == ["40.0", "5"]
+    assert repr([kpis["average_order_value_gbp"], kpis["total_orders"]]) == "[40.0, 5]"
     assert document(spark, built, EXPORT_MANIFEST)["tables"][FACT.name]["row_count"] == 7
 
 

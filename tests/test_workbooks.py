@@ -122,8 +122,8 @@ def read_with_a_tree_parser(content):
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def found(part, tag):
-        present = part in archive.namelist()
-        return ElementTree.fromstring(archive.read(part)).findall(f".//{{*}}{tag}") if present else []
+        xml = archive.read(part) if part in archive.namelist() else "<absent/>"
+        return ElementTree.fromstring(xml).findall(f".//{{*}}{tag}")
 
     def text_of(item):
         return "".join(piece.text or "" for piece in item.iterfind(".//{*}t"))
@@ -133,15 +133,17 @@ def read_with_a_tree_parser(content):
     formats = [style.get("numFmtId") for style in found("xl/styles.xml", "cellXfs/{*}xf")]
     from_1904 = any(p.get("date1904") for p in found("xl/workbook.xml", "workbookPr"))
     epoch = datetime.datetime(1904, 1, 1) if from_1904 else datetime.datetime(1899, 12, 30)
-    links = {x.get("Id"): x.get("Target") for x in found("xl/_rels/workbook.xml.rels", "Relationship")}
+    relationships = found("xl/_rels/workbook.xml.rels", "Relationship")
+    links = {link.get("Id"): link.get("Target") for link in relationships}
 
     def value_of(cell):
         stored, kind = cell.findtext("{*}v"), cell.get("t", "n")
         if kind == "inlineStr" or not stored:
             return text_of(cell)
+        if kind == "s":
+            return strings[int(stored)]
         if kind != "n":
-            as_boolean = str(stored == "1")
-            return strings[int(stored)] if kind == "s" else {"b": as_boolean, "str": stored}.get(kind)
+            return {"b": str(stored == "1"), "str": stored}.get(kind)
         if formats[int(cell.get("s", 0))] in {"14", "22", *dated}:
             return str(epoch + datetime.timedelta(seconds=round(float(stored) * 86_400)))
         return plain_decimal(stored)

@@ -28,7 +28,7 @@ def serial_to_text(days: Column, from_1904: Column) -> Column:
 
 
 def shortest_decimal(stored: Column) -> Column:
-    """The shortest decimal, without an exponent, that denotes the same double as a stored number."""
+    """The shortest decimal, without an exponent, for the double that a stored number denotes."""
     value = F.abs(stored.try_cast("double"))
     tries = [F.format_string(f"%.{places}e", value) for places in (14, 15, 16)]
     exact = F.coalesce(*(F.when(text.try_cast("double") == value, text) for text in tries))

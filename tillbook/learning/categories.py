@@ -33,7 +33,7 @@ SEED = 17
 
 
 def _shared_words(products: DataFrame) -> DataFrame:
-    """Each product's runs of letters and digits, with their ``uses`` if another product has them."""
+    """Each product's runs of letters and digits that another has too, with their ``uses``."""
     words = F.regexp_extract_all(F.upper("product_description"), F.lit(r"[\p{L}\p{N}]+"), 0)
     named = products.where(F.col("product_description") != NO_DESCRIPTION)
     listed = named.select("product_key", F.explode(F.array_distinct(words)).alias("word"))

@@ -44,7 +44,7 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def with_header_faults(sheets: DataFrame) -> DataFrame:
-    """Add the source columns that the header's ``names`` lack, and the names they should not have."""
+    """Add the source columns that the header's ``names`` lack, and those they should not have."""
     names, required = F.col("names"), F.lit(list(SHEET_HEADER))
 
     def is_extra(name: Column, index: Column) -> Column:
@@ -103,8 +103,8 @@ def accepted_files(files: DataFrame) -> DataFrame:
 def read_sheets(files: DataFrame, more_lines: DataFrame | None = None) -> DataFrame:
     """Everything that was delivered, with its ``outcome``, from one reading of the files.
 
-    Each file gives a *header* row with what the gates found. Each non-empty data line of an accepted
-    file gives one more: *loaded*, with its eight cells, or *quarantined*, with its ``line_text``.
+    Each file gives a *header* row with what the gates found. Each non-empty data line of an
+    accepted file gives one more: *loaded*, with its cells, or *quarantined*, with its text.
     ``more_lines`` are the numbered lines of files that were too large to come as one value.
     """
     lines = _numbered_lines(files)

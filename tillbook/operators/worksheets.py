@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import spreadsheet
 from tillbook.functions.text import empty_to_null, line_id, sentence
 from tillbook.operators import sheets
-from tillbook.schema import SHEET_HEADER
+from tillbook.schema import LINEAGE, SHEET_HEADER
 from tillbook.sources.archives import xml_parts
 from tillbook.toolkit.joins import lookup, small_side
 from tillbook.toolkit.ordering import dense_keys, so_far
@@ -31,7 +31,8 @@ _MAX_ROWS = 2**20
 
 # The parts of the format that are needed, as Spark types. Attributes start with an underscore.
 _WORKBOOK = (
-    "workbookPr struct<_date1904 string>, sheets struct<sheet array<struct<_name string, _id string>>>"
+    "workbookPr struct<_date1904 string>, "
+    "sheets struct<sheet array<struct<_name string, _id string>>>"
 )
 _LINKS = "Relationship array<struct<_Id string, _Type string, _Target string>>"
 _STYLES = (
@@ -137,8 +138,8 @@ def _text(item: Column) -> Column:
 
 def _shared_strings(parts: DataFrame) -> DataFrame:
     items = _elements(parts.where(F.col("part") == "xl/sharedStrings.xml"), "si")
-    read = items.withColumn("item", _parsed("xml", _TEXT))
-    return read.select(_BOOK, F.col("place").alias("string_no"), _text(F.col("item")).alias("string"))
+    read = items.withColumns({"item": _parsed("xml", _TEXT), "string_no": F.col("place")})
+    return read.select(_BOOK, "string_no", _text(F.col("item")).alias("string"))
 
 
 def _cells(parts: DataFrame, tabs: DataFrame, strings: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def _cells(parts: DataFrame, tabs: DataFrame, strings: DataFrame) -> DataFrame:
 
 
 def _filled_rows(cells: DataFrame) -> DataFrame:
-    """The rows with a value: their ``number``, ``texts`` by column, and the ``previous`` such row."""
+    """The rows with a value: their ``number``, ``texts`` by column, and the ``previous`` one."""
     filled = F.when(F.isnotnull("text"), F.struct("column", "text"))
     in_order = Window.partitionBy(*_TAB).orderBy("place")
     # A row without an address follows the one before it.
@@ -200,11 +201,12 @@ def _text_in(column: Column) -> Column:
 def _with_header(tabs: DataFrame, rows: DataFrame) -> DataFrame:
     """Add each worksheet's header ``names``, its faults, and its ``last_row`` with a value."""
     width = len(SHEET_HEADER)
-    titles = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda column: _text_in(column))
+    titles = F.transform(F.sequence(F.lit(1), F.lit(width)), _text_in)
     further = F.filter("texts", lambda cell: cell["column"] > width)["text"]
+    beside = F.when(F.size(further) > 0, F.struct("number", further.alias("texts")))
     found = rows.groupBy(*_TAB).agg(
         F.max(F.when(F.col("number") == 1, titles)).alias("titles"),
-        F.min(F.when(F.size(further) > 0, F.struct("number", further.alias("texts")))).alias("beside"),
+        F.min(beside).alias("beside"),
         F.max("number").alias("last_row"),
     )
     named_tabs = tabs.join(found, _TAB, "left").withColumn(
@@ -238,5 +240,5 @@ def _lines(rows: DataFrame, tabs: DataFrame) -> DataFrame:
         lookup(rows.where(F.col("number") > 1), described, _TAB, "inner")
         .withColumn("source_row_number", F.explode(F.sequence(F.col("previous") + 1, "number")))
         .withColumn("source_line_id", line_id())
-        .select("sheet_no", *_TAB, "source_sheet", "source_row_number", "source_line_id", *named(cells))
+        .select(*_TAB, *LINEAGE, "source_line_id", *named(cells))
     )

@@ -34,11 +34,11 @@ def profile_lines(raw: DataFrame, output: str) -> DataFrame:
         return write_profile(lines, measure_sheets(lines), version)
 
 
-def write_profile(lines: DataFrame, measured: Callable[[], DataFrame], version: Folder) -> DataFrame:
+def write_profile(lines: DataFrame, measure: Callable[[], DataFrame], version: Folder) -> DataFrame:
     """The work of :func:`profile_lines`, given :func:`measure_sheets` and an open version."""
     spark, folder = version.spark, version / "profile"
     sheets, distinct = run_together(
-        spark, measured, lambda: checkpoint(profiling.distinct_figures(lines))
+        spark, measure, lambda: checkpoint(profiling.distinct_figures(lines))
     )
     overview = profiling.by_sheet_of(sheets)
     metrics, *_ = run_together(

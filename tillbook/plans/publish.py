@@ -19,7 +19,7 @@ from tillbook.toolkit.reshape import calendar, stacked
 from tillbook.toolkit.scratch import checkpoint
 
 REVENUE_COLUMNS = {STAGING: "line_revenue", FACT: "revenue"}
-# A fact file has no more rows than this, and a small table is split no finer than a hundredth of it.
+# A fact file has about this many rows at most. A small table is split no finer than a hundredth.
 FACT_FILE_ROWS = 4_000_000
 
 
@@ -42,6 +42,7 @@ def complete_warehouse(tallied: DataFrame, tables: TableSet) -> dict[str, int]:
     spark = tallied.sparkSession
     sales, sold = cleaning.sales(tables.read(STAGING.name, STAGING.ddl)), cleaning.sales(tallied)
     days = sold.groupBy(date_key(F.col("day")).alias("date_key")).agg(F.sum("lines").alias("count"))
+    dates = star.describe_days(calendar(sold, F.col("day"), "date"))
 
     def write_fact() -> None:
         dimensions = run_together(
@@ -55,7 +56,7 @@ def complete_warehouse(tallied: DataFrame, tables: TableSet) -> dict[str, int]:
     *_, audit_rows = run_together(
         spark,
         write_fact,
-        lambda: tables.replace(DATES.name, star.describe_days(calendar(sold, F.col("day"), "date"))),
+        lambda: tables.replace(DATES.name, dates),
         lambda: tables.replace(AUDIT.name, cleaning.load_audit(tallied)).count(),
     )
     return constraints.checked_row_counts(Warehouse.of(tables)) | {AUDIT.name: audit_rows}

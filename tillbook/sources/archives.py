@@ -1,4 +1,4 @@
-"""The XML parts of zip archives as rows. Spark has no function to unzip, so a task does just that."""
+"""The XML parts of zip archives as rows. Spark cannot unzip, so a Python task does just that."""
 
 from __future__ import annotations
 
@@ -35,8 +35,9 @@ def xml_parts(files: DataFrame, key: str) -> DataFrame:
                 archive = zipfile.ZipFile(io.BytesIO(content.as_py() or b""))
             except _DAMAGE:
                 continue
-            parts = sorted({part for part in archive.namelist() if part.endswith((".xml", ".rels"))})
-            texts = (pa.array(c, pa.string()) for c in (parts, [checked(archive, p) for p in parts]))
-            yield pa.record_batch([pa.repeat(number, len(parts)), *texts], [key, "part", "xml"])
+            parts = [part for part in archive.namelist() if part.endswith((".xml", ".rels"))]
+            texts = {part: checked(archive, part) for part in parts}
+            columns = (pa.array(list(column), pa.string()) for column in (texts, texts.values()))
+            yield pa.record_batch([pa.repeat(number, len(texts)), *columns], [key, "part", "xml"])
 
     return files.select(key, "content").mapInArrow(unzip, f"{key} bigint, part string, xml string")

@@ -29,8 +29,8 @@ LARGE_FILE_BYTES = 16 * 1024**2
 class Sheets(NamedTuple):
     """CSV ``files``, one row each. A large one has only its header line as ``content``.
 
-    Its other lines are rows of ``more_lines``, and a further column gives its true ``sha256``, or an
-    empty text if that was not needed.
+    Its other lines are rows of ``more_lines``, and a further column gives its true ``sha256``, or
+    an empty text if that was not needed.
     """
 
     files: DataFrame

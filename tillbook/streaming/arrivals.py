@@ -17,7 +17,7 @@ _ABSENT = "tillbook: no such column"
 
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the standardised lines of a folder that files arrive in, a file, or an ingest's output.
+    """Stream the standardised lines of a folder that files arrive in, a file, or an ingest.
 
     Each file may spell its columns in any way that a batch job accepts. Files that are there at the
     start are refused with ``WrongColumns``; a later one that lacks a column stops the stream before
