@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import row_identity, uniform, word_count
+from tillbook.llm.columns import WORD, row_identity, uniform, whole_text, word_count
 from tillbook.llm.staging import end_phase
 from tillbook.toolkit.joins import lookup
 from tillbook.toolkit.ordering import running_totals
@@ -56,17 +56,11 @@ def plan_mix(
     Nothing is taken from a source without a positive weight, nor a null text or one without words.
     Weights that are listed twice add up. Repeated rows are decided together, like one document.
     """
-    planned = _planned(docs, weights, total_share, max_repeats, seed, fan_in)
-    return planned.select(
-        "identity.doc_id",
-        "origin.source",
-        "size",
-        "source_size",
-        "target",
-        "copies",
-        (F.col("copies") * F.col("size")).alias("taken"),
-        F.explode(F.sequence(F.lit(1), "rows")).alias("repeat"),
-    ).drop("repeat")
+    rounding = _Rounding(docs, weights, total_share, max_repeats, seed, fan_in)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return rounding.with_copies(rounding.sized).select(
+        "identity.doc_id", "origin.source", "size", "source_size", "target", "copies", taken
+    )
 
 
 def mix(
@@ -78,10 +72,10 @@ def mix(
     fan_in: int = 64,
 ) -> DataFrame:
     """Each row as often as :func:`plan_mix` takes it. ``copy`` is added or replaced: 1, 2, ..."""
-    planned = _planned(docs, weights, total_share, max_repeats, seed, fan_in)
-    taken = planned.where(F.col("copies") > 0).select(*_UNIT, "copies")
-    rows = docs.select(*_unit(), F.struct("*").alias("row")).join(taken, _UNIT)
-    repeated = rows.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    rounding = _Rounding(docs, weights, total_share, max_repeats, seed, fan_in)
+    rows = rounding.with_copies(docs.select(*_described(), F.struct("*").alias("row")))
+    numbers = F.slice(F.sequence(F.lit(0), "copies"), 2, F.col("copies"))
+    repeated = rows.select("row", F.explode(numbers).alias("copy"))
     numbered = F.col("row").withField("copy", F.col("copy")).alias("row")
     return repeated.select(numbered).select("row.*")
 
@@ -91,42 +85,51 @@ def _origin() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("origin")
 
 
-def _unit() -> list[Column]:
-    return [_origin(), row_identity().alias("identity")]
+def _described() -> list[Column]:
+    return [_origin(), row_identity().alias("identity"), whole_text().rlike(WORD).alias("worded")]
 
 
-def _planned(
-    docs: DataFrame,
-    weights: DataFrame,
-    total_share: float,
-    max_repeats: int,
-    seed: int,
-    fan_in: int,
-) -> DataFrame:
-    """One row for each distinct document, with its number of ``rows`` and ``copies`` of each."""
-    if total_share < 0 or max_repeats < 1 or fan_in < 2:
-        raise ValueError("a mix needs total_share >= 0, max_repeats >= 1 and fan_in >= 2")
-    sized = docs.select(*_unit(), word_count().alias("size"))
-    units = end_phase(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
-    words = F.col("size") * F.col("rows")
-    sources = units.groupBy("origin").agg(
-        F.sum(words).alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
-    )
-    sources = end_phase(_with_targets(sources, weights, total_share, max_repeats))
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = lookup(units, sources, "origin").withColumn("rate", rate)
-
-    chance = F.col("rate") % 1
-    fraction = F.struct("identity", words.alias("words"), (words * chance).alias("mass"))
-    entrants = rated.where(chance > 0).select(
-        "origin",
-        F.pmod(F.xxhash64("identity", F.lit(seed)), F.col("leaves")).alias("node"),
-        fraction.alias("open"),
-    )
-    widest = sources.agg(F.max("leaves")).first()[0] or 1
-    winners = _rounded_up(entrants, widest, seed, fan_in).withColumn("extra", F.lit(1))
-    copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
-    return rated.join(winners, _UNIT, "left").withColumn("copies", copies.cast("int"))
+def _rate() -> Column:
+    return F.when(F.col("worded"), F.col("target") / F.col("source_size")).otherwise(0.0)
+
+
+class _Rounding:
+    """The size of each row, the target of each source, and the documents that are rounded up."""
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        weights: DataFrame,
+        total_share: float,
+        max_repeats: int,
+        seed: int,
+        fan_in: int,
+    ) -> None:
+        if total_share < 0 or max_repeats < 1 or fan_in < 2:
+            raise ValueError("a mix needs total_share >= 0, max_repeats >= 1 and fan_in >= 2")
+        self.sized = end_phase(docs.select(*_described(), word_count().alias("size")))
+        sources = self.sized.groupBy("origin").agg(
+            F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
+        )
+        self._sources = end_phase(_with_targets(sources, weights, total_share, max_repeats))
+
+        units = self.sized.groupBy(*_UNIT, "worded").agg(F.sum("size").alias("words"))
+        fraction = F.struct("identity", "words", (F.col("words") * (_rate() % 1)).alias("mass"))
+        leaf = F.pmod(F.xxhash64("identity", F.lit(seed)), F.col("leaves"))
+        entrants = (
+            lookup(units, self._sources, "origin", keys_from=self.sized)
+            .select("origin", leaf.alias("node"), fraction.alias("open"))
+            .where(F.col("open.mass") > 0)
+        )
+        widest = self._sources.agg(F.max("leaves")).first()[0] or 1
+        self._winners = _rounded_up(entrants, widest, seed, fan_in).withColumn("extra", F.lit(1))
+
+    def with_copies(self, rows: DataFrame) -> DataFrame:
+        """Add their source's figures and their number of ``copies`` to the rows of the input."""
+        rows = lookup(rows, self._sources, "origin", keys_from=self.sized)
+        rows = lookup(rows, self._winners, _UNIT, keys_from=self.sized)
+        copies = F.floor(_rate()) + F.coalesce("extra", F.lit(0))
+        return rows.withColumn("copies", copies.cast("int"))
 
 
 def _with_targets(
