@@ -52,7 +52,8 @@ def _cluster_names(products: DataFrame, clusters: int) -> tuple[DataFrame, list[
             HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="counts"),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=clusters, seed=SEED, tol=0.02, predictionCol="cluster"),
+            # The block solver fails if there are fewer distinct names than clusters.
+            KMeans(k=clusters, seed=SEED, tol=0.02, solver="row", predictionCol="cluster"),
         ]
     ).fit(terms)
     named = materialize(model.transform(terms).select("product_key", "cluster"))
