@@ -71,14 +71,15 @@ def _revenue() -> Column:
     return F.sum("revenue").alias("revenue")
 
 
-def invoice_bounds(sales: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Identified sales, and the aggregates for their ``least`` and ``greatest`` invoice.
+def invoice_bounds(sales: DataFrame, *by: str) -> tuple[DataFrame, list[Column]]:
+    """Identified customers' invoices, and the aggregates for their ``least`` and ``greatest``.
 
     The two differ exactly when there are several invoices, and unlike a distinct count they can
-    be combined across days.
+    be combined across days. Spark sorts to take them, so lines are folded into invoices first.
     """
     invoice = F.col("invoice_no")
-    rows = sales.where(is_identified()).withColumns({"least": invoice, "greatest": invoice})
+    invoices = sales.where(is_identified()).select("customer_key", invoice, *by).distinct()
+    rows = invoices.withColumns({"least": invoice, "greatest": invoice})
     return rows, [F.min("least").alias("least"), F.max("greatest").alias("greatest")]
 
 
@@ -86,7 +87,7 @@ def _seven_measures(
     sales: DataFrame, fan_out: FanOut, by: Sequence[str], *empty_cells: DataFrame
 ) -> DataFrame:
     units = F.sum("quantity").alias("quantity")
-    identified, bounds = invoice_bounds(sales)
+    identified, bounds = invoice_bounds(sales, "date", "country")
     members = stacked(
         _per_member(sales, "invoice_no", fan_out, by, _revenue(), units),
         _per_member(identified, "customer_key", fan_out, by, *bounds),

@@ -70,7 +70,7 @@ def _order_changes(dated: DataFrame, days: int) -> DataFrame:
 
 def _customer_changes(dated: DataFrame, days: int) -> DataFrame:
     """A customer repeats while the period reaches back to a second, different invoice."""
-    identified, bounds = invoice_bounds(dated)
+    identified, bounds = invoice_bounds(dated, "day")
     timeline = Window.partitionBy("customer_key").orderBy("day")
     other_invoice_on = F.when(F.col("least") != F.col("greatest"), F.col("day")).when(
         F.col("least") != F.lag("least").over(timeline), F.lag("day").over(timeline)
