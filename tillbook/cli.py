@@ -315,7 +315,7 @@ def _require_own_output(spark: SparkSession, args: Namespace) -> None:
     """A new version in an input's folder would hide that input. Only a refresh means to do so."""
     if "output" not in args:
         return
-    inputs = ["lines", "export", "monthly", *([] if args.run is _refresh else ["warehouse"])]
+    inputs = ["lines", "export", *([] if args.run is _refresh else ["warehouse"])]
     for name in inputs:
         path = getattr(args, name, None)
         if path and Folder(spark, path).is_same_as(Folder(spark, args.output)):
