@@ -49,10 +49,11 @@ class TableSet:
         return self._read(self.paths(name), schema)
 
     def read_shelves(self, name: str, shelves: Iterable[int]) -> DataFrame:
-        """The rows that were appended to some shelves. The newest part tells their columns."""
+        """The rows on some shelves, and any that were appended without one."""
         wanted = f"{SHELF}={{{','.join(map(str, shelves))}}}"
         parts = [Folder(self.version.spark, path) for path in self.paths(name)]
         found = [(part / wanted).path for part in parts if part.has_match(wanted)]
+        found += [part.path for part in parts if part.has_match("part-*")]
         return self._read(found, self._read([parts[-1].path]).schema)
 
     def _read(self, paths: list[str], schema: StructType | str | None = None) -> DataFrame:
