@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, rows
 from tillbook.llm import queries
-from tillbook.llm.neighbours import build_index, search
+from tillbook.llm.neighbours import build_index, recall, search
 from tillbook.llm.pruned_graph import GraphShape, build_graph, inverted, robust_prune
 
 
@@ -14,7 +14,7 @@ def embeddings(spark, records):
     return with_clashing_columns(frame(spark, "vec_id bigint, embedding array<double>", records))
 
 
-def recall(result, vectors, neighbours=20):
+def true_recall(result, vectors, neighbours=20):
     """Also checks that scores are exact and in order. Row numbers are the ids."""
     shares = []
     for query, found in result.toPandas().sort_values("rank").groupby("query_id"):
@@ -56,7 +56,17 @@ def test_recall_over_several_shards_and_blocks(spark, kind):
     index = build_index(table, shard_rows=2000)
     assert index.select("shard").distinct().count() == 3
     assert index.selectExpr("explode(vec_ids)").distinct().count() == 6000
-    assert recall(search(index, table.where("vec_id % 50 = 0"), block_rows=50), vectors) >= 0.95
+    found = search(index, table.where("vec_id % 50 = 0"), block_rows=50)
+    assert true_recall(found, vectors) >= 0.95
+
+
+def test_the_recall_of_a_poor_index_is_measured_against_an_exhaustive_search(spark):
+    vectors = np.random.default_rng(3).normal(size=(800, 32))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index, asked = build_index(table, shape=GraphShape(degree=4)), table.where("vec_id < 30")
+    found, exact = search(index, asked, beam=21), search(index, asked, beam=None)
+    assert true_recall(exact, vectors) == 1
+    assert 0.9 > recall(found, exact) == pytest.approx(true_recall(found, vectors))
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, at_any_size):
@@ -85,4 +95,4 @@ def test_the_query_reaches_its_recall_on_the_sample(spark, data_root):
     stored = rows(queries.read_table(spark, folder, "embeddings"), "vec_id", "embedding")
     result = queries.nearest_neighbours(spark, folder)
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
-    assert recall(result, np.array([vector for _, vector in stored])) >= 0.95
+    assert true_recall(result, np.array([vector for _, vector in stored])) >= 0.95

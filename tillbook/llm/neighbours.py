@@ -8,6 +8,8 @@ score.
 
 from __future__ import annotations
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -68,7 +70,7 @@ def search(
     index: DataFrame,
     queries: DataFrame,
     neighbours: int = 20,
-    beam: int = 128,
+    beam: int | None = 128,
     exclude_self: bool = True,
     block_rows: int = 8192,
 ) -> DataFrame:
@@ -76,10 +78,11 @@ def search(
 
     Queries go to every shard in blocks of about ``block_rows``. What a search of width ``beam``
     finds there is scored exactly, in double precision on the original vectors. Ties go to the
-    smaller ``vec_id``. With ``exclude_self``, a query never finds the row of its own id.
+    smaller ``vec_id``. With ``exclude_self``, a query never finds the row of its own id. Without a
+    ``beam`` every row is scored, which gives the truth for :func:`recall`.
     """
     asked = end_phase(_dealt(_usable(queries), block_rows, "block"))
-    beam = max(beam, neighbours + 1)
+    beam = beam and max(beam, neighbours + 1)
 
     def search_shard(block: pa.Table, nodes: pa.Table) -> pa.Table:
         if not (len(block) and len(nodes)):
@@ -105,6 +108,13 @@ def search(
     )
 
 
+def recall(found: DataFrame, exact: DataFrame) -> float | None:
+    """The share of the ``exact`` neighbours that a search has found; None if there are none."""
+    pair = ["query_id", "vec_id"]
+    hits = found.select(*pair, F.lit(1).alias("hit"))
+    return exact.join(hits, pair, "left").agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     def is_finite(value: Column) -> Column:
         return F.isnotnull(value) & (F.abs(value) < float("inf"))
@@ -139,7 +149,7 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
-def _nearest_in_shard(block: pa.Table, nodes: pa.Table, wanted: int, beam: int) -> pa.Table:
+def _nearest_in_shard(block: pa.Table, nodes: pa.Table, wanted: int, beam: int | None) -> pa.Table:
     vectors, edges, asking = map(_matrix, (nodes["vector"], nodes["edges"], block["vector"]))
     entries = np.flatnonzero(nodes["is_entry"].to_numpy())
     # The search runs in single precision, on a scale at which nothing overflows.
@@ -152,7 +162,9 @@ def _nearest_in_shard(block: pa.Table, nodes: pa.Table, wanted: int, beam: int)
     query_ids, results = block["vec_id"].to_numpy(), []
     for first in range(0, len(asking), BATCH):
         some = slice(first, first + BATCH)
-        beams, _ = beam_search(points, edges, entries, seekers[some], beam)
+        beams = repeat(np.arange(len(points)))
+        if beam:
+            beams, _ = beam_search(points, edges, entries, seekers[some], beam)
         for query_id, query, best in zip(query_ids[some], asking[some], beams):
             best = best[best >= 0]
             # Adding in order gives equal vectors equal scores in every shard.
