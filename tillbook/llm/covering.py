@@ -15,9 +15,10 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.arrays import opens_run
 from tillbook.llm.staging import end_phase
 from tillbook.toolkit.joins import lookup
 
@@ -50,7 +51,10 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int = 2048
     """
     if bucket_size < 2 ** (radius + 1):
         raise ValueError(f"buckets cannot be split to fewer than {2 ** (radius + 1)} values")
-    members = fingerprints.select("fingerprint").distinct().withColumn("mask", F.lit(0))
+    # Spark would size its tasks by these narrow rows, and not by the many keys that each becomes.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = fingerprints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    members = values.withColumn("mask", F.lit(0))
     links = []
     for level in count():
         entries = _in_buckets(members, covering_masks(radius, seed=level))
@@ -69,20 +73,33 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int = 2048
 def _in_buckets(members: DataFrame, masks: list[int]) -> DataFrame:
     widened = F.array(*(F.col("mask").bitwiseOR(F.lit(mask).cast("bigint")) for mask in masks))
     entries = members.select("fingerprint", F.explode(F.array_distinct(widened)).alias("mask"))
-    return entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return entries.withColumn("key", _key())
+
+
+def _key() -> Column:
+    return F.col("fingerprint").bitwiseAND(F.col("mask"))
 
 
 def _link_buckets(entries: DataFrame, radius: int) -> DataFrame:
-    buckets = entries.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("members"))
-    shared = buckets.where(F.size("members") > 1).select("members")
-    return shared.mapInArrow(partial(_forests, radius=radius), "a bigint, b bigint")
+    dealt = entries.select("fingerprint", "mask").repartition(_key(), "mask")
+    in_buckets = dealt.sortWithinPartitions(_key(), "mask", "fingerprint")
+    return in_buckets.mapInArrow(partial(_forests, radius=radius), "a bigint, b bigint")
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The members and sizes of a batch's buckets. Its last bucket waits for the next batch."""
+    held = np.empty((2, 0), np.int64)
+    for batch in filter(len, batches):
+        members, masks = held = np.hstack([held, [column.to_numpy() for column in batch.columns]])
+        starts = np.flatnonzero(opens_run(masks) | opens_run(members & masks))
+        yield members[: starts[-1]], np.diff(starts)
+        held = held[:, starts[-1] :]
+    yield held[0], np.array([len(held[0])])
 
 
 def _forests(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     """Compare each member with the one 1, 2, ... places on, in all buckets of a batch at once."""
-    for batch in batches:
-        members = batch["members"].flatten().to_numpy()
-        sizes = batch["members"].value_lengths().to_numpy()
+    for members, sizes in _whole_buckets(batches):
         bucket_end = np.repeat(np.cumsum(sizes), sizes)
         values, node = np.unique(members, return_inverse=True)
         root = np.arange(len(values))
