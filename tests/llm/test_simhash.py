@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import documents, edited, in_order, odd_records, prose, words_of
-from tests.support import frame, rows
+from tests.support import as_if_large, configured, frame, plan_of, rows
 from tillbook.llm import queries
 from tillbook.llm.covering import covering_masks, spanning_links
 from tillbook.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -73,7 +73,8 @@ def test_links_connect_what_all_close_pairs_would(spark, bucket_size):
             flipped = sum(1 << bit for bit in draw.sample(range(36, 64), draw.randint(2, 7)))
             values.add((centre ^ flipped) - 2**63)
     table = frame(spark, "fingerprint bigint", [(value,) for value in values])
-    links = rows(spanning_links(table, 4, bucket_size))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        links = rows(spanning_links(table, 4, bucket_size))
     close = [pair for pair in combinations(values, 2) if is_close(*pair)]
     assert groups_of(values, links) == groups_of(values, close)
 
@@ -94,6 +95,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows(kept, "doc_id", "text") == in_order([(None, "alone"), *records[4:], (5, page)])
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark):
+    with as_if_large(spark):
+        plan = plan_of(drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])))
+    assert len(re.findall(r"hashpartitioning\([^,]*keeper", plan)) == len(["texts", "keepers"])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 

@@ -59,7 +59,8 @@ def near_duplicate_groups(
     one group. A repeated row is returned again. A row without an id links like any other, but never
     names a group; a group of such rows alone has a null ``component_id``.
     """
-    return _grouped(docs, shingle_words, max_distance).select(
+    rows, groups = _grouped(docs, shingle_words, max_distance)
+    return lookup(rows, groups, "fingerprint").select(
         "doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
     )
 
@@ -71,13 +72,15 @@ def drop_near_duplicates(
 
     It is the one with the smallest ``doc_id``, nulls last. Of repeated rows, one stays.
     """
-    keepers = _grouped(docs, shingle_words, max_distance).select("keeper").distinct()
-    rows = docs.select(row_identity().alias("keeper"), F.struct("*").alias("row"))
+    # As structs, the two keys would differ in nullability, and the texts be shuffled once more.
+    _, groups = _grouped(docs, shingle_words, max_distance)
+    keepers = groups.select(F.to_json("keeper").alias("keeper")).distinct()
+    rows = docs.select(F.to_json(row_identity()).alias("keeper"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["keeper"]).join(keepers, "keeper", "left_semi").select("row.*")
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``doc_id`` and ``fingerprint``, and the identity of its group's ``keeper``."""
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``fingerprint``, and for each distinct one the identity of its ``keeper``."""
     value = fingerprint(shingle_words).alias("fingerprint")
     marked = end_phase(docs.select(row_identity().alias("identity"), value))
     # From here on, any number of copies are one row.
@@ -90,4 +93,4 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     )
     keepers = labelled.groupBy("label").agg(F.min("first").alias("keeper"))
     by_value = lookup(labelled, keepers, "label").select("fingerprint", "keeper")
-    return lookup(marked.select("identity.doc_id", "fingerprint"), by_value, "fingerprint")
+    return marked.select("identity.doc_id", "fingerprint"), by_value
