@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import string
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -106,7 +107,7 @@ def fit_quality(
 
     ``metadata`` holds column names or SQL expressions whose values are categories, null included.
     At most ``max_rows`` labelled documents are used, drawn by the hash of their id, so a rerun fits
-    the same model; only their features are collected. An id with conflicting labels is left out,
+    the same model; one task fits it on their features. An id with conflicting labels is left out,
     and one with several texts stands for the first in byte order. Without labels, all score 0.5.
     """
 
@@ -114,27 +115,38 @@ def fit_quality(
     def described(texts: pa.Array, values: pa.Array) -> pa.Array:
         return pa.array(list(map(features_of, each(texts), each(values))), _FEATURES)
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"parameters": [pickle.dumps(_parameters(batches, training))]})
+
     chosen = F.broadcast(_labelled_sample(docs, labels, max_rows, training.seed))
     inputs = F.struct(text_bytes().alias("text"), _hashed(metadata).alias("metadata"))
-    sample = (
+    fitted = (
         docs.select("doc_id", inputs.alias("inputs"))
         .join(chosen, "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.min("inputs").alias("inputs"))
         .select("doc_id", "label", described("inputs.text", "inputs.metadata").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
+        .repartition(1)
+        .sortWithinPartitions("doc_id")
+        .mapInArrow(fit, "parameters binary")
+        .collect()
     )
-    described_rows = [
-        Features(*(row[name].values.to_numpy() for name in Features._fields))
-        for row in sample["features"]
-    ]
-    structures = np.array([row.structure for row in described_rows or [features_of(b"")]])
+    machine, scaling = pickle.loads(fitted[0].parameters) if fitted else _parameters([], training)
+    return QualityModel(FactorisationMachine(*machine), Scaling(*scaling), tuple(metadata))
+
+
+def _parameters(batches: Iterable[pa.RecordBatch], training: Training) -> tuple[tuple, tuple]:
+    """The arrays of the machine and of the scaling that fit rows of ``features`` and ``label``."""
+    examples, labels = [], []
+    for batch in batches:
+        labels += batch["label"].to_pylist()
+        for row in batch["features"]:
+            examples.append(Features(*(row[name].values.to_numpy() for name in Features._fields)))
+    structures = np.array([example.structure for example in examples or [features_of(b"")]])
     scaling = Scaling(structures.mean(axis=0), np.maximum(structures.std(axis=0), 0.05))
     paces = np.repeat(np.float32([_HASHED_PACE, 1]), [BUCKETS, structures.shape[1] + 1])
-    rows = [scaling.row(features) for features in described_rows]
-    machine = fit_machine(rows, sample["label"].to_pylist(), paces, training)
-    return QualityModel(machine, scaling, tuple(metadata))
+    machine = fit_machine(list(map(scaling.row, examples)), labels, paces, training)
+    return astuple(machine), astuple(scaling)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
