@@ -77,7 +77,7 @@ def coerce(lines: DataFrame) -> DataFrame:
     return _read_cells(lines, TYPED_COLUMNS)
 
 
-def _settled(rows: DataFrame) -> DataFrame:
+def settled(rows: DataFrame) -> DataFrame:
     """The same rows, behind a one-row generator.
 
     It keeps later filters from being rewritten in terms of the raw text, which would repeat the
@@ -88,7 +88,7 @@ def _settled(rows: DataFrame) -> DataFrame:
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Every raw line, normalised and typed, with each cell read exactly once."""
-    return _settled(_read_cells(spread(lines), BUSINESS_COLUMNS))
+    return settled(_read_cells(spread(lines), BUSINESS_COLUMNS))
 
 
 def deduplicate(typed: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def line_statuses(lines: DataFrame, *kept: str) -> DataFrame:
     it suits questions that copies cannot affect.
     """
     cells = spread(lines).select(*DECIDING_COLUMNS, *kept)
-    return _with_status(_settled(_read_cells(cells, DECIDING_COLUMNS)))
+    return _with_status(settled(_read_cells(cells, DECIDING_COLUMNS)))
 
 
 def buyers(lines: DataFrame) -> DataFrame:

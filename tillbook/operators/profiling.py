@@ -6,6 +6,8 @@ differ, and a blank cell is a value. It describes the source, not the warehouse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillbook.errors import SourceChanged
 from tillbook.functions.numbers import ratio, sum_or_zero
 from tillbook.functions.parsing import parse_number, parse_timestamp
 from tillbook.functions.text import trim_if_padded
-from tillbook.operators.cleaning import is_whole
+from tillbook.operators.cleaning import is_whole, settled
 from tillbook.schema import BUSINESS_COLUMNS, CANCELLATION_PREFIX, RAW_CELLS
 from tillbook.sources.lines import spread
 from tillbook.toolkit.reshape import as_rows, named, side_by_side
@@ -165,11 +167,18 @@ def _cell_readings(name: str) -> dict[str, Column]:
     return {f"{name}_number": parsed.get(name, parse_number(no_word)), f"{name}_moment": moment}
 
 
+def _with_cell_readings(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.withColumns(dict(pair for name in names for pair in _cell_readings(name).items()))
+
+
 def sheet_figures(lines: DataFrame) -> DataFrame:
     """One row per sheet with every figure that needs no distinct count, from a single scan."""
-    read, kinds = {}, {}
+    cells = lines.select("source_sheet", *BUSINESS_COLUMNS)
+    rows, kinds = readings(cells).drop("product", "customer", "place"), {}
+    # Parsed in one step, the cells would make a method too long for the JVM to compile.
+    rows = settled(_with_cell_readings(rows, BUSINESS_COLUMNS[:4]))
+    rows = _with_cell_readings(rows, BUSINESS_COLUMNS[4:])
     for name in BUSINESS_COLUMNS:
-        read |= _cell_readings(name)
         kinds[f"{name}_kinds"] = F.struct(
             F.count(name).alias("filled_cells"),
             F.count(f"{name}_number").alias("number_cells"),
@@ -177,7 +186,7 @@ def sheet_figures(lines: DataFrame) -> DataFrame:
             F.count(f"{name}_moment").alias("timestamp_cells"),
         )
     figures = named(_additive_counts() | _date_range() | kinds)
-    return readings(lines).withColumns(read).groupBy("source_sheet").agg(*figures)
+    return rows.groupBy("source_sheet").agg(*figures)
 
 
 def by_sheet(lines: DataFrame) -> DataFrame:
