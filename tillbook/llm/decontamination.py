@@ -50,6 +50,9 @@ def contamination_report(
     A match gives the ``item_id``, the ``first_word`` of its best window, their ``similarity`` and
     the ``distance`` of their fingerprints. The documents are read once for each ``block_bytes`` of
     benchmark text, which bounds what is sent to the executors and changes no result.
+
+    The first of equally good windows is reported. Other columns are ignored, whatever their names,
+    and an empty table gives no rows. An empty benchmark leaves all documents clean.
     """
     found = _matches(docs, benchmark, matching, block_bytes)
     listed = found.groupBy("identity").agg(F.sort_array(F.collect_set("match")).alias("matches"))

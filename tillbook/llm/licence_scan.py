@@ -54,6 +54,8 @@ def scan_licences(
     to the first licence by name. A null text, and any passage or template of fewer than two words,
     matches nothing. Every row is scanned whole and by itself, so ids and repeats do not matter, and
     nothing is shuffled.
+
+    Other columns pass through, and an empty table gives no rows.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")

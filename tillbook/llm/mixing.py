@@ -55,6 +55,9 @@ def plan_mix(
     source's ``target``, ``copies`` and the words ``taken``. Null is a source like any other.
     Nothing is taken from a source without a positive weight, nor a null text or one without words.
     Weights that are listed twice add up. Repeated rows are decided together, like one document.
+
+    Texts of any length count whole. Other columns are ignored, whatever their names, and an empty
+    table gives no rows.
     """
     rounding = _Rounding(docs, weights, total_share, max_repeats, seed, fan_in)
     taken = (F.col("copies") * F.col("size")).alias("taken")

@@ -42,6 +42,8 @@ def build_index(
 
     Rows are dealt by the hash of their id into shards of about ``shard_rows`` at most, so shards
     are even whatever the vectors are. Equal vectors of a shard share one node.
+
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     rows = _dealt(_usable(vectors), shard_rows, "shard")
 
@@ -80,6 +82,8 @@ def search(
     finds there is scored exactly, in double precision on the original vectors. Ties go to the
     smaller ``vec_id``. With ``exclude_self``, a query never finds the row of its own id. Without a
     ``beam`` every row is scored, which gives the truth for :func:`recall`.
+
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     asked = end_phase(_dealt(_usable(queries), block_rows, "block"))
     beam = beam and max(beam, neighbours + 1)

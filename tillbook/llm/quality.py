@@ -154,6 +154,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     A null text scores as an empty one. Every row is scored by itself, so ids and repeats do not
     matter, and nothing is shuffled.
+
+    Equal texts with equal metadata score alike. Other columns pass through, and an empty table
+    gives no rows.
     """
     return docs.withColumn("score", _score(model))
 

@@ -46,6 +46,8 @@ def scan_secrets(
     candidate that scores at least ``min_score``, given by its ``start`` (characters from 0),
     ``length`` and ``score``, never its value. A null text has no findings and stays null. Every row
     is scanned whole and by itself, so ids and repeats do not matter.
+
+    An empty text has no findings. Other columns pass through, and an empty table gives no rows.
     """
 
     def described(candidate: Column) -> Column:

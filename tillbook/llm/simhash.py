@@ -58,6 +58,9 @@ def near_duplicate_groups(
     component is the smallest ``doc_id`` that a chain of links reaches. All texts without words form
     one group. A repeated row is returned again. A row without an id links like any other, but never
     names a group; a group of such rows alone has a null ``component_id``.
+
+    Texts of any length count whole. Other columns are ignored, whatever their names, and an empty
+    table gives no rows.
     """
     rows, groups = _grouped(docs, shingle_words, max_distance)
     return lookup(rows, groups, "fingerprint").select(

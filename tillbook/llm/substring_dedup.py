@@ -35,6 +35,9 @@ def remove_repeated_passages(
     ``spans`` (word numbers from 0, end exclusive) and the remaining ``text`` in its old layout. A
     null text is empty. Null ids come first, and texts that share an id are ordered by their hash.
     A repeated row is the same document again: it is not earlier than itself, and is returned twice.
+
+    Texts of any length are searched whole. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
     """
     windows = Windows(min_words, max(min_words * 2 // 5, 1), of_words=True)
     index = partial(windows_seen_before, width=min_words)

@@ -28,6 +28,9 @@ def remove_repeated_bytes(
     ``spans`` (byte offsets from 0, end exclusive), the ``kept`` bytes, and those as ``text``, with
     U+FFFD where a cut went through a character. A null text is empty. A repeated row is a copy like
     any other, and a row without an id takes part as usual.
+
+    Texts of any length are searched whole. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
     """
     windows = Windows(min_bytes, max(min_bytes // 4, 1), of_words=False)
     index = partial(repeated_strings, width=min_bytes)

@@ -35,6 +35,8 @@ def count_tokens(
     through ``normalise`` if training does the same, for example to unify line ends. Only distinct
     contents that the cache lacks are encoded, whole, and they are in the cache when this returns.
     Repeated rows and rows without an id are counted like any other.
+
+    Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     content = F.coalesce(normalise(whole_text()), F.lit("")) if normalise else whole_text()
     contents = docs.select(F.col("doc_id").cast("bigint"), content.cast("binary").alias("content"))
