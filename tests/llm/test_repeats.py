@@ -99,6 +99,13 @@ def test_the_parse_takes_the_longest_earlier_match_each_time():
     assert [list(block.symbols[a:b]) for a, b in zip(starts, ends)] == [[1, 2, 3], [0, 1]]
 
 
+def test_a_block_of_countless_stretches_that_end_alike_is_parsed():
+    stretches = 100_000
+    block = ReferenceBlock(np.tile([0, 1, 2], stretches), np.full(stretches, 3))
+    starts, ends = block.factors()
+    assert np.array_equal(starts, block.starts[1:]) and np.array_equal(ends, block.ends[1:])
+
+
 def test_a_repeat_that_the_parse_cuts_in_two_is_found_at_the_boundary():
     _, seen = windows_seen_before([b"x a b y", b"a b c d", b"x a b c d"], np.ones(3), width=4)
     assert list(np.flatnonzero(seen)) == [9]

@@ -91,13 +91,19 @@ class ReferenceBlock:
 
 
 def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The nearest smaller value to the left of each non-negative value, or -1."""
-    padded = np.append(values, -1)
-    nearest = np.arange(len(values)) - 1
-    seeking = np.arange(len(values))
-    while len(seeking := seeking[padded[nearest[seeking]] > values[seeking]]):
-        nearest[seeking] = nearest[nearest[seeking]]
-    return padded[nearest]
+    """The nearest smaller value to the left of each non-negative value, or -1.
+
+    Larger values are skipped in strides that halve, so any order takes log2(n) passes.
+    """
+    # minima[level][at] is the least of the 2**level values that end there.
+    minima = [np.append(-1, values).astype(np.int32)]
+    while 2 ** len(minima) <= len(values):
+        last, stride = minima[-1], 2 ** (len(minima) - 1)
+        minima.append(np.append(last[:stride], np.minimum(last[stride:], last[:-stride])))
+    nearest = np.arange(len(values))
+    for level in reversed(range(len(minima))):
+        nearest -= (minima[level][nearest] >= values) * 2**level
+    return minima[0][nearest]
 
 
 def windows_seen_before(
