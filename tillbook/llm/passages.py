@@ -120,6 +120,15 @@ def _rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
         yield from zip(*(each(batch[name]) for name in names))
 
 
+def _marked_rows(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    """The named values and then the ``spans`` of each row, every span as a list of its fields."""
+    for batch in batches:
+        fields = np.column_stack([field.to_numpy() for field in batch["spans"].flatten().flatten()])
+        ends = np.cumsum(batch["spans"].value_lengths().fill_null(0).to_numpy())
+        for row, spans in zip(_rows([batch], *names), np.split(fields, ends)):
+            yield *row, spans.tolist()
+
+
 def _in_batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, size)):
         yield pa.record_batch([list(column) for column in zip(*some)], schema)
@@ -157,10 +166,10 @@ def _anchored(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[p
 
 def _cut(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     def pieces() -> Iterator[tuple]:
-        for *document, text, spans in _rows(batches, *_DOCUMENT, "text", "spans"):
+        for *document, text, spans in _marked_rows(batches, *_DOCUMENT, "text"):
             symbols = windows.symbols(text)
             # Neighbours overlap, so they compress far better when they are stored in order.
-            for start, end, anchor in sorted(tuple(span.values()) for span in spans):
+            for start, end, anchor in sorted(spans):
                 yield *document, start, end, anchor, windows.spelled(symbols[start:end]), 1
 
     return _in_batches(pieces(), _PIECES, 2**13)
@@ -211,14 +220,14 @@ def _searched(
 
 def _kept(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     def results(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, text, spans in _rows([batch], "doc_id", "text", "spans"):
+        for doc_id, text, spans in _marked_rows([batch], "doc_id", "text"):
             size = len(windows.symbols(text))
             if not spans:
                 yield doc_id, size, 0, [], text
                 continue
             gone = np.zeros(size, bool)
-            for span in spans:
-                gone[span["start"] : span["end"]] = True
+            for start, end in spans:
+                gone[start:end] = True
             merged = list(zip(*(edges.tolist() for edges in true_runs(gone))))
             yield doc_id, size, int(gone.sum()), merged, windows.only(text, ~gone)
 
