@@ -21,6 +21,8 @@ def made_up(length, alphabet=string.ascii_letters + string.digits, seed=0):
 
 HEX = made_up(40, "0123456789abcdef")
 FENCE = "-----{} RSA PRIVATE KEY-----"
+KEY = [FENCE.format("BEGIN"), *(made_up(64, seed=n) for n in range(4)), FENCE.format("END")]
+ENCRYPTION = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{HEX[:32].upper()}", ""]
 SECRETS = [
     ('é😀 token = "{}" and on', HEX),
     ("password={}. Next", HEX[:18]),
@@ -31,6 +33,14 @@ SECRETS = [
     ("myApplicationClientSecret={}", made_up(32)),
     ('url = "mysql://admin:{}@db.invalid/main"', made_up(12, seed=1)),
     ("a\n{}\nb", "\n".join([FENCE.format("BEGIN"), made_up(640), FENCE.format("END")])),
+    ("a\n{}\nb", "\n".join([KEY[0], *ENCRYPTION, *KEY[1:]])),
+    ("{}", "\n".join([KEY[0], "Version: 1.4 (Linux)", "", *KEY[1:]]).replace("KEY", "KEY BLOCK")),
+    ("# {}\nb", "\n# ".join(KEY)),
+    ('pem = "{}";', '\\n" +\n  "'.join(KEY)),
+    ("{}\nand the rest was cut off", "\n".join([*KEY[:3], KEY[3][:9]])),
+    ("<password>{}</password>", made_up(12, seed=3)),
+    ("password      =   {}", made_up(12, seed=3)),
+    ("password:\t{}", made_up(12, seed=3)),
 ]
 LOOKALIKES = [
     f"commit {HEX} fixes it",
@@ -41,6 +51,8 @@ LOOKALIKES = [
     "token=ghp_" + "x" * 36,
     "class HttpRequestHandlerFactory2 is new",
     "call +1 (017) 555-7713 about 9807915762804490 or write to a.34@mail7.example.com",
+    f"A key file starts with {KEY[0]} and after many lines ends with {KEY[-1]} as its last.",
+    f"<commit>{HEX}</commit><key>ApplicationName</key><date>2020-01-01</date>",
     prose(1, 500),
 ]
 
@@ -95,6 +107,13 @@ def test_a_blob_of_megabytes_is_one_candidate(spark, forest):
     assert rows(scanned, "n_candidates") == [(1,)]
 
 
+def test_endless_keys_fences_and_dotted_names_are_scanned_to_their_end(spark, forest):
+    texts = ["\n- ".join([KEY[0], *KEY[1:2] * 20_000, end]) for end in (KEY[-1], KEY[1])]
+    texts += [f"{KEY[0]} no\n" * 20_000, "name." * 200_000]
+    scanned = scan_secrets(documents(spark, enumerate(texts)), forest)
+    assert rows(scanned, "doc_id", "redacted") == list(enumerate([MASK, MASK, *texts[2:]]))
+
+
 def test_reviewed_candidates_teach_a_forest_of_ones_own(spark):
     texts = [f"{('licence', 'token')[n % 2]}={made_up(24, '0123456789AB', n)}" for n in range(80)]
     docs = documents(spark, enumerate(texts))

@@ -22,7 +22,13 @@ _BASE64 = _BASE62 + "+/"
 # Names that values are given, the ways of giving them, and the files in which that happens.
 _SECRET_NAMES = "access_token api_key apiKey auth client_secret password pwd secret token".split()
 _OTHER_NAMES = "build checksum class commit etag file id public_key request_id sha256 uuid".split()
-_ASSIGNMENTS = ('{} = "', "{} = '", '{}="', "{}=", "{}: ", '"{}": "', "{} = ", "{} ")
+_ASSIGNMENTS = (
+    *('{} = "', "{} = '", '{}="', '"{}": "'),
+    *("{}=", "{}: ", "{} = ", "{} ", "{}:\t", "{}    =    ", "<{}>"),
+)
+# The headers of key files, and what parts their lines in files, comments and programs.
+_KEY_HEADERS = ("Proc-Type: 4,ENCRYPTED", "Version: 2.0", "Comment: keep your key safe")
+_KEY_BREAKS = ("\n", "\n", "\r\n", "\\n", " ", "\n    ", "\n# ", '\\n" +\n    "')
 _LIVE_PATHS = (None, None, "app/client.py", "config/settings.yml", ".env", "deploy/run.sh", "web")
 _SHOWCASE_PATHS = ("README.md", "docs/tutorial.md", "examples/login.js", "tests/fixtures/user.json")
 
@@ -48,11 +54,15 @@ class _Inventor(random.Random):
         chosen = f"{self.letters(string.ascii_lowercase, 6, 9).title()}{self.randrange(10, 9999)}"
         return self.choice([chosen, self.letters(_BASE62 + "!#$%*", 8, 10, 12, 16)])
 
+    def private_key(self) -> str:
+        kind = self.choice(["PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+        lines = [f"-----BEGIN {kind}-----", *self.sample(_KEY_HEADERS, self.randint(0, 2))]
+        lines += [self.letters(_BASE64, 64) for _ in range(self.choice([1, 2, 3, 5, 13, 26]))]
+        lines += [f"-----END {kind}-----"] * (self.random() < 0.8)
+        return self.choice(_KEY_BREAKS).join(lines)
+
     def issued_token(self) -> str:
-        prefix = self.choice([*ISSUER_PREFIXES, "AKIA", "-----"])
-        if prefix == "-----":
-            body = "\n".join(self.letters(_BASE64, 64) for _ in range(self.randint(1, 26)))
-            return f"{prefix}BEGIN PRIVATE KEY{prefix}\n{body}\n{prefix}END PRIVATE KEY{prefix}"
+        prefix = self.choice([*ISSUER_PREFIXES, "AKIA"])
         if prefix == "eyJ":
             return prefix + ".".join(self.letters(_BASE62, 20, 43, 80) for _ in range(3))
         if prefix.isupper():
@@ -100,6 +110,7 @@ class _Inventor(random.Random):
             (8, (before, secret, after, path, True)),
             (1, (before, secret, remark, self.choice(_LIVE_PATHS), True)),
             (4, (*self.placed(self.issued_token(), anywhere), path, True)),
+            (1, (*self.placed(self.private_key(), anywhere), path, True)),
             (1, (f"postgres://{self.words(1)[0]}:", secret, "@db:5432/main", path, True)),
             (8, (*self.placed(public, unnamed), path, False)),
             (3, (*self.placed(self.identifier(), anywhere), path, False)),

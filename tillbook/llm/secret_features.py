@@ -41,9 +41,16 @@ def _any_of(words: Iterable[str]) -> str:
 
 
 _KEY_FENCE = r"[A-Z ]{0,24}PRIVATE KEY[A-Z ]{0,8}-----"
-_PRIVATE_KEY = rf"-----BEGIN {_KEY_FENCE}[A-Za-z0-9+/=\\\s]++(?:-----END {_KEY_FENCE})?"
-_QUOTED_VALUE = r"""(?<=["'])(?<=[=:>] {0,8}.)(?![a-z+]{2,20}://)[^\s"']{8,}+(?=["'])"""
-_BARE_VALUE = r"""(?<=[=:] ?)(?=[A-Za-z_+.-]*+\d)[\w+.-][\w+/.!#$%*^~-]{6,}[\w+/]={0,2}"""
+_KEY_HEADERS = r"(?:(?!-----)[\s\S]){0,400}?"
+_KEY_LINE = r"[A-Za-z0-9+/=]{32,}+"
+# A closed key may have anything between its lines, such as comment marks or the quotes of a program.
+_UP_TO_FENCE = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_FENCE}"
+_UP_TO_CUT = rf"(?:(?:\\[nr]|\W){{1,24}}?{_KEY_LINE})*+(?:\R[A-Za-z0-9+/=]++(?=\R|\z))?"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_FENCE}{_KEY_HEADERS}{_KEY_LINE}(?:{_UP_TO_FENCE}|{_UP_TO_CUT})"
+_QUOTED_VALUE = r"""(?<=["'])(?<=[=:>][ \t]{0,16}.)(?![a-z+]{2,20}://)[^\s"']{8,}+(?=["'])"""
+_BARE_VALUE = (
+    r"(?=[A-Za-z_+.-]{0,256}+\d)(?<=[=:][ \t]{0,16}|\w>)[\w+.-][\w+/.!#$%*^~-]{6,}[\w+/]={0,2}"
+)
 _LONG_TOKEN = (
     rf"(?<![_+-])(?=[\w+/-]{{16}})(?:(?={_any_of(ISSUER_PREFIXES)})|(?<!/)(?!/)"
     r"(?=[\w+/-]*?(?:\d|[a-z][A-Z])))[\w+/-]++(?:\.[\w-]{16,}+){0,4}(?:={1,2}+(?![\w\"']))?"
