@@ -63,6 +63,17 @@ def test_licences_are_found_inside_other_text_and_nowhere_else(spark):
     assert not re.search("Python|Arrow|UDF|Join", plan_of(scanned))
 
 
+def test_licences_that_lost_their_line_breaks_or_follow_each_other_are_found(spark):
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0", "ISC", "MIT", "Zlib"]
+    cases = [[name] for name in names] + [["BSD-3-Clause", "MIT"], ["Apache-2.0", "ISC", "Zlib"]]
+    texts = [
+        "\n".join([f"{prose(1, 300)}.", *map(LONGEST.get, case), prose(2, 300)]) for case in cases
+    ]
+    texts += [" ".join(text.split()) for text in texts]
+    scanned = scan_licences(documents(spark, enumerate(texts)))
+    assert [sorted(found) for _, found in rows(scanned, "doc_id", "licences.licence")] == cases * 2
+
+
 def test_own_templates_no_templates_and_no_documents(spark):
     docs = documents(spark, [(1, "Do as you please.")])
     own = [("b", "do as you please"), ("a", "Do as you please!"), ("c", "do"), ("d", None)]

@@ -2,8 +2,8 @@
 
 Texts are normalised to lower-case runs of letters and digits, so comment marks, wrapping and
 punctuation do not count. A licence is seldom the whole document, so each line, sentence, paragraph
-and run of licence-like lines is compared as well as the whole. Two bounds skip most of the work and
-lose no match. For a threshold ``t`` and ``r = t / (2 - t)``:
+and run of licence-like lines or sentences is compared as well as the whole. Two bounds skip most of
+the work and lose no match. For a threshold ``t`` and ``r = t / (2 - t)``:
 
 * a passage with ``n`` bigrams can only match templates with ``n * r`` to ``n / r`` bigrams;
 * it has at least the share ``r`` of a template's bigrams, and so one of any larger part than
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,8 @@ _LINE_END = r"\R"
 _SENTENCE_END = r"\R|(?<=[.!?])\s"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 _BREAK = "\x00"
+# How many bigrams tell that a sentence opens a template.
+_OPENING = 4
 _SLACK = 1e-9
 
 
@@ -62,7 +64,6 @@ def scan_licences(
     templates = standard_templates() if templates is None else templates
     known = _with_bigrams(docs.sparkSession, templates)
     ratio = min_dice / (2 - min_dice) - _SLACK
-    vocabulary = {bigram for template in known for bigram in template["bigrams"]}
     signatures = {bigram for template in known for bigram in _signature(template["bigrams"], ratio)}
     table = F.from_json(F.lit(json.dumps(known)), _TEMPLATES)
 
@@ -73,7 +74,7 @@ def scan_licences(
         bigrams = F.array_distinct(word_bigrams(passage))
         return let(bigrams, lambda own: _best_template(own, table, ratio))
 
-    passages = F.filter(_passages(whole_text(), vocabulary), may_match)
+    passages = F.filter(_passages(whole_text(), known), may_match)
     hits = F.filter(F.transform(passages, best_template), lambda hit: -hit["rank"] >= min_dice)
     found = let(F.sort_array(F.array_distinct(hits)), _best_of_each_licence)
     return docs.withColumn("licences", F.when(may_match(whole_text()), found).otherwise(F.array()))
@@ -94,20 +95,38 @@ def _signature(bigrams: list[str], ratio: float) -> list[str]:
     return sorted(bigrams, key=len, reverse=True)[: may_lack + 1]
 
 
-def _passages(text: Column, vocabulary: Iterable[str]) -> Column:
-    """The distinct parts of a text that may each be one licence."""
+def _passages(text: Column, templates: list[dict]) -> Column:
+    """The distinct parts of a text that may each be one licence.
+
+    Runs of sentences find a licence whose line breaks were lost. They also start anew at the
+    opening words of a template, which parts two licences that follow each other directly.
+    """
+    vocabulary = sorted({bigram for template in templates for bigram in template["bigrams"]})
+    openings = sorted({" ".join(template["bigrams"][:_OPENING]) for template in templates})
 
     def mostly_known(bigrams: Column) -> Column:
-        shared = F.filter(bigrams, lambda bigram: bigram.isin(sorted(vocabulary)))
+        shared = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
         return 2 * F.size(shared) >= F.size(bigrams)
 
     def line_or_break(line: Column) -> Column:
         return F.when(let(word_bigrams(line), mostly_known), line).otherwise(_BREAK)
 
-    lines = F.split(text, _LINE_END)
-    runs = F.split(F.array_join(F.transform(lines, line_or_break), "\n"), _BREAK)
-    others = (F.split(text, end) for end in (_SENTENCE_END, _PARAGRAPH_END))
-    return F.array_distinct(F.concat(F.array(text), lines, runs, *others))
+    def sentence_or_break(sentence: Column) -> Column:
+        def marked(bigrams: Column) -> Column:
+            opens = F.array_join(F.slice(bigrams, 1, _OPENING), " ").isin(openings)
+            anew = F.when(opens, F.concat(F.lit(_BREAK), sentence))
+            return anew.when(mostly_known(bigrams), sentence).otherwise(_BREAK)
+
+        return let(F.array_distinct(word_bigrams(sentence)), marked)
+
+    def runs(parts: Column) -> Column:
+        return F.split(F.array_join(parts, "\n"), _BREAK)
+
+    ends = _LINE_END, _SENTENCE_END, _PARAGRAPH_END
+    lines, sentences, paragraphs = (F.split(text, end) for end in ends)
+    broken = F.transform(lines, line_or_break), F.transform(sentences, sentence_or_break)
+    parts = F.array(text), lines, sentences, paragraphs, *map(runs, broken)
+    return F.array_distinct(F.concat(*parts))
 
 
 def _best_template(bigrams: Column, templates: Column, ratio: float) -> Column:
