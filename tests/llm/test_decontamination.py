@@ -54,6 +54,18 @@ def test_the_index_finds_what_comparing_every_window_finds(matching):
     assert inexact
 
 
+def test_the_default_radius_reaches_edited_items_that_are_just_similar_enough():
+    texts = [prose(f"borderline {n}", 52) for n in range(600)]
+    items = [(n, Shingles.of(text.encode(), 5)) for n, text in enumerate(texts)]
+    index, caught = ItemIndex(items, Matching()), []
+    for (n, item), text in zip(items, texts):
+        leak = edited(text, n).encode()
+        own, wanted = Shingles.of(leak, 5).bag(0, 48), item.bag(0, 48)
+        if (own & wanted).total() / (own | wanted).total() >= 0.8:
+            caught.append(bool(index.matches(leak)))
+    assert len(caught) > 200 and np.mean(caught) >= 0.995
+
+
 def test_a_shingle_weighs_its_letters():
     assert np.array_equal(Shingles.of("a, bb ccc-dddd".encode(), 2).weights, [3, 5, 7])
 

@@ -20,11 +20,15 @@ _WINDOWS_AT_ONCE = 128
 
 @dataclass(frozen=True)
 class Matching:
-    """A window matches an item within ``radius`` bits and at ``min_similarity`` or more."""
+    """A window matches an item within ``radius`` bits and at ``min_similarity`` or more.
+
+    At a similarity of 0.8, fingerprints differ in about 10 bits, give or take 3. The default radius
+    is three such deviations beyond that.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 15
+    radius: int = 19
 
 
 class Match(NamedTuple):
