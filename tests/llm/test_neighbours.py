@@ -6,6 +6,7 @@ import pytest
 from tests.llm.corpora import with_clashing_columns
 from tests.support import frame, rows
 from tillbook.llm import queries
+from tillbook.llm.islands import split_into_islands
 from tillbook.llm.neighbours import build_index, recall, search
 from tillbook.llm.pruned_graph import GraphShape, build_graph, inverted, robust_prune
 
@@ -86,6 +87,32 @@ def test_a_vector_that_a_third_of_the_rows_share(spark):
     assert rows(found, "rank", "vec_id") == [(rank, 3 * rank) for rank in range(1, 21)]
 
 
+@pytest.mark.parametrize("noise", [0.3, 0.01, 1e-8])
+def test_near_copies_in_a_third_of_the_rows_trap_no_search(spark, noise):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(2400, 48))
+    vectors[::3] = vectors[0] + noise * draw.normal(size=(800, 48))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    assert true_recall(search(build_index(table), table.where("vec_id % 20 = 0")), vectors) >= 0.98
+
+
+def test_crowds_within_crowds_get_islands_of_their_own():
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(900, 48))
+    vectors[300:] = vectors[300] + 1e-2 * draw.normal(size=(600, 48))
+    vectors[600:] = vectors[600] + 1e-9 * draw.normal(size=(300, 48))
+    islands = sorted(sorted(members) for members in split_into_islands(vectors))
+    assert islands == [list(range(first, first + 300)) for first in (0, 300, 600)]
+
+
+def test_the_beam_widens_until_a_poor_index_reaches_the_recall_asked_for(spark):
+    vectors = np.random.default_rng(3).normal(size=(800, 32))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index = build_index(table, shape=GraphShape(degree=4))
+    found = search(index, table.where("vec_id < 200"), beam=21, min_recall=0.96)
+    assert true_recall(found, vectors) >= 0.94
+
+
 def test_an_empty_table_has_no_neighbours(spark):
     assert search(build_index(embeddings(spark, [])), embeddings(spark, [(1, [1.0])])).count() == 0
 

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, over one pruned graph for each shard.
+"""Approximate nearest neighbours by inner product, over pruned graphs of each shard.
 
 Both functions take an integer ``vec_id`` and an array ``embedding``. A row takes no part if its id
 is null, or if its vector is null, empty or zero or holds a null or non-finite component. Vectors
@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.llm.arrays import ranges
-from tillbook.llm.pruned_graph import BATCH, GraphShape, beam_search, build_graph, inverted
+from tillbook.llm.arrays import opens_run, ranges
+from tillbook.llm.islands import Ball, Island, best_nodes, split_into_islands
+from tillbook.llm.pruned_graph import GraphShape, build_graph, inverted
 from tillbook.llm.staging import end_phase
 from tillbook.toolkit.joins import lookup
 
@@ -25,6 +26,7 @@ _NODES = pa.schema(
     {
         "dimension": pa.int32(),
         "shard": pa.int32(),
+        "island": pa.int32(),
         "node": pa.int32(),
         "vec_ids": pa.list_(pa.int64()),
         "vector": pa.list_(pa.float64()),
@@ -41,7 +43,8 @@ def build_index(
     """Index every usable row. The result is a table of graph nodes that can be stored as it is.
 
     Rows are dealt by the hash of their id into shards of about ``shard_rows`` at most, so shards
-    are even whatever the vectors are. Equal vectors of a shard share one node.
+    are even whatever the vectors are. Equal vectors of a shard share one node, and a crowd of near
+    copies gets a graph of its own (:mod:`tillbook.llm.islands`).
 
     Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
@@ -50,17 +53,21 @@ def build_index(
     def index_shard(key: tuple, shard: pa.Table) -> pa.Table:
         distinct, node = np.unique(_matrix(shard["vector"]), axis=0, return_inverse=True)
         ids = shard["vec_id"].to_numpy()
-        edges, entries = build_graph(inverted(distinct), shape)
-        numbers = np.arange(len(distinct))
-        columns = [
-            *(pa.repeat(part, len(distinct)) for part in key),
-            numbers,
-            _lists(ids[np.lexsort((ids, node))], np.bincount(node)),
-            _lists(distinct.ravel(), np.full(len(distinct), distinct.shape[1])),
-            _lists(edges.ravel(), np.full(len(distinct), shape.degree)),
-            np.isin(numbers, entries),
-        ]
-        return pa.table(columns, _NODES)
+        ids = _lists(ids[np.lexsort((ids, node))], np.bincount(node))
+        graphs = []
+        for island, members in enumerate(split_into_islands(distinct)):
+            own, numbers = distinct[members], np.arange(len(members))
+            edges, entries = build_graph(inverted(Ball.around(own).points), shape)
+            columns = [
+                *(pa.repeat(part, len(own)) for part in (*key, island)),
+                numbers,
+                ids.take(members),
+                _lists(own.ravel(), np.full(len(own), own.shape[1])),
+                _lists(edges.ravel(), np.full(len(own), shape.degree)),
+                np.isin(numbers, entries),
+            ]
+            graphs.append(pa.table(columns, _NODES))
+        return pa.concat_tables(graphs)
 
     # Hashing would give some tasks several shards and others none.
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -75,6 +82,7 @@ def search(
     beam: int | None = 128,
     exclude_self: bool = True,
     block_rows: int = 8192,
+    min_recall: float = 0.0,
 ) -> DataFrame:
     """Each query's nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -83,6 +91,9 @@ def search(
     smaller ``vec_id``. With ``exclude_self``, a query never finds the row of its own id. Without a
     ``beam`` every row is scored, which gives the truth for :func:`recall`.
 
+    With ``min_recall``, each graph is first tried on a few queries of the block, and its beam is
+    doubled until they find that share of their true neighbours in it.
+
     Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     asked = end_phase(_dealt(_usable(queries), block_rows, "block"))
@@ -91,7 +102,8 @@ def search(
     def search_shard(block: pa.Table, nodes: pa.Table) -> pa.Table:
         if not (len(block) and len(nodes)):
             return _FOUND.empty_table()
-        return _nearest_in_shard(block, nodes.sort_by("node"), neighbours + 1, beam)
+        nodes = nodes.sort_by([("island", "ascending"), ("node", "ascending")])
+        return _nearest_in_shard(block.sort_by("vec_id"), nodes, neighbours + 1, beam, min_recall)
 
     keys = ["dimension", "shard", "block"]
     found = (
@@ -153,27 +165,32 @@ def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
-def _nearest_in_shard(block: pa.Table, nodes: pa.Table, wanted: int, beam: int | None) -> pa.Table:
-    vectors, edges, asking = map(_matrix, (nodes["vector"], nodes["edges"], block["vector"]))
-    entries = np.flatnonzero(nodes["is_entry"].to_numpy())
-    # The search runs in single precision, on a scale at which nothing overflows.
-    points = (vectors / np.abs(vectors).max()).astype(np.float32)
-    seekers = (asking / np.abs(asking).max(axis=1, keepdims=True)).astype(np.float32)
+def _islands(nodes: pa.Table, vectors: np.ndarray) -> list[Island]:
+    edges, is_entry = _matrix(nodes["edges"]), nodes["is_entry"].to_numpy()
+    starts = np.flatnonzero(opens_run(nodes["island"].to_numpy()))
+    return [
+        Island(own, edges[own], np.flatnonzero(is_entry[own]), Ball.around(vectors[own]))
+        for own in np.split(np.arange(len(nodes)), starts[1:])
+    ]
+
+
+def _nearest_in_shard(
+    block: pa.Table, nodes: pa.Table, wanted: int, beam: int | None, min_recall: float
+) -> pa.Table:
+    vectors, asking = _matrix(nodes["vector"]), _matrix(block["vector"])
+    beams = repeat(np.arange(len(vectors)))
+    if beam:
+        beams = best_nodes(vectors, _islands(nodes, vectors), asking, wanted, beam, min_recall)
     members = nodes["vec_ids"].combine_chunks()
     ids, counts = members.flatten().to_numpy(), members.value_lengths().to_numpy()
     # Ids are sorted within a node, and only its first few can win a tie.
     firsts, counts = np.cumsum(counts) - counts, np.minimum(counts, wanted)
-    query_ids, results = block["vec_id"].to_numpy(), []
-    for first in range(0, len(asking), BATCH):
-        some = slice(first, first + BATCH)
-        beams = repeat(np.arange(len(points)))
-        if beam:
-            beams, _ = beam_search(points, edges, entries, seekers[some], beam)
-        for query_id, query, best in zip(query_ids[some], asking[some], beams):
-            best = best[best >= 0]
-            # Adding in order gives equal vectors equal scores in every shard.
-            scores = np.repeat(np.cumsum(vectors[best] * query, axis=1)[:, -1], counts[best])
-            rows = ids[ranges(firsts[best], counts[best])]
-            top = np.lexsort((rows, -scores))[:wanted]
-            results.append((np.full(len(top), query_id), rows[top], scores[top]))
+    results = []
+    for query_id, query, best in zip(block["vec_id"].to_numpy(), asking, beams):
+        best = best[best >= 0]
+        # Adding in order gives equal vectors equal scores in every shard.
+        scores = np.repeat(np.cumsum(vectors[best] * query, axis=1)[:, -1], counts[best])
+        rows = ids[ranges(firsts[best], counts[best])]
+        top = np.lexsort((rows, -scores))[:wanted]
+        results.append((np.full(len(top), query_id), rows[top], scores[top]))
     return pa.table([np.concatenate(column) for column in zip(*results)], _FOUND)

@@ -1,4 +1,4 @@
-"""The robust-pruned directed graph of one shard (Subramanya et al., NeurIPS 2019).
+"""The robust-pruned directed graph of one set of vectors (Subramanya et al., NeurIPS 2019).
 
 Tables of node numbers are padded with -1. All searches of a batch take their steps together.
 """
@@ -12,6 +12,12 @@ import numpy as np
 from tillbook.llm.arrays import opens_run
 
 BATCH = 256
+# Vectors come scaled to lengths of up to about one. Those shorter than this are not inverted.
+_SHORTEST = 1e-3
+_EXTRA_STARTS = 16
+# A wide beam expands several nodes at once, so that any search takes about this many steps.
+_STEPS = 64
+_NUMBERS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -33,9 +39,8 @@ def inverted(vectors: np.ndarray) -> np.ndarray:
     Each vector keeps its direction and gets the reciprocal of its length. The long vectors, which
     win most searches, then lie in the middle, where all edges lead (Zhou et al., NeurIPS 2019).
     """
-    largest = np.abs(vectors).max(axis=1, keepdims=True)
-    lengths = np.linalg.norm(vectors / largest, axis=1, keepdims=True)
-    return (vectors / largest / np.square(lengths) * (largest.min() / largest)).astype(np.float32)
+    squares = np.square(vectors).sum(axis=1, keepdims=True)
+    return (vectors / np.maximum(squares, _SHORTEST**2)).astype(np.float32)
 
 
 def beam_search(
@@ -50,13 +55,12 @@ def beam_search(
     cost = np.full(best.shape, np.inf, np.float32)
     waiting = np.zeros(best.shape, bool)
     offered = np.tile(entries.astype(np.int32), (len(queries), 1))
-    expanded = []
+    expanded, at_once = [], -(-beam // _STEPS)
     while True:
         fresh = ~seen[everyone[:, None], offered]
         seen[everyone[:, None], offered] = True
         offered_cost = np.full(offered.shape, np.inf, np.float32)
-        asking = queries[fresh.nonzero()[0]]
-        offered_cost[fresh] = -np.einsum("ij,ij->i", asking, points[offered[fresh]])
+        offered_cost[fresh] = -_products(queries, fresh.nonzero()[0], points, offered[fresh])
 
         cost = np.hstack([cost, offered_cost])
         kept = np.argsort(cost, axis=1)[:, :beam] + everyone[:, None] * cost.shape[1]
@@ -65,11 +69,23 @@ def beam_search(
         waiting = np.hstack([waiting, fresh]).take(kept)
         if not waiting.any():
             return best, np.column_stack(expanded)
-        turn = waiting.argmax(axis=1)
-        busy = waiting[everyone, turn]
-        waiting[everyone, turn] = False
-        expanded.append(np.where(busy, best[everyone, turn], -1))
-        offered = np.where(busy[:, None], edges[expanded[-1]], -1)
+        turns = everyone[:, None], np.argsort(~waiting, axis=1, kind="stable")[:, :at_once]
+        expanded.append(np.where(waiting[turns], best[turns], -1))
+        waiting[turns] = False
+        offered = np.where(expanded[-1][:, :, None] >= 0, edges[expanded[-1]], -1)
+        offered = np.sort(offered.reshape(len(queries), -1), axis=1)
+        offered[:, 1:][offered[:, 1:] == offered[:, :-1]] = -1
+
+
+def _products(
+    queries: np.ndarray, asking: np.ndarray, points: np.ndarray, asked: np.ndarray
+) -> np.ndarray:
+    """The inner product of each pair, with only a few of their vectors copied at a time."""
+    products, step = np.empty(len(asking), np.float32), _NUMBERS_AT_ONCE // points.shape[1] + 1
+    for first in range(0, len(asking), step):
+        some = slice(first, first + step)
+        products[some] = np.einsum("ij,ij->i", queries[asking[some]], points[asked[some]])
+    return products
 
 
 def robust_prune(
@@ -104,12 +120,14 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, np.n
     seekers = np.column_stack([2 * points, np.full_like(squares, -1)])
     centre = np.argmax(targets @ seekers.mean(axis=0), keepdims=True)
     order = np.random.default_rng(0).permutation(len(points))
+    # The centre alone may lie in a clump that no edge leaves.
+    starts = np.union1d(centre, order[:_EXTRA_STARTS])
     for again, relaxation in enumerate((1.0, shape.relaxation)):
         done = 0
         while done < len(points):
             # Points of one batch cannot find each other, so batches grow with the graph.
             nodes = order[done : done + (BATCH if again else min(done // 4 + 1, BATCH))]
-            _, visited = beam_search(targets, edges, centre, seekers[nodes], shape.build_beam)
+            _, visited = beam_search(targets, edges, starts, seekers[nodes], shape.build_beam)
             candidates = np.hstack([visited, edges[nodes]])
             _choose_edges(points, edges, nodes, candidates, shape.degree, relaxation)
             _add_reverse_edges(points, edges, nodes, shape.degree, relaxation)
@@ -117,7 +135,7 @@ def build_graph(points: np.ndarray, shape: GraphShape) -> tuple[np.ndarray, np.n
     over = np.flatnonzero(edges[:, shape.degree] >= 0)
     _choose_edges(points, edges, over, edges[over], shape.degree, shape.relaxation)
     edges = edges[:, : shape.degree]
-    return edges, _entries_reaching_all(edges, centre)
+    return edges, _entries_reaching_all(edges, starts)
 
 
 def _choose_edges(
@@ -152,12 +170,12 @@ def _add_reverse_edges(
         _choose_edges(points, edges, full, edges[full], degree, relaxation)
 
 
-def _entries_reaching_all(edges: np.ndarray, centre: np.ndarray) -> np.ndarray:
+def _entries_reaching_all(edges: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Pruning can leave a node without a way in. Such a node becomes an entry itself."""
     reached = np.append(np.zeros(len(edges), bool), True)
-    entries, frontier = [], centre
+    entries, frontier = [], starts
     while not reached.all():
-        entries.append(frontier[0])
+        entries.extend(frontier)
         while len(frontier):
             reached[frontier] = True
             onward = np.unique(edges[frontier])

@@ -26,6 +26,7 @@ from tillbook.toolkit.scratch import scratch_path
 
 CONTEXT_TOKENS = 4096
 MIN_QUALITY = 0.7
+MIN_RECALL = 0.96
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 
@@ -47,7 +48,8 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others found with the largest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return search(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), neighbours=20)
+    asking = vectors.where(F.col("vec_id") % 20 == 0)
+    return search(build_index(vectors), asking, neighbours=20, min_recall=MIN_RECALL)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
