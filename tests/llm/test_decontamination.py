@@ -1,6 +1,7 @@
 """Benchmark matches, against comparing every window with every item."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -66,6 +67,19 @@ def test_the_default_radius_reaches_edited_items_that_are_just_similar_enough():
     assert len(caught) > 200 and np.mean(caught) >= 0.995
 
 
+def test_a_prompt_that_all_items_share_is_not_looked_up_once_for_each():
+    prompt = prose("prompt", 12)
+    texts = [f"{prompt} {prose(n, 20 + n % 3)}" for n in range(2000)]
+    index = ItemIndex([(n, Shingles.of(t.encode(), 5)) for n, t in enumerate(texts)], Matching())
+    page = " ".join([*(f"{prompt} {prose(n, 20)}" for n in range(2000, 2500)), texts[7]]).encode()
+    tracemalloc.start()
+    try:
+        assert [match.item_id for match in index.matches(page)] == [7]
+        assert tracemalloc.get_traced_memory()[1] < 16 * 1024**2
+    finally:
+        tracemalloc.stop()
+
+
 def test_a_shingle_weighs_its_letters():
     assert np.array_equal(Shingles.of("a, bb ccc-dddd".encode(), 2).weights, [3, 5, 7])
 

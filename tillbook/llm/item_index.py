@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillbook.llm.arrays import bits_of, from_bits, gram_hashes, ranges, word_hashes
+from tillbook.llm.arrays import bits_of, from_bits, gram_hashes, opens_run, ranges, word_hashes
 
 _WORD = re.compile(r"[^\W_]+")
 _HAMMING_BLOCKS = 4
@@ -76,10 +76,11 @@ class Shingles(NamedTuple):
 
 
 class _Multimap:
-    """Integer keys with any number of values each."""
+    """Integer keys with any number of distinct values each."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        order = np.argsort(keys)
+        order = np.lexsort((values, keys))
+        order = order[opens_run(keys[order]) | opens_run(values[order])]
         self._keys, self._values = keys[order], values[order]
 
     def has(self, keys: np.ndarray) -> np.ndarray:
