@@ -9,7 +9,7 @@ class Recording:
     """The plan nodes of all queries, and the totals of their metrics."""
 
     def __init__(self):
-        self.nodes, self.totals = [], Counter()
+        self.nodes, self.totals, self.shuffled_bytes = [], Counter(), 0
 
     def add(self, event):
         waiting = [event["sparkPlanInfo"]] if "sparkPlanInfo" in event else []
@@ -20,6 +20,8 @@ class Recording:
             for metric in event["Task Info"]["Accumulables"]:
                 if metric["Name"] == "number of output rows":
                     self.totals[metric["ID"]] += int(metric["Update"])
+                elif metric["Name"] == "internal.metrics.shuffle.write.bytesWritten":
+                    self.shuffled_bytes += int(metric["Update"])
 
     def operators(self):
         return {node["nodeName"] for node in self.nodes}

@@ -30,6 +30,7 @@ from tillbook.schema import (
 )
 from tillbook.sources.lines import spread
 from tillbook.toolkit.reshape import named, stacked
+from tillbook.toolkit.sieve import Sifted, sift
 
 CELL_READERS = {
     "invoice_no": normalize_identifier,
@@ -172,9 +173,24 @@ def to_staging(typed: DataFrame, *kept: str) -> DataFrame:
     return classify(typed).withColumns(finished).select(*STAGING.columns, *kept)
 
 
-def clean(lines: DataFrame) -> DataFrame:
-    """The staging table of the raw ``lines``. It costs one scan and one shuffle."""
-    return to_staging(deduplicate(typed_lines(lines)))
+def sift_lines(lines: DataFrame) -> Sifted:
+    """Set apart the raw lines that may share their normalised invoice and stock code.
+
+    All copies are among these suspects, however they are spelled.
+    """
+    keys = [CELL_READERS[name](F.col(name)) for name in ("invoice_no", "stock_code")]
+    return sift(spread(lines), *keys)
+
+
+def clean(lines: DataFrame, sifted: Sifted | None = None) -> DataFrame:
+    """The staging table of the raw ``lines``, which may have been ``sifted`` already.
+
+    Only the suspects of :func:`sift_lines` are shuffled and compared. The other lines stay next to
+    their like, which also makes them cheaper to store and to sort later.
+    """
+    alone, suspects = sifted or sift_lines(lines)
+    kept = deduplicate(typed_lines(suspects))
+    return stacked(to_staging(typed_lines(alone)), to_staging(kept))
 
 
 def sales(staging: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tillbook.toolkit.folders import new_version
 from tillbook.toolkit.parallel import once, run_together
 from tillbook.toolkit.reshape import constant_rows
 from tillbook.toolkit.scratch import checkpoint
+from tillbook.toolkit.sizing import short_scan_tasks
 
 RUN_SUMMARY = "run_summary.json"
 
@@ -41,7 +42,7 @@ def build_warehouse(
     source = once(lambda: profiling.require_fingerprint(lines, expected_fingerprint))
     if expected_fingerprint is not None:
         source()
-    with new_version(spark, output) as version:
+    with short_scan_tasks(spark), new_version(spark, output) as version:
         sheets, tables = measure_sheets(lines), TableSet(version)
         counts, *_ = run_together(
             spark,

@@ -12,14 +12,15 @@ from tillbook.sources.lines import standardize
 from tillbook.sources.table_set import TableSet
 from tillbook.toolkit.folders import Folder, new_version
 from tillbook.toolkit.parallel import run_together
+from tillbook.toolkit.sizing import short_scan_tasks
 
 CLEANING_SUMMARY = "cleaning/summary.json"
 
 
 def clean_lines(raw: DataFrame, output: str) -> DataFrame:
     """Clean the raw lines, write the stage's files and return the staging table."""
-    lines = standardize(raw)
-    with new_version(raw.sparkSession, output) as version:
+    spark, lines = raw.sparkSession, standardize(raw)
+    with short_scan_tasks(spark), new_version(spark, output) as version:
         tables = TableSet(version)
         staging = tables.replace(STAGING.name, cleaning.clean(lines))
         run_together(

@@ -17,6 +17,7 @@ from tillbook.toolkit.ordering import so_far
 from tillbook.toolkit.parallel import for_each, run_together
 from tillbook.toolkit.reshape import calendar, stacked
 from tillbook.toolkit.scratch import checkpoint
+from tillbook.toolkit.sizing import short_scan_tasks
 
 REVENUE_COLUMNS = {STAGING: "line_revenue", FACT: "revenue"}
 # A fact file has about this many rows at most. A small table is split no finer than a hundredth.
@@ -25,8 +26,8 @@ FACT_FILE_ROWS = 4_000_000
 
 def publish_star(raw: DataFrame, output: str) -> Warehouse:
     """Clean the raw lines and replace the warehouse in ``output`` by the seven new tables."""
-    lines = standardize(raw)
-    with new_version(raw.sparkSession, output) as version:
+    spark, lines = raw.sparkSession, standardize(raw)
+    with short_scan_tasks(spark), new_version(spark, output) as version:
         tables = TableSet(version)
         staging = tables.replace(STAGING.name, cleaning.clean(lines))
         tallied = checkpoint(cleaning.tally(cleaning.sheet_sizes(lines), staging))

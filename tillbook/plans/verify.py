@@ -21,6 +21,7 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.folders import Folder, new_version
 from tillbook.toolkit.parallel import for_each
 from tillbook.toolkit.reshape import constant_rows
+from tillbook.toolkit.sizing import short_scan_tasks
 
 INTEGRITY_TYPES = {"check_name": "string", "observed": "bigint", "status": "string"}
 
@@ -126,7 +127,8 @@ def verify_build(raw: DataFrame, output: str) -> reports.Report:
             observed, holds = None, False
         return name, observed, PASS if holds else FAIL
 
-    outcomes = for_each(spark, INTEGRITY_CHECKS, run).values()
+    with short_scan_tasks(spark):
+        outcomes = for_each(spark, INTEGRITY_CHECKS, run).values()
     rows = constant_rows(spark, INTEGRITY_TYPES, outcomes)
     summary = checks.summarize(rows).first()
     with new_version(spark, (version / "integrity").path) as report:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Spark gives each task at least 4 MB of Parquet, so a table in this range keeps one to three cores
 # busy for seconds while the others wait. A smaller one is done before a shuffle would be.
 FEW_TASKS_BYTES = range(1024**2, 12 * 1024**2)
 SPREAD_TASKS = 32
+SCAN_TASKS_PER_CORE = 3
+LEAST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,3 +34,20 @@ def spread_if_few_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(min(cores, SPREAD_TASKS), *keys)
+
+
+@contextmanager
+def short_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """Read files in several tasks per core within the block, unless the session sets a number.
+
+    Spark aims at one task per core and usually ends up with one more, for which all others wait.
+    Shorter tasks also hold less in memory when they sort or aggregate.
+    """
+    if spark.conf.get(LEAST_SCAN_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(LEAST_SCAN_TASKS, SCAN_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(LEAST_SCAN_TASKS)
