@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.event_log import recorded
 from tests.support import as_if_large, frame, line, numbered, rows, write_table
-from tillbook.operators import cleaning
+from tillbook.operators import cleaning, profiling
+from tillbook.schema import BUSINESS_COLUMNS
 from tillbook.sources.lines import RAW_DDL, read_lines
 from tillbook.toolkit import sieve, sizing
 
@@ -70,3 +71,16 @@ def test_short_scan_tasks_leave_the_session_as_it_was(spark):
     with sizing.short_scan_tasks(own):
         assert own.conf.get(sizing.LEAST_SCAN_TASKS) == "2"
     assert own.conf.get(sizing.LEAST_SCAN_TASKS) == "2"
+
+
+def test_the_profile_gives_the_same_counts_for_less_than_half_the_shuffle(spark, lines, tmp_path):
+    compare_all = lines.groupBy(*BUSINESS_COLUMNS).count
+    _, in_full = with_shuffled_bytes(spark, tmp_path / "all", compare_all)
+    expected = {"exact_duplicate_rows_including_first": 10, "exact_duplicate_extra_rows": 5}
+    expected |= profiling.grain(lines).first().asDict()
+    expected |= profiling.coverage(lines).select(*profiling.DISTINCT_COUNTS).first().asDict()
+    counts, shuffled = with_shuffled_bytes(
+        spark, tmp_path / "few", lambda: profiling.distinct_figures(lines).select(*expected)
+    )
+    assert counts == [tuple(expected.values())]
+    assert 0 < shuffled < in_full / 2

@@ -15,10 +15,11 @@ from tillbook.errors import SourceChanged
 from tillbook.functions.numbers import ratio, sum_or_zero
 from tillbook.functions.parsing import parse_number, parse_timestamp
 from tillbook.functions.text import trim_if_padded
-from tillbook.operators.cleaning import is_whole, settled
+from tillbook.operators.cleaning import is_whole, settled, sift_lines
 from tillbook.schema import BUSINESS_COLUMNS, CANCELLATION_PREFIX, RAW_CELLS
 from tillbook.sources.lines import spread
 from tillbook.toolkit.reshape import as_rows, named, side_by_side
+from tillbook.toolkit.sieve import Sifted
 
 # The distinct counts of the coverage profile, and the column of `readings` that each counts.
 DISTINCT_COUNTS = {
@@ -99,9 +100,13 @@ def missing_cells_of(figures: DataFrame) -> DataFrame:
     return counts.select("column_name", "missing_count", share.alias("missing_pct"))
 
 
-def exact_duplicates(lines: DataFrame) -> DataFrame:
-    """How many rows repeat another character for character, with and without the first copies."""
-    repeated = lines.groupBy(*BUSINESS_COLUMNS).count().where(F.col("count") > 1)
+def exact_duplicates(lines: DataFrame, sifted: Sifted | None = None) -> DataFrame:
+    """How many rows repeat another character for character, with and without the first copies.
+
+    Only the suspects among the ``lines``, which may have been ``sifted`` already, are shuffled.
+    """
+    _, suspects = sifted or sift_lines(lines)
+    repeated = suspects.groupBy(*BUSINESS_COLUMNS).count().where(F.col("count") > 1)
     return repeated.agg(
         sum_or_zero("count").alias("exact_duplicate_rows_including_first"),
         sum_or_zero(F.col("count") - 1).alias("exact_duplicate_extra_rows"),
@@ -222,18 +227,23 @@ def column_kinds_of(sheets: DataFrame) -> DataFrame:
     return counts.select("source_sheet", "column_name", "counts.*", kind)
 
 
-def distinct_figures(lines: DataFrame) -> DataFrame:
-    """The figures that do not add up by sheet, in one row. The invoice counts share one shuffle."""
-    distinct_counts = _distinct_counts()
-    del distinct_counts["unique_invoices"]
+def distinct_figures(lines: DataFrame, sifted: Sifted | None = None) -> DataFrame:
+    """The figures that do not add up by sheet, in one row.
+
+    Cells that the profile finds equal are equal once normalised too, so all repeated lines and
+    products are among the suspects of the ``sifted`` lines. The other counts share one scan.
+    """
+    sifted, columns = sifted or sift_lines(lines), DISTINCT_COUNTS.values()
+    members = readings(lines).groupingSets([[column] for column in columns], *columns).count()
+    has_more_lines = F.isnotnull("invoice") & (F.col("count") > 1)
     return side_by_side(
-        readings(lines).agg(*named(distinct_counts)),
-        _per_invoice(lines).agg(
-            F.count("*").alias("unique_invoices"),
+        members.agg(
+            *(F.count(column).alias(name) for name, column in DISTINCT_COUNTS.items()),
             F.count_if(_is_cancellation()).alias("cancellation_invoices"),
-            *named(_grain_counts()),
+            F.count_if(has_more_lines).alias("invoices_with_multiple_lines"),
         ),
-        exact_duplicates(lines),
+        grain(sifted.suspects).drop("invoices_with_multiple_lines"),
+        exact_duplicates(lines, sifted),
     )
 
 

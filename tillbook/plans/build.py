@@ -20,6 +20,7 @@ from tillbook.toolkit.folders import new_version
 from tillbook.toolkit.parallel import once, run_together
 from tillbook.toolkit.reshape import constant_rows
 from tillbook.toolkit.scratch import checkpoint
+from tillbook.toolkit.sieve import Sifted
 from tillbook.toolkit.sizing import short_scan_tasks
 
 RUN_SUMMARY = "run_summary.json"
@@ -44,10 +45,11 @@ def build_warehouse(
         source()
     with short_scan_tasks(spark), new_version(spark, output) as version:
         sheets, tables = measure_sheets(lines), TableSet(version)
+        sifted = once(lambda: cleaning.sift_lines(lines))
         counts, *_ = run_together(
             spark,
-            lambda: _clean_and_publish(lines, sheets, tables),
-            lambda: write_profile(lines, sheets, version),
+            lambda: _clean_and_publish(lines, sheets, sifted(), tables),
+            lambda: write_profile(lines, sheets, sifted, version),
             source,
         )
         tables.write_manifest(source=source(), row_counts=counts)
@@ -63,9 +65,9 @@ def build_warehouse(
 
 
 def _clean_and_publish(
-    lines: DataFrame, sheets: Callable[[], DataFrame], tables: TableSet
+    lines: DataFrame, sheets: Callable[[], DataFrame], sifted: Sifted, tables: TableSet
 ) -> dict[str, int]:
-    staging = tables.replace(STAGING.name, cleaning.clean(lines))
+    staging = tables.replace(STAGING.name, cleaning.clean(lines, sifted))
     tallied = once(lambda: checkpoint(cleaning.tally(sheets(), staging)))
     counts, *_ = run_together(
         lines.sparkSession,

@@ -7,13 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators import profiling
+from tillbook.operators import cleaning, profiling
 from tillbook.schema import SHEET_HEADER
 from tillbook.sources.csv_tables import TO_SECONDS, write_csv
 from tillbook.sources.lines import spread, standardize
 from tillbook.toolkit.folders import Folder, new_version
 from tillbook.toolkit.parallel import once, run_together
 from tillbook.toolkit.scratch import checkpoint
+from tillbook.toolkit.sieve import Sifted
 
 PROFILE = "profile/profile.json"
 
@@ -31,14 +32,17 @@ def profile_lines(raw: DataFrame, output: str) -> DataFrame:
     """
     lines = standardize(raw)
     with new_version(raw.sparkSession, output) as version:
-        return write_profile(lines, measure_sheets(lines), version)
+        sheets = measure_sheets(lines)
+        return write_profile(lines, sheets, lambda: cleaning.sift_lines(lines), version)
 
 
-def write_profile(lines: DataFrame, measure: Callable[[], DataFrame], version: Folder) -> DataFrame:
-    """The work of :func:`profile_lines`, given :func:`measure_sheets` and an open version."""
+def write_profile(
+    lines: DataFrame, measure: Callable[[], DataFrame], sift: Callable[[], Sifted], version: Folder
+) -> DataFrame:
+    """The work of :func:`profile_lines` in an open version, given the two steps that it shares."""
     spark, folder = version.spark, version / "profile"
     sheets, distinct = run_together(
-        spark, measure, lambda: checkpoint(profiling.distinct_figures(lines))
+        spark, measure, lambda: checkpoint(profiling.distinct_figures(lines, sift()))
     )
     overview = profiling.by_sheet_of(sheets)
     metrics, *_ = run_together(
