@@ -19,7 +19,7 @@ from tillbook.functions.numbers import money, sum_or_zero
 from tillbook.functions.parsing import parse_count
 from tillbook.functions.text import sentence
 from tillbook.operators.cleaning import is_sale
-from tillbook.operators.constraints import key_repeats
+from tillbook.operators.constraints import Scanned, breach_counts, key_repeats
 from tillbook.operators.star import is_identified
 from tillbook.schema import (
     AUDIT_METRICS,
@@ -28,6 +28,7 @@ from tillbook.schema import (
     FACT,
     FAIL,
     PASS,
+    STAGING,
     STATUS_BY_FLAG,
     STATUSES,
 )
@@ -35,6 +36,7 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.joins import mark_unlisted, prefilter
 from tillbook.toolkit.parallel import run_together
 from tillbook.toolkit.reshape import as_rows, side_by_side, stacked
+from tillbook.toolkit.scratch import checkpoint
 
 CHECK_COLUMNS = ("check_name", "actual_value", "expected_value", "status")
 # How far, in pounds, a line's revenue and the two revenue totals may be off.
@@ -66,7 +68,7 @@ def _date_span(day: Column) -> Column:
     return sentence(F.min(day).cast("string"), " to ", F.max(day).cast("string"))
 
 
-def _staging_figures(staging: DataFrame) -> DataFrame:
+def _staging_figures(staging: DataFrame, *more: Column) -> DataFrame:
     return staging.agg(
         F.count("*").alias("staging_rows"),
         F.count_if(F.isnull("invoice_timestamp")).alias("undated_lines"),
@@ -75,6 +77,7 @@ def _staging_figures(staging: DataFrame) -> DataFrame:
         F.count_if(is_sale()).alias("staged_sales"),
         F.count_if(is_sale() & F.isnull("customer_id")).alias("anonymous_sales"),
         F.sum(F.when(is_sale(), F.col("line_revenue"))).alias("staged_revenue"),
+        *more,
     )
 
 
@@ -111,9 +114,9 @@ def _line_id_figures(staging: DataFrame, fact: DataFrame | None = None) -> DataF
     )
 
 
-def _fact_figures(fact: DataFrame) -> DataFrame:
+def _fact_figures() -> list[Column]:
     mispriced = F.abs(F.col("quantity") * F.col("unit_price") - F.col("revenue")) > LINE_TOLERANCE
-    return fact.agg(
+    return [
         F.count("*").alias("fact_rows"),
         F.count_if(reduce(or_, map(F.isnull, FACT.columns))).alias("incomplete_facts"),
         F.count_if(F.least(*FACT.positive) <= 0).alias("non_positive_facts"),
@@ -121,17 +124,41 @@ def _fact_figures(fact: DataFrame) -> DataFrame:
         F.count_if(~is_identified()).alias("anonymous_facts"),
         F.sum("revenue").alias("fact_revenue"),
         _date_span(invoice_date()).alias("fact_span"),
-    )
+    ]
 
 
-def count_orphans(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One figure: the fact rows in which any of the four keys is null or not in its dimension."""
+def count_orphans(fact: DataFrame, warehouse: Warehouse, *more: Column) -> DataFrame:
+    """One figure: the fact rows in which any of the four keys is null or not in its dimension.
+
+    No row is lost or multiplied on the way, so ``more`` aggregates can share the scan.
+    """
     keys = fact.select(*(dimension.primary_key for dimension in DIMENSIONS))
-    probed = keys
+    probed = fact
     for table in DIMENSIONS:
         probed = mark_unlisted(probed, warehouse[table], table.primary_key, table.name, keys)
     is_orphan = reduce(or_, (F.col(table.name) for table in DIMENSIONS))
-    return probed.agg(F.count_if(is_orphan).alias("orphan_facts"))
+    return probed.agg(F.count_if(is_orphan).alias("orphan_facts"), *more)
+
+
+def scan_tables(warehouse: Warehouse) -> Scanned:
+    """Read staging and fact once each, for both the declared rules and the row-by-row checks."""
+    staging, fact = warehouse.staging, warehouse.fact
+    staged, sold = run_together(
+        warehouse.spark,
+        lambda: checkpoint(_staging_figures(staging, *breach_counts(STAGING))),
+        lambda: checkpoint(count_orphans(fact, warehouse, *_fact_figures(), *breach_counts(FACT))),
+    )
+    return {STAGING: staged, FACT: sold}
+
+
+def _row_figures(warehouse: Warehouse, scanned: Scanned | None = None) -> list[DataFrame]:
+    if scanned:
+        return [scanned[STAGING], scanned[FACT]]
+    return [
+        _staging_figures(warehouse.staging),
+        warehouse.fact.agg(*_fact_figures()),
+        count_orphans(warehouse.fact, warehouse),
+    ]
 
 
 def _dimension_figures(warehouse: Warehouse) -> list[DataFrame]:
@@ -141,7 +168,7 @@ def _dimension_figures(warehouse: Warehouse) -> list[DataFrame]:
         _date_span(F.col("date")).alias("calendar_span"),
     )
     repeats = key_repeats(warehouse).agg(sum_or_zero("violations").alias("repeated_keys"))
-    return [calendar, repeats, count_orphans(warehouse.fact, warehouse)]
+    return [calendar, repeats]
 
 
 def _equal(name: str, actual: Column | str, expected: Column | str) -> Check:
@@ -219,40 +246,34 @@ def fact_checks(warehouse: Warehouse) -> DataFrame:
         audit_totals(warehouse.audit),
         _staging_figures(warehouse.staging),
         _line_id_figures(warehouse.staging, warehouse.fact),
-        _fact_figures(warehouse.fact),
+        warehouse.fact.agg(*_fact_figures()),
     )
 
 
 def dimension_checks(warehouse: Warehouse) -> DataFrame:
     """Five checks that the dimensions are unique and gap-free and that all fact keys resolve."""
-    return _evaluate(
-        _dimension_rules(),
-        _staging_figures(warehouse.staging),
-        _fact_figures(warehouse.fact),
-        *_dimension_figures(warehouse),
-    )
+    return _evaluate(_dimension_rules(), *_row_figures(warehouse), *_dimension_figures(warehouse))
 
 
-def _model_figures(warehouse: Warehouse) -> list[DataFrame]:
+def _model_figures(warehouse: Warehouse, scanned: Scanned | None = None) -> list[DataFrame]:
     """Some figures take small jobs to plan, so those are planned side by side."""
-    duplicates, dimensions = run_together(
+    duplicates, row_figures = run_together(
         warehouse.spark,
         lambda: _duplicate_figures(warehouse.staging),
-        lambda: _dimension_figures(warehouse),
+        lambda: _row_figures(warehouse, scanned),
     )
     return [
-        _staging_figures(warehouse.staging),
+        *row_figures,
         duplicates,
         _line_id_figures(warehouse.staging, warehouse.fact),
-        _fact_figures(warehouse.fact),
-        *dimensions,
+        *_dimension_figures(warehouse),
     ]
 
 
-def model_checks(warehouse: Warehouse) -> DataFrame:
-    """All twenty checks, by name, sharing their scans."""
+def model_checks(warehouse: Warehouse, scanned: Scanned | None = None) -> DataFrame:
+    """All twenty checks, by name, sharing their scans and any of :func:`scan_tables`."""
     rules = _staging_rules() + _fact_rules() + _dimension_rules()
-    return _evaluate(rules, audit_totals(warehouse.audit), *_model_figures(warehouse))
+    return _evaluate(rules, audit_totals(warehouse.audit), *_model_figures(warehouse, scanned))
 
 
 def checks_without_audit(warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from tillbook.toolkit.reshape import as_rows, stacked
 RULE = ("table_name", "column_name", "constraint_type")
 PRIMARY_KEY = "PRIMARY_KEY"
 
+# For tables that have been scanned already, the row of figures with their `breach_counts`.
+Scanned = Mapping[Table, DataFrame]
+
 
 def _key_rules(table: Table) -> Iterator[tuple[str, str, str]]:
     for column, kind in ((table.primary_key, PRIMARY_KEY), (table.natural_key, "UNIQUE")):
@@ -42,24 +45,38 @@ def key_repeats(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _row_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """One row for every rule of a table, with the breaches that a single scan can count."""
-    breaches = {
+def _breaches(table: Table) -> dict[tuple[str, str], Column]:
+    return {
         (column, "NOT_NULL"): F.isnull(column)
         for column in table.columns
         if column not in table.nullable
     } | {(column, "POSITIVE"): F.col(column) <= 0 for column in table.positive}
-    counted = [(table.stored_name, *rule, F.count_if(breach)) for rule, breach in breaches.items()]
+
+
+def breach_counts(table: Table) -> list[Column]:
+    """The aggregates that count a table's rows, and the breaches that a single scan can see."""
+    counts = [F.count_if(breach).alias("_".join(rule)) for rule, breach in _breaches(table).items()]
+    return [F.count("*").alias("rows"), *counts]
+
+
+def _row_violations(counts: DataFrame, table: Table) -> DataFrame:
+    """One row for every rule of a table, from its :func:`breach_counts`."""
+    counted = [(table.stored_name, *rule, F.col("_".join(rule))) for rule in _breaches(table)]
     uncounted = [(*rule, 0) for rule in _key_rules(table)]
-    return rows.agg(F.count("*").alias("rows"), as_rows((*RULE, "violations"), counted + uncounted))
+    return counts.select("rows", as_rows((*RULE, "violations"), counted + uncounted))
 
 
 def _per_rule(violations: DataFrame, *more: Column) -> DataFrame:
     return violations.groupBy(*RULE).agg(sum_or_zero("violations").alias("violations"), *more)
 
 
-def _all_violations(warehouse: Warehouse) -> DataFrame:
-    per_table = [_row_violations(warehouse[table], table) for table in MODEL]
+def _all_violations(warehouse: Warehouse, scanned: Scanned | None = None) -> DataFrame:
+    def counts(table: Table) -> DataFrame:
+        if scanned and table in scanned:
+            return scanned[table]
+        return warehouse[table].agg(*breach_counts(table))
+
+    per_table = [_row_violations(counts(table), table) for table in MODEL]
     return stacked(*per_table, key_repeats(warehouse))
 
 
@@ -73,9 +90,9 @@ def require_no_violations(violations: DataFrame) -> None:
     _refuse_broken(_per_rule(violations).collect())
 
 
-def checked_row_counts(warehouse: Warehouse) -> dict[str, int]:
+def checked_row_counts(warehouse: Warehouse, scanned: Scanned | None = None) -> dict[str, int]:
     """Raise if any rule is broken; else give the row counts that the same scans have found."""
-    rules = _per_rule(_all_violations(warehouse), F.max("rows").alias("rows")).collect()
+    rules = _per_rule(_all_violations(warehouse, scanned), F.max("rows").alias("rows")).collect()
     _refuse_broken(rules)
     counts = {rule.table_name: rule.rows for rule in rules}
     return {table.name: counts[table.stored_name] for table in MODEL}

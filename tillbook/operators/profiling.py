@@ -176,8 +176,11 @@ def _with_cell_readings(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumns(dict(pair for name in names for pair in _cell_readings(name).items()))
 
 
-def sheet_figures(lines: DataFrame) -> DataFrame:
-    """One row per sheet with every figure that needs no distinct count, from a single scan."""
+def sheet_figures(lines: DataFrame, *more: Column) -> DataFrame:
+    """One row per sheet with every figure that needs no distinct count, from a single scan.
+
+    ``more`` aggregates of the raw cells are taken along.
+    """
     cells = lines.select("source_sheet", *BUSINESS_COLUMNS)
     rows, kinds = readings(cells).drop("product", "customer", "place"), {}
     # Parsed in one step, the cells would make a method too long for the JVM to compile.
@@ -191,7 +194,7 @@ def sheet_figures(lines: DataFrame) -> DataFrame:
             F.count(f"{name}_moment").alias("timestamp_cells"),
         )
     figures = named(_additive_counts() | _date_range() | kinds)
-    return rows.groupBy("source_sheet").agg(*figures)
+    return rows.groupBy("source_sheet").agg(*figures, *more)
 
 
 def by_sheet(lines: DataFrame) -> DataFrame:
@@ -271,8 +274,8 @@ def profile_metrics(figures: DataFrame) -> DataFrame:
     return counts.select(section.alias("section"), "metric", "metric_value")
 
 
-def fingerprint(lines: DataFrame) -> DataFrame:
-    """The row count and a sum of line hashes, which no reordering or repartitioning changes.
+def hash_sum() -> Column:
+    """The aggregate that adds up the hashes of raw lines.
 
     Each cell is prefixed with its length, so text cannot move between cells unnoticed.
     """
@@ -283,15 +286,27 @@ def fingerprint(lines: DataFrame) -> DataFrame:
     digest = F.sha2(F.concat_ws("", *pieces), 256)
     # The hash is never null. Saying so spares the decimal sum from working it out a second time.
     line_hash = F.coalesce(F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint"), F.lit(0))
-    return spread(lines).agg(
-        F.count("*").alias("row_count"),
-        sum_or_zero(line_hash.cast("decimal(38,0)")).alias("fingerprint"),
+    return sum_or_zero(line_hash.cast("decimal(38,0)")).alias("fingerprint")
+
+
+def fingerprint(lines: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
+    """The row count and a sum of line hashes, which no reordering or repartitioning changes.
+
+    The lines are not read again if ``sheets`` has their :func:`sheet_figures` and :func:`hash_sum`.
+    """
+    if sheets is None:
+        return spread(lines).agg(F.count("*").alias("row_count"), hash_sum())
+    return sheets.agg(
+        sum_or_zero("original_row_count").alias("row_count"),
+        sum_or_zero("fingerprint").alias("fingerprint"),
     )
 
 
-def require_fingerprint(lines: DataFrame, expected: int | None) -> dict:
+def require_fingerprint(
+    lines: DataFrame, expected: int | None, sheets: DataFrame | None = None
+) -> dict:
     """Take the fingerprint, and refuse the lines if it is not the ``expected`` one, if any."""
-    row_count, actual = fingerprint(lines).first()
+    row_count, actual = fingerprint(lines, sheets).first()
     if expected is not None and actual != expected:
         raise SourceChanged(expected, int(actual))
     return {"row_count": row_count, "fingerprint": str(actual)}

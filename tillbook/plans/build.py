@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillbook.operators import cleaning, profiling
+from tillbook.operators import checks, cleaning, profiling
+from tillbook.operators.constraints import Scanned
 from tillbook.plans import reports
 from tillbook.plans.clean import write_cleaned_lines, write_summary
 from tillbook.plans.export import export_star
@@ -35,26 +36,28 @@ def build_warehouse(
 ) -> DataFrame:
     """Profile, clean, publish, check, analyse, reconcile and export. Returns the run's summary.
 
-    Wrong columns or an unexpected fingerprint raise before anything is written. A failed model or
+    Wrong columns or an unexpected fingerprint raise before any output is written. A failed model or
     baseline check ends the run once its report is written: the summary then says FAIL, and nothing
     is exported.
     """
     spark, lines = raw.sparkSession, standardize(raw)
-    source = once(lambda: profiling.require_fingerprint(lines, expected_fingerprint))
+    sheets = measure_sheets(lines, profiling.hash_sum())
+    source = once(lambda: profiling.require_fingerprint(lines, expected_fingerprint, sheets()))
     if expected_fingerprint is not None:
         source()
     with short_scan_tasks(spark), new_version(spark, output) as version:
-        sheets, tables = measure_sheets(lines), TableSet(version)
+        tables = TableSet(version)
         sifted = once(lambda: cleaning.sift_lines(lines))
+        scan = once(lambda: checks.scan_tables(Warehouse.of(tables)))
         counts, *_ = run_together(
             spark,
-            lambda: _clean_and_publish(lines, sheets, sifted(), tables),
+            lambda: _clean_and_publish(lines, sheets, sifted(), tables, scan),
             lambda: write_profile(lines, sheets, sifted, version),
             source,
         )
         tables.write_manifest(source=source(), row_counts=counts)
         warehouse = Warehouse.of(tables)
-        written = reports.write_reports(warehouse, figures, baseline, version)
+        written = reports.write_reports(warehouse, figures, baseline, version, scanned=scan())
         summary = _summary(version.read_json(MANIFEST), written)
         if summary["status"] == PASS:
             export_star(warehouse, version)
@@ -65,13 +68,17 @@ def build_warehouse(
 
 
 def _clean_and_publish(
-    lines: DataFrame, sheets: Callable[[], DataFrame], sifted: Sifted, tables: TableSet
+    lines: DataFrame,
+    sheets: Callable[[], DataFrame],
+    sifted: Sifted,
+    tables: TableSet,
+    scan: Callable[[], Scanned],
 ) -> dict[str, int]:
     staging = tables.replace(STAGING.name, cleaning.clean(lines, sifted))
     tallied = once(lambda: checkpoint(cleaning.tally(sheets(), staging)))
     counts, *_ = run_together(
         lines.sparkSession,
-        lambda: complete_warehouse(tallied(), tables),
+        lambda: complete_warehouse(tallied(), tables, scan),
         lambda: write_summary(tallied(), tables.version),
         lambda: write_cleaned_lines(staging, tables.version),
     )

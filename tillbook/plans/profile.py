@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning, profiling
@@ -19,9 +19,9 @@ from tillbook.toolkit.sieve import Sifted
 PROFILE = "profile/profile.json"
 
 
-def measure_sheets(lines: DataFrame) -> Callable[[], DataFrame]:
+def measure_sheets(lines: DataFrame, *more: Column) -> Callable[[], DataFrame]:
     """The figures of each sheet, taken when first asked for and then shared by all stages."""
-    return once(lambda: checkpoint(profiling.sheet_figures(spread(lines))))
+    return once(lambda: checkpoint(profiling.sheet_figures(spread(lines), *more)))
 
 
 def profile_lines(raw: DataFrame, output: str) -> DataFrame:

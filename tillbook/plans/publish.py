@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,10 +37,13 @@ def publish_star(raw: DataFrame, output: str) -> Warehouse:
     return Warehouse.of(tables)
 
 
-def complete_warehouse(tallied: DataFrame, tables: TableSet) -> dict[str, int]:
+def complete_warehouse(
+    tallied: DataFrame, tables: TableSet, scan: Callable[[], constraints.Scanned] | None = None
+) -> dict[str, int]:
     """Add the star and the audit to a draft that has its staging table, and count all rows.
 
     Raises if the written tables break a declared rule, which keeps the draft from being committed.
+    A job that goes on to the model checks passes the ``scan`` of those tables that both share.
     """
     spark = tallied.sparkSession
     sales, sold = cleaning.sales(tables.read(STAGING.name, STAGING.ddl)), cleaning.sales(tallied)
@@ -60,7 +65,8 @@ def complete_warehouse(tallied: DataFrame, tables: TableSet) -> dict[str, int]:
         lambda: tables.replace(DATES.name, dates),
         lambda: tables.replace(AUDIT.name, cleaning.load_audit(tallied)).count(),
     )
-    return constraints.checked_row_counts(Warehouse.of(tables)) | {AUDIT.name: audit_rows}
+    counts = constraints.checked_row_counts(Warehouse.of(tables), scan() if scan else None)
+    return counts | {AUDIT.name: audit_rows}
 
 
 def in_time_order(fact: DataFrame, days: DataFrame) -> DataFrame:

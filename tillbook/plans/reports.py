@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import ChecksFailed
 from tillbook.operators import analyses, baseline, checks, findings
+from tillbook.operators.constraints import Scanned
 from tillbook.sources.csv_tables import write_csv
 from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.folders import Folder, new_version
@@ -95,9 +96,9 @@ def results_of(reports: Iterable[Report]) -> dict[str, DataFrame]:
     return {report.name: report.rows for report in reports}
 
 
-def validate(warehouse: Warehouse, output: str | Folder) -> Report:
+def validate(warehouse: Warehouse, output: str | Folder, scanned: Scanned | None = None) -> Report:
     """Run the twenty model checks, and write their results and their summary."""
-    return report_checks(checks.model_checks(warehouse), output)
+    return report_checks(checks.model_checks(warehouse, scanned), output)
 
 
 def report_checks(results: DataFrame, output: str | Folder) -> Report:
@@ -176,10 +177,15 @@ def reconcile_baseline(
 
 
 def write_reports(
-    warehouse: Warehouse, figures: DataFrame, baseline_name: str, version: Folder, stop: bool = True
+    warehouse: Warehouse,
+    figures: DataFrame,
+    baseline_name: str,
+    version: Folder,
+    stop: bool = True,
+    scanned: Scanned | None = None,
 ) -> dict[str, Report]:
     """Run all reporting stages in order. With ``stop``, a failed validation ends them early."""
-    reports = [validate(warehouse, version)]
+    reports = [validate(warehouse, version, scanned)]
     if not (stop and reports[0].failed_checks):
         totals = once(lambda: _headline_totals(warehouse))
         reports += analyse(warehouse, version, _sharing(totals))

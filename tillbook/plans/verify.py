@@ -19,7 +19,7 @@ from tillbook.sources.lines import standardize
 from tillbook.sources.table_set import MANIFEST, TableSet
 from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.folders import Folder, new_version
-from tillbook.toolkit.parallel import for_each
+from tillbook.toolkit.parallel import for_each, once
 from tillbook.toolkit.reshape import constant_rows
 from tillbook.toolkit.sizing import short_scan_tasks
 
@@ -36,6 +36,7 @@ class _Evidence:
 
     def __init__(self, lines: DataFrame, version: Folder):
         self.lines, self.version = lines, version
+        self._readable_rows = once(self._read_tables)
 
     def _document(self, name: str):
         document = self.version.read_json(name)
@@ -46,6 +47,20 @@ class _Evidence:
     def _warehouse(self) -> Warehouse:
         return Warehouse.of(TableSet(self.version, self._document(MANIFEST)["parts"]))
 
+    def _read_tables(self) -> dict[Table, int]:
+        """The row count of each table of which all columns can be read."""
+        warehouse = self._warehouse()
+
+        def read(table: Table) -> int | None:
+            try:
+                count, _ = warehouse[table].agg(F.count("*"), F.max(F.xxhash64("*"))).first()
+            except _UNREADABLE:
+                return None
+            return count
+
+        counts = for_each(self.version.spark, WAREHOUSE, read)
+        return {table: count for table, count in counts.items() if count is not None}
+
     def source(self) -> Outcome:
         recorded = self._document(MANIFEST)["source"]
         current = profiling.require_fingerprint(self.lines, expected=None)
@@ -57,9 +72,11 @@ class _Evidence:
         return accounted, accounted == self._document(PROFILE)["source"]["original_row_count"]
 
     def sales_rows(self) -> Outcome:
+        """A fact table with a damaged column may still tell how many rows it has."""
         cleaned = self._document(CLEANING_SUMMARY)["analytical_sales_row_count"]
         listed = self._document(MANIFEST)["row_counts"][FACT.name]
-        published = self._warehouse().fact.count()
+        readable = self._readable_rows()
+        published = readable[FACT] if FACT in readable else self._warehouse().fact.count()
         return published, published == listed == cleaned
 
     def validation(self) -> Outcome:
@@ -86,16 +103,8 @@ class _Evidence:
 
     def tables(self) -> Outcome:
         """A table exists if all its columns can be read, with as many rows as were published."""
-        warehouse, published = self._warehouse(), self._document(MANIFEST)["row_counts"]
-
-        def is_intact(table: Table) -> bool:
-            try:
-                count, _ = warehouse[table].agg(F.count("*"), F.max(F.xxhash64("*"))).first()
-            except _UNREADABLE:
-                return False
-            return count == published[table.name]
-
-        intact = sum(for_each(self.version.spark, WAREHOUSE, is_intact).values())
+        published, readable = self._document(MANIFEST)["row_counts"], self._readable_rows()
+        intact = sum(count == published[table.name] for table, count in readable.items())
         return intact, intact == len(WAREHOUSE)
 
 
