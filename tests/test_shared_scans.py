@@ -17,11 +17,13 @@ from tests.support import (
     standard_lines,
 )
 from tillbook.errors import BrokenConstraints
-from tillbook.operators import checks, constraints, profiling
+from tillbook.operators import analyses, checks, constraints, profiling
+from tillbook.plans import reports
 from tillbook.plans.build import build_warehouse
 from tillbook.plans.verify import verify_build
 from tillbook.schema import FACT, LOCATIONS, STAGING, WAREHOUSE
 from tillbook.sources.warehouse import Warehouse
+from tillbook.toolkit.folders import new_version
 
 WHOLE_PATHS = {"spark.sql.maxMetadataStringLength": "10000"}
 ODD_SALES = [
@@ -61,8 +63,8 @@ def test_a_verified_build_reads_its_tables_few_times(spark, output, tmp_path):
     with configured(spark, WHOLE_PATHS), recorded(spark, tmp_path) as run:
         summary = build_warehouse(raw, figures_frame(spark), output).first()
         assert verify_build(raw, output).failed_checks == []
-    assert 1 <= run.rows_scanned("tables/staging_clean") / summary.staging_rows <= 11
-    assert 1 <= run.rows_scanned("tables/fact_sales") / summary.fact_rows <= 14
+    assert 1 <= run.rows_scanned("tables/staging_clean") / summary.staging_rows <= 10
+    assert 1 <= run.rows_scanned("tables/fact_sales") / summary.fact_rows <= 8
 
 
 @pytest.mark.parametrize(
@@ -90,3 +92,15 @@ def test_one_scan_of_empty_tables_counts_nothing(empty):
     assert rows(checks.model_checks(empty, scanned)) == rows(checks.model_checks(empty))
     counts = constraints.checked_row_counts(empty, scanned)
     assert (counts[STAGING.name], counts[FACT.name]) == (0, 0)
+
+
+@pytest.mark.parametrize("state", ["damaged", "empty"])
+def test_reports_from_subtotals_equal_those_from_fact_rows(request, spark, output, state):
+    tables = request.getfixturevalue(state)
+    with new_version(spark, output) as version:
+        written = reports.write_reports(tables, figures_frame(spark), "any", version, stop=False)
+    for name, analysis in reports.ANALYSES.items():
+        alone = analysis(tables)
+        assert (written[name].rows.dtypes, rows(written[name].rows)) == (alone.dtypes, rows(alone))
+    totals = analyses.headline_totals(analyses.invoice_subtotals(tables.fact))
+    assert rows(totals) == rows(analyses.headline_totals(tables.fact))

@@ -18,12 +18,33 @@ from tillbook.operators.star import is_identified, with_country, with_date
 from tillbook.schema import HOME_COUNTRY
 from tillbook.toolkit.joins import lookup
 from tillbook.toolkit.ordering import running_totals, top_ranks
+from tillbook.toolkit.reshape import stacked
 from tillbook.toolkit.scratch import materialize
 
 PRODUCT_LABELS = ("stock_code", "product_description")
 REPEAT_ORDERS = 2
 
 
+def _sums() -> list[Column]:
+    return [F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")]
+
+
+def invoice_subtotals(fact: DataFrame) -> DataFrame:
+    """The fact rows added up by invoice, day, customer and country, with their count of ``lines``.
+
+    An analysis that does not look at products takes these in place of the fact table, and gives
+    the same result. The ``invoice_timestamp`` keeps only its day.
+    """
+    day = invoice_date().alias("invoice_timestamp")
+    groups = fact.groupBy("invoice_no", day, "date_key", "customer_key", "location_key")
+    return groups.agg(*_sums(), F.count("*").alias("lines"))
+
+
+def subtotals_by(fact: DataFrame, key: str) -> DataFrame:
+    """The ``revenue`` and ``quantity`` of each value of a ``key``."""
+    return fact.groupBy(key).agg(*_sums())
+
+
 def _sales_totals() -> list[Column]:
     return [
         F.sum("revenue").alias("revenue"),
@@ -33,10 +54,11 @@ def _sales_totals() -> list[Column]:
 
 
 def _order_totals(fact: DataFrame, by: Column | str) -> DataFrame:
+    lines = F.sum("lines") if "lines" in fact.columns else F.count("*")
     return fact.groupBy(by, "invoice_no").agg(
         F.sum("revenue").alias("revenue"),
         F.lit(1).alias("orders"),
-        F.count("*").alias("lines"),
+        lines.alias("lines"),
         F.sum("quantity").alias("units"),
         F.min(invoice_date()).alias("first_date"),
         F.max(invoice_date()).alias("last_date"),
@@ -166,7 +188,12 @@ def top_country(countries: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
 
 
 def _best_members(
-    fact: DataFrame, dimension: DataFrame, key: str, labels: Sequence[str], ranks: int
+    fact: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    labels: Sequence[str],
+    ranks: int,
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
     """The members of a dimension that lead by revenue. Keys with the same labels are one member.
 
@@ -174,14 +201,8 @@ def _best_members(
     first, and invoices are counted for the leaders alone.
     """
     members = dimension.select(key, *labels)
-    sums = [F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")]
-    totals = (
-        fact.groupBy(key)
-        .agg(*sums)
-        .join(members, key)
-        .groupBy(*labels)
-        .agg(*sums, F.min(key).alias("member"))
-    )
+    subtotals = subtotals_by(fact, key) if subtotals is None else subtotals
+    totals = subtotals.join(members, key).groupBy(*labels).agg(*_sums(), F.min(key).alias("member"))
     leaders = materialize(
         top_ranks(totals, "revenue", ranks, "revenue_rank").join(members, list(labels))
     )
@@ -197,9 +218,14 @@ def _best_members(
     )
 
 
-def product_performance(fact: DataFrame, products: DataFrame, ranks: int = 25) -> DataFrame:
-    """The best-selling products. Equal revenues share a rank, so there can be extra rows."""
-    best = _best_members(fact, products, "product_key", PRODUCT_LABELS, ranks)
+def product_performance(
+    fact: DataFrame, products: DataFrame, ranks: int = 25, by_product: DataFrame | None = None
+) -> DataFrame:
+    """The best-selling products. Equal revenues share a rank, so there can be extra rows.
+
+    ``by_product`` saves a scan, if the :func:`subtotals_by` product key are at hand.
+    """
+    best = _best_members(fact, products, "product_key", PRODUCT_LABELS, ranks, by_product)
     return best.select(*PRODUCT_LABELS, "revenue", "units", "orders", "revenue_rank")
 
 
@@ -210,18 +236,28 @@ def customer_performance(fact: DataFrame, customers: DataFrame, ranks: int = 25)
     return best.select("customer_id", "revenue", "orders", "units", "revenue_rank")
 
 
-def revenue_concentration(fact: DataFrame, top: int = 10) -> DataFrame:
-    """What the ``top`` customers and products bring. Anonymous sales count only in the total."""
-    level = (
-        F.when(F.grouping("customer_key") == 0, "customer")
-        .when(F.grouping("product_key") == 0, "product")
-        .otherwise("total")
-    )
-    sums = (
-        fact.groupingSets([["customer_key"], ["product_key"], []], "customer_key", "product_key")
-        .agg(level.alias("level"), F.sum("revenue").alias("revenue"))
-        .where((F.col("level") != "customer") | is_identified())
+def _revenue_at(fact: DataFrame, *levels: str) -> DataFrame:
+    """The ``revenue`` of each member of some dimensions, and of everything, by ``level``."""
+    keys = {name: f"{name}_key" for name in levels}
+    names = [F.when(F.grouping(key) == 0, name) for name, key in keys.items()]
+    return fact.groupingSets([*([key] for key in keys.values()), []], *keys.values()).agg(
+        F.coalesce(*names, F.lit("total")).alias("level"), F.sum("revenue").alias("revenue")
     )
+
+
+def revenue_concentration(
+    fact: DataFrame, top: int = 10, by_product: DataFrame | None = None
+) -> DataFrame:
+    """What the ``top`` customers and products bring. Anonymous sales count only in the total.
+
+    Given ``by_product``, the :func:`subtotals_by` product key, ``fact`` need not have that key.
+    """
+    if by_product is None:
+        sums = _revenue_at(fact, "customer", "product")
+    else:
+        products = by_product.select(F.lit("product").alias("level"), "revenue")
+        sums = stacked(_revenue_at(fact, "customer"), products)
+    sums = sums.where((F.col("level") != "customer") | is_identified())
     place = F.row_number().over(Window.partitionBy("level").orderBy(F.desc("revenue")))
     leaders = sums.withColumn("place", place).where(F.col("place") <= top)
 

@@ -16,9 +16,9 @@ from tillbook.sources.table_set import TableSet
 from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.folders import new_version
 from tillbook.toolkit.ordering import so_far
-from tillbook.toolkit.parallel import for_each, run_together
+from tillbook.toolkit.parallel import for_each, once, run_together
 from tillbook.toolkit.reshape import calendar, stacked
-from tillbook.toolkit.scratch import checkpoint
+from tillbook.toolkit.scratch import checkpoint, materialize
 from tillbook.toolkit.sizing import short_scan_tasks
 
 REVENUE_COLUMNS = {STAGING: "line_revenue", FACT: "revenue"}
@@ -49,13 +49,14 @@ def complete_warehouse(
     sales, sold = cleaning.sales(tables.read(STAGING.name, STAGING.ddl)), cleaning.sales(tallied)
     days = sold.groupBy(date_key(F.col("day")).alias("date_key")).agg(F.sum("lines").alias("count"))
     dates = star.describe_days(calendar(sold, F.col("day"), "date"))
+    buyers = once(lambda: materialize(sales.select("customer_id", "country").distinct()))
 
     def write_fact() -> None:
         dimensions = run_together(
             spark,
-            lambda: tables.replace(CUSTOMERS.name, star.dim_customer(sales)),
+            lambda: tables.replace(CUSTOMERS.name, star.dim_customer(buyers())),
             lambda: tables.replace(PRODUCTS.name, star.dim_product(sales)),
-            lambda: tables.replace(LOCATIONS.name, star.dim_location(sales)),
+            lambda: tables.replace(LOCATIONS.name, star.dim_location(buyers())),
         )
         tables.replace(FACT.name, in_time_order(star.fact_sales(sales, *dimensions), days))
 

@@ -21,7 +21,7 @@ from tillbook.sources.warehouse import Warehouse
 from tillbook.toolkit.folders import Folder, new_version
 from tillbook.toolkit.parallel import for_each, once, run_together
 from tillbook.toolkit.reshape import constant_rows
-from tillbook.toolkit.scratch import checkpoint
+from tillbook.toolkit.scratch import checkpoint, materialize
 
 MODEL_CHECKS = "model_checks"
 BASELINE_RECONCILIATION = "baseline_reconciliation"
@@ -69,10 +69,10 @@ class Report:
             raise ChecksFailed(self.name, self.failed_checks)
 
 
-def _headline_totals(warehouse: Warehouse) -> DataFrame:
+def _headline_totals(fact: DataFrame) -> DataFrame:
     """The one row of totals, worked out now so that its users do not each shuffle the sales."""
-    totals = analyses.headline_totals(warehouse.fact)
-    return constant_rows(warehouse.spark, dict(totals.dtypes), totals.collect())
+    totals = analyses.headline_totals(fact)
+    return constant_rows(fact.sparkSession, dict(totals.dtypes), totals.collect())
 
 
 def _sharing(totals: Callable[[], DataFrame]) -> dict[str, Analysis]:
@@ -82,9 +82,25 @@ def _sharing(totals: Callable[[], DataFrame]) -> dict[str, Analysis]:
     }
 
 
+def _on_subtotals(invoices: DataFrame, products: DataFrame) -> dict[str, Analysis]:
+    """Only the orders of the leading products still have to be counted in the fact table."""
+    return {
+        "monthly_revenue": lambda w: analyses.monthly_revenue(invoices, w.dates),
+        "country_performance": lambda w: analyses.country_performance(invoices, w.locations),
+        "product_performance": lambda w: analyses.product_performance(
+            w.fact, w.products, by_product=products
+        ),
+        "customer_performance": lambda w: analyses.customer_performance(invoices, w.customers),
+        "revenue_concentration": lambda _: analyses.revenue_concentration(
+            invoices, by_product=products
+        ),
+        "yearly_order_behavior": lambda _: analyses.yearly_order_behavior(invoices),
+    }
+
+
 def headline_results(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The inputs of the findings and the baseline metrics, for when no reports are at hand."""
-    totals = once(lambda: _headline_totals(warehouse))
+    totals = once(lambda: _headline_totals(warehouse.fact))
     chosen = _sharing(totals)
     results = for_each(
         warehouse.spark, HEADLINE_ANALYSES, lambda name: checkpoint(chosen[name](warehouse))
@@ -187,8 +203,13 @@ def write_reports(
     """Run all reporting stages in order. With ``stop``, a failed validation ends them early."""
     reports = [validate(warehouse, version, scanned)]
     if not (stop and reports[0].failed_checks):
-        totals = once(lambda: _headline_totals(warehouse))
-        reports += analyse(warehouse, version, _sharing(totals))
+        invoices, products = run_together(
+            warehouse.spark,
+            lambda: materialize(analyses.invoice_subtotals(warehouse.fact)),
+            lambda: materialize(analyses.subtotals_by(warehouse.fact, "product_key")),
+        )
+        totals = once(lambda: _headline_totals(invoices))
+        reports += analyse(warehouse, version, _sharing(totals) | _on_subtotals(invoices, products))
         results = results_of(reports) | {"headline_totals": totals()}
         reports += run_together(
             warehouse.spark,
