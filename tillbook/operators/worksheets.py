Keep workbook rows whole in delivery_load

Symptom: delivery_load took workbooks apart early and read the pieces back again and again: every cell twice, the XML parts six times, and the shared strings from two stored copies.
Evidence: of 7,997,840 rows read for 16,000 files, 4,853,872 were single cells, and all cells were shuffled to look up shared strings, numbers and dates included.
Fix: worksheet rows are stored whole, and only their references to shared strings go through the lookup. One scan gathers each workbook's tabs, links and styles, and the strings are stored once.
Effect: at 1 GB of input CPU 1228 -> 1208 s, shuffle 2.44 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.00 GB, longest task 21 -> 36 s, peak JVM execution memory of a task 482 -> 143 MB; at 6 GB of input CPU 4406 -> 4239 s, shuffle 15.02 -> 11.90 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 11.94 GB, longest task 53 -> 79 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1256 -> 1000 s, shuffle 2.44 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.00 GB, longest task 22 -> 31 s, peak JVM execution memory of a task 482 -> 143 MB.

@@ -22,7 +22,7 @@ from tillbook.sources.archives import xml_parts
 from tillbook.toolkit.joins import lookup, small_side
 from tillbook.toolkit.ordering import dense_keys, so_far
 from tillbook.toolkit.parallel import run_together
-from tillbook.toolkit.reshape import named
+from tillbook.toolkit.reshape import named, stacked
 from tillbook.toolkit.scratch import materialize
 
 _BOOK = "workbook_no"
@@ -61,7 +61,8 @@ def read_workbooks(files: DataFrame, sheets_before: Column | int = 0) -> Workboo
     tabs, strings = run_together(
         files.sparkSession,
         lambda: materialize(_tabs(parts)),
-        lambda: materialize(_shared_strings(parts)),
+        # Their lookup stores the strings to measure them, so they are not stored here as well.
+        lambda: _shared_strings(parts),
     )
     rows = materialize(_filled_rows(_cells(parts, tabs, strings)))
     tabs = materialize(_with_header(tabs, rows))
@@ -75,9 +76,8 @@ def _parsed(xml: Column | str, types: str) -> Column:
     return F.from_xml(xml, types, {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"})
 
 
-def _part(parts: DataFrame, name: str, types: str) -> DataFrame:
-    found = parts.where(F.col("part") == name)
-    return found.select(_BOOK, F.inline(F.array(_parsed("xml", types))))
+def _part(name: str, types: str) -> Column:
+    return F.when(F.col("part") == name, _parsed("xml", types))
 
 
 def _elements(parts: DataFrame, tag: str) -> DataFrame:
@@ -88,43 +88,52 @@ def _elements(parts: DataFrame, tag: str) -> DataFrame:
     return elements.repartition(_BOOK, "part", F.shiftright("place", 10))
 
 
-def _tabs(parts: DataFrame) -> DataFrame:
-    """Each worksheet's name and ``part``, and what its workbook says about dates."""
-    listed = _part(parts, "xl/workbook.xml", _WORKBOOK).select(
+def _books(parts: DataFrame) -> DataFrame:
+    """One row per workbook, with the parts that describe it and the names of the sound ones."""
+    read = parts.select(
         _BOOK,
-        F.col("workbookPr._date1904").isin("1", "true").alias("from_1904"),
-        F.posexplode("sheets.sheet").alias("position", "sheet"),
+        "part",
+        F.isnotnull("xml").alias("sound"),
+        _part("xl/workbook.xml", _WORKBOOK).alias("listing"),
+        _part("xl/_rels/workbook.xml.rels", _LINKS).alias("links"),
+        _part("xl/styles.xml", _STYLES).alias("styles"),
     )
-    target = F.col("_Target")
-    part = F.when(target.startswith("/"), F.substr(target, F.lit(2)))
-    links = (
-        _part(parts, "xl/_rels/workbook.xml.rels", _LINKS)
-        .select(_BOOK, F.inline("Relationship"))
-        .select(_BOOK, "_Id", "_Type", part.otherwise(sentence("xl/", target)).alias("part"))
+    sound, part = F.col("sound"), F.col("part")
+    return read.groupBy(_BOOK).agg(
+        F.collect_list("listing").alias("listings"),
+        F.flatten(F.collect_list("links.Relationship")).alias("links"),
+        F.collect_list("styles").alias("styles"),
+        F.collect_set(F.when(sound, part)).alias("sound_parts"),
+        F.bool_or(~sound & part.rlike("sharedStrings|styles")).alias("damaged"),
     )
 
+
+def _tabs(parts: DataFrame) -> DataFrame:
+    """Each worksheet's name and ``part``, and what its workbook says about dates."""
+    own_links = F.filter("links", lambda link: link["_Id"] == F.col("sheet._id"))
+    target = F.col("link._Target")
+    part = F.when(target.startswith("/"), F.substr(target, F.lit(2)))
+
     def shows_date(style: Column) -> Column:
         own = F.filter("numFmts.numFmt", lambda entry: entry["_numFmtId"] == style["_numFmtId"])
         return spreadsheet.is_date_format(style["_numFmtId"], F.get(own, 0)["_formatCode"])
 
-    date_styles = F.transform("cellXfs.xf", shows_date).alias("date_styles")
-    soundness = parts.groupBy(_BOOK).agg(
-        F.collect_set(F.when(F.isnotnull("xml"), F.col("part"))).alias("sound_parts"),
-        F.bool_or(F.isnull("xml") & F.col("part").rlike("sharedStrings|styles")).alias("damaged"),
-    )
     readable = F.array_contains("sound_parts", F.col("part")) & ~F.col("damaged")
     return (
-        listed.select("*", "sheet.*")
-        .join(links, [_BOOK, "_id"], "left")
-        .where(~F.col("_Type").endswith("/chartsheet").eqNullSafe(True))
-        .join(_part(parts, "xl/styles.xml", _STYLES).select(_BOOK, date_styles), _BOOK, "left")
-        .join(soundness, _BOOK)
+        _books(parts)
+        .select("*", F.inline("listings"))
+        .select("*", F.inline_outer("styles"))
+        .withColumn("date_styles", F.transform("cellXfs.xf", shows_date))
+        .select("*", F.posexplode("sheets.sheet").alias("position", "sheet"))
+        .withColumn("link", F.explode_outer(own_links))
+        .where(~F.col("link._Type").endswith("/chartsheet").eqNullSafe(True))
+        .withColumn("part", part.otherwise(sentence("xl/", target)))
         .select(
             _BOOK,
             (F.col("position") + 1).alias("worksheet_no"),
-            F.col("_name").alias("sheet"),
+            F.col("sheet._name").alias("sheet"),
             "part",
-            "from_1904",
+            F.col("workbookPr._date1904").isin("1", "true").alias("from_1904"),
             "date_styles",
             readable.eqNullSafe(True).alias("readable"),
         )
@@ -142,51 +151,64 @@ def _shared_strings(parts: DataFrame) -> DataFrame:
     return read.select(_BOOK, "string_no", _text(F.col("item")).alias("string"))
 
 
-def _cells(parts: DataFrame, tabs: DataFrame, strings: DataFrame) -> DataFrame:
-    """The ``column`` and ``text`` of every cell, and one row without them for an empty row."""
-    cells, cell, position = F.col("row.c"), F.col("cell"), F.col("position")
+def _own_text(cell: Column) -> Column:
+    """The text of a cell, unless it is empty or refers to a shared string."""
     kind, stored = F.coalesce(cell["_t"], F.lit("n")), cell["v"]
-    # A cell without an address follows the one before it.
-    skipped = F.transform(cells, lambda each, at: spreadsheet.column_number(each["_r"]) - at - 1)
-    gap = F.coalesce(F.get("skipped", position), F.array_max(F.slice("skipped", 1, position)))
-    loose = (
-        _elements(parts, "row")
-        .withColumn("row", F.explode(F.array(_parsed("xml", _ROW))))
-        .withColumn("skipped", skipped)
-        .select("*", F.posexplode_outer(cells).alias("position", "cell"))
-        .select(
-            _BOOK,
-            "part",
-            "place",
-            F.col("row._r").alias("address"),
-            (position + 1 + F.coalesce(gap, F.lit(0))).alias("column"),
-            cell,
-            F.when(kind == "s", stored).try_cast("int").alias("string_no"),
-        )
-    )
     days = F.when(F.get("date_styles", F.coalesce(cell["_s"], F.lit(0))), stored.try_cast("double"))
     moment = spreadsheet.serial_to_text(days, F.col("from_1904"))
-    text = (
+    return empty_to_null(
         F.when(kind == "n", F.coalesce(moment, spreadsheet.shortest_decimal(stored)))
-        .when(kind == "s", F.col("string"))
         .when(kind == "inlineStr", _text(cell["is"]))
         .when(kind == "b", F.initcap(stored.try_cast("boolean").cast("string")))
         .when(kind == "d", F.left(stored.try_cast("timestamp_ntz").cast("string"), F.lit(19)))
         .when(kind == "str", stored)
     )
-    resolved = lookup(materialize(loose), strings, [_BOOK, "string_no"])
-    return resolved.join(small_side(tabs), [_BOOK, "part"]).withColumn("text", empty_to_null(text))
+
+
+def _cells(parts: DataFrame, tabs: DataFrame, strings: DataFrame) -> DataFrame:
+    """The ``texts`` of every row by column, in pieces: its own, and one for each shared string.
+
+    A row stays whole but for its references to shared strings, so only those go through the lookup.
+    """
+    # A cell without an address follows the one before it.
+    skipped = F.transform("row.c", lambda each, at: spreadsheet.column_number(each["_r"]) - at - 1)
+
+    def read(cell: Column, position: Column) -> Column:
+        gap = F.coalesce(F.get("skipped", position), F.array_max(F.slice("skipped", 1, position)))
+        return F.struct(
+            (position + 1 + F.coalesce(gap, F.lit(0))).alias("column"),
+            _own_text(cell).alias("text"),
+            F.when(cell["_t"] == "s", cell["v"]).try_cast("int").alias("string_no"),
+        )
+
+    def cells_with(field: str) -> Column:
+        found = F.filter("cells", lambda cell: cell[field].isNotNull())
+        return F.transform(
+            found, lambda cell: F.struct(cell["column"].alias("column"), cell[field].alias(field))
+        )
+
+    row = [*_TAB, "place", "address"]
+    rows = materialize(
+        _elements(parts, "row")
+        .withColumn("row", F.explode(F.array(_parsed("xml", _ROW))))
+        .withColumns({"address": F.col("row._r"), "skipped": skipped})
+        .join(small_side(tabs), [_BOOK, "part"])
+        .withColumn("cells", F.transform("row.c", read))
+        .select(*row, cells_with("text").alias("texts"), cells_with("string_no").alias("shared"))
+    )
+    resolved = lookup(rows.select(*row, F.inline("shared")), strings, [_BOOK, "string_no"], "inner")
+    texts = F.array(F.struct("column", F.col("string").alias("text"))).alias("texts")
+    return stacked(rows.drop("shared"), resolved.where("string != ''").select(*row, texts))
 
 
 def _filled_rows(cells: DataFrame) -> DataFrame:
     """The rows with a value: their ``number``, ``texts`` by column, and the ``previous`` one."""
-    filled = F.when(F.isnotnull("text"), F.struct("column", "text"))
     in_order = Window.partitionBy(*_TAB).orderBy("place")
     # A row without an address follows the one before it.
     skipped = F.max(F.col("address") - F.col("place")).over(so_far(in_order))
     return (
         cells.groupBy(*_TAB, "place", "address")
-        .agg(F.sort_array(F.collect_list(filled)).alias("texts"))
+        .agg(F.sort_array(F.flatten(F.collect_list("texts"))).alias("texts"))
         .withColumn("number", F.col("place") + F.greatest(skipped, F.lit(1)))
         .where(F.size("texts") > 0)
         .select(*_TAB, "number", "texts", F.lag("number").over(in_order).alias("previous"))
